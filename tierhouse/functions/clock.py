@@ -73,9 +73,9 @@ def due_time(uploaded: Column) -> Column:
 
 def load_day() -> Column:
     """The date on which a row was loaded."""
-    return F.col(LOADED_AT).cast("date")
+    return F.expr(f"date({LOADED_AT})")
 
 
 def loaded_on(day: date | None) -> Column:
-    """Whether a row was loaded on ``day``. Catalyst pushes this to the scan as a time range."""
-    return load_day() == F.expr(f"DATE '{day}'") if day else F.lit(False)
+    """Whether a row was loaded on ``day``; never, if there is no such day."""
+    return F.expr(f"date({LOADED_AT}) = DATE '{day}'" if day else "false")

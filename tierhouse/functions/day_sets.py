@@ -1,38 +1,67 @@
 """Sets of numbered load days.
 
-"On which days was this row delivered?" is aggregated as a bitmap, one long per 64 days. That keeps
-the aggregate in generated code and its state the same size however many rows a group has.
+"On which days was this row delivered?" is aggregated as a bitmap, one long per 62 days. Its state
+has the same size however many rows a group has, and all operations stay in generated code.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tierhouse.functions.sql import Sql, listed
 
+_WORD = 62
 
-def numbers(values: Iterable[int]) -> Column:
-    """An ``array<int>`` literal."""
-    return F.expr(f"CAST(array({', '.join(map(str, values))}) AS ARRAY<INT>)")
 
+@dataclass(frozen=True)
+class DaySets:
+    """Expressions on sets of the days numbered from 0 to ``count - 1``."""
 
-def collect_days(number: str, day_count: int) -> Column:
-    """Aggregate the column ``number``, which lies in ``range(day_count)``, to a sorted array."""
-    words = [
-        f"bit_or(if(`{number}` div 64 = {word}, shiftleft(1L, `{number}` % 64), 0L))"
-        for word in range(day_count // 64 + 1)
-    ]
-    bitmap = F.expr(f"array({', '.join(words)})")
-    return F.filter(
-        numbers(range(day_count)), lambda n: F.getbit(bitmap[F.shiftright(n, 6)], n % 64) == 1
-    )
+    count: int
 
+    def each_day(self) -> Sql:
+        """A generator of every day's number."""
+        return f"explode(slice(sequence(0, {self.count}), 1, {self.count}))"
 
-def spells(days: Column) -> Column:
-    """The unbroken runs of a sorted array of days: ``first`` is in the run, ``gone`` follows it."""
-    firsts = F.filter(days, lambda day, n: ~F.get(days, n - 1).eqNullSafe(day - 1))
-    lasts = F.filter(days, lambda day, n: ~F.get(days, n + 1).eqNullSafe(day + 1))
-    return F.zip_with(
-        firsts, lasts, lambda first, last: F.struct(first.alias("first"), (last + 1).alias("gone"))
-    )
+    def of(self, days: Iterable[int]) -> Sql:
+        """A constant set."""
+        days = set(days)
+        words = (sum(1 << word[::-1].index(n) for n in word if n in days) for word in self._words)
+        return f"array({listed(f'{word}L' for word in words)})"
+
+    def only(self, day: Sql) -> Sql:
+        """The set of that one day; empty if there is no such day."""
+        words = (
+            f"if({day} >= {w.start} AND {day} < {w.stop}, shiftleft(1L, {w.stop - 1} - {day}), 0L)"
+            for w in self._words
+        )
+        return f"array({listed(words)})"
+
+    def collect(self, days: Sql) -> Sql:
+        """Aggregate sets to their union."""
+        return f"array({listed(f'bit_or({days}[{n}])' for n in range(len(self._words)))})"
+
+    def union(self, *sets: Sql) -> Sql:
+        """The days that any of ``sets`` has; a null set is empty."""
+        return self._combined("|", sets)
+
+    def intersection(self, *sets: Sql) -> Sql:
+        """The days that all of ``sets`` have; a null set is empty."""
+        return self._combined("&", sets)
+
+    def as_text(self, days: Sql) -> Sql:
+        """One digit per day in order: ``0110`` has the second and third of four days."""
+        digits = (f"lpad(bin({days}[{n}]), {len(w)}, '0')" for n, w in enumerate(self._words))
+        return f"concat({listed(digits)})"
+
+    @property
+    def _words(self) -> list[range]:
+        return [range(n, min(n + _WORD, self.count)) for n in range(0, self.count or 1, _WORD)]
+
+    def _combined(self, operator: str, sets: Iterable[Sql]) -> Sql:
+        words = (
+            f" {operator} ".join(f"coalesce({days}[{n}], 0L)" for days in sets)
+            for n in range(len(self._words))
+        )
+        return f"array({listed(words)})"

@@ -9,12 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def _escaped(characters: str) -> str:
-    return "".join(f"\\x{{{ord(character):x}}}" for character in characters)
+from tierhouse.functions.sql import Sql, listed, literal
 
 
 @dataclass(frozen=True)
@@ -38,34 +33,44 @@ class FileFormat:
         if not self.blanks or self.delimiter == self.quote or set(marks) & set(self.blanks):
             raise ValueError("delimiter, quote and blanks must be given and differ from each other")
 
-    def has_content(self, line: Column) -> Column:
+    def has_content(self, line: Sql) -> Sql:
         """Whether ``line`` holds anything but blanks."""
-        return line.rlike(f"[^{_escaped(self.blanks)}]")
+        return f"btrim({line}, {literal(self.blanks)}) != ''"
 
-    def tokens(self, line: Column) -> Column:
-        """The trimmed fields of ``line``, quotes still on. A misquoted field gives a lone quote."""
+    def tokens(self, line: Sql) -> Sql:
+        """The trimmed fields of ``line`` with their quotes still on; see :meth:`value`."""
         comma, quote, blank = map(_escaped, (self.delimiter, self.quote, self.blanks))
-        quoted = f"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}(?=[{blank}]*+{comma})"
+        enclosed = f"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}(?=[{blank}]*+{comma})"
         bare = f"(?:[{blank}]*+[^{comma}{blank}]++)*+"
-        field = f"[{blank}]*+({quoted}|{quote}|{bare})[^{comma}]*+{comma}"
-        terminated = F.concat(line, F.lit(self.delimiter))
-        return F.when(
-            line.rlike(f"[{quote}{blank}]"), F.regexp_extract_all(terminated, F.lit(field), 1)
-        ).otherwise(F.split(line, "\\" + self.delimiter))
+        field = f"[{blank}]*+({enclosed}|{quote}|{bare})[^{comma}]*+{comma}"
+        marks = (f"contains({line}, {literal(mark)})" for mark in self.quote + self.blanks)
+        separator = literal("\\" + self.delimiter)
+        return f"""
+            CASE WHEN {" OR ".join(marks)}
+                THEN regexp_extract_all({line} || {literal(self.delimiter)}, {literal(field)}, 1)
+                ELSE split({line}, {separator})
+            END"""
+
+    def is_broken(self, tokens: Sql) -> Sql:
+        """Whether a quote is unclosed or followed by text. Such a field's token is a lone quote."""
+        return f"array_contains({tokens}, {literal(self.quote)})"
+
+    def value(self, token: Sql) -> Sql:
+        """The text that a token of an unbroken line stands for, or null."""
+        quote = self.quote
+        nulls = ["", *self.null_tokens, *(quote + null + quote for null in self.null_tokens)]
+        inside = f"substr({token}, 2, length({token}) - 2)"
+        return f"""
+            CASE
+                WHEN {token} IN ({listed(map(literal, nulls))}) THEN NULL
+                WHEN startswith({token}, {literal(quote)})
+                    THEN replace({inside}, {literal(quote * 2)}, {literal(quote)})
+                ELSE {token}
+            END"""
 
-    def fields(self, tokens: Column) -> Column:
-        """The values that ``tokens`` stand for; null as a whole if the line's quoting is broken."""
-        return F.when(~F.array_contains(tokens, self.quote), F.transform(tokens, self._value))
 
-    def _value(self, token: Column) -> Column:
-        quote = self.quote
-        nulls = ["", *self.null_tokens, *[quote + null + quote for null in self.null_tokens]]
-        inside = token.substr(F.lit(2), F.length(token) - 2)
-        return (
-            F.when(token.isin(nulls), None)
-            .when(token.startswith(quote), F.replace(inside, F.lit(quote * 2), F.lit(quote)))
-            .otherwise(token)
-        )
+def _escaped(characters: str) -> str:
+    return "".join(f"\\x{{{ord(character):x}}}" for character in characters)
 
 
 CSV = FileFormat()

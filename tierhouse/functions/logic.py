@@ -1,4 +1,4 @@
-"""Predicates and hashes that are explicit about nulls."""
+"""Predicates, sums and hashes that are explicit about nulls."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierhouse.functions.sql import Sql, listed, quoted
+
 
 def is_true(condition: Column) -> Column:
     """Reads unknown as false. A delete keeps exactly the rows with ``~is_true(condition)``."""
@@ -16,27 +18,31 @@ def is_true(condition: Column) -> Column:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of ``conditions``; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    """The conjunction of one or more ``conditions``."""
+    return reduce(operator.and_, conditions)
 
 
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of ``columns`` is null."""
-    return all_of(F.col(name).isNotNull() for name in columns)
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition is true, in the order given."""
-    names = [F.when(condition, name) for name, condition in conditions.items()]
-    return F.array_compact(F.array(*names))
+    names = [F.when(condition, name).otherwise("") for name, condition in conditions.items()]
+    return F.array_remove(F.array(*names), "")
 
 
-def total(values: Column | str) -> Column:
+def total(values: Sql) -> Column:
     """The sum of whole numbers as a ``bigint``; 0 if there is nothing to add."""
-    values = F.col(values) if isinstance(values, str) else values
-    return F.zeroifnull(F.sum(values.cast("bigint")))
+    return F.expr(f"coalesce(sum(bigint({values})), 0)")
+
+
+def named(**expressions: Sql) -> list[Column]:
+    """Columns for ``select`` or ``agg``, each named by its keyword."""
+    return [F.expr(f"{text} AS {quoted(name)}") for name, text in expressions.items()]
 
 
 def row_hash(columns: Sequence[str]) -> Column:
     """A 64-bit hash of ``columns``. Unlike plain ``xxhash64`` it tells where the nulls are."""
-    return F.xxhash64(*columns, *[F.isnull(name) for name in columns])
+    return F.expr(f"xxhash64({listed(f'{name}, {name} IS NULL' for name in map(quoted, columns))})")

@@ -6,26 +6,25 @@ mistakes, so the written form is checked before the cast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType
 
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
-_WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
+from tierhouse.functions.sql import Sql, literal
 
+_DATE = literal(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+_NUMBER = literal(r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z")
 
-def is_number(text: Column) -> Column:
+
+def is_number(text: Sql) -> Sql:
     """Whether ``text`` is an optional sign, digits, and optionally a point and more digits."""
-    return text.rlike(_NUMBER)
+    return f"rlike({text}, {_NUMBER})"
 
 
-def as_date(text: Column) -> Column:
+def as_date(text: Sql) -> Sql:
     """The day that ``text`` names as yyyy-mm-dd; null if there is no such day."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    return f"if(rlike({text}, {_DATE}), try_cast({text} AS DATE), NULL)"
 
 
-def as_type(text: Column, kind: DataType) -> Column:
+def as_type(text: Sql, kind: DataType) -> Sql:
     """``text`` as a value of type ``kind``; null if it is malformed or doesn't fit.
 
     Numbers are first rounded to the type's scale, halves away from zero.
@@ -35,26 +34,25 @@ def as_type(text: Column, kind: DataType) -> Column:
         return text
     if isinstance(kind, DateType):
         return as_date(text)
-    if isinstance(kind, DecimalType):
-        return F.when(is_number(text), text.try_cast(name))
+    if not isinstance(kind, (DecimalType, IntegralType)):
+        raise TypeError(f"delimited fields cannot be read as {name}")
+    number = f"try_cast({text} AS {name})"
     if isinstance(kind, IntegralType):
-        rounded = text.try_cast("decimal(19,0)").try_cast(name)
-        return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(name)).when(is_number(text), rounded)
-    raise TypeError(f"delimited fields cannot be read as {name}")
+        rounded = f"try_cast(try_cast({text} AS DECIMAL(19, 0)) AS {name})"
+        number = f"if(contains({text}, '.'), {rounded}, {number})"
+    return f"if({is_number(text)}, {number}, NULL)"
 
 
-def integer_digits(number: Column) -> Column:
+def integer_digits(number: Sql) -> Sql:
     """The digits before the point of a written number, without leading zeros but at least 1."""
-    digits = F.regexp_extract(number, r"\A[+-]?0*+([0-9]*+)", 1)
-    return F.greatest(F.length(digits), F.lit(1))
+    return f"greatest(length(trim(LEADING '+-0' FROM substring_index({number}, '.', 1))), 1)"
 
 
-def fraction_digits(number: Column) -> Column:
-    """The digits after the point of a written number, trailing zeros included."""
-    point = F.instr(number, ".")
-    return F.when(point > 0, F.length(number) - point).otherwise(0)
+def fraction(number: Sql) -> Sql:
+    """The digits after the point of a written number, as text."""
+    return f"if(contains({number}, '.'), substring_index({number}, '.', -1), '')"
 
 
-def loses_digits(number: Column, scale: Column) -> Column:
+def loses_digits(number: Sql, scale: Sql) -> Sql:
     """Whether rounding a written number to ``scale`` fraction digits changes its value."""
-    return F.length(F.regexp_extract(number, r"\.([0-9]*[1-9])", 1)) > scale
+    return f"(length(trim(TRAILING '0' FROM {fraction(number)})) > {scale})"

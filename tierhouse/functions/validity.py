@@ -14,12 +14,12 @@ from tierhouse.schemas import CLOSED, CURRENT, FLAG
 
 def is_current() -> Column:
     """Whether the row is flagged as current."""
-    return F.col(FLAG) == CURRENT
+    return F.expr(f"{FLAG} = '{CURRENT}'")
 
 
 def is_closed() -> Column:
     """Whether the row is flagged as closed. A misspelt flag is neither current nor closed."""
-    return F.col(FLAG) == CLOSED
+    return F.expr(f"{FLAG} = '{CLOSED}'")
 
 
 def is_open_ended() -> Column:
@@ -32,9 +32,13 @@ def valid_at(moment: Column) -> Column:
     return (F.col("start_time") <= moment) & (F.col("end_time") > moment)
 
 
-def validity(start: Column, end: Column | None = None) -> dict[str, Column]:
+def opened(start: Column) -> dict[str, Column]:
+    """The three validity columns of a current version."""
+    return {"start_time": start, "end_time": instant(OPEN_END), FLAG: F.lit(CURRENT)}
+
+
+def validity(start: Column, end: Column) -> dict[str, Column]:
     """The three validity columns of a version; it is open and current where ``end`` is null."""
-    end = F.lit(None) if end is None else end
     return {
         "start_time": start,
         "end_time": F.coalesce(end, instant(OPEN_END)),
@@ -44,10 +48,10 @@ def validity(start: Column, end: Column | None = None) -> dict[str, Column]:
 
 def restamped(now: Column, closes: Column, reopens: Column | None = None) -> dict[str, Column]:
     """The validity columns of stored rows after some close or, failing that, reopen ``now``."""
-    closed = validity(F.col("start_time"), now)
-    opened = validity(now)
-    reopens = F.lit(False) if reopens is None else reopens
-    return {
-        name: F.when(closes, closed[name]).when(reopens, opened[name]).otherwise(F.col(name))
-        for name in opened
-    }
+    columns = {name: F.col(name) for name in ("start_time", "end_time", FLAG)}
+    if reopens is not None:
+        for name, value in opened(now).items():
+            columns[name] = F.when(reopens & ~closes, value).otherwise(columns[name])
+    for name, value in {"end_time": now, FLAG: CLOSED}.items():
+        columns[name] = F.when(closes, value).otherwise(columns[name])
+    return columns

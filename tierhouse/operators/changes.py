@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.logic import total
+from tierhouse.functions.logic import named, total
+from tierhouse.functions.sql import listed, literal, quoted
 from tierhouse.operators.frames import union_all
 from tierhouse.operators.skew import lookup, repeat_rows
 from tierhouse.schemas import ACTION, DELETE, INSERT
@@ -21,22 +22,20 @@ UPDATE = "UPDATE"
 
 def is_insert() -> Column:
     """Whether a change adds its row."""
-    return F.col(ACTION) == INSERT
+    return F.expr(f"{ACTION} = '{INSERT}'")
 
 
 def is_delete() -> Column:
     """Whether a change removes its row."""
-    return F.col(ACTION) == DELETE
+    return F.expr(f"{ACTION} = '{DELETE}'")
 
 
 def compare_rows(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct row of either version, with the flags ``in_before`` and ``in_after``."""
-    tagged = before.select(*columns, F.lit(False).alias("in_after")).union(
-        after.select(*columns, F.lit(True).alias("in_after"))
-    )
-    return tagged.groupBy(*columns).agg(
-        (~F.min("in_after")).alias("in_before"), F.max("in_after").alias("in_after")
-    )
+    names = [quoted(name) for name in columns]
+    tagged = before.selectExpr(*names, "false AS is_after").union(after.selectExpr(*names, "true"))
+    flags = named(in_before="NOT min(is_after)", in_after="max(is_after)")
+    return tagged.groupBy(*columns).agg(*flags)
 
 
 def snapshot_changes(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,18 +65,14 @@ def changed_keys(compared: DataFrame, key: str, *measures: Column) -> DataFrame:
     It counts ``old_rows``, ``new_rows``, ``rows_removed`` and ``rows_added``, and has the further
     aggregates ``measures``.
     """
-    return (
-        compared.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(
-            F.count_if("in_before").alias("old_rows"),
-            F.count_if("in_after").alias("new_rows"),
-            F.count_if(~F.col("in_after")).alias("rows_removed"),
-            F.count_if(~F.col("in_before")).alias("rows_added"),
-            *measures,
-        )
-        .where("rows_removed + rows_added > 0")
+    counts = named(
+        old_rows="count_if(in_before)",
+        new_rows="count_if(in_after)",
+        rows_removed="count_if(NOT in_after)",
+        rows_added="count_if(NOT in_before)",
     )
+    per_key = compared.where(F.col(key).isNotNull()).groupBy(key).agg(*counts, *measures)
+    return per_key.where("rows_removed + rows_added > 0")
 
 
 def kind_of_change(arrived: str, left: str, altered: str) -> Column:
@@ -113,24 +108,24 @@ def column_changes(
     A column differs if the key's rows hold another set of values in it than before. Only the rows
     of changed keys are taken apart into cells.
     """
-    compared = compare_rows(before, after, columns).where(F.col(key).isNotNull())
+    cells = F.expr(f"array({listed(f'string({quoted(name)})' for name in columns)}) AS cells")
+    old, new = (rows.where(F.col(key).isNotNull()).select(key, cells) for rows in (before, after))
+    compared = compare_rows(old, new, [key, "cells"])
     changed = changed_keys(compared, key).withColumn(
         "change_kind", kind_of_change("added", "removed", "changed")
     )
     on_both_sides = F.col("change_kind") == "changed"
-    values = F.expr(f"array({', '.join(f'string(`{name}`)' for name in columns)})")
     differing = (
-        lookup(compared, changed.where(on_both_sides).select(key), [key], "semi")
-        .select(key, "in_before", "in_after", F.posexplode(values).alias("position", "value"))
+        lookup(compared, changed.where(on_both_sides).select(key), [key], "semi", like=after)
+        .select("*", F.posexplode_outer("cells").alias("position", "value"))
         .groupBy(key, "position", "value")
         .agg((F.max("in_before") != F.max("in_after")).alias("one_sided"))
         .where("one_sided")
         .groupBy(key)
         .agg(F.collect_set("position").alias("positions"))
     )
-    names = F.filter(
-        F.split(F.lit(",".join(columns)), ","), lambda _, n: F.array_contains("positions", n)
-    )
+    every_name = f"array({listed(map(literal, columns))})"
+    names = F.expr(f"filter({every_name}, (name, n) -> array_contains(positions, n))")
     return changed.join(differing, key, "left").select(
         key,
         "change_kind",

@@ -157,10 +157,7 @@ def reconcile_sales(staged: DataFrame, bronze: DataFrame, silver: DataFrame) ->
         .groupBy(SALES.id)
         .agg(
             *[F.count_if(layer).alias(f"{layer}_rows") for layer in layers],
-            *[
-                total(F.when(F.col(layer), F.col("quantity"))).alias(f"{layer}_quantity")
-                for layer in layers
-            ],
+            *[total(f"if({layer}, quantity, 0)").alias(f"{layer}_quantity") for layer in layers],
         )
         .where(~(agree("rows") & agree("quantity")))
     )

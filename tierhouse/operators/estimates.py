@@ -2,40 +2,71 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.clock import load_day
-from tierhouse.functions.logic import row_hash
+from tierhouse.functions.logic import named, row_hash
+from tierhouse.functions.sql import listed, literal, quoted
 from tierhouse.operators.loads import Loads
-from tierhouse.operators.skew import sketch_group
 
 # Sketches of 2^14 entries have a standard error below 1 percent.
 _SKETCH_BITS = 14
+_SKETCH_GROUPS = 1024
+
+
+def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
+    """The values that hold about ``share`` of the rows or more, found in one pass.
+
+    ``columns`` must all have the same type. Returns ``column_name``, ``key_value``,
+    ``row_estimate`` and the exact ``total_rows``; nulls aren't reported. An estimate is off by
+    less than a third of ``share`` of the rows, whatever the data.
+    """
+    tracked = math.ceil(8 / share)
+    sketches = listed(
+        f"{literal(name)}, approx_top_k({quoted(name)}, {tracked}, {tracked})" for name in columns
+    )
+    sums = named(
+        row_estimate="sum(found.count)", group_rows="sum(if(zeroifnull(place) = 0, group_rows, 0))"
+    )
+    candidates = (
+        rows.select(_sketch_group(), *columns)
+        .groupBy("sketch_group")
+        .agg(*named(group_rows="count(*)", sketches=f"map({sketches})"))
+        .selectExpr("group_rows", "explode(sketches) AS (column_name, top)")
+        .selectExpr("group_rows", "column_name", "posexplode_outer(top) AS (place, found)")
+        .repartition("column_name")
+        .groupBy("column_name", F.col("found.item").alias("key_value"))
+        .agg(*sums)
+        .withColumn("total_rows", F.sum("group_rows").over(Window.partitionBy("column_name")))
+    )
+    frequent = f"key_value IS NOT NULL AND row_estimate >= total_rows * {share}"
+    return candidates.where(frequent).drop("group_rows")
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per load day and column, exact row and null counts and an estimate of the distinct values."""
+    hashes = [F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in columns]
 
     def summary(name: str) -> Column:
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count_if(F.isnull(name)).alias("nulls"),
-            F.hll_sketch_agg(hashed, _SKETCH_BITS).alias("sketch"),
+            F.count(name).alias("filled"),
+            F.hll_sketch_agg(name, _SKETCH_BITS).alias("sketch"),
         )
 
     return (
-        rows.withColumn("sketch_group", sketch_group())
-        .groupBy(load_day().alias("load_day"), "sketch_group")
+        rows.select(load_day().alias("load_day"), _sketch_group(), *hashes)
+        .groupBy("load_day", "sketch_group")
         .agg(F.count("*").alias("rows"), F.array(*map(summary, columns)).alias("summaries"))
         .select("load_day", "rows", F.inline("summaries"))
         .groupBy("load_day", "column_name")
         .agg(
             F.sum("rows").alias("row_count"),
-            F.sum("nulls").alias("null_count"),
+            (F.sum("rows") - F.sum("filled")).alias("null_count"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
         )
     )
@@ -47,10 +78,11 @@ def snapshot_overlaps(loads: Loads) -> DataFrame:
     Theta sketches can be intersected directly, so the error stays small when the overlap is.
     """
     day, sketch = F.col("day"), F.col("sketch")
+    hashed = row_hash(loads.feed.columns).alias("hash")
     sketches = (
-        loads.rows.withColumn("sketch_group", sketch_group())
-        .groupBy(loads.day_number().alias("day"), "sketch_group")
-        .agg(F.theta_sketch_agg(row_hash(loads.feed.columns), _SKETCH_BITS).alias("sketch"))
+        loads.rows.select(loads.day_number().alias("day"), _sketch_group(), hashed)
+        .groupBy("day", "sketch_group")
+        .agg(F.theta_sketch_agg("hash", _SKETCH_BITS).alias("sketch"))
         .groupBy("day")
         .agg(F.theta_union_agg(sketch, _SKETCH_BITS).alias("sketch"))
         .withColumn("pair", F.explode(F.array(day, day + 1)))
@@ -67,3 +99,8 @@ def snapshot_overlaps(loads: Loads) -> DataFrame:
             shared.alias("shared_estimate"),
         )
     )
+
+
+def _sketch_group() -> Column:
+    """A key to merge sketches by first, so that no task receives one from every partition."""
+    return (F.spark_partition_id() % _SKETCH_GROUPS).alias("sketch_group")

@@ -1,7 +1,7 @@
 """Moving between the business ids of sales and the surrogate keys of their dimensions.
 
 Dimensions grow with the business, so none is assumed to fit in memory: all joins go through
-:func:`~tierhouse.operators.skew.join_lookups`, which also spreads the hot ids.
+:func:`~tierhouse.operators.skew.join_lookups`, which spreads the hot ids and explains ``like``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.logic import all_of
 from tierhouse.functions.validity import is_current
 from tierhouse.operators.skew import Lookup, join_lookups, lookup
 from tierhouse.schemas import SURROGATE_KEY, Dimension
@@ -19,26 +18,26 @@ from tierhouse.schemas import SURROGATE_KEY, Dimension
 Dimensions = Mapping[Dimension, DataFrame]
 
 
-def resolve_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+def resolve_keys(
+    sales: DataFrame, dimensions: Dimensions, like: DataFrame | None = None
+) -> DataFrame:
     """Each sale once per combination of current dimension rows with its ids, with their keys.
 
     A sale is lost if one of its ids has no current row, and multiplied if one has several.
     """
     current = [
-        Lookup(
-            rows.where(is_current()).select(dim.id, F.col(SURROGATE_KEY).alias(dim.foreign_key)),
-            [dim.id],
-            "inner",
-        )
+        Lookup(_members(dim, rows.where(is_current()), [dim.id]), [dim.id], "inner", fans_out=True)
         for dim, rows in dimensions.items()
     ]
-    return join_lookups(sales, current)
+    return join_lookups(sales, current, like)
 
 
-def resolve_latest_keys(sales: DataFrame, dimensions: Dimensions, how: str = "left") -> DataFrame:
+def resolve_latest_keys(
+    sales: DataFrame, dimensions: Dimensions, how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
     """Each sale at most once, with the greatest current key of each id, or null without one."""
     latest = [Lookup(_latest_keys(dim, rows), [dim.id], how) for dim, rows in dimensions.items()]
-    return join_lookups(sales, latest)
+    return join_lookups(sales, latest, like)
 
 
 def unresolved_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -51,22 +50,24 @@ def unresolved_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     for dim, rows in dimensions.items():
         name = f"{dim.role}_status"
         lookups.append(Lookup(rows.groupBy(dim.id).agg(standing.alias(name)), [dim.id]))
-        statuses[name] = F.coalesce(name, F.when(F.isnull(dim.id), "null").otherwise("unknown"))
+        statuses[name] = F.expr(f"coalesce({name}, if({dim.id} IS NULL, 'null', 'unknown'))")
     judged = join_lookups(sales, lookups).withColumns(statuses)
-    return judged.where(~all_of(F.col(name) == "current" for name in statuses))
+    return judged.where(" OR ".join(f"{name} != 'current'" for name in statuses))
 
 
-def with_members(facts: DataFrame, dimensions: Dimensions, columns: Sequence[str]) -> DataFrame:
+def with_members(
+    facts: DataFrame, dimensions: Dimensions, columns: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
     """Add ``columns`` from the dimension rows that the keys point to; null where there is none.
 
     Only the dimensions that own one of the columns are joined.
     """
     lookups = [
-        Lookup(rows.select(F.col(SURROGATE_KEY).alias(dim.foreign_key), *owned), [dim.foreign_key])
+        Lookup(_members(dim, rows, owned), [dim.foreign_key])
         for dim, rows in dimensions.items()
         if (owned := [name for name in columns if name in dim.feed.columns])
     ]
-    return join_lookups(facts, lookups)
+    return join_lookups(facts, lookups, like)
 
 
 def rekey_stale(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -77,23 +78,19 @@ def rekey_stale(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     successor = {dim.foreign_key: f"new_{dim.foreign_key}" for dim in dimensions}
     lookups = []
     for dim, rows in dimensions.items():
-        superseded = rows.where(~is_current()).select(SURROGATE_KEY, dim.id)
-        moves = lookup(superseded, _latest_keys(dim, rows), [dim.id], "inner").select(
-            F.col(SURROGATE_KEY).alias(dim.foreign_key),
-            F.col(dim.foreign_key).alias(successor[dim.foreign_key]),
-        )
+        superseded = _members(dim, rows.where(~is_current()), [dim.id])
+        latest = _latest_keys(dim, rows).withColumnsRenamed(successor)
+        moves = lookup(superseded, latest, [dim.id], "inner").drop(dim.id)
         lookups.append(Lookup(moves, [dim.foreign_key]))
     new_keys = {old: F.when(is_current(), F.col(new)) for old, new in successor.items()}
-    return (
-        join_lookups(facts, lookups)
-        .withColumns(
-            {
-                **{old: F.coalesce(new, old) for old, new in new_keys.items()},
-                "keys_replaced": sum(new.isNotNull().cast("int") for new in new_keys.values()),
-            }
-        )
-        .drop(*successor.values())
-    )
+    keys = {old: F.coalesce(new, old) for old, new in new_keys.items()}
+    replaced = sum(new.isNotNull().cast("int") for new in new_keys.values())
+    moved = join_lookups(facts, lookups).withColumns({**keys, "keys_replaced": replaced})
+    return moved.drop(*successor.values())
+
+
+def _members(dim: Dimension, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(f"{SURROGATE_KEY} AS {dim.foreign_key}", *columns)
 
 
 def _latest_keys(dim: Dimension, rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small helpers for combining tables."""
+"""Small helpers for combining and sizing tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tierhouse.functions.sql import literal, quoted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,7 +17,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def stack(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of ``frames``, with the name of each row's frame in a new first ``column``."""
-    return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
+    return union_all(
+        rows.selectExpr(f"{literal(name)} AS {quoted(column)}", "*")
+        for name, rows in frames.items()
+    )
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -24,3 +28,9 @@ def shuffle_width(rows: DataFrame) -> int:
     settings = rows.sparkSession.conf
     adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -1,7 +1,7 @@
 """What delivered files really contain: their types, their layout and values that don't fit.
 
 Every record is read. The evidence is a few counters per field position, which tasks add up before
-they shuffle, so the cost is one scan however the lines are spread over files.
+they shuffle, so the cost is that of the scan however the lines are spread over files.
 """
 
 from __future__ import annotations
@@ -14,70 +14,82 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 from tierhouse.functions.delimited import CSV, FileFormat
+from tierhouse.functions.logic import named, total
+from tierhouse.functions.sql import Sql, listed, literal
 from tierhouse.functions.typed import (
     as_date,
     as_type,
-    fraction_digits,
+    fraction,
     integer_digits,
     is_number,
     loses_digits,
 )
 from tierhouse.operators.frames import stack, union_all
-from tierhouse.operators.records import is_header, is_record, parse_records, split_lines
+from tierhouse.operators.records import (
+    field_values,
+    is_header,
+    is_record,
+    parse_records,
+    split_lines,
+)
 from tierhouse.schemas import FEEDS, FILE_VERSION, Feed
 from tierhouse.sources.drop import feed_name, is_file_of
 
 MAX_PRECISION = 38
 
 
-def infer_types(rows: DataFrame, keys: Sequence[str], fields: Column) -> DataFrame:
-    """The narrowest type of each position in the text array ``fields``, per value of ``keys``.
+def infer_types(records: DataFrame, keys: Sequence[str], file_format: FileFormat) -> DataFrame:
+    """The narrowest type of each position in the records' ``tokens``, per value of ``keys``.
 
     Returns ``keys``, ``position`` from 0, the number of rows ``reaching`` it, the number that have
     it ``filled``, and ``inferred_type``: ``DATE``, ``NUMBER(p,s)`` or ``TEXT``.
     """
-    value, number = F.col("value"), F.col("number")
     cells = (
-        rows.select(*keys, F.posexplode_outer(fields).alias("position", "value"))
-        .where(F.col("position").isNotNull())
-        .withColumn("number", is_number(value))
+        records.select(*keys, F.posexplode_outer("tokens").alias("position", "token"))
+        .where("position IS NOT NULL")
+        .withColumn("value", F.expr(file_format.value("token")))
+        .withColumn("is_number", F.expr(is_number("value")))
     )
-    evidence = cells.groupBy(*keys, "position").agg(
-        F.count("*").alias("reaching"),
-        F.count(value).alias("filled"),
-        F.count(F.when(~number, as_date(value))).alias("dates"),
-        F.count_if(number).alias("numbers"),
-        F.max(F.when(number, integer_digits(value))).alias("digits"),
-        F.max(F.when(number, fraction_digits(value))).alias("scale"),
+    evidence = named(
+        reaching="count(*)",
+        filled="count(value)",
+        dates=f"count(if(octet_length(value) = 10, {as_date('value')}, NULL))",
+        numbers="count_if(is_number)",
+        digits=f"max(if(is_number, {integer_digits('value')}, NULL))",
+        scale=f"max(if(is_number, length({fraction('value')}), NULL))",
     )
-    filled, precision = F.col("filled"), F.col("digits") + F.col("scale")
-    inferred = (
-        F.when(filled == 0, "TEXT")
-        .when(F.col("dates") == filled, "DATE")
-        .when(
-            (F.col("numbers") == filled) & (precision <= MAX_PRECISION),
-            F.format_string("NUMBER(%d,%d)", precision, "scale"),
-        )
-        .otherwise("TEXT")
+    inferred = f"""
+        CASE
+            WHEN filled > 0 AND dates = filled THEN 'DATE'
+            WHEN numbers = filled AND digits + scale <= {MAX_PRECISION}
+                THEN format_string('NUMBER(%d,%d)', digits + scale, scale)
+            ELSE 'TEXT'
+        END"""
+    return (
+        cells.groupBy(*keys, "position")
+        .agg(*evidence)
+        .select(*keys, "position", "reaching", "filled", *named(inferred_type=inferred))
     )
-    return evidence.select(*keys, "position", "reaching", "filled", inferred.alias("inferred_type"))
 
 
 def infer_file_schemas(lines: DataFrame, file_format: FileFormat = CSV) -> DataFrame:
     """The name, type and nullability of every field of every file version; broken lines aside."""
     records = split_lines(lines.where(is_record(file_format)), file_format)
-    types = infer_types(records, FILE_VERSION, F.col("fields"))
-    names = split_lines(lines.where(is_header()), file_format).select(
-        *FILE_VERSION, F.posexplode("fields").alias("position", "header")
+    types = infer_types(records, FILE_VERSION, file_format)
+    names = _headers(lines, file_format).select(
+        *FILE_VERSION, F.posexplode_outer("header").alias("position", "name")
     )
-    field_no = F.col("position") + 1
     record_count = F.max("reaching").over(Window.partitionBy(*FILE_VERSION))
-    return types.join(names, [*FILE_VERSION, "position"], "full").select(
-        *FILE_VERSION,
-        field_no.alias("field_no"),
-        F.coalesce("header", F.format_string("c%d", field_no)).alias("column_name"),
-        F.coalesce("inferred_type", F.lit("TEXT")).alias("inferred_type"),
-        (F.zeroifnull("filled") < F.zeroifnull(record_count)).alias("nullable"),
+    columns = named(
+        field_no="position + 1",
+        column_name="coalesce(name, 'c' || string(position + 1))",
+        inferred_type="coalesce(inferred_type, 'TEXT')",
+        nullable="zeroifnull(filled) < zeroifnull(records)",
+    )
+    return (
+        types.join(names.where("position IS NOT NULL"), [*FILE_VERSION, "position"], "full")
+        .withColumn("records", record_count)
+        .select(*FILE_VERSION, *columns)
     )
 
 
@@ -85,56 +97,46 @@ def describe_columns(
     lines: DataFrame, feeds: Sequence[Feed] = FEEDS, file_format: FileFormat = CSV
 ) -> DataFrame:
     """Per feed, its number of good ``records`` and a column list whose types hold them all."""
-    good_fields = F.when(F.col("reason").isNull(), F.col("fields")).alias("fields")
     records = union_all(
-        parse_records(lines, feed, file_format).select("feed", good_fields) for feed in feeds
-    )
-    types = infer_types(records, ["feed"], F.col("fields"))
-    found = (
-        types.where(F.col("position") < F.size(_declared_names(feeds)))
-        .groupBy("feed")
-        .agg(
-            F.max("reaching").alias("records"),
-            F.map_from_entries(F.collect_list(F.struct("position", "inferred_type"))).alias("at"),
+        parse_records(lines, feed, file_format).selectExpr(
+            "feed", f"if(reason IS NULL, slice(tokens, 1, {len(feed.columns)}), NULL) AS tokens"
         )
+        for feed in feeds
     )
-    entries = F.transform(
-        _declared_names(feeds),
-        lambda name, n: F.format_string(
-            '"%s" %s', name, F.coalesce(F.try_element_at("at", n), F.lit("TEXT"))
-        ),
+    types = F.map_from_entries(F.collect_list(F.struct("position", "inferred_type")))
+    entry = """format_string('"%s" %s', name, coalesce(try_element_at(types, n), 'TEXT'))"""
+    entries = F.expr(f"transform(declared, (name, n) -> {entry})")
+    return (
+        infer_types(records, ["feed"], file_format)
+        .groupBy("feed")
+        .agg(F.max("reaching").alias("records"), types.alias("types"))
+        .withColumn("declared", _declared_names(feeds))
+        .select("feed", "records", F.array_join(entries, ",\n").alias("description"))
     )
-    return found.select("feed", "records", F.array_join(entries, ",\n").alias("description"))
 
 
 def check_layouts(
     lines: DataFrame, feeds: Sequence[Feed] = FEEDS, file_format: FileFormat = CSV
 ) -> DataFrame:
-    """Per file version, how its header and its records' widths compare with the declared columns."""
+    """Per file version, how its header and record widths compare with the declared columns."""
     lines = lines.where(is_file_of(*feeds))
-    headers = split_lines(lines.where(is_header()), file_format).select(*FILE_VERSION, "fields")
     widths = (
         split_lines(lines, file_format)
-        .groupBy(
-            *FILE_VERSION,
-            is_record(file_format).alias("is_record"),
-            F.array_size("fields").alias("width"),
-        )
+        .withColumns({"is_record": is_record(file_format), "width": F.array_size("tokens")})
+        .groupBy(*FILE_VERSION, "is_record", "width")
         .count()
         .withColumn("feed", feed_name(feeds))
+        .withColumn("declared", _declared_names(feeds))
     )
-    declared, width = _declared_names(feeds), F.col("width")
-
-    def records_with(condition: Column) -> Column:
-        return F.sum(F.when(F.col("is_record") & condition, F.col("count")).otherwise(0))
-
-    counts = {
-        "short_records": records_with(width < F.size(declared)),
-        "long_records": records_with(width > F.size(declared)),
-        "broken_records": records_with(width.isNull()),
+    faults = {
+        "short_records": "width < size(declared)",
+        "long_records": "width > size(declared)",
+        "broken_records": "width IS NULL",
     }
+    counts = [total(f"if(is_record AND {faults[name]}, count, 0)").alias(name) for name in faults]
+    declared = _declared_names(feeds)
     header = F.transform(
-        "fields", lambda name: F.translate(name, string.ascii_lowercase, string.ascii_uppercase)
+        "header", lambda name: F.translate(name, string.ascii_lowercase, string.ascii_uppercase)
     )
     status = (
         F.when(header == declared, "ok")
@@ -143,9 +145,9 @@ def check_layouts(
     )
     return (
         widths.groupBy(*FILE_VERSION, "feed")
-        .agg(*[count.alias(name) for name, count in counts.items()])
-        .join(headers, FILE_VERSION, "left")
-        .select(*FILE_VERSION, "feed", status.alias("header_status"), *counts)
+        .agg(*counts)
+        .join(_headers(lines, file_format), FILE_VERSION, "left")
+        .select(*FILE_VERSION, "feed", status.alias("header_status"), *faults)
     )
 
 
@@ -160,45 +162,51 @@ def check_precision(
     ``limits`` tries other types than the declared ones, by column name. Every number column gets
     a row, also one without values.
     """
-    values = {}
+    cells, checked = {}, []
     for feed in feeds:
-        cells = [
-            _number_cell(position, column.name, (limits or {}).get(column.name, column.dataType))
-            for position, column in enumerate(feed.schema)
-            if isinstance(column.dataType, NumericType)
-        ]
-        if cells:
-            records = lines.where(is_file_of(feed) & is_record(file_format))
-            no_fields = lines.sparkSession.sql("SELECT CAST(NULL AS ARRAY<STRING>) AS fields")
-            fields = split_lines(records, file_format).select("fields").union(no_fields)
-            values[feed.name] = fields.select(F.inline(F.array(*cells)))
-    text, fits = F.col("text"), F.col("fits")
-    return (
-        stack("feed", values)
-        .groupBy("feed", "column_name")
-        .agg(
-            F.count(text).alias("value_count"),
-            F.count_if(~fits & ~is_number(text)).alias("not_numbers"),
-            F.count_if(~fits & is_number(text)).alias("overflows"),
-            F.count_if(fits & loses_digits(text, F.col("scale"))).alias("rounded"),
-        )
+        numeric = (column for column in feed.schema if isinstance(column.dataType, NumericType))
+        if types := {c.name: (limits or {}).get(c.name, c.dataType) for c in numeric}:
+            cells[feed.name] = _number_cells(lines, feed, types, file_format)
+            checked += [f"({literal(feed.name)}, {literal(name)})" for name in types]
+    every_column = lines.sparkSession.sql(f"VALUES {listed(checked)} AS checked(feed, column_name)")
+    counts = named(
+        value_count="count(value)",
+        not_numbers=f"count_if(NOT fits AND NOT {is_number('value')})",
+        overflows=f"count_if(NOT fits AND {is_number('value')})",
+        rounded=f"count_if(fits AND contains(value, '.') AND {loses_digits('value', 'scale')})",
     )
+    values = union_all([stack("feed", cells), every_column])
+    return values.groupBy("feed", "column_name").agg(*counts)
 
 
-def _number_cell(position: int, name: str, limit: DataType) -> Column:
-    text = F.expr(f"get(fields, {position})")
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        text.alias("text"),
-        as_type(text, limit).isNotNull().alias("fits"),
-        F.lit(getattr(limit, "scale", 0)).alias("scale"),
+def _number_cells(
+    lines: DataFrame, feed: Feed, types: Mapping[str, DataType], file_format: FileFormat
+) -> DataFrame:
+    """One row per record and column of ``types``: its ``value``, its ``scale``, if it ``fits``."""
+    kinds = list(dict.fromkeys(types.values()))
+    cells = [
+        f"{literal(name)}, {kinds.index(kind)}, {getattr(kind, 'scale', 0)}, "
+        f"get(tokens, {feed.columns.index(name)})"
+        for name, kind in types.items()
+    ]
+    fits = (f"WHEN {n} THEN {as_type('value', kind)} IS NOT NULL" for n, kind in enumerate(kinds))
+    return (
+        split_lines(lines.where(is_file_of(feed) & is_record(file_format)), file_format)
+        .selectExpr(f"stack({len(cells)}, {listed(cells)}) AS (column_name, kind, scale, token)")
+        .withColumn("value", F.expr(file_format.value("token")))
+        .selectExpr("column_name", "value", "scale", f"CASE kind {' '.join(fits)} END AS fits")
     )
 
 
+def _headers(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+    first_lines = split_lines(lines.where(is_header()), file_format)
+    return first_lines.select(*FILE_VERSION, field_values(file_format).alias("header"))
+
+
 def _declared_names(feeds: Sequence[Feed]) -> Column:
     """The upper-case business columns of the row's ``feed``."""
-    names = [
-        F.when(F.col("feed") == feed.name, F.split(F.lit(",".join(feed.columns).upper()), ","))
+    names = (
+        f"WHEN {literal(feed.name)} THEN array({listed(literal(c.upper()) for c in feed.columns)})"
         for feed in feeds
-    ]
-    return F.coalesce(*names)
+    )
+    return F.expr(f"CASE feed {' '.join(names)} END")

@@ -16,6 +16,7 @@ from tierhouse.functions.clock import at_hour, date_array, next_day_at, wall_clo
 from tierhouse.functions.logic import all_present
 from tierhouse.functions.validity import is_open_ended, valid_at
 from tierhouse.operators.keys import SLICE, slice_in_order
+from tierhouse.operators.skew import hot_key_pieces
 from tierhouse.schemas import SURROGATE_KEY
 
 # Versions are filed by length in bins of 2^5 days, 2^10 days, or one bin for all time.
@@ -57,7 +58,7 @@ def versions_on(
     the one or two bins of the smallest size that holds it. A day looks into one bin of each size,
     so it meets only versions from its own neighbourhood, however long the history is.
     """
-    first, end = (F.unix_date(next_day_at(F.col(time), hour)) for time in ("start_time", "end_time"))
+    first, end = (F.unix_date(next_day_at(F.col(t), hour)) for t in ("start_time", "end_time"))
     length = F.col("end") - F.col("first")
     filed = (
         history.groupBy(key, first.alias("first"), end.alias("end"))
@@ -86,18 +87,47 @@ def overlapping(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that share an instant with another row of the same non-null ``keys``, once each.
 
     In order of start, a row overlaps another if an earlier one reaches past its start or the next
-    one starts before its end. The order is cut into even slices, also within an id, and each slice
-    is scanned on its own. Only its first and last id can continue in another slice; for those, the
-    reach of earlier slices and the first start of the next one are handed over.
+    one starts before its end.
     """
-    start, end = F.col("start_time"), F.col("end_time")
-    spans = history.where(all_present(keys) & (start < end)).select(*keys, SURROGATE_KEY, start, end)
-    sliced = slice_in_order(spans, [*keys, "start_time", SURROGATE_KEY])
+    spans = history.where(all_present(keys) & F.expr("start_time < end_time"))
+    placed = with_neighbours(spans.select(*keys, SURROGATE_KEY, "start_time", "end_time"), keys)
+    return placed.where("reach > start_time OR next_start < end_time").drop("reach", "next_start")
+
+
+def with_neighbours(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``reach``, the latest end among an id's earlier versions, and their ``next_start``.
+
+    Versions are ordered by start, then by surrogate key. An ordinary id is one window; the
+    versions of a hot id are shared among many tasks.
+    """
+    [pieces] = hot_key_pieces(history, [keys])
+    if pieces is None:
+        return history.withColumns(_neighbours(keys))
+    ordinary = history.where(f"{pieces} = 1").withColumns(_neighbours(keys))
+    return ordinary.union(_neighbours_by_slice(history.where(f"{pieces} > 1"), keys))
+
+
+def _neighbours(
+    keys: Sequence[str], order_by: Sequence[str] = ("start_time", SURROGATE_KEY)
+) -> dict[str, Column]:
+    timeline = Window.partitionBy(*keys).orderBy(*order_by)
+    return {
+        "reach": F.max("end_time").over(timeline.rowsBetween(Window.unboundedPreceding, -1)),
+        "next_start": F.lead("start_time").over(timeline),
+    }
 
+
+def _neighbours_by_slice(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut the order into even slices, also within an id, and scan each slice on its own.
+
+    Only a slice's first and last id can continue in another. For those, the reach of earlier slices
+    and the first start of the next one are handed over.
+    """
+    start, end = F.col("start_time"), F.col("end_time")
+    sliced = slice_in_order(history, [*keys, "start_time", SURROGATE_KEY])
     nothing = F.lit(None).cast("timestamp_ntz")
     opening = F.min(F.struct(*keys, start, nothing.alias("end_time")))
     closing = F.max(F.struct(*keys, nothing.alias("start_time"), end))
-    across = Window.partitionBy(*keys).orderBy(SLICE)
     handovers = (
         sliced.groupBy(SLICE)
         .agg(F.array(opening, closing).alias("edges"))
@@ -105,22 +135,14 @@ def overlapping(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         .repartition(*keys)
         .groupBy(SLICE, *keys)
         .agg(F.min(start).alias("start_time"), F.max(end).alias("end_time"))
-        .select(
-            SLICE,
-            *keys,
-            F.max(end).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("reach"),
-            F.lead(start).over(across).alias("next_start"),
-        )
+        .withColumns({f"outer_{name}": c for name, c in _neighbours(keys, [SLICE]).items()})
+        .drop("start_time", "end_time")
     )
-
-    within = Window.partitionBy(SLICE, *keys).orderBy(start, SURROGATE_KEY)
-    reach = F.greatest(F.max(end).over(within.rowsBetween(Window.unboundedPreceding, -1)), "reach")
-    next_start = F.coalesce(F.lead(start).over(within), "next_start")
-    return (
-        sliced.join(handovers, [SLICE, *keys], "left")
-        .withColumn("overlaps_another", (reach > start) | (next_start < end))
-        .where("overlaps_another")
-        .select(*spans.columns)
+    inner = _neighbours([SLICE, *keys])
+    return sliced.join(handovers, [SLICE, *keys], "left").select(
+        *history.columns,
+        F.greatest(inner["reach"], "outer_reach").alias("reach"),
+        F.coalesce(inner["next_start"], "outer_next_start").alias("next_start"),
     )
 
 

@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.logic import row_hash
+from tierhouse.functions.sql import listed, quoted
 from tierhouse.operators.changes import compare_rows
-from tierhouse.operators.frames import shuffle_width
 from tierhouse.schemas import SURROGATE_KEY
 from tierhouse.session import materialize
 
-SLICE = "_slice"
+SLICE, PLACE = "_slice", "_place"
 _LANES = 1 << 16
 
 
@@ -30,14 +30,15 @@ def with_new_keys(rows: DataFrame, after: int) -> DataFrame:
     Like a database sequence this leaves some gaps. The keys depend on nothing but the rows, so a
     retried task or a rerun on another cluster assigns the same ones.
     """
-    place = F.row_number().over(Window.partitionBy("_lane").orderBy(*rows.columns)).cast("bigint")
-    key = F.lit(after) + (place - 1) * _LANES + F.col("_lane") + 1
+    columns = [quoted(name) for name in rows.columns]
+    earlier = f"row_number() OVER (PARTITION BY _lane ORDER BY {listed(columns)}) - 1L"
+    key = f"{after}L + ({earlier}) * {_LANES} + _lane + 1"
     laned = rows.withColumn("_lane", F.pmod(row_hash(rows.columns), F.lit(_LANES)))
-    return laned.select(key.alias(SURROGATE_KEY), *rows.columns)
+    return laned.selectExpr(f"{key} AS {SURROGATE_KEY}", *columns)
 
 
 def with_dense_keys(rows: DataFrame, order_by: Sequence[str], after: int) -> DataFrame:
-    """Number ``rows`` in the given order from ``after + 1``, without gaps.
+    """Number ``rows`` in the given order from ``after + 1``, without gaps and in one shuffle.
 
     Every slice of the order is numbered on its own and shifted by the sizes of the slices before
     it. Only those sizes, one per shuffle partition, are collected.
@@ -45,9 +46,8 @@ def with_dense_keys(rows: DataFrame, order_by: Sequence[str], after: int) -> Dat
     sliced = slice_in_order(rows, order_by)
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     shifts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=after)
-    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[{SLICE}]")
-    place = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order_by))
-    return sliced.select((shift + place).alias(SURROGATE_KEY), *rows.columns)
+    key = F.expr(f"array({listed(f'{shift}L' for shift in shifts)})[{SLICE}] + {PLACE} + 1")
+    return sliced.select(key.alias(SURROGATE_KEY), *rows.columns)
 
 
 def number_new_ids(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
@@ -58,9 +58,12 @@ def number_new_ids(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
 
 
 def slice_in_order(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Cut the order into consecutive slices of similar size, numbered in the column ``SLICE``.
+    """Cut the order into consecutive slices of similar size; adds ``SLICE`` and ``PLACE``, from 0.
 
     The cuts come from a sample, so the result is written: every reader must see the same ones.
     """
-    ranged = rows.repartitionByRange(shuffle_width(rows), *order_by)
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "ordered-slices")
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    # The lower 33 bits of this id count the rows of a partition.
+    place = F.monotonically_increasing_id() % (1 << 33)
+    numbered = ordered.withColumns({SLICE: F.spark_partition_id(), PLACE: place})
+    return materialize(numbered, "ordered-slices")

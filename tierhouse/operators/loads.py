@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.clock import RETENTION_DAYS, date_array, instant, load_day, loaded_on
+from tierhouse.functions.logic import all_of
+from tierhouse.operators.frames import is_small
 from tierhouse.schemas import LOADED_AT, Feed
 
 
@@ -18,8 +20,8 @@ from tierhouse.schemas import LOADED_AT, Feed
 class Loads:
     """The staged ``rows`` of a feed and their distinct load ``days`` in ascending order.
 
-    Knowing the few days up front turns "the newest load" into a literal filter that Parquet can
-    skip data with. A table stored by day also supplies ``read_day``, which opens that day alone.
+    Knowing the few days up front turns "the newest load" into a literal filter. Where it is known
+    which files hold a day, ``read_day`` opens those alone.
     """
 
     feed: Feed
@@ -33,6 +35,26 @@ class Loads:
         days = rows.select(load_day()).distinct().collect()
         return cls(feed, rows, sorted(day for (day,) in days if day is not None))
 
+    @classmethod
+    def of_files(cls, feed: Feed, scan: DataFrame) -> Loads:
+        """Like :meth:`of`, for rows read straight from files, noting which files hold each day.
+
+        Spark can't skip Parquet data by a filter on a ``timestamp_ntz``, but it does skip files by
+        their path and age. Loads are appended one after the other, so the range of both is narrow.
+        """
+        if is_small(scan):
+            return cls.of(feed, scan)
+        marks = ("_metadata.file_path", "unix_micros(_metadata.file_modification_time)")
+        files = scan.select(load_day(), *map(F.expr, marks)).toDF("day", "path", "age").distinct()
+        ranges = files.groupBy("day").agg(*[F.array(F.min(c), F.max(c)) for c in ("path", "age")])
+        found = {day: spans for day, *spans in ranges.collect() if day is not None}
+
+        def read_day(day: date) -> DataFrame:
+            nearby = (F.expr(mark).between(*span) for mark, span in zip(marks, found.get(day, ())))
+            return scan.where(all_of([loaded_on(day), *nearby]))
+
+        return cls(feed, scan, sorted(found), read_day)
+
     @property
     def newest_day(self) -> date | None:
         return self.days[-1] if self.days else None

@@ -1,7 +1,8 @@
 """Merge a change set into a history table by three rules: close, reopen, insert.
 
-Changes are counted per key before they meet the history. The join therefore never multiplies a
-stored row, and on an ordinary day its narrow side is small enough for the history to stay put.
+The merge has two halves. :func:`update_matched` is the only pass over the history; changes are
+counted per key before they meet it, so no stored row is multiplied. :func:`unmatched_inserts` then
+needs only the few rows that were matched. Write the first half before computing the second.
 """
 
 from __future__ import annotations
@@ -10,64 +11,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.logic import all_present
-from tierhouse.functions.validity import is_closed, restamped, validity
+from tierhouse.functions.validity import is_closed, opened, restamped
 from tierhouse.operators.changes import is_delete, is_insert
-from tierhouse.operators.frames import union_all
 from tierhouse.operators.keys import with_new_keys
 from tierhouse.operators.skew import lookup
-from tierhouse.schemas import SURROGATE_KEY, VALIDITY, Match
+from tierhouse.schemas import Match
 
 OUTCOME = "outcome"
 KEPT, CLOSED, REOPENED, INSERTED = "kept", "closed", "reopened", "inserted"
 
 
-def attributes(history: DataFrame) -> list[str]:
-    """The columns of a history table other than its key and its validity."""
-    return [name for name in history.columns if name not in (SURROGATE_KEY, *VALIDITY.names)]
-
-
-def is_conflict() -> Column:
-    """Whether several changes would update a matched row, which makes a SQL ``MERGE`` fail."""
-    return F.col("deletes") + F.col("inserts") > 1
-
-
 def match_changes(history: DataFrame, changes: DataFrame, match: Match) -> DataFrame:
     """Each history row with the numbers of ``deletes`` and ``inserts`` that would update it.
 
-    Every matching delete updates a row. A matching insert does so only if the row is closed.
+    Every matching delete updates a row; a matching insert does so only if the row is closed. Both
+    numbers are null if no change matches the row at all.
     """
     per_key = changes.groupBy(*match.keys).agg(
         F.count_if(is_delete()).alias("deletes"), F.count_if(is_insert()).alias("inserts")
     )
     matchable = all_present(match.required)
-    return lookup(history, per_key, match.keys, null_safe=match.null_safe).withColumns(
-        {
-            "deletes": F.zeroifnull(F.when(matchable, F.col("deletes"))),
-            "inserts": F.zeroifnull(F.when(matchable & is_closed(), F.col("inserts"))),
-        }
-    )
+    counts = {
+        "deletes": F.when(matchable, F.col("deletes")),
+        "inserts": F.when(matchable, F.col("inserts") * is_closed().cast("int")),
+    }
+    return lookup(history, per_key, match.keys, null_safe=match.null_safe).withColumns(counts)
 
 
-def merge_changes(
-    history: DataFrame, changes: DataFrame, match: Match, now: Column, last_key: int
-) -> DataFrame:
-    """The whole history after the merge, with each row's ``outcome``.
+def is_conflict() -> Column:
+    """Whether several changes would update a matched row, which makes a SQL ``MERGE`` fail."""
+    return F.expr("deletes + inserts > 1")
+
+
+def update_matched(history: DataFrame, changes: DataFrame, match: Match, now: Column) -> DataFrame:
+    """All stored rows after the merge, with their ``outcome`` and as in :func:`match_changes`.
 
     A row matched by any delete is closed ``now``, even if it was closed before. Otherwise a closed
-    row matched by an insert is reopened. An insert that matches no row becomes a new row with a key
-    above ``last_key``. Stored attributes never change. Stored rows keep the counts of
-    :func:`match_changes`, so that conflicts can be reported from the same pass.
+    row matched by an insert is reopened. Stored attributes never change.
     """
-    closes, reopens = F.col("deletes") > 0, F.col("inserts") > 0
+    closes, reopens = F.expr("deletes > 0"), F.expr("inserts > 0")
     outcome = F.when(closes, CLOSED).when(reopens, REOPENED).otherwise(KEPT)
-    stored = match_changes(history, changes, match).withColumns(
-        {**restamped(now, closes, reopens), OUTCOME: outcome}
-    )
-    stored_keys = history.where(all_present(match.required)).select(*match.keys).distinct()
-    unmatched = lookup(changes.where(is_insert()), stored_keys, match.keys, "anti", match.null_safe)
-    return union_all([stored, open_rows(unmatched.select(*attributes(history)), now, last_key)])
+    matched = match_changes(history, changes, match)
+    return matched.withColumns({**restamped(now, closes, reopens), OUTCOME: outcome})
+
+
+def unmatched_inserts(changes: DataFrame, updated: DataFrame, match: Match) -> DataFrame:
+    """The inserts that found no stored row, given the result of :func:`update_matched`."""
+    found = updated.where("deletes IS NOT NULL").select(*match.keys).distinct()
+    return lookup(changes.where(is_insert()), found, match.keys, "anti", match.null_safe)
 
 
 def open_rows(rows: DataFrame, start: Column, last_key: int) -> DataFrame:
     """``rows`` as newly inserted current versions with keys above ``last_key``."""
-    return with_new_keys(rows, last_key).withColumns({**validity(start), OUTCOME: F.lit(INSERTED)})
+    return with_new_keys(rows, last_key).withColumns({**opened(start), OUTCOME: F.lit(INSERTED)})

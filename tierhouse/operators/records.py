@@ -8,94 +8,106 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.delimited import CSV, FileFormat
+from tierhouse.functions.logic import named
+from tierhouse.functions.sql import Sql, listed, literal, quoted
 from tierhouse.functions.typed import as_type, is_number
 from tierhouse.operators.frames import union_all
-from tierhouse.schemas import DATE, FEEDS, FILE_VERSION, LANDING_LINES, QUARANTINE, TEXT, Feed
+from tierhouse.schemas import DATE, FEEDS, FILE_VERSION, QUARANTINE, TEXT, Feed
 from tierhouse.sources.drop import is_file_of
 
 BROKEN_QUOTE = "broken_quote"
 BAD_DATE = "bad_date"
 BAD_NUMBER = "bad_number"
 OUT_OF_RANGE = "out_of_range"
+# Unquoting is fastest as generated code for each column, until that code outgrows the JIT compiler.
+_MAX_UNROLLED_COLUMNS = 12
 
 
 def is_header() -> Column:
     """Whether a line is its file's header."""
-    return F.col("line_no") == 1
+    return F.expr("line_no = 1")
 
 
 def is_record(file_format: FileFormat = CSV) -> Column:
     """Whether a line is a record: it follows the header and holds more than blanks."""
-    return (F.col("line_no") > 1) & file_format.has_content(F.col("line_text"))
+    return F.expr(f"line_no > 1 AND {file_format.has_content('line_text')}")
 
 
 def split_lines(lines: DataFrame, file_format: FileFormat = CSV) -> DataFrame:
-    """Add ``fields``, the text values of each line; null for a line with broken quoting."""
-    tokenized = lines.withColumn("fields", file_format.tokens(F.col("line_text")))
-    return tokenized.withColumn("fields", file_format.fields(F.col("fields")))
+    """Add ``tokens``, the fields of each line as written; null for a line with broken quoting."""
+    unbroken = F.expr(f"if({file_format.is_broken('tokens')}, NULL, tokens)")
+    split = lines.withColumn("tokens", F.expr(file_format.tokens("line_text")))
+    return split.withColumn("tokens", unbroken)
+
+
+def field_values(file_format: FileFormat = CSV) -> Column:
+    """The texts and nulls that a line's ``tokens`` stand for."""
+    return F.expr(f"transform(tokens, token -> {file_format.value('token')})")
 
 
 def parse_records(lines: DataFrame, feed: Feed, file_format: FileFormat = CSV) -> DataFrame:
     """The records of ``feed`` among ``lines``, bound by position to its business columns.
 
     Missing fields are null and extra ones are ignored. Besides the line's own columns and the
-    business columns, each record has ``fields``, ``feed``, and a ``reason`` that is null for a good
+    business columns, each record has ``tokens``, ``feed``, and a ``reason`` that is null for a good
     record. For a bad value, ``field_no`` is the first field, from 1, that its column can't take.
     """
     records = split_lines(lines.where(is_file_of(feed) & is_record(file_format)), file_format)
-    texts = [F.expr(f"get(fields, {n})") for n in range(len(feed.columns))]
-    values = [as_type(text, c.dataType).alias(c.name) for text, c in zip(texts, feed.schema)]
-    refused = [
-        f"WHEN `{column.name}` IS NULL AND get(fields, {n}) IS NOT NULL THEN {n + 1}"
-        for n, column in enumerate(feed.schema)
-        if column.dataType != TEXT
-    ]
-    first_refused = f"CASE {' '.join(refused)} END" if refused else "CAST(NULL AS INT)"
-    dates = [n for n, column in enumerate(feed.schema, start=1) if column.dataType == DATE]
-    reason = (
-        F.when(F.col("fields").isNull(), BROKEN_QUOTE)
-        .when(F.col("field_no").isNull(), None)
-        .when(F.col("field_no").isin(dates), BAD_DATE)
-        .when(is_number(F.expr("get(fields, field_no - 1)")), OUT_OF_RANGE)
-        .otherwise(BAD_NUMBER)
-    )
+    positions = range(len(feed.columns))
+    if len(positions) <= _MAX_UNROLLED_COLUMNS:
+        texts = [file_format.value(f"get(tokens, {n})") for n in positions]
+    else:
+        records = records.withColumn("_texts", field_values(file_format))
+        texts = [f"get(_texts, {n})" for n in positions]
+    values = {c.name: as_type(f"_text_{n}", c.dataType) for n, c in enumerate(feed.schema)}
     return (
-        records.select(*LANDING_LINES.columns, "fields", *values)
-        .withColumn("field_no", F.expr(first_refused))
-        .withColumns({"feed": F.lit(feed.name), "reason": reason})
+        records.selectExpr("*", *[f"{text} AS _text_{n}" for n, text in enumerate(texts)])
+        .selectExpr("*", *[f"{value} AS {quoted(name)}" for name, value in values.items()])
+        .selectExpr(
+            *map(quoted, [*lines.columns, "tokens", *feed.columns]),
+            f"{_first_refused_field(feed)} AS field_no",
+        )
+        .selectExpr("*", f"{literal(feed.name)} AS feed", f"{_reason(feed, file_format)} AS reason")
     )
 
 
-def select_where(records: DataFrame, condition: Column, columns: Sequence[str]) -> DataFrame:
-    """``records.where(condition).select(columns)`` for a condition on parsed values.
-
-    Catalyst would push a plain filter below the parsing and repeat the parsing for each mention.
-    A generator that yields one row or none keeps it in place.
-    """
-    return records.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
-
-
 def bad_records(
     lines: DataFrame, feeds: Sequence[Feed] = FEEDS, file_format: FileFormat = CSV
 ) -> DataFrame:
     """Every record that its feed's schema rejects, as a row of the quarantine table."""
-    is_bad = F.col("reason").isNotNull()
-    return union_all(
-        select_where(parse_records(lines, feed, file_format), is_bad, QUARANTINE.columns)
-        for feed in feeds
-    )
+    # Catalyst would push a plain filter below the parsing and repeat the parsing for each mention
+    # of a field. A generator that yields one row or none stays in place.
+    if_bad = f"inline(if(reason IS NULL, NULL, array(struct({listed(QUARANTINE.columns)}))))"
+    return union_all(parse_records(lines, feed, file_format).selectExpr(if_bad) for feed in feeds)
 
 
 def count_records(
     lines: DataFrame, feeds: Sequence[Feed] = FEEDS, file_format: FileFormat = CSV
 ) -> DataFrame:
     """Per file version with records: ``records``, ``bad_records`` and ``first_bad_line``."""
-    bad_line = F.when(F.col("reason").isNotNull(), F.col("line_no")).alias("bad_line")
-    judged = union_all(
-        parse_records(lines, feed, file_format).select(*FILE_VERSION, bad_line) for feed in feeds
-    )
+    columns = [*FILE_VERSION, "if(reason IS NULL, NULL, line_no) AS bad_line"]
+    judged = union_all(parse_records(lines, f, file_format).selectExpr(*columns) for f in feeds)
     return judged.groupBy(*FILE_VERSION).agg(
-        F.count("*").alias("records"),
-        F.count("bad_line").alias("bad_records"),
-        F.min("bad_line").alias("first_bad_line"),
+        *named(records="count(*)", bad_records="count(bad_line)", first_bad_line="min(bad_line)")
     )
+
+
+def _first_refused_field(feed: Feed) -> Sql:
+    refused = [
+        f"WHEN {quoted(column.name)} IS NULL AND _text_{n} IS NOT NULL THEN {n + 1}"
+        for n, column in enumerate(feed.schema)
+        if column.dataType != TEXT
+    ]
+    return f"CASE {' '.join(refused)} END" if refused else "CAST(NULL AS INT)"
+
+
+def _reason(feed: Feed, file_format: FileFormat) -> Sql:
+    dates = [n for n, column in enumerate(feed.schema, start=1) if column.dataType == DATE]
+    return f"""
+        CASE
+            WHEN tokens IS NULL THEN '{BROKEN_QUOTE}'
+            WHEN field_no IS NULL THEN NULL
+            WHEN field_no IN ({listed(dates) or "NULL"}) THEN '{BAD_DATE}'
+            WHEN {is_number(file_format.value("get(tokens, field_no - 1)"))} THEN '{OUT_OF_RANGE}'
+            ELSE '{BAD_NUMBER}'
+        END"""

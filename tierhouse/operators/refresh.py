@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.clock import load_day, loaded_on
-from tierhouse.functions.logic import all_present, is_true
+from tierhouse.functions.logic import all_present, is_true, named
+from tierhouse.functions.sql import quoted
 from tierhouse.operators.frames import union_all
 from tierhouse.operators.loads import Loads, latest_loads
 from tierhouse.operators.skew import lookup, repeat_rows
@@ -41,12 +42,12 @@ def replace_snapshot(bronze: DataFrame, loads: Loads) -> DataFrame:
     rows = append_newest(bronze, loads)
     if not loads.days:
         return rows
-    staying_time = F.max(F.when(F.col(STAYS), F.col(LOADED_AT)))
-    return rows.groupBy(*loads.feed.columns).agg(
-        F.coalesce(staying_time, F.max(LOADED_AT)).alias(LOADED_AT),
-        F.max(HELD).alias(HELD),
-        F.max(STAYS).alias(STAYS),
+    merged = named(
+        loaded_at=f"coalesce(max(if({STAYS}, {LOADED_AT}, NULL)), max({LOADED_AT}))",
+        held=f"max({HELD})",
+        stays=f"max({STAYS})",
     )
+    return rows.groupBy(*loads.feed.columns).agg(*merged)
 
 
 def append_newest(bronze: DataFrame, loads: Loads) -> DataFrame:
@@ -104,18 +105,21 @@ def insert_after_every_load(loads: Loads) -> DataFrame:
     refreshes_left = F.row_number().over(day.orderBy(F.col(LOADED_AT).desc()))
     timetable = loads.rows.select(LOADED_AT).distinct().withColumn("left", refreshes_left)
     resent = F.lead("left", 1, 0).over(Window.partitionBy(load_day(), *business).orderBy(LOADED_AT))
-    with_nulls = lookup(sent.where(~all_present(business)), timetable, [LOADED_AT])
+    with_nulls = lookup(sent.where(~all_present(business)), timetable, [LOADED_AT], like=loads.rows)
     added = sent.where(all_present(business)).unionByName(
         repeat_rows(with_nulls, F.col("left") - resent).drop("left")
     )
     return added.withColumns({HELD: F.lit(False), STAYS: loaded_on(loads.newest_day)})
 
 
-def drop_orphans(refreshed: DataFrame, key: str, parents: DataFrame, rule: Orphans) -> DataFrame:
+def drop_orphans(
+    refreshed: DataFrame, key: str, parents: DataFrame, rule: Orphans, like: DataFrame | None = None
+) -> DataFrame:
     """Clear ``STAYS`` on the rows whose ``key`` is missing from that column of ``parents``.
 
     Spark runs ``NOT IN`` by broadcasting all parents, or as a nested loop. Here its two special
-    cases are settled by counting the parents, which leaves an ordinary equi-join.
+    cases are settled by counting the parents, which leaves an ordinary equi-join. Its hot keys are
+    looked for in ``like``, if given.
     """
     if rule is Orphans.KEEP:
         return refreshed
@@ -125,13 +129,13 @@ def drop_orphans(refreshed: DataFrame, key: str, parents: DataFrame, rule: Orpha
             return refreshed.withColumn(STAYS, F.lit(False))
         if parent_ids < parent_rows:
             return refreshed
-    known = parents.select(key, F.lit(True).alias("known")).distinct()
-    adopted = F.col(key).isNull() | F.col("known").isNotNull()
-    return lookup(refreshed, known, [key]).withColumn(STAYS, F.col(STAYS) & adopted).drop("known")
+    known = parents.select(key).distinct().withColumn("known", F.lit(True))
+    stays = F.expr(f"{STAYS} AND ({quoted(key)} IS NULL OR known IS NOT NULL)")
+    return lookup(refreshed, known, [key], like=like).withColumn(STAYS, stays).drop("known")
 
 
 def _insert_and_expire(bronze: DataFrame, added: DataFrame, loads: Loads) -> DataFrame:
-    columns = loads.feed.bronze.columns
+    columns = [quoted(name) for name in loads.feed.bronze.columns]
     expires = is_true(~loaded_on(loads.newest_day)) if loads.days else F.lit(False)
-    old = bronze.select(*columns, F.lit(True).alias(HELD), (~expires).alias(STAYS))
-    return old.union(added.select(*columns, F.lit(False).alias(HELD), F.lit(True).alias(STAYS)))
+    old = bronze.selectExpr(*columns, f"true AS {HELD}").withColumn(STAYS, ~expires)
+    return old.union(added.selectExpr(*columns, f"false AS {HELD}", f"true AS {STAYS}"))

@@ -15,7 +15,6 @@ from tierhouse.operators.frames import union_all
 from tierhouse.operators.intervals import versions_on
 from tierhouse.operators.skew import lookup
 from tierhouse.schemas import PRODUCT_HISTORY, SALES, STORE_HISTORY, SURROGATE_KEY
-from tierhouse.session import materialize
 
 MONEY = "decimal(18,2)"
 PRICING_HOUR = 12
@@ -89,7 +88,7 @@ def top_products(facts: DataFrame, dimensions: Dimensions, count: int) -> DataFr
     needed = ["store_id", "product_id", "price"]
     best_first = Window.partitionBy("store_id").orderBy(F.col("revenue").desc(), "product_id")
     return (
-        with_members(sold, dimensions, needed)
+        with_members(sold, dimensions, needed, like=facts)
         .where(all_present(needed))
         .groupBy("store_id", "product_id")
         .agg(
@@ -105,26 +104,25 @@ def top_products(facts: DataFrame, dimensions: Dimensions, count: int) -> DataFr
 def price_as_of_sale(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct sale with the product version that was valid at noon on its day of sale."""
     versions = versions_on(sales, products, "product_id", "t_date", PRICING_HOUR, ["price"])
-    prices = materialize(
-        versions.withColumnRenamed(SURROGATE_KEY, PRODUCT_HISTORY.foreign_key), "daily-prices"
-    )
-    priced = lookup(sales.select(*SALES.columns).distinct(), prices, ["product_id", "t_date"])
+    prices = versions.withColumnRenamed(SURROGATE_KEY, PRODUCT_HISTORY.foreign_key)
+    distinct = sales.select(*SALES.columns).distinct()
+    priced = lookup(distinct, prices, ["product_id", "t_date"], like=sales)
     return priced.withColumn("revenue", revenue())
 
 
 def restatements(facts: DataFrame, dimensions: Dimensions, close: datetime) -> DataFrame:
     """The store days before ``close`` whose figures are no longer those reported at that time."""
     views = {"reported": valid_at(instant(close)), "current": is_current()}
-    measures = {f"{view}_rows": F.count_if(shown) for view, shown in views.items()} | {
-        f"{view}_quantity": total(F.when(shown, F.col("quantity"))) for view, shown in views.items()
-    }
+    measures = {f"{view}_rows": F.count_if(view) for view in views}
+    measures |= {f"{view}_quantity": total(f"if(`{view}`, quantity, 0)") for view in views}
     per_key = (
         facts.where(F.col("t_date") < instant(close).cast("date"))
+        .withColumns(views)
         .groupBy(STORE_HISTORY.foreign_key, "t_date")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
     )
     return (
-        with_members(per_key, dimensions, ["store_id"])
+        with_members(per_key, dimensions, ["store_id"], like=facts)
         .groupBy("store_id", "t_date")
         .agg(*[total(name).alias(name) for name in measures])
         .where("reported_rows != current_rows OR reported_quantity != current_quantity")
@@ -137,9 +135,14 @@ def arrival_lags(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     Lags are whole days, so their histogram is smaller than a quantile sketch, and it is exact.
     """
     lag = F.datediff(F.col("start_time").cast("date"), "t_date").alias("lag")
-    histogram = facts.where(F.col("t_date").isNotNull()).groupBy(STORE_HISTORY.foreign_key, lag)
+    per_key = facts.where("t_date IS NOT NULL").groupBy(STORE_HISTORY.foreign_key, lag).count()
+    histogram = (
+        with_members(per_key, dimensions, ["store_id"], like=facts)
+        .groupBy("store_id", "lag")
+        .agg(total("count").alias("count"))
+    )
     store = Window.partitionBy("store_id")
-    cumulative = with_members(histogram.count(), dimensions, ["store_id"]).withColumns(
+    cumulative = histogram.withColumns(
         {"up_to": F.sum("count").over(store.orderBy("lag")), "sales": F.sum("count").over(store)}
     )
 

@@ -2,7 +2,8 @@
 
 Replaying a daily job reads and rewrites its table once per day. But what happens to a row depends
 only on the days on which it, and its parents, were delivered. So staging is shuffled once into a
-set of days per row, and the daily rules are then applied to that set within the row.
+set of days per row, and the daily rules are then applied to that set within the row. As text, such
+a set has one digit per load day: a row with ``0110`` was delivered on the second and third.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.clock import at_hour, date_array
-from tierhouse.functions.day_sets import collect_days, numbers, spells
-from tierhouse.functions.logic import all_of, all_present, is_true, total
+from tierhouse.functions.day_sets import DaySets
+from tierhouse.functions.logic import all_present, named, total
+from tierhouse.functions.sql import listed, literal
 from tierhouse.functions.validity import validity
 from tierhouse.operators.frames import stack, union_all
 from tierhouse.operators.keys import with_dense_keys
@@ -25,12 +27,13 @@ from tierhouse.schemas import ACTION, DELETE, INSERT, LOADED_AT, VALIDITY
 from tierhouse.session import materialize
 
 
-def delivery_days(loads: Loads, columns: Sequence[str]) -> DataFrame:
-    """Each distinct value of ``columns`` with the numbers of its ``days`` and its last load time."""
+def delivery_days(loads: Loads) -> DataFrame:
+    """Each distinct business row with the set of its load ``days`` and its last load time."""
+    sets = DaySets(len(loads.days))
     return (
         loads.rows.withColumn("day", loads.day_number())
-        .groupBy(*columns)
-        .agg(collect_days("day", len(loads.days)).alias("days"), F.max(LOADED_AT).alias(LOADED_AT))
+        .groupBy(*loads.feed.columns)
+        .agg(*named(days=sets.collect(sets.only("day")), loaded_at=f"max({LOADED_AT})"))
     )
 
 
@@ -39,29 +42,44 @@ def delivery_spells(loads: Loads) -> DataFrame:
 
     ``first`` is the number of the series' first day and ``gone`` that of the day after its last.
     """
-    columns = loads.feed.columns
-    return delivery_days(loads, columns).select(*columns, F.inline(spells(F.col("days"))))
+    sets = DaySets(len(loads.days))
+    return (
+        delivery_days(loads)
+        .withColumn("days", F.expr(f"'0' || {sets.as_text('days')} || '0'"))
+        .withColumn("first", F.expr(sets.each_day()))
+        .where("substr(days, first + 1, 2) = '01'")
+        .select(*loads.feed.columns, "first", *named(gone="locate('0', days, first + 2) - 2"))
+    )
 
 
 def known_ids(loads: Loads, days: Sequence[date], name: str = "known") -> DataFrame:
-    """Each id, null included, with the numbers of those ``days`` whose latest load holds it."""
-    in_force = numbers(map(loads.number_in_force, days))
-    known = F.filter(numbers(range(len(days))), lambda n: F.array_contains("days", in_force[n]))
-    return delivery_days(loads, [loads.feed.id]).select(loads.feed.id, known.alias(name))
+    """Each id, null included, with the set of those ``days`` whose latest load holds it."""
+    sets = DaySets(len(days))
+    in_force = [loads.number_in_force(day) for day in days]
+    terms = [
+        sets.of(n for n, latest in enumerate(in_force) if latest == load)
+        for load in range(len(loads.days) or 1)
+    ]
+    return (
+        loads.rows.withColumn("term", F.expr(f"array({listed(terms)})")[loads.day_number()])
+        .groupBy(loads.feed.id)
+        .agg(F.expr(sets.collect("term")).alias(name))
+    )
 
 
 def change_log(loads: Loads) -> DataFrame:
     """For every ``load_day``, the inserts and deletes since the load day before it."""
-    events = [
-        F.struct(loads.day_at(F.col(day)).alias("load_day"), F.lit(action).alias(ACTION))
-        for day, action in (("first", INSERT), ("gone", DELETE))
-    ]
-    log = delivery_spells(loads).select(F.inline(F.array(*events)), *loads.feed.columns)
-    return log.where(F.col("load_day").isNotNull())
+    events = f"stack(2, first, '{INSERT}', gone, '{DELETE}') AS (day, {ACTION})"
+    return (
+        delivery_spells(loads)
+        .selectExpr("*", events)
+        .where(f"day < {len(loads.days)}")
+        .select(loads.day_at(F.col("day")).alias("load_day"), ACTION, *loads.feed.columns)
+    )
 
 
 def rebuild_versions(loads: Loads, hour: int) -> DataFrame:
-    """One version per delivery spell, valid from ``hour`` on its first day until it went missing."""
+    """One version per delivery spell, valid from ``hour`` on its first day until it is gone."""
     start, end = (at_hour(loads.day_at(F.col(day)), hour) for day in ("first", "gone"))
     return delivery_spells(loads).withColumns(validity(start, end)).drop("first", "gone")
 
@@ -70,36 +88,33 @@ def replay_merges(loads: Loads, keys: Sequence[str], hour: int) -> DataFrame:
     """The table that one close/reopen/insert merge per load day builds from nothing.
 
     The rows that a key has on its first day are the only ones it ever gets, since all later changes
-    match them; they are closed and reopened together. A row with a null key matches nothing, so each
-    of its spells adds a row that stays open. Keys are dense and follow the order of insertion.
+    match them; they are closed and reopened together. A row with a null key matches nothing, so
+    each of its spells adds a row that stays open. Keys are dense and follow the order of insertion.
     """
-    columns, day_count = loads.feed.columns, len(loads.days)
+    columns, sets = loads.feed.columns, DaySets(len(loads.days))
     delivered = materialize(delivery_spells(loads), "delivery-spells")
-
-    def merge_day(state: Column, day: Column) -> Column:
-        can_open = state["start"].isNull() | state["end"].isNotNull()
-        return (
-            F.when(F.array_contains("deletes", day), _interval(state["start"], day))
-            .when(F.array_contains("inserts", day) & can_open, _interval(day, F.lit(None)))
-            .otherwise(state)
-        )
-
-    never_seen = _interval(F.lit(None), F.lit(None))
-    per_key = (
-        delivered.groupBy(*keys)
-        .agg(
-            F.min("first").alias("added"),
-            collect_days("first", day_count).alias("inserts"),
-            collect_days("gone", day_count).alias("deletes"),
-        )
-        .withColumn("state", F.aggregate(numbers(range(day_count)), never_seen, merge_day))
-        .select(*keys, "added", "state.*")
+    changes = named(
+        added="min(first)",
+        inserts=sets.as_text(sets.collect(sets.only("first"))),
+        deletes=sets.as_text(sets.collect(sets.only("gone"))),
     )
-    start = at_hour(loads.day_at(F.coalesce("start", "first")), hour)
+    merged = f"""
+        aggregate(
+            sequence(added, {sets.count}),
+            named_struct('opened', added, 'closed', int(NULL)),
+            (state, day) -> CASE
+                WHEN substr(deletes, day + 1, 1) = '1'
+                    THEN named_struct('opened', state.opened, 'closed', day)
+                WHEN substr(inserts, day + 1, 1) = '1' AND state.closed IS NOT NULL
+                    THEN named_struct('opened', day, 'closed', int(NULL))
+                ELSE state
+            END)"""
+    per_key = delivered.groupBy(*keys).agg(*changes).select(*keys, "added", *named(state=merged))
+    start = at_hour(loads.day_at(F.coalesce("state.opened", "first")), hour)
     rows = (
         lookup(delivered, per_key, keys)
-        .where(F.col("first") == F.coalesce("added", "first"))
-        .withColumns(validity(start, at_hour(loads.day_at(F.col("end")), hour)))
+        .where("first = coalesce(added, first)")
+        .withColumns(validity(start, at_hour(loads.day_at(F.col("state.closed")), hour)))
         .select("first", *columns, *VALIDITY.names)
     )
     return with_dense_keys(rows, ["first", *columns], after=0).drop("first")
@@ -110,44 +125,44 @@ def replay_refreshes(loads: Loads, parents: Loads) -> DataFrame:
 
     Such a refresh inserts the day's rows unless bronze holds them already, whatever the load time,
     deletes all earlier rows, and deletes orphans as ``NOT IN`` the latest load of ``parents``.
-    Returns each row with its last load time and the days it was ``inserted_on`` and ``present_on``.
+    Returns each row with its last load time, whether it is ``complete``, and as text the days on
+    which it was ``delivered`` and those after which it was ``present``.
     """
-    columns, key = loads.feed.columns, parents.feed.id
+    columns, key, sets = loads.feed.columns, parents.feed.id, DaySets(len(loads.days))
     null_id_days = Loads.of(parents.feed, parents.rows.where(F.isnull(key))).days
-    in_force = [parents.number_in_force(day) for day in loads.days]
-    has_parents = numbers(n for n, parent in enumerate(in_force) if parent >= 0)
-    has_null_parent = numbers(
-        n for n, parent in enumerate(in_force) if parent >= 0 and parents.days[parent] in null_id_days
+    with_null_id = {parents.days.index(day) for day in null_id_days}
+    in_force = list(enumerate(map(parents.number_in_force, loads.days)))
+    has_parents = sets.of(n for n, load in in_force if load >= 0)
+    unchecked = sets.of(n for n, load in in_force if load in with_null_id)
+    adopted = sets.union(f"if({key} IS NULL, {has_parents}, known)", unchecked)
+    eligible = sets.as_text(sets.intersection("days", adopted))
+    traces = named(
+        delivered=sets.as_text("days"),
+        # Yesterday's copy of a complete row blocks today's and is then deleted.
+        present=f"if(complete, replace({eligible}, '11', '10'), {eligible})",
     )
-
-    def is_inserted(present_on: Column, day: Column) -> Column:
-        return ~(F.col("complete") & F.array_contains(present_on, day - 1))
-
-    def refresh(present_on: Column, day: Column) -> Column:
-        has_parent = F.array_contains(has_parents, day) & (
-            F.isnull(key) | F.array_contains(has_null_parent, day) | F.array_contains("known", day)
-        )
-        stays = is_inserted(present_on, day) & has_parent
-        return F.when(stays, F.concat(present_on, F.array(day))).otherwise(present_on)
-
     return (
-        lookup(delivery_days(loads, columns), known_ids(parents, loads.days), [key])
+        lookup(delivery_days(loads), known_ids(parents, loads.days), [key], like=loads.rows)
         .withColumn("complete", all_present(columns))
-        .withColumn("present_on", F.aggregate("days", numbers([]), refresh))
-        .withColumn("inserted_on", F.filter("days", lambda d: is_inserted(F.col("present_on"), d)))
-        .select(*columns, LOADED_AT, "inserted_on", "present_on")
+        .select(*columns, LOADED_AT, "complete", *traces)
     )
 
 
 def daily_turnover(traces: DataFrame, loads: Loads) -> DataFrame:
     """From :func:`replay_refreshes`, the rows inserted, deleted and left on each load day."""
-    day = F.col("day")
-    inserted = F.count_if(F.array_contains("inserted_on", day))
-    before = F.count_if(F.array_contains("present_on", day - 1))
-    after = F.count_if(F.array_contains("present_on", day))
+    on_the_day = named(
+        arrives="substr(delivered, day + 1, 1) = '1'",
+        was_there="substr('0' || present, day + 1, 1) = '1'",
+        stays="substr(present, day + 1, 1) = '1'",
+    )
+    inserted = total("if(arrives AND NOT (complete AND was_there), count, 0)")
+    before, after = total("if(was_there, count, 0)"), total("if(stays, count, 0)")
     return (
-        traces.withColumn("day", F.explode(numbers(range(len(loads.days)))))
-        .groupBy(loads.day_at(day).alias("load_day"))
+        traces.groupBy("complete", "delivered", "present")
+        .count()
+        .withColumn("day", F.expr(DaySets(len(loads.days)).each_day()))
+        .select("*", *on_the_day)
+        .groupBy(loads.day_at(F.col("day")).alias("load_day"))
         .agg(
             inserted.alias("inserted"),
             (before + inserted - after).alias("deleted"),
@@ -161,33 +176,29 @@ def orphans_by_day(loads: Loads, parents: Sequence[Loads]) -> DataFrame:
 
     Rows are counted per id before they meet the parents, so a hot id is a single row by then.
     """
-    links = [
-        F.struct(F.lit(parent.feed.name).alias("dim_name"), F.col(parent.feed.id).alias("id"))
-        for parent in parents
-    ]
-    named = (
-        delivery_days(loads, loads.feed.columns)
-        .select("days", F.inline(F.array(*links)))
-        .select("dim_name", "id", F.explode_outer("days").alias("day"), F.lit(1).alias("rows"))
+    sets = DaySets(len(loads.days))
+    links = listed(f"{literal(parent.feed.name)}, {parent.feed.id}" for parent in parents)
+    linked = delivery_days(loads).selectExpr(
+        f"stack({len(parents)}, {links}) AS (dim_name, id)", "days", "true AS is_row"
     )
-    delivered = {
-        parent.feed.name: known_ids(parent, loads.days).select(
-            F.col(parent.feed.id).alias("id"), F.explode("known").alias("day")
-        )
-        for parent in parents
-    }
+    known = {p.feed.name: known_ids(p, loads.days).toDF("id", "days") for p in parents}
     per_id = (
-        union_all([named, stack("dim_name", delivered)])
+        union_all([linked, stack("dim_name", known)])
+        .groupBy("dim_name", "id", "is_row", *named(days=sets.as_text("days")))
+        .count()
+        .withColumn("day", F.expr(sets.each_day()))
+        .where("substr(days, day + 1, 1) = '1'")
         .groupBy("day", "dim_name", "id")
-        .agg(F.count("rows").alias("rows"), F.max(F.isnull("rows")).alias("known"))
+        .agg(*named(rows="sum(if(is_row, count, 0))", known="max(is_row IS NULL)"))
     )
-    is_null, is_orphan = F.isnull("id"), F.col("id").isNotNull() & ~F.col("known")
     return per_id.groupBy(loads.day_at(F.col("day")).alias("load_day"), "dim_name").agg(
-        total("rows").alias("sale_rows"),
-        total(F.when(is_null, F.col("rows"))).alias("null_rows"),
-        total(F.when(is_orphan, F.col("rows"))).alias("orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_ids"),
-        F.max(is_null & F.col("known")).alias("null_id_known"),
+        *named(
+            sale_rows="sum(rows)",
+            null_rows="sum(if(id IS NULL, rows, 0))",
+            orphan_rows="sum(if(id IS NULL OR known, 0, rows))",
+            orphan_ids="count_if(id IS NOT NULL AND NOT known)",
+            null_id_known="max(id IS NULL AND known)",
+        )
     )
 
 
@@ -199,22 +210,15 @@ def early_arrivals(loads: Loads, parents: Sequence[Loads]) -> DataFrame:
     """
     columns = loads.feed.columns
     run_days = sorted({day for table in (loads, *parents) for day in table.days})
-    calendar = date_array(run_days)
+    sets, calendar = DaySets(len(run_days)), date_array(run_days)
     known = {f"{parent.feed.name}_known": parent for parent in parents}
+    lookups = [Lookup(known_ids(p, run_days, name), [p.feed.id]) for name, p in known.items()]
     arrivals = loads.rows.groupBy(*columns).agg(F.min(LOADED_AT).cast("date").alias("first_day"))
-    lookups = [
-        Lookup(known_ids(parent, run_days, name), [parent.feed.id]) for name, parent in known.items()
-    ]
-    ready_days = F.filter(
-        calendar,
-        lambda day, n: (day >= F.col("first_day")) & all_of(F.array_contains(k, n) for k in known),
-    )
+    ready = F.expr(sets.as_text(sets.intersection(*known)))
+    first_try = F.array_position(calendar, F.col("first_day")).cast("int")
+    released_day = F.get(calendar, F.position(F.lit("1"), ready, first_try) - 1)
     return (
-        join_lookups(arrivals, lookups)
-        .select(*columns, "first_day", F.get(ready_days, 0).alias("released_day"))
-        .where(~is_true(F.col("released_day") == F.col("first_day")))
+        join_lookups(arrivals, lookups, like=loads.rows)
+        .select(*columns, "first_day", released_day.alias("released_day"))
+        .where("released_day IS DISTINCT FROM first_day")
     )
-
-
-def _interval(start: Column, end: Column) -> Column:
-    return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))

@@ -6,154 +6,165 @@ Retail data always has such keys: the walk-in customer, the carrier bag, the web
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.logic import all_of, all_present
-from tierhouse.operators.frames import shuffle_width
+from tierhouse.functions.logic import all_present
+from tierhouse.functions.sql import Sql, listed, quoted
+from tierhouse.operators.frames import is_small, shuffle_width
 
-# A key with this share of the rows is spread over many tasks, so there are about 1,000 at most.
-HOT_SHARE = 0.001
-_SKETCH_GROUPS = 64
+# A key is hot if it alone would fill a quarter of a shuffle partition. It is then cut into pieces
+# of at most that size. Very wide shuffles treat only the keys with a share of 1 in 10,000 so.
+_PIECES_PER_PARTITION = 4
+_MAX_HOT_KEYS = 10_000
+# The sample is sized so that a key which is just hot appears in it this often.
+_SIGHTINGS = 100
 _COPIES_PER_CHUNK = 10_000
-_SALT = "_salt"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Lookup:
-    """The narrow side of a join: a table with one or a few rows for each value of ``on``.
+    """The narrow side of a join: a table with one row for each value of ``on``.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Null keys match only if ``null_safe``.
+    If it ``fans_out``, the table of an inner join may have any number of rows for a value.
     """
 
     table: DataFrame
     on: Sequence[str]
     how: str = "left"
     null_safe: bool = False
+    fans_out: bool = False
 
     def __post_init__(self) -> None:
-        if self.how not in ("left", "inner", "semi", "anti"):
-            raise ValueError(f"a lookup cannot be a {self.how} join")
+        if self.how not in (("inner",) if self.fans_out else ("left", "inner", "semi", "anti")):
+            raise ValueError(f"this lookup cannot be a {self.how} join")
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to one table; see :func:`join_lookups`."""
-    return join_lookups(rows, [Lookup(table, on, how, null_safe)])
+    return join_lookups(rows, [Lookup(table, on, how, null_safe)], like)
 
 
-def join_lookups(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+def join_lookups(
+    rows: DataFrame, lookups: Sequence[Lookup], like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, which may have hot keys, to each of ``lookups``.
 
     A table within Spark's broadcast threshold is joined plainly: Spark broadcasts it, ``rows``
-    don't move and skew cannot matter. For all larger tables together, one sketching pass finds the
-    hot keys of ``rows``. Those keys alone are salted, and their lookup rows copied to every salt.
-    The sketch only decides where rows go; the result is that of the plain join either way.
+    don't move and skew cannot matter. For all larger tables together, one sample finds the hot
+    keys. Those keys alone are salted, and their rows on the other side copied to every salt. The
+    sample only decides where rows go; the result is that of the plain join either way.
+
+    If ``rows`` are costly to compute, pass the table they come from as ``like`` to sample that.
     """
-    large = {str(n): side for n, side in enumerate(lookups) if not is_small(side.table)}
-    hot = _hot_hashes(rows, large) if large and not is_small(rows) else {}
-    joined = rows
-    for n, side in enumerate(lookups):
+    large = [side for side in lookups if not is_small(side.table)]
+    found = hot_key_pieces(rows if like is None else like, [side.on for side in large])
+    row_pieces = dict(zip(large, found))
+    for side in lookups:
         table = side.table if side.null_safe else side.table.where(all_present(side.on))
-        if hashes := hot.get(str(n)):
-            joined, table = _salted(joined, table, side.on, hashes)
-            joined = _join(joined, table, [*side.on, _SALT], side).drop(_SALT)
-        else:
-            joined = _join(joined, table, side.on, side)
-    return joined
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def sketch_group() -> Column:
-    """A key to merge sketches by first, so that no task receives one from every partition."""
-    return F.spark_partition_id() % _SKETCH_GROUPS
+        salts = []
+        if pieces := row_pieces.get(side):
+            salts.append("_row_salt")
+            rows, table = _salted(rows, table, pieces, salts[-1])
+        if side.fans_out and (pieces := hot_key_pieces(table, [side.on])[0]):
+            salts.append("_table_salt")
+            table, rows = _salted(table, rows, pieces, salts[-1])
+        rows = _join(rows, table, [*side.on, *salts], side.how, side.null_safe, drop=salts)
+    return rows
+
+
+def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least those rows of ``table`` whose value of ``on`` occurs in ``rows``.
+
+    If only ``rows`` are small enough to broadcast, they sift the table as it is scanned. A
+    micro-batch can so consult a huge table without that table being shuffled.
+    """
+    if is_small(table) or not is_small(keys := rows.select(*on)):
+        return table
+    return _join(table, keys, on, "semi")
 
 
-def frequent_values(rows: DataFrame, columns: Mapping[str, Column], share: float) -> DataFrame:
-    """The values that hold about ``share`` of the rows or more, found in one pass.
+def hot_key_pieces(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Sql | None]:
+    """For each of ``keys``, an expression for the number of pieces to cut a row's group into.
 
-    ``columns`` must all have the same type. Returns ``column_name``, ``key_value``,
-    ``row_estimate`` and the exact ``total_rows``; nulls aren't reported. An estimate is off by
-    less than a third of ``share`` of the rows, whatever the data. Only sketches of a fixed size
-    are shuffled.
+    That number is 1 unless the row's key is hot. Without any hot value there is no expression.
+    The sample, and so what is collected from it, has a bounded size whatever the size of ``rows``.
     """
-    tracked = math.ceil(8 / share)
-    values = rows.select(
-        sketch_group().alias("sketch_group"),
-        *[value.alias(f"value_{n}") for n, value in enumerate(columns.values())],
+    if not keys or is_small(rows) or (row_count := rows.count()) < _SIGHTINGS:
+        return [None] * len(keys)
+    all_pieces = shuffle_width(rows) * _PIECES_PER_PARTITION
+    sample_size = min(row_count, min(all_pieces, _MAX_HOT_KEYS) * _SIGHTINGS)
+    hashes = [_key_hash(rows, key) for key in keys]
+    sightings = (
+        rows.sample(sample_size / row_count, seed=0)
+        .selectExpr(f"posexplode(array({listed(hashes)})) AS (key_no, hash)")
+        .groupBy("key_no", "hash")
+        .count()
+        .where(f"count >= {_SIGHTINGS}")
     )
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"approx_top_k(value_{n}, {tracked}, {tracked})").alias("top"),
-        )
-        for n, name in enumerate(columns)
+    tiers = [defaultdict(list) for _ in keys]
+    for key_no, value, seen in sorted(sightings.collect()):
+        pieces = 4 ** math.ceil(math.log(1 + all_pieces * seen / sample_size, 4))
+        tiers[key_no][pieces].append(f"{value}L")
+    branches = [
+        " ".join(f"WHEN {hashed} IN ({listed(values)}) THEN {n}" for n, values in tier.items())
+        for hashed, tier in zip(hashes, tiers)
     ]
-    candidates = (
-        values.groupBy("sketch_group")
-        .agg(F.count("*").alias("group_rows"), F.array(*sketches).alias("sketches"))
-        .select("group_rows", F.inline("sketches"))
-        .select("group_rows", "column_name", F.posexplode_outer("top").alias("place", "found"))
-        .repartition("column_name")
-        .groupBy("column_name", F.col("found.item").alias("key_value"))
-        .agg(
-            F.sum("found.count").alias("row_estimate"),
-            F.sum(F.when(F.zeroifnull("place") == 0, F.col("group_rows"))).alias("group_rows"),
-        )
-        .withColumn("total_rows", F.sum("group_rows").over(Window.partitionBy("column_name")))
-    )
-    frequent = F.col("row_estimate") >= F.col("total_rows") * share
-    return candidates.where(F.when(frequent, F.col("key_value")).isNotNull()).drop("group_rows")
+    return [f"CASE {whens} ELSE 1 END" if whens else None for whens in branches]
 
 
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     """Each row ``copies`` times. A row with many copies is expanded in chunks by many tasks."""
-    starts = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(_COPIES_PER_CHUNK))
     chunks = (
         rows.withColumn("_copies", copies.cast("bigint"))
-        .where(F.col("_copies") > 0)
-        .withColumn("_start", F.explode(starts))
+        .where("_copies > 0")
+        .withColumn("_start", F.expr(f"explode(sequence(0, _copies - 1, {_COPIES_PER_CHUNK}))"))
         .repartition(shuffle_width(rows), *rows.columns, "_start")
     )
-    size = F.least(F.col("_copies") - F.col("_start"), F.lit(_COPIES_PER_CHUNK)).cast("int")
-    return chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size))).select(
-        *rows.columns
-    )
+    each_copy = F.expr(f"explode(sequence(1, least(_copies - _start, {_COPIES_PER_CHUNK})))")
+    return chunks.withColumn("_copy", each_copy).drop("_copies", "_start", "_copy")
 
 
-def _hot_hashes(rows: DataFrame, lookups: Mapping[str, Lookup]) -> dict[str, list[int]]:
-    keys = {name: F.xxhash64(*side.on) for name, side in lookups.items()}
-    frequent = frequent_values(rows, keys, HOT_SHARE)
-    return dict(frequent.groupBy("column_name").agg(F.collect_list("key_value")).collect())
+def _key_hash(rows: DataFrame, key: Sequence[str]) -> Sql:
+    """The casts make equal keys hash alike also in a table where their types are wider."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({listed(f'try_cast({quoted(name)} AS {types[name]})' for name in key)})"
 
 
 def _salted(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], hashes: Sequence[int]
+    divided: DataFrame, copied: DataFrame, pieces: Sql, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    salts = shuffle_width(rows)
-    key = ", ".join(f"try_cast(`{c}` AS {rows.schema[c].dataType.simpleString()})" for c in on)
-    is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hashes)})")
     # The partition id separates identical copies of a row. Like the row's content, it is the
     # same when a lost task runs again, so every row finds its way to the same place.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    content = f"xxhash64({listed(map(quoted, divided.columns))}, spark_partition_id())"
     return (
-        rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0)),
-        table.withColumn(_SALT, F.explode(every_salt)),
+        divided.withColumn(salt, F.expr(f"pmod({content}, {pieces})").cast("int")),
+        copied.withColumn(salt, F.expr(f"explode(sequence(0, {pieces} - 1))")),
     )
 
 
-def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], side: Lookup) -> DataFrame:
+def _join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    null_safe: bool = False,
+    drop: Sequence[str] = (),
+) -> DataFrame:
     theirs = {name: f"_lookup_{name}" for name in on}
-    equals = "<=>" if side.null_safe else "="
-    condition = all_of(F.expr(f"`{ours}` {equals} `{other}`") for ours, other in theirs.items())
-    return rows.join(table.withColumnsRenamed(theirs), condition, side.how).drop(*theirs.values())
+    equals = "<=>" if null_safe else "="
+    condition = " AND ".join(f"{quoted(a)} {equals} {quoted(b)}" for a, b in theirs.items())
+    joined = rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how)
+    return joined.drop(*theirs.values(), *drop)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.clock import due_date
 from tierhouse.operators.frames import union_all
-from tierhouse.operators.skew import lookup
 from tierhouse.schemas import FILE_VERSION
 from tierhouse.sources.drop import feed_name
 
@@ -58,7 +57,7 @@ def classify_uploads(versions: DataFrame, lines: DataFrame, ledger: DataFrame) -
     """
     dated = versions.select(*FILE_VERSION, due_date(F.col("modified_at")).alias("run_date"))
     last = dated.groupBy("file_path", "run_date").agg(F.max("modified_at").alias("modified_at"))
-    seen = digest_versions(lookup(lines, last.select(*FILE_VERSION), FILE_VERSION, "semi"))
+    seen = digest_versions(lines).join(last, FILE_VERSION, "semi")
     seen_before = ledger.where(F.col("status") != OVERWRITTEN).select(*FILE_VERSION, "digest")
     # A path has at most one row per run here, however often it was uploaded.
     previous = F.lag("digest").over(Window.partitionBy("file_path").orderBy("modified_at"))

@@ -51,9 +51,9 @@ def archive_new_content(
     if uploads.feeds:
         ledger = warehouse.read(UPLOAD_LEDGER)
         entries = warehouse.write(
-            UPLOAD_LEDGER, classify_uploads(uploads.versions.read(), uploads.lines, ledger)
+            UPLOAD_LEDGER, classify_uploads(uploads.versions.read(), uploads.scanned, ledger)
         )
         new = entries.read().where(F.col("status") == LOADED).select(*FILE_VERSION)
-        lines = warehouse.write(LANDING_LINES, lookup(uploads.lines, new, FILE_VERSION, "semi"))
+        lines = warehouse.write(LANDING_LINES, lookup(uploads.scanned, new, FILE_VERSION, "semi"))
         warehouse.commit(Update(append={UPLOAD_LEDGER: entries.parts, LANDING_LINES: lines.parts}))
     return LineDrop(warehouse.read(LANDING_LINES), drop.file_format)

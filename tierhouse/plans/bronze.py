@@ -30,6 +30,10 @@ COUNTS = ("rows_before", "inserted", "deleted", "rows_after")
 _UNCHANGED = "UNCHANGED"
 
 
+class CutExtractError(RuntimeError):
+    """The newest extract is so much smaller than the last that it was probably cut short."""
+
+
 def run_bronze(
     warehouse: Warehouse, run_date: date, rules: Rules = NET_CHANGES, feeds: Sequence[Feed] = FEEDS
 ) -> None:
@@ -70,11 +74,14 @@ def refresh_table(warehouse: Warehouse, feed: Feed, run_date: date, rules: Rules
         update, counts = Update(), dict(zip(COUNTS, (rows, 0, 0, rows)), entered=0, left=0)
     else:
         refreshed = _refresh(warehouse.read(feed.bronze), loads, rules)
-        if loads.days or orphans is Orphans.NOT_IN:
+        if orphans is Orphans.NOT_IN or (orphans is Orphans.DROP and loads.days):
             customers = warehouse.read(CUSTOMERS.bronze)
-            refreshed = drop_orphans(refreshed, CUSTOMERS.id, customers, orphans)
+            refreshed = drop_orphans(refreshed, CUSTOMERS.id, customers, orphans, loads.newest())
         update, counts = write_refresh(warehouse, feed, refreshed)
-    progress = {"inputs": inputs, "run_date": run_date, "rows": counts["rows_after"]}
+    before, after = counts["rows_before"], counts["rows_after"]
+    if after < before * (1 - rules.max_shrink):
+        raise CutExtractError(f"{feed.bronze.name} would shrink from {before} to {after} rows")
+    progress = {"inputs": inputs, "run_date": run_date, "rows": after}
     log = [LogEntry(run_date, "bronze", feed.name, counts)]
     warehouse.commit(update, Update(marks={mark: progress}, log=log))
 
@@ -87,17 +94,21 @@ def write_refresh(
     Returns the update to commit and its counts. ``inserted`` and ``deleted`` include the rows that
     the same refresh both added and removed; ``entered`` and ``left`` are the queued changes.
     """
-    held, stays = F.col(HELD), F.col(STAYS)
+    enters, leaves = f"{STAYS} AND NOT {HELD}", f"{HELD} AND NOT {STAYS}"
+    action = F.expr(f"CASE WHEN {enters} THEN '{INSERT}' WHEN {leaves} THEN '{DELETE}' END")
+    counted = {
+        "rows_before": HELD,
+        "inserted": f"NOT {HELD}",
+        "deleted": f"NOT {STAYS}",
+        "rows_after": STAYS,
+        "entered": enters,
+        "left": leaves,
+    }
     batch = warehouse.write(
         feed.bronze,
-        refreshed.withColumn(ACTION, F.when(stays & ~held, INSERT).when(held & ~stays, DELETE)),
-        label=F.when(held & stays, _UNCHANGED).otherwise(F.col(ACTION)),
-        rows_before=F.count_if(held),
-        inserted=F.count_if(~held),
-        deleted=F.count_if(~stays),
-        rows_after=F.count_if(stays),
-        entered=F.count_if(stays & ~held),
-        left=F.count_if(held & ~stays),
+        refreshed.withColumn(ACTION, action),
+        label=F.expr(f"if({HELD} AND {STAYS}, '{_UNCHANGED}', {ACTION})"),
+        **{name: F.expr(f"count_if({condition})") for name, condition in counted.items()},
     )
     table = {feed.bronze: batch.labelled(_UNCHANGED, INSERT)}
     changes = {feed.changes: batch.labelled(INSERT, DELETE)}

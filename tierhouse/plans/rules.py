@@ -31,6 +31,8 @@ class Rules:
         fail_on_conflict: Stop if several changes would update one silver row, as a SQL ``MERGE``
             does. Otherwise the delete wins and the row is reported.
         bad_records: How far the damage of one bad record reaches.
+        max_shrink: Stop if a bronze table would lose more than this share of its size in one
+            refresh. A file that was cut short would otherwise close every row that it lacks.
     """
 
     row_level: bool = False
@@ -39,6 +41,7 @@ class Rules:
     facts_in_utc: bool = True
     fail_on_conflict: bool = False
     bad_records: BadRecords = BadRecords.QUARANTINE
+    max_shrink: float = 1.0
 
 
 # What a hand-written SQL load does, pitfalls included. Use it to prove a migration row by row.

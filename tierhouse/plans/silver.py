@@ -16,14 +16,8 @@ from pyspark.sql import functions as F
 from tierhouse.functions.clock import instant, wall_clock
 from tierhouse.functions.logic import all_present
 from tierhouse.functions.validity import is_current
-from tierhouse.operators.changes import cancel_out, is_insert
-from tierhouse.operators.facts import (
-    Dimensions,
-    resolve_keys,
-    resolve_latest_keys,
-    unresolved_sales,
-    with_members,
-)
+from tierhouse.operators.changes import cancel_out, compare_rows, is_insert
+from tierhouse.operators.facts import Dimensions, resolve_keys, resolve_latest_keys, with_members
 from tierhouse.operators.frames import union_all
 from tierhouse.operators.keys import greatest_key
 from tierhouse.operators.loads import Loads, greatest_per_key
@@ -34,8 +28,9 @@ from tierhouse.operators.merge import (
     OUTCOME,
     REOPENED,
     is_conflict,
-    merge_changes,
     open_rows,
+    unmatched_inserts,
+    update_matched,
 )
 from tierhouse.operators.versions import close_versions, version_changes
 from tierhouse.plans.rules import NET_CHANGES, Rules
@@ -72,10 +67,7 @@ MERGE_CONFLICTS = Table(
     ),
 )
 # Sales changes that found no current row in some dimension.
-UNRESOLVED_SALES = Table(
-    "sales_unresolved",
-    record(SALES.changes.schema, customer_status=TEXT, product_status=TEXT, store_status=TEXT),
-)
+UNRESOLVED_SALES = Table("sales_unresolved", record(SALES.schema, change_action=TEXT))
 _LIVE, _SETTLED = "live", "settled"
 
 
@@ -149,7 +141,7 @@ def align_sales(
     if not loads.days:
         return _untouched(warehouse, table)
     dimensions, ids = read_dimensions(warehouse), [dim.id for dim in DIMENSIONS]
-    live = with_members(_live_rows(warehouse, table), dimensions, ids)
+    live = materialize(with_members(_live_rows(warehouse, table), dimensions, ids), "live-sales")
     extract = loads.newest().where(all_present([SALES.id, *ids]))
     changes = materialize(version_changes(live, extract, SALES.columns), "versions")
     now = _clock(SALES_HISTORY, run_time, rules)
@@ -160,12 +152,6 @@ def align_sales(
     )
 
 
-def set_aside_unresolved(warehouse: Warehouse, changes: DataFrame) -> Batch:
-    """Write the sales ``changes`` that the dimensions can't place, for ``UNRESOLVED_SALES``."""
-    lost = unresolved_sales(changes, read_dimensions(warehouse))
-    return warehouse.write(UNRESOLVED_SALES, lost, unresolved=F.count(ACTION))
-
-
 def requeue_unresolved(warehouse: Warehouse) -> None:
     """Offer the sales changes that were set aside to the next merge. No row is copied."""
     waiting = warehouse.parts(UNRESOLVED_SALES)
@@ -205,33 +191,36 @@ def _merge_by_key(
     rules: Rules,
     consumed: Update,
 ) -> DataFrame:
-    table, now = history.table, _clock(history, run_time, rules)
-    after = last_key(warehouse, table)
-
-    def merge(keyed: DataFrame) -> Batch:
-        merged = merge_changes(warehouse.read(table), keyed, history.match, now, after)
-        conflicts = F.count_if(is_conflict())
-        return warehouse.write(table, merged, conflicts=conflicts, **_merge_metrics(after))
-
-    def merge_sales() -> Batch:
-        resolved = resolve_keys(changes, read_dimensions(warehouse))
-        return merge(materialize(resolved.select(ACTION, *SALES_FACT.names), "keyed-changes"))
-
-    reports, counts = {}, {}
+    table, match, now = history.table, history.match, _clock(history, run_time, rules)
+    keyed = changes
+    if history.feed == SALES:
+        keyed = materialize(resolve_keys(changes, read_dimensions(warehouse)), "keyed-changes")
+    stored = warehouse.write(
+        table,
+        update_matched(warehouse.read(table), keyed, match, now),
+        conflicts=F.count_if(is_conflict()),
+        **_merge_metrics(0, CLOSED, REOPENED),
+    )
+    after, conflicts = stored.metrics["last_key"], stored.metrics["conflicts"]
+    if conflicts and rules.fail_on_conflict:
+        raise MergeConflictError(f"{conflicts} rows of {table.name} match several changes")
+
+    new = unmatched_inserts(keyed, stored.read(), match).select(*history.attributes)
+    metrics = _merge_metrics(after, INSERTED)
+    writes = {table: partial(warehouse.write, table, open_rows(new, now, after), **metrics)}
+    if conflicts:
+        writes[MERGE_CONFLICTS] = partial(_write_conflicts, warehouse, history, stored, run_time)
     if history.feed == SALES:
-        jobs = [merge_sales, partial(set_aside_unresolved, warehouse, changes)]
-        batch, unresolved = in_parallel(warehouse.spark, jobs)
-        reports[UNRESOLVED_SALES], counts = unresolved.parts, unresolved.metrics
-    else:
-        batch = merge(changes)
-    if conflicts := batch.metrics["conflicts"]:
-        if rules.fail_on_conflict:
-            raise MergeConflictError(f"{conflicts} rows of {table.name} match several changes")
-        reports[MERGE_CONFLICTS] = _write_conflicts(warehouse, history, batch, run_time).parts
-    log = [LogEntry(run_time.date(), "silver", history.name, {**batch.metrics, **counts})]
-    written = keyed_update(table, batch.parts, batch.metrics["last_key"])
-    warehouse.commit(written, consumed, Update(append=reports, log=log))
-    return batch.read().select(*table.columns, OUTCOME)
+        writes[UNRESOLVED_SALES] = partial(_write_unresolved, warehouse, changes, keyed)
+    batches = dict(zip(writes, in_parallel(warehouse.spark, writes.values())))
+
+    counts = {k: v for batch in (stored, *batches.values()) for k, v in batch.metrics.items()}
+    parts = stored.parts + batches.pop(table).parts
+    reports = {report: batch.parts for report, batch in batches.items()}
+    log = [LogEntry(run_time.date(), "silver", history.name, counts)]
+    merged = keyed_update(table, parts, counts["last_key"])
+    warehouse.commit(merged, consumed, Update(append=reports, log=log))
+    return warehouse.read(Table(table.name, record(table.schema, outcome=TEXT)), parts)
 
 
 def _merge_as_versions(
@@ -268,7 +257,7 @@ def _commit_versions(
         table,
         union_all([stored, open_rows(new, now, after)]),
         label=F.when(is_current(), _LIVE).otherwise(_SETTLED),
-        **_merge_metrics(after),
+        **_merge_metrics(after, CLOSED, INSERTED),
     )
     log = [LogEntry(run_time.date(), "silver", history.name, batch.metrics)]
     written = keyed_update(table, settled + batch.parts, batch.metrics["last_key"])
@@ -289,9 +278,15 @@ def _write_conflicts(
     return warehouse.write(MERGE_CONFLICTS, report)
 
 
-def _merge_metrics(after: int) -> dict[str, Column]:
-    counts = {name: F.count_if(F.col(OUTCOME) == name) for name in (CLOSED, REOPENED, INSERTED)}
-    return {**counts, "last_key": F.greatest(F.max(SURROGATE_KEY), F.lit(after))}
+def _write_unresolved(warehouse: Warehouse, changes: DataFrame, keyed: DataFrame) -> Batch:
+    columns = UNRESOLVED_SALES.columns
+    lost = compare_rows(changes, keyed, columns).where("NOT in_after").select(*columns)
+    return warehouse.write(UNRESOLVED_SALES, lost, unresolved=F.count(ACTION))
+
+
+def _merge_metrics(after: int, *outcomes: str) -> dict[str, Column]:
+    counts = {name: F.expr(f"count_if({OUTCOME} = '{name}')") for name in outcomes}
+    return {**counts, "last_key": F.expr(f"greatest(max({SURROGATE_KEY}), {after}L)")}
 
 
 def _clock(history: History, run_time: datetime, rules: Rules) -> Column:

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.clock import (
@@ -28,6 +28,7 @@ from tierhouse.operators.loads import Loads, first_retained_day, retain
 from tierhouse.operators.records import count_records, parse_records
 from tierhouse.operators.skew import lookup
 from tierhouse.operators.uploads import LOADED, REFUSED
+from tierhouse.plans.rules import BadRecords
 from tierhouse.schemas import (
     BIGINT,
     FEEDS,
@@ -56,6 +57,7 @@ LOAD_LEDGER = Table(
         records=BIGINT,
         bad_records=BIGINT,
         first_bad_line=BIGINT,
+        loaded_at=TIME,
     ),
 )
 _REJECTED = "rejected"
@@ -67,12 +69,21 @@ class BadRecordError(ValueError):
 
 @dataclass(frozen=True)
 class Uploads:
-    """File versions that a ledger doesn't know yet, their lines and the feeds they belong to."""
+    """File versions that a ledger doesn't know yet, and the feeds they belong to.
+
+    ``scanned`` holds their lines, and perhaps those of known files from the same span of time.
+    """
 
     versions: Batch
-    lines: DataFrame
+    scanned: DataFrame
     feeds: Sequence[Feed]
 
+    def lines(self) -> DataFrame:
+        """The lines of the versions that are to be loaded, with their load time."""
+        accepted = self.versions.read().where(f"status = '{LOADED}'")
+        load_times = accepted.select(*FILE_VERSION, LOADED_AT)
+        return lookup(self.scanned, load_times, FILE_VERSION, "inner")
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -107,9 +118,8 @@ def run_staging(
     def load() -> tuple[Uploads, dict[Feed, Staged]]:
         uploads = find_uploads(warehouse, drop, LOAD_LEDGER, feeds, None if drain else run_time)
         if uploads.feeds and bad_records is BadRecords.REFUSE_FILE:
-            uploads = _without_faulty_files(warehouse, uploads, drop.file_format)
-        loaded_at = wall_clock(due_time(F.col("modified_at")))
-        stage = partial(stage_records, warehouse, uploads.lines, loaded_at, drop.file_format)
+            uploads = _refuse_faulty_files(warehouse, uploads, drop.file_format)
+        stage = partial(stage_records, warehouse, uploads.lines(), drop.file_format)
         written = in_parallel(spark, [partial(stage, feed) for feed in uploads.feeds])
         return uploads, dict(zip(uploads.feeds, written))
 
@@ -132,7 +142,7 @@ def staged_loads(warehouse: Warehouse, feed: Feed) -> Loads:
     """A feed's staging table. Unless it was attached, its load days are known without a scan."""
     parts, rows = warehouse.parts(feed.staging), warehouse.read(feed.staging)
     if any(part.label is None for part in parts):
-        return Loads.of(feed, rows)
+        return Loads.of_files(feed, rows)
 
     def read_day(day: date) -> DataFrame:
         return warehouse.read(feed.staging, [part for part in parts if _day_of(part) == day])
@@ -145,16 +155,18 @@ def find_uploads(
 ) -> Uploads:
     """The versions of ``feeds`` that are due and not in ``ledger``, written as its next entries.
 
-    Their lines are also filtered by the span of their upload times, so old files aren't read.
+    The drop is asked only for the span of their upload times, so older files stay unopened.
     """
     uploaded, wanted = F.col("modified_at"), is_file_of(*feeds)
     if due_by is not None:
         last_run = staging_time((due_by - timedelta(hours=STAGING_HOUR_UTC)).date())
         wanted &= uploaded <= instant(last_run)
     unknown = drop.versions().where(wanted).join(warehouse.read(ledger), FILE_VERSION, "anti")
+    load_time = wall_clock(due_time(uploaded))
+    entry = {"feed": feed_name(feeds), "status": F.lit(LOADED), LOADED_AT: load_time}
     versions = warehouse.write(
         ledger,
-        unknown.withColumns({"feed": feed_name(feeds), "status": F.lit(LOADED)}),
+        unknown.withColumns(entry),
         feeds=F.collect_set("feed"),
         span=F.array(F.min(uploaded), F.max(uploaded)).cast("array<string>"),
     )
@@ -162,22 +174,21 @@ def find_uploads(
     if not delivered:
         return Uploads(versions, empty_table(warehouse.spark, LANDING_LINES.schema), [])
     first, last = (instant(datetime.fromisoformat(text)) for text in versions.metrics["span"])
-    lines = drop.lines(wanted & uploaded.between(first, last))
-    keys = versions.read().select(*FILE_VERSION)
-    return Uploads(versions, lookup(lines, keys, FILE_VERSION, "semi"), delivered)
+    return Uploads(versions, drop.lines(wanted & uploaded.between(first, last)), delivered)
 
 
 def stage_records(
-    warehouse: Warehouse, lines: DataFrame, loaded_at: Column, file_format: FileFormat, feed: Feed
+    warehouse: Warehouse, lines: DataFrame, file_format: FileFormat, feed: Feed
 ) -> Staged:
-    """Parse a feed's lines and write good and bad records, with their origin, in a single pass."""
-    is_bad = F.col("reason").isNotNull()
-    records = parse_records(lines, feed, file_format).withColumns(
-        {LOADED_AT: loaded_at, "line_text": F.when(is_bad, F.col("line_text"))}
-    )
+    """Write a feed's good and bad records, with their origin, in a single pass over ``lines``.
+
+    The lines must have their load time already.
+    """
+    is_bad = F.expr("reason IS NOT NULL")
+    records = parse_records(lines, feed, file_format).drop("tokens")
     batch = warehouse.write(
         feed.staging,
-        records.drop("fields"),
+        records.withColumn("line_text", F.when(is_bad, F.col("line_text"))),
         label=F.when(is_bad, _REJECTED).otherwise(load_day().cast("string")),
         staged=F.count_if(~is_bad),
         rejected=F.count_if(is_bad),
@@ -186,16 +197,17 @@ def stage_records(
     return Staged(feed, [part for part in batch.parts if part not in bad], bad, **batch.metrics)
 
 
-def _without_faulty_files(warehouse: Warehouse, uploads: Uploads, file_format: FileFormat) -> Uploads:
-    counts = count_records(uploads.lines, uploads.feeds, file_format)
-    verdicts = uploads.versions.read().join(counts, FILE_VERSION, "left")
-    status = F.when(F.col("bad_records") > 0, REFUSED).otherwise(LOADED)
-    versions = warehouse.write(
-        LOAD_LEDGER, verdicts.fillna(0, ["records", "bad_records"]).withColumn("status", status)
+def _refuse_faulty_files(
+    warehouse: Warehouse, uploads: Uploads, file_format: FileFormat
+) -> Uploads:
+    counts = count_records(uploads.scanned, uploads.feeds, file_format)
+    verdicts = (
+        uploads.versions.read()
+        .join(counts, FILE_VERSION, "left")
+        .fillna(0, ["records", "bad_records"])
+        .withColumn("status", F.when(F.col("bad_records") > 0, REFUSED).otherwise(LOADED))
     )
-    accepted = versions.read().where(F.col("status") == LOADED).select(*FILE_VERSION)
-    lines = lookup(uploads.lines, accepted, FILE_VERSION, "semi")
-    return replace(uploads, versions=versions, lines=lines)
+    return replace(uploads, versions=warehouse.write(LOAD_LEDGER, verdicts))
 
 
 def _parts_by_day(warehouse: Warehouse, feed: Feed, first_day: date) -> list[Part]:

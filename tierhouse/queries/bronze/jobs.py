@@ -70,7 +70,7 @@ def bronze_sales_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
     sales, customers = data.all_loads(SALES, CUSTOMERS)
-    remains = F.array_contains("present_on", len(sales.days) - 1)
+    remains = F.col("present").endswith("1")
     traces = warehouse.write(
         SALES.bronze,
         replay_refreshes(sales, customers),

@@ -40,7 +40,7 @@ class Dataset:
         return LineDrop(self.lines())
 
     def loads(self, feed: Feed) -> Loads:
-        return Loads.of(feed, self.read(feed.staging))
+        return Loads.of_files(feed, self.read(feed.staging))
 
     def all_loads(self, *feeds: Feed) -> list[Loads]:
         return in_parallel(self.spark, [partial(self.loads, feed) for feed in feeds])

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tierhouse.operators.estimates import profile_columns, snapshot_overlaps
+from tierhouse.operators.estimates import frequent_values, profile_columns, snapshot_overlaps
 from tierhouse.operators.reports import arrival_lags
-from tierhouse.operators.skew import frequent_values
 from tierhouse.queries.dataset import Dataset
 from tierhouse.schemas import DIMENSIONS, SALES
 
@@ -22,7 +20,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) ->
 
     Every id with ``share`` of the staged sales is listed, and none with less than half of that.
     """
-    ids = {dim.id: F.col(dim.id) for dim in DIMENSIONS}
+    ids = [dim.id for dim in DIMENSIONS]
     return frequent_values(Dataset(spark, data_dir).read(SALES.staging), ids, 0.75 * share)
 
 

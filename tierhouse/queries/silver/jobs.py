@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.clock import SILVER_HOUR_LOCAL, SILVER_HOUR_UTC, silver_time
-from tierhouse.operators.facts import rekey_stale, resolve_keys
+from tierhouse.operators.facts import rekey_stale, resolve_keys, unresolved_sales
 from tierhouse.operators.frames import stack
 from tierhouse.operators.intervals import to_wall_clock
 from tierhouse.operators.keys import number_new_ids
@@ -24,7 +24,6 @@ from tierhouse.plans.silver import (
     align_sales,
     merge_queued,
     run_silver,
-    set_aside_unresolved,
 )
 from tierhouse.queries.dataset import MERGE_DATE, Dataset
 from tierhouse.schemas import (
@@ -139,17 +138,17 @@ def sales_correction_merge(
 def sales_key_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest sales extract as the fact load sees it: keys of current rows in place of ids."""
     data = Dataset(spark, data_dir)
-    return resolve_keys(data.loads(SALES).snapshot(), data.dimensions()).select(*SALES_FACT.names)
+    loads = data.loads(SALES)
+    resolved = resolve_keys(loads.snapshot(), data.dimensions(), like=loads.newest())
+    return resolved.select(*SALES_FACT.names)
 
 
 def sales_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside for a retry the newest sales that the fact load would lose, with the causes."""
     data = Dataset(spark, data_dir)
-    warehouse = data.warehouse(*SILVER_TABLES)
-    inserts = data.loads(SALES).snapshot().withColumn(ACTION, F.lit(INSERT))
-    unresolved = set_aside_unresolved(warehouse, inserts)
-    warehouse.commit(Update(append={UNRESOLVED_SALES: unresolved.parts}))
-    return unresolved.read().drop(ACTION)
+    lost = unresolved_sales(data.loads(SALES).newest().select(*SALES.columns), data.dimensions())
+    inserts = lost.distinct().withColumn(ACTION, F.lit(INSERT))
+    return data.warehouse().save(UNRESOLVED_SALES, inserts).drop(ACTION)
 
 
 def surrogate_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,8 @@ def strict_file_load(spark: SparkSession, data_dir: str, run_date: date = LOAD_D
     )
     origins = union_all(warehouse.read(feed.traced).select(*FILE_VERSION) for feed in FEEDS)
     loaded = origins.groupBy(*FILE_VERSION).agg(F.count("*").alias("rows_loaded"))
-    return warehouse.read(LOAD_LEDGER).join(loaded, FILE_VERSION, "left").fillna(0, "rows_loaded")
+    verdicts = warehouse.read(LOAD_LEDGER).drop(LOADED_AT)
+    return verdicts.join(loaded, FILE_VERSION, "left").fillna(0, "rows_loaded")
 
 
 def load_once_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,6 +122,11 @@ class History:
     def id(self) -> str:
         return self.feed.id
 
+    @property
+    def attributes(self) -> list[str]:
+        """The table's columns other than its key and its validity."""
+        return [name for name in self.table.columns if name not in (SURROGATE_KEY, *VALIDITY.names)]
+
 
 @dataclass(frozen=True)
 class Dimension(History):

@@ -7,30 +7,28 @@ Spark divide one huge file among many tasks.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.delimited import CSV, FileFormat
+from tierhouse.functions.sql import Sql, literal
 from tierhouse.schemas import FEEDS, FILE_VERSION, LANDING_LINES, Feed
 from tierhouse.session import materialize
 
 
 def is_file_of(*feeds: Feed) -> Column:
     """Whether ``file_path`` names a file of one of ``feeds``, in a form that reaches the scan."""
-    path = F.col("file_path")
-    tests = (path.endswith(f"/{feed.file_name}") | (path == feed.file_name) for feed in feeds)
-    return reduce(operator.or_, tests, F.lit(False))
+    return F.expr(" OR ".join(map(_has_name_of, feeds)) or "false")
 
 
 def feed_name(feeds: Sequence[Feed] = FEEDS) -> Column:
     """The feed that ``file_path`` belongs to; null for a stray file."""
-    return F.coalesce(*[F.when(is_file_of(feed), feed.name) for feed in feeds])
+    names = (f"WHEN {_has_name_of(feed)} THEN {literal(feed.name)}" for feed in feeds)
+    return F.expr(f"CASE {' '.join(names)} END")
 
 
 class Drop(Protocol):
@@ -104,10 +102,15 @@ class FileDrop:
         numbered = captured.join(shifts, block).withColumn("line_no", F.expr("place + shift"))
         return numbered.select(*LANDING_LINES.columns)
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", True)
 
 
+def _has_name_of(feed: Feed) -> Sql:
+    name = feed.file_name
+    return f"endswith(file_path, {literal('/' + name)}) OR file_path = {literal(name)}"
+
+
 def _version_columns() -> list[Column]:
     since_epoch = "unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND"
     return [

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierhouse.functions.sql import listed, quoted
 from tierhouse.schemas import Table
 from tierhouse.sources.folder import Folder
 
@@ -80,8 +81,8 @@ class Update:
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that Catalyst knows to be empty, so joins with it cost nothing."""
-    nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema]
-    return spark.range(0).selectExpr(*nulls).where(F.lit(False))
+    nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {quoted(c.name)}" for c in schema)
+    return spark.sql(f"SELECT {listed(nulls)} WHERE false")
 
 
 def read_parts(spark: SparkSession, schema: StructType, parts: Iterable[Part]) -> DataFrame:
@@ -152,7 +153,7 @@ class Warehouse:
             rows.write.parquet(folder)
             parts = [Part(folder)]
         else:
-            stored = rows.withColumn(_LABEL, label).where(F.col(_LABEL).isNotNull())
+            stored = rows.withColumn(_LABEL, label).where(f"{_LABEL} IS NOT NULL")
             stored.write.partitionBy(_LABEL).parquet(folder)
             parts = [Part(folder, found.partition("=")[2]) for found in self._folder.names(name)]
         return Batch(self.spark, schema, parts, observation.get if metrics else {})

@@ -18,11 +18,12 @@ from tierhouse.operators.facts import resolve_latest_keys
 from tierhouse.operators.frames import union_all
 from tierhouse.operators.loads import Loads, latest_loads
 from tierhouse.operators.merge import open_rows
-from tierhouse.operators.skew import lookup
-from tierhouse.plans.silver import keyed_update, last_key, read_dimensions
+from tierhouse.operators.skew import lookup, narrowed
+from tierhouse.plans.silver import keyed_update, last_key
 from tierhouse.plans.staging import stage_records
 from tierhouse.schemas import (
     DIMENSIONS,
+    LOADED_AT,
     QUARANTINE,
     SALES,
     SALES_HISTORY,
@@ -44,8 +45,9 @@ _NEW, _BACKDATED, _WAITING = "new", "backdated", "waiting"
 def ingest_lines(
     feed: Feed, warehouse: Warehouse, lines: DataFrame, file_format: FileFormat = CSV
 ) -> list[Update]:
-    """Append the feed's good records to staging, stamped with their upload time; quarantine the bad."""
-    staged = stage_records(warehouse, lines, wall_clock(F.col("modified_at")), file_format, feed)
+    """Stage the feed's good records, stamped with their upload time, and quarantine the bad."""
+    stamped = lines.withColumn(LOADED_AT, wall_clock(F.col("modified_at")))
+    staged = stage_records(warehouse, stamped, file_format, feed)
     return [Update(append={feed.staging: staged.good, QUARANTINE: staged.bad})]
 
 
@@ -75,27 +77,28 @@ def add_new_sales(warehouse: Warehouse, rows: DataFrame) -> list[Update]:
     table = SALES_HISTORY.table
     streamed = [part for part in warehouse.parts(table) if part.label == STREAMED]
     original = [part for part in warehouse.parts(table) if part.label != STREAMED]
-    added = warehouse.read(SALES_WITH_IDS, streamed)
-    known = warehouse.read(table, original).select(SALES.id).distinct()
-    arrived = lookup(rows.where(F.col(SALES.id).isNotNull()), known, [SALES.id], "anti").select(
-        *SALES.columns, at_hour(load_day(), SILVER_HOUR_UTC).alias("start_time")
-    )
-    sightings = _earlier_sightings(warehouse.read(WAITING_SALES).union(arrived), added)
+    start = at_hour(load_day(), SILVER_HOUR_UTC)
+    identified = rows.where(F.col(SALES.id).isNotNull()).select(*SALES.columns, start)
+    offered = warehouse.read(WAITING_SALES).union(identified)
+    known = narrowed(warehouse.read(table, original).select(SALES.id), offered, [SALES.id])
+    added = narrowed(warehouse.read(SALES_WITH_IDS, streamed), offered, [SALES.id])
+    dimensions = {d: narrowed(warehouse.read(d.table), offered, [d.id]) for d in DIMENSIONS}
+    sightings = _earlier_sightings(lookup(offered, known.distinct(), [SALES.id], "anti"), added)
     fate = (
         F.when(F.col(SURROGATE_KEY).isNotNull(), _BACKDATED)
         .when(all_present(dim.foreign_key for dim in DIMENSIONS), _NEW)
         .otherwise(_WAITING)
     )
-    resolved = resolve_latest_keys(sightings, read_dimensions(warehouse))
+    resolved = resolve_latest_keys(sightings, dimensions, like=offered)
     news = warehouse.write(WAITING_SALES, resolved, label=fate)
 
     after = last_key(warehouse, table)
     written = open_rows(news.read(_NEW).drop(SURROGATE_KEY), F.col("start_time"), after)
     if news.labelled(_BACKDATED):
         earlier = news.read(_BACKDATED).select(SURROGATE_KEY, F.col("start_time").alias("earlier"))
-        moved = added.join(earlier, SURROGATE_KEY, "left")
-        written = union_all([written, moved.withColumn("start_time", F.least("start_time", "earlier"))])
-        streamed = []
+        stored = warehouse.read(SALES_WITH_IDS, streamed).join(earlier, SURROGATE_KEY, "left")
+        backdated = stored.withColumn("start_time", F.least("start_time", "earlier"))
+        written, streamed = union_all([written, backdated]), []
     batch = warehouse.write(
         table,
         written.select(*SALES_WITH_IDS.columns),
