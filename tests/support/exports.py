@@ -11,10 +11,9 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from tests.support.tables import arrow_table
 from tierhouse.functions.clock import OPEN_END
 from tierhouse.schemas import (
     CUSTOMERS,
@@ -33,18 +32,17 @@ from tierhouse.schemas import (
 EXPORTED = (LANDING_LINES, *STAGING_TABLES, CUSTOMERS.bronze, SALES.bronze, *SILVER_TABLES)
 Tables = Mapping[str, Sequence[tuple]]
 
-_NAMES = ["Ann", "ann", " Ann", "", "Zoë", "Zoë", 'a,"b"', "～", "\U0001f600", "x\\"]
-_SIZES = {"customers": 9, "products": 9, "stores": 7, "sales": 45, "dimdates": 7}
+_NAMES = ["Ann", "ann", " Ann", "", "Zo\u00eb", "Zoe\u0308", 'a,"b"', "\uff5e", "\U0001f600", "x\\"]
 _POOLS = {
-    "customer_id": ["C1", "C2", "C3", "C4", "c1", "C1 "],
-    "product_id": ["P1", "P2", "P3", "p1", ""],
-    "store_id": ["S1", "S2", "S3", "C1"],
+    "customer_id": ["C1", "C2", "C3", "C4", "C5", "c1", "C1 "],
+    "product_id": ["P1", "P2", "P3", "P4", "P5", "p1", ""],
+    "store_id": ["S1", "S2", "S3", "S4", "S5", "s1", "C1"],
     "customer_name": _NAMES,
     "product_name": _NAMES,
     "store_name": _NAMES,
     "date_of_birth": [date(1980, 2, 29), date(1990, 1, 1), date(1500, 1, 1)],
     "price": [Decimal("0.00"), Decimal("1.01"), Decimal("99.99"), Decimal("-5.50")],
-    "transaction_id": [*range(1, 30), -4, 100_000, 2**63 - 1],
+    "transaction_id": [*range(1, 150), -4, 100_000, 2**63 - 1],
     "t_date": [date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1), date(2031, 1, 1)],
     "quantity": [Decimal(n) for n in (1, 2, 0, -3, 99)],
     "cal_date": [date(2024, 2, 27) + timedelta(n) for n in (0, 1, 2, 3, 6)],
@@ -52,13 +50,14 @@ _POOLS = {
     "day_long_name": ["Thursday", "thursday", "Friday"],
 }
 # Deliberately corrupted and borderline fields.
-_ODD_FIELDS = [
-    *("", " ", "NULL", "null", '"NULL"', "Null", '""', '" "', '"open', '"a"b', 'a"b', '""""', '"""'),
+ODD_FIELDS = [
+    *("", " ", "NULL", "null", '"NULL"', "Null"),
+    *('""', '" "', '"open', '"a"b', 'a"b', '""""', '"""'),
     *("2024-02-30", "2024-2-3", "2024-02-29", '"2024-02-29"', '"2024-02-29 "', "20240229"),
     *("1.005", "99.995", "99.994", "-99.5", "99.49", "-0.5", "+7", "007", "2.0", "1.", ".5", "1e2"),
     *("9223372036854775807", "9223372036854775807.5", "-9223372036854775808.4", "9" * 45),
-    *("0" * 45 + "1", "1." + "4" * 45, "0.00" + "9" * 45, "١", "1 2", "--1", "1 ", "\\"),
-    *('"a,b"', ' "a"",""b" ', '","', '"1"\t', "\x0b1", "1\x0c", "﻿1", "a\rb", " "),
+    *("0" * 45 + "1", "1." + "4" * 45, "0.00" + "9" * 45, "\u0661", "1 2", "--1", "1\u00a0", "\\"),
+    *('"a,b"', ' "a"",""b" ', '","', '"1"\t', "\x0b1", "1\x0c", "\ufeff1", "a\rb", "\u2028"),
 ]
 _MOMENTS = [
     datetime(2023, 9, 30, 9),
@@ -74,27 +73,42 @@ _MOMENTS = [
 def write_export(folder: Path, tables: Tables) -> str:
     """Write ``tables`` by name as an export; those that aren't given are empty."""
     for table in EXPORTED:
-        rows = [dict(zip(table.columns, row)) for row in tables.get(table.name, ())]
-        content = pa.Table.from_pylist(rows, to_arrow_schema(table.schema))
+        content = arrow_table(table.schema, tables.get(table.name, ()))
         pq.write_table(content, folder / f"{table.name}.parquet")
     return str(folder)
 
 
-def odd_tables(seed: int) -> dict[str, list[tuple]]:
-    """The rows of a whole export, by table name."""
+def read_export(folder: str) -> dict[str, list[tuple]]:
+    """The rows of an export, by table name."""
+    contents = {table.name: pq.read_table(f"{folder}/{table.name}.parquet") for table in EXPORTED}
+    return {name: [tuple(r.values()) for r in rows.to_pylist()] for name, rows in contents.items()}
+
+
+def odd_tables(seed: int = 10, load_days: int = 5, sales: int = 200) -> dict[str, list[tuple]]:
+    """The rows of a whole export, by table name. Each table has its own ``load_days``.
+
+    With the defaults, every job has rows to return, and merges close, reopen and insert.
+    """
     dice = random.Random(seed)
-    members = {feed: [_row(dice, feed) for _ in range(_SIZES[feed.name])] for feed in FEEDS}
-    tables = {feed.staging.name: _staging(dice, members[feed]) for feed in FEEDS}
+    sizes = {feed: sales if feed == SALES else 12 for feed in FEEDS}
+    members = {feed: [_row(dice, feed) for _ in range(size)] for feed, size in sizes.items()}
+    tables = {feed.staging.name: _staging(dice, members[feed], load_days) for feed in FEEDS}
     for feed in (CUSTOMERS, SALES):
-        tables[feed.bronze.name] = dice.choices(tables[feed.staging.name], k=_SIZES[feed.name] * 2)
+        tables[feed.bronze.name] = dice.choices(tables[feed.staging.name], k=sizes[feed] * 2)
     for dim in DIMENSIONS:
-        tables[dim.table.name] = _history(dice, dice.choices(members[dim.feed], k=12))
+        tables[dim.table.name] = _history(dice, dice.choices(members[dim.feed], k=14))
     facts = [
-        (sale[0], *(dice.randrange(1, 16) for _ in DIMENSIONS), *sale[4:])
-        for sale in dice.choices(members[SALES][:20], k=90)
+        (sale[0], *(dice.randrange(1, 18) for _ in DIMENSIONS), *sale[4:])
+        for sale in dice.choices(members[SALES][:50], k=sales // 2)
+    ]
+    links = ("products_scd", "customers_scd", "stores_scd")
+    keys = [{member: key for key, member, *_ in tables[name]} for name in links]
+    facts += [
+        (sale[0], *(known.get(member, 0) for known, member in zip(keys, sale[1:])), *sale[4:])
+        for sale in dice.choices(members[SALES][:100], k=sales // 2)
     ]
     tables[SALES_HISTORY.table.name] = _history(dice, facts)
-    tables[LANDING_LINES.name] = [line for feed in FEEDS for line in _files(dice, feed, members[feed])]
+    tables[LANDING_LINES.name] = [line for f in FEEDS for line in _files(dice, f, members[f])]
     return tables
 
 
@@ -107,14 +121,15 @@ def _row(dice: random.Random, feed: Feed) -> tuple:
     return tuple(map(value, feed.schema))
 
 
-def _staging(dice: random.Random, members: Sequence[tuple]) -> list[tuple]:
+def _staging(dice: random.Random, members: Sequence[tuple], load_days: int) -> list[tuple]:
+    size = len(members) * 3 // 4
     hours = [timedelta(0), timedelta(hours=7), timedelta(days=1, microseconds=-1)]
     loads = [
-        datetime(2024, 3, day) + hour
-        for day in dice.sample(range(1, 10), dice.choice([1, 2, 4, 6, 7]))
+        datetime(2024, 3, 9) - timedelta(days=age) + hour
+        for age in dice.sample(range(load_days + 3), load_days)
         for hour in dice.sample(hours, dice.choice([1, 1, 2, 3]))
     ]
-    return [(*row, load) for load in loads for row in dice.choices(members, k=len(members))]
+    return [(*row, load) for load in loads for row in dice.choices(members, k=size)]
 
 
 def _history(dice: random.Random, rows: Sequence[tuple]) -> list[tuple]:
@@ -131,10 +146,10 @@ def _files(dice: random.Random, feed: Feed, members: Sequence[tuple]) -> list[tu
     hours = [timedelta(hours=7.5), timedelta(hours=13), timedelta(hours=13, microseconds=1)]
     uploads = [datetime(2024, 3, day) + hour for day in (9, 10, 11) for hour in hours]
     lines, content = [], []
-    for path in (f"drop/east/{feed.file_name}", f"drop/w st/{feed.file_name}", f"drop/x{feed.file_name}"):
+    for path in (f"drop/{prefix}{feed.file_name}" for prefix in ("east/", "w st/", "stray_")):
         for uploaded in sorted(dice.sample(uploads, dice.randrange(1, 5))):
             if not content or dice.random() < 0.7:
-                names = dice.choice([feed.columns, feed.columns, feed.columns[::-1], feed.columns[1:]])
+                names = dice.choice([*[feed.columns] * 2, feed.columns[::-1], feed.columns[1:]])
                 rows = dice.choices(members, k=dice.choice([0, *[len(members)] * 4]))
                 content = [_line(dice, row) for row in ([name.upper() for name in names], *rows)]
             first = 2 if dice.random() < 0.1 else 1
@@ -152,6 +167,6 @@ def _line(dice: random.Random, row: Sequence) -> str:
 
     fields = [written(value) for value in row]
     if dice.random() < 0.25:
-        fields[dice.randrange(len(fields))] = dice.choice(_ODD_FIELDS)
-    fields = dice.choice([fields] * 12 + [fields[:-1], fields + [dice.choice(_ODD_FIELDS)], [" \t"]])
+        fields[dice.randrange(len(fields))] = dice.choice(ODD_FIELDS)
+    fields = dice.choice([fields] * 12 + [fields[:-1], fields + [dice.choice(ODD_FIELDS)], [" \t"]])
     return dice.choice([",", ",", " ,\t"]).join(fields) + dice.choice(["", "", "\r"])

@@ -13,7 +13,7 @@ Sql = str
 
 
 def quoted(name: str) -> Sql:
-    """A reference to the column ``name``."""
+    """The column ``name``, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 

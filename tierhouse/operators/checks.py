@@ -8,17 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.clock import load_day
-from tierhouse.functions.logic import all_of, all_present, names_where, total
+from tierhouse.functions.logic import all_of, all_present, named, names_where, total
+from tierhouse.functions.sql import listed, literal, quoted
 from tierhouse.functions.validity import is_closed, is_current, is_open_ended
 from tierhouse.operators.changes import changed_keys, compare_rows, kind_of_change
 from tierhouse.operators.facts import Dimensions
 from tierhouse.operators.frames import stack, union_all
 from tierhouse.operators.intervals import overlapping
-from tierhouse.operators.skew import Lookup, join_lookups
-from tierhouse.schemas import DIMDATES, LOADED_AT, SALES, SURROGATE_KEY, Feed
-
-# English weekday names, Monday first.
-_WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+from tierhouse.operators.skew import Lookup, join_lookups, lookup
+from tierhouse.schemas import LOADED_AT, SALES, SURROGATE_KEY, Feed
+from tierhouse.session import materialize
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -48,6 +47,50 @@ def missing_parents(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     return checked.where(F.col("missing_key").isNotNull())
 
 
+def untimely_versions(facts: DataFrame, dimensions: Dimensions, day: str) -> DataFrame:
+    """Each fact once per key to a version that was valid at no time of the fact's ``day``.
+
+    Adds ``dim_name``, ``version_key`` and a ``problem``: ``not_yet_valid`` or ``no_longer_valid``.
+    """
+    lookups, links = [], []
+    for dim, rows in dimensions.items():
+        valid, midnight = f"{dim.role}_valid", f"CAST({quoted(day)} AS TIMESTAMP_NTZ)"
+        intervals = rows.select(SURROGATE_KEY, F.struct("start_time", "end_time"))
+        lookups.append(Lookup(intervals.toDF(dim.foreign_key, valid), [dim.foreign_key]))
+        problem = f"""
+            CASE
+                WHEN date({valid}.start_time) > {quoted(day)} THEN 'not_yet_valid'
+                WHEN {valid}.end_time <= {midnight} THEN 'no_longer_valid'
+            END"""
+        links += [literal(dim.name), dim.foreign_key, problem]
+    per_key = f"stack({len(lookups)}, {listed(links)}) AS (dim_name, version_key, problem)"
+    checked = join_lookups(facts, lookups).selectExpr(*map(quoted, facts.columns), per_key)
+    return checked.where("problem IS NOT NULL")
+
+
+def near_miss_ids(rows: DataFrame, parents: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The unknown parent ids in ``rows`` that equal a known one but for case and blanks.
+
+    Returns ``dim_name``, ``orphan_id``, its ``sale_rows``, the first such ``suggested_id`` and the
+    number of ``candidates``. Ids meet on their folded form, so no two are ever compared.
+    """
+    links = listed(f"{literal(feed.name)}, {feed.id}" for feed in parents)
+    used = rows.selectExpr(f"stack({len(parents)}, {links}) AS (dim_name, id)", "true AS is_use")
+    known = {feed.name: members.select(feed.id).toDF("id") for feed, members in parents.items()}
+    ids = materialize(
+        union_all([used, stack("dim_name", known)])
+        .groupBy("dim_name", "id")
+        .agg(*named(sale_rows="count(is_use)", known="max(is_use IS NULL)"))
+        .withColumn("folded", F.lower(F.translate("id", " \t\r", ""))),
+        "distinct-ids",
+    )
+    spelling = ["dim_name", "folded"]
+    choices = named(suggested_id="min(id)", candidates="count(*)")
+    suggestions = ids.where("known").groupBy(*spelling).agg(*choices)
+    orphans = ids.where("NOT known").withColumnRenamed("id", "orphan_id")
+    return lookup(orphans, suggestions, spelling, "inner").drop("known", "folded")
+
+
 def multiple_current(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The non-null ``keys`` with several current rows, and the range of those rows' keys."""
     return (
@@ -74,37 +117,6 @@ def interval_problems(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     return alone.union(overlapping(history, keys).select(*keys, SURROGATE_KEY, F.lit("overlap")))
 
 
-def calendar_problems(calendar: DataFrame) -> DataFrame:
-    """One row per date and ``problem``: a wrong column's name, ``conflict`` or ``gap_after``."""
-    day = F.col("cal_date")
-    expected = {
-        "date_id": F.year(day) % 100 * 10_000 + F.month(day) * 100 + F.dayofmonth(day),
-        "day_long_name": F.lit(_WEEKDAYS)[F.weekday(day)],
-        "calendar_day": F.dayofyear(day),
-        "calendar_month": F.month(day),
-        "calendar_day_in_month": F.dayofmonth(day),
-        "calendar_number_of_days_in_month": F.dayofmonth(F.last_day(day)),
-        "calendar_quarter": F.quarter(day),
-        "calendar_year": F.year(day),
-    }
-    dated = calendar.where(day.isNotNull())
-    wrong = [F.max(~F.col(name).eqNullSafe(value)).alias(name) for name, value in expected.items()]
-    per_date = (
-        dated.select(*DIMDATES.columns)
-        .distinct()
-        .groupBy(day)
-        .agg(*wrong, (F.count("*") > 1).alias("conflict"))
-    )
-    followed = dated.select(F.date_sub(day, 1).alias("cal_date"), F.lit(True).alias("followed"))
-    gap_after = F.isnull("followed") & (day < dated.select(F.max(day)).scalar())
-    problems = names_where({name: F.col(name) for name in (*expected, "conflict", "gap_after")})
-    return (
-        per_date.join(followed.distinct(), "cal_date", "left")
-        .withColumn("gap_after", gap_after)
-        .select(day, F.explode(problems).alias("problem"))
-    )
-
-
 def audit_loads(staging: Mapping[Feed, DataFrame]) -> DataFrame:
     """Volume and freshness of every table on every day on which any of them was loaded."""
     day = load_day().alias("load_day")
@@ -180,5 +192,5 @@ def row_checksum(columns: Sequence[str]) -> Column:
     It is the first 15 hex digits of the MD5 of the row as text, with ``|`` between the values and
     ``~`` for a null, which any SQL database can compute too. The order of rows doesn't matter.
     """
-    text = ", ".join(f"coalesce(string(`{name}`), '~')" for name in columns)
+    text = listed(f"coalesce(string({quoted(name)}), '~')" for name in columns)
     return F.expr(f"CAST(conv(left(md5(concat_ws('|', {text})), 15), 16, 10) AS DECIMAL(28, 0))")

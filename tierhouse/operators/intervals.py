@@ -17,7 +17,7 @@ from tierhouse.functions.logic import all_present
 from tierhouse.functions.validity import is_open_ended, valid_at
 from tierhouse.operators.keys import SLICE, slice_in_order
 from tierhouse.operators.skew import hot_key_pieces
-from tierhouse.schemas import SURROGATE_KEY
+from tierhouse.schemas import CLOSED, CURRENT, FLAG, SURROGATE_KEY
 
 # Versions are filed by length in bins of 2^5 days, 2^10 days, or one bin for all time.
 _BIN_BITS = (5, 10, 30)
@@ -94,8 +94,29 @@ def overlapping(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     return placed.where("reach > start_time OR next_start < end_time").drop("reach", "next_start")
 
 
+def repair_intervals(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Remove overlaps, backward intervals and wrong flags; adds whether a row was ``repaired``.
+
+    A version ends when the next one of its id starts, and that one takes over whatever time was
+    left, so an id stays valid exactly as long as before. A backward interval becomes empty, and
+    the flag follows the end. No row or key goes away, so facts need no change.
+    """
+    competes = all_present(keys) & F.expr("start_time < end_time")
+    in_line = with_neighbours(history.where(competes), keys).select(
+        *history.columns, F.least("next_start", F.greatest("end_time", "reach")).alias("new_end")
+    )
+    apart = history.where(~competes).withColumn("new_end", F.greatest("start_time", "end_time"))
+    flag = F.when(is_open_ended(), CURRENT).otherwise(CLOSED)
+    return (
+        in_line.union(apart)
+        .withColumns({"repaired": F.expr("new_end != end_time"), "end_time": F.col("new_end")})
+        .withColumns({"repaired": F.col("repaired") | (flag != F.col(FLAG)), FLAG: flag})
+        .drop("new_end")
+    )
+
+
 def with_neighbours(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``reach``, the latest end among an id's earlier versions, and their ``next_start``.
+    """Add ``reach``, the latest end of the id's earlier versions, and the ``next_start``.
 
     Versions are ordered by start, then by surrogate key. An ordinary id is one window; the
     versions of a hot id are shared among many tasks.

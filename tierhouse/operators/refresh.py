@@ -1,8 +1,8 @@
 """Ways to bring a bronze table to the newest load day of its staging table.
 
-Each returns the old and the added rows together with two flags: ``HELD``, the row was in the table
-before, and ``STAYS``, it is in the table afterwards. One pass over the data therefore yields the
-new table, its change set and the counts for the run log. With empty staging, all old rows stay.
+A refresh returns the old and the added rows together with two flags: ``HELD``, the row was in the
+table before, and ``STAYS``, it is in the table afterwards. One pass over the data therefore yields
+the new table, its change set and the counts for the run log. With empty staging, all old rows stay.
 """
 
 from __future__ import annotations
@@ -93,23 +93,20 @@ def insert_unseen(
 
 
 def insert_after_every_load(loads: Loads) -> DataFrame:
-    """What :func:`insert_unseen` does to an empty table when it runs after each single load.
+    """The table that :func:`insert_unseen` builds from nothing if it runs after each single load.
 
-    Each refresh adds its own load's rows. A row with a null is never recognised, so each later
-    refresh of the day adds it again, until a load sends it anew. Counting those refreshes gives
-    the result in one pass, however many loads there are.
+    Only the newest day's refreshes leave a trace, and each adds its own load's rows. A row with a
+    null is never recognised, so each later refresh adds it again, until a load sends it anew.
+    Counting those refreshes gives the result in one pass, however many loads there are.
     """
-    business = loads.feed.columns
-    sent = loads.rows.select(*business, LOADED_AT).distinct()
-    day = Window.partitionBy(load_day())
-    refreshes_left = F.row_number().over(day.orderBy(F.col(LOADED_AT).desc()))
-    timetable = loads.rows.select(LOADED_AT).distinct().withColumn("left", refreshes_left)
-    resent = F.lead("left", 1, 0).over(Window.partitionBy(load_day(), *business).orderBy(LOADED_AT))
-    with_nulls = lookup(sent.where(~all_present(business)), timetable, [LOADED_AT], like=loads.rows)
-    added = sent.where(all_present(business)).unionByName(
-        repeat_rows(with_nulls, F.col("left") - resent).drop("left")
-    )
-    return added.withColumns({HELD: F.lit(False), STAYS: loaded_on(loads.newest_day)})
+    business, rows = loads.feed.columns, loads.newest()
+    sent = rows.select(*business, LOADED_AT).distinct()
+    last_first = Window.partitionBy(load_day()).orderBy(F.desc(LOADED_AT))
+    countdown = rows.select(LOADED_AT).distinct().withColumn("left", F.rank().over(last_first))
+    resent = F.lead("left", 1, 0).over(Window.partitionBy(*business).orderBy(LOADED_AT))
+    with_nulls = lookup(sent.where(~all_present(business)), countdown, [LOADED_AT], like=rows)
+    repeated = repeat_rows(with_nulls, F.col("left") - resent).drop("left")
+    return sent.where(all_present(business)).unionByName(repeated)
 
 
 def drop_orphans(

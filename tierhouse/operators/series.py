@@ -171,6 +171,27 @@ def daily_turnover(traces: DataFrame, loads: Loads) -> DataFrame:
     )
 
 
+def dropouts(loads: Loads) -> DataFrame:
+    """Per load day, its distinct rows and those it lacks although earlier and later days have them.
+
+    Rows rarely leave and come back, so many ``dropped_rows`` mark an extract that was cut short.
+    """
+    sets = DaySets(len(loads.days))
+    digit = "substr(days, day + 1, 1)"
+    return (
+        delivery_days(loads)
+        .groupBy(*named(days=sets.as_text("days")))
+        .count()
+        .withColumn("day", F.expr(sets.each_day()))
+        .where("day + 1 BETWEEN locate('1', days) AND length(trim(TRAILING '0' FROM days))")
+        .groupBy(loads.day_at(F.col("day")).alias("load_day"))
+        .agg(
+            total(f"if({digit} = '1', count, 0)").alias("delivered_rows"),
+            total(f"if({digit} = '0', count, 0)").alias("dropped_rows"),
+        )
+    )
+
+
 def orphans_by_day(loads: Loads, parents: Sequence[Loads]) -> DataFrame:
     """Per load day and parent feed, the distinct rows whose parent id was null or not delivered.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.clock import due_date
 from tierhouse.operators.frames import union_all
+from tierhouse.operators.skew import lookup
 from tierhouse.schemas import FILE_VERSION
 from tierhouse.sources.drop import feed_name
 
@@ -30,6 +31,26 @@ def list_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def missing_files(versions: DataFrame) -> DataFrame:
+    """The paths that a run lacked although it got other files of their feed.
+
+    A feed's extract is the sum of its senders' files, so such a run takes all rows of the silent
+    sender for deleted. A path is expected from its first delivery on. Returns ``file_path``,
+    ``feed``, ``run_date`` and the path's ``last_delivery`` before it.
+    """
+    run_date = due_date(F.col("modified_at")).alias("run_date")
+    dated = versions.select("file_path", feed_name().alias("feed"), run_date)
+    sent = dated.groupBy("file_path", "feed").agg(F.collect_set("run_date").alias("sent"))
+    runs = dated.groupBy("feed").agg(F.collect_set("run_date").alias("runs"))
+    return (
+        lookup(sent, runs, ["feed"], "inner")
+        .withColumn("run_date", F.explode(F.array_except("runs", "sent")))
+        .withColumn("last_delivery", F.expr("array_max(filter(sent, day -> day < run_date))"))
+        .where("last_delivery IS NOT NULL")
+        .drop("sent", "runs")
+    )
+
+
 def digest_versions(lines: DataFrame) -> DataFrame:
     """Per file version, a ``digest`` of its numbered lines and its ``body_lines`` after the header.
 

@@ -52,7 +52,7 @@ def version_changes(
 def close_versions(
     history: DataFrame, changes: DataFrame, columns: Sequence[str], now: Column
 ) -> DataFrame:
-    """``history`` with each row's ``outcome``, after closing the current rows that a delete equals."""
+    """Close the current rows that a delete equals; returns all rows with their ``outcome``."""
     spared = F.max(SPARED_KEY) if SPARED_KEY in changes.columns else F.lit(None).cast("bigint")
     deletes = (
         changes.where(is_delete())

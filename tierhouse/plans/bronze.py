@@ -52,8 +52,8 @@ def run_bronze(
     in_parallel(warehouse.spark, [partial(refresh_in_order, chain) for chain in chains if chain])
 
 
-def refresh_table(warehouse: Warehouse, feed: Feed, run_date: date, rules: Rules) -> None:
-    """Bring one bronze table to its newest load day and queue the changes for silver.
+def refresh_table(warehouse: Warehouse, feed: Feed, run_date: date, rules: Rules) -> DataFrame:
+    """Bring one bronze table to its newest load day, queue the changes for silver and return it.
 
     The commit remembers which folders it was made from. If they are still the same, a repeated run
     does nothing, and so does a later day's, unless the rules make every refresh count.
@@ -68,7 +68,7 @@ def refresh_table(warehouse: Warehouse, feed: Feed, run_date: date, rules: Rules
     last = warehouse.mark(mark, {})
     unchanged = last.get("inputs") == inputs
     if unchanged and last["run_date"] >= str(run_date):
-        return
+        return warehouse.read(feed.bronze)
     if unchanged and not rules.row_level:
         rows = last["rows"]
         update, counts = Update(), dict(zip(COUNTS, (rows, 0, 0, rows)), entered=0, left=0)
@@ -77,16 +77,42 @@ def refresh_table(warehouse: Warehouse, feed: Feed, run_date: date, rules: Rules
         if orphans is Orphans.NOT_IN or (orphans is Orphans.DROP and loads.days):
             customers = warehouse.read(CUSTOMERS.bronze)
             refreshed = drop_orphans(refreshed, CUSTOMERS.id, customers, orphans, loads.newest())
-        update, counts = write_refresh(warehouse, feed, refreshed)
+        update, counts = _write_refresh(warehouse, feed, refreshed)
     before, after = counts["rows_before"], counts["rows_after"]
     if after < before * (1 - rules.max_shrink):
         raise CutExtractError(f"{feed.bronze.name} would shrink from {before} to {after} rows")
     progress = {"inputs": inputs, "run_date": run_date, "rows": after}
     log = [LogEntry(run_date, "bronze", feed.name, counts)]
     warehouse.commit(update, Update(marks={mark: progress}, log=log))
+    return warehouse.read(feed.bronze)
+
+
+def seed_table(warehouse: Warehouse, loads: Loads, rules: Rules) -> None:
+    """Fill a missing bronze table from ``loads`` that silver reflects; no changes are queued."""
+    bronze = loads.feed.bronze
+    if not warehouse.has(bronze):
+        warehouse.save(bronze, _refresh(warehouse.read(bronze), loads, rules).drop(HELD, STAYS))
+
+
+def queue_snapshot_changes(warehouse: Warehouse, feed: Feed) -> None:
+    """Queue what changed up to the newest load day, for a feed that is kept without bronze.
+
+    The changes start from the day that was queued last, at first from the previous load day. So a
+    repeated run queues nothing, and a skipped one loses nothing.
+    """
+    loads, mark = staged_loads(warehouse, feed), f"changes/{feed.name}"
+    queued = warehouse.mark(mark)
+    since = date.fromisoformat(queued) if queued else loads.previous_day
+    if loads.newest_day in (None, since):
+        return
+    if queued and since not in loads.days:
+        raise LookupError(f"{feed.staging.name} no longer holds {since}, which silver reflects")
+    changes = snapshot_changes(loads.on(since), loads.newest(), feed.columns)
+    batch = warehouse.write(feed.changes, changes)
+    warehouse.commit(Update(append={feed.changes: batch.parts}, marks={mark: loads.newest_day}))
 
 
-def write_refresh(
+def _write_refresh(
     warehouse: Warehouse, feed: Feed, refreshed: DataFrame
 ) -> tuple[Update, dict[str, int]]:
     """Write a refresh once; the folder of inserted rows serves both the table and its change set.
@@ -117,24 +143,6 @@ def write_refresh(
     return update, dict(batch.metrics)
 
 
-def seed_table(warehouse: Warehouse, loads: Loads, rules: Rules) -> None:
-    """Fill a bronze table from ``loads`` that silver already reflects, so no changes are queued."""
-    bronze = loads.feed.bronze
-    warehouse.save(bronze, _refresh(warehouse.read(bronze, []), loads, rules).drop(HELD, STAYS))
-
-
-def queue_snapshot_changes(warehouse: Warehouse, feed: Feed) -> None:
-    """Queue the difference between the two newest load days, for a feed kept without bronze.
-
-    Each load day is queued once, however often this runs.
-    """
-    loads, mark = staged_loads(warehouse, feed), f"changes/{feed.name}"
-    if loads.days and warehouse.mark(mark) != str(loads.newest_day):
-        changes = snapshot_changes(loads.previous(), loads.newest(), feed.columns)
-        batch = warehouse.write(feed.changes, changes)
-        warehouse.commit(Update(append={feed.changes: batch.parts}, marks={mark: loads.newest_day}))
-
-
 def _refresh(bronze: DataFrame, loads: Loads, rules: Rules) -> DataFrame:
     if not rules.row_level:
         return replace_snapshot(bronze, loads)

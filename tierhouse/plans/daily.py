@@ -87,10 +87,13 @@ def run_day(
             return
 
 
-def run_deliveries(warehouse: Warehouse, drop: Drop, rules: Rules = NET_CHANGES) -> None:
+def run_deliveries(
+    warehouse: Warehouse, drop: Drop, rules: Rules = NET_CHANGES, before: date = date.max
+) -> None:
     """Run every day on which a file of the drop is due, resuming at the latest run."""
     for run_date in delivery_dates(drop):
-        run_day(warehouse, drop, run_date, rules)
+        if run_date < before:
+            run_day(warehouse, drop, run_date, rules)
 
 
 def delivery_dates(drop: Drop) -> list[date]:

@@ -42,7 +42,7 @@ def replay_legacy(warehouse: Warehouse, drop: Drop, first_run: date) -> None:
     def restore(feed: Feed) -> None:
         seed_table(warehouse, staged_loads(warehouse, feed).before(first_run), LEGACY)
 
-    missing = [feed for feed in FEEDS if feed.bronze.name not in warehouse.schemas()]
+    missing = [feed for feed in FEEDS if not warehouse.has(feed.bronze)]
     in_parallel(warehouse.spark, [partial(restore, feed) for feed in missing])
     for run_date in sorted({first_run, *(day for day in delivery_dates(drop) if day > first_run)}):
         run_day(warehouse, drop, run_date, LEGACY)
@@ -64,7 +64,8 @@ def fingerprints(warehouse: Warehouse) -> DataFrame:
             rows = with_members(rows, read_dimensions(warehouse), [dim.id for dim in DIMENSIONS])
         summand = row_checksum([*history.feed.columns, *VALIDITY.names]).alias("summand")
         summands[history.table.name] = rows.select(summand, is_current().alias("current"))
-    every_table = warehouse.spark.range(1).select(F.explode(F.lit(list(summands))).alias("table_name"))
+    names = F.explode(F.lit(list(summands))).alias("table_name")
+    every_table = warehouse.spark.range(1).select(names)
     return (
         union_all([stack("table_name", summands), every_table])
         .groupBy("table_name")

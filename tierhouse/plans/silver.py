@@ -20,7 +20,7 @@ from tierhouse.operators.changes import cancel_out, compare_rows, is_insert
 from tierhouse.operators.facts import Dimensions, resolve_keys, resolve_latest_keys, with_members
 from tierhouse.operators.frames import union_all
 from tierhouse.operators.keys import greatest_key
-from tierhouse.operators.loads import Loads, greatest_per_key
+from tierhouse.operators.loads import greatest_per_key
 from tierhouse.operators.merge import (
     CLOSED,
     INSERTED,
@@ -34,6 +34,7 @@ from tierhouse.operators.merge import (
 )
 from tierhouse.operators.versions import close_versions, version_changes
 from tierhouse.plans.rules import NET_CHANGES, Rules
+from tierhouse.plans.staging import staged_loads
 from tierhouse.schemas import (
     ACTION,
     BIGINT,
@@ -107,14 +108,13 @@ def merge_queued(
     return merge(warehouse, history, changes, run_time, rules, Update({feed.changes: []}))
 
 
-def align_dimension(
-    warehouse: Warehouse, dimension: Dimension, loads: Loads, run_time: datetime
-) -> DataFrame:
+def align_dimension(warehouse: Warehouse, dimension: Dimension, run_time: datetime) -> DataFrame:
     """Give each id of the newest extract exactly one current version, and close all other ones.
 
     Of an id's rows, the one loaded last wins, then the greatest. Since this compares states instead
     of applying changes, it also repairs missed changes, and a rerun finds nothing to do.
     """
+    loads = staged_loads(warehouse, dimension.feed)
     if not loads.days:
         return _untouched(warehouse, dimension.table)
     key, *attributes = columns = dimension.feed.columns
@@ -127,17 +127,15 @@ def align_dimension(
     return _commit_versions(warehouse, dimension, dimension.table, stored, new, now, run_time)
 
 
-def align_sales(
-    warehouse: Warehouse, loads: Loads, run_time: datetime, rules: Rules = NET_CHANGES
-) -> DataFrame:
+def align_sales(warehouse: Warehouse, run_time: datetime, rules: Rules = NET_CHANGES) -> DataFrame:
     """Close the current sales that the newest extract doesn't confirm, and add those it lacks.
 
     A stored sale is recognised through the ids of the dimension rows it points to, current or not.
     A new one needs a current row in each dimension. A rerun finds nothing to do.
     """
-    table = SALES_HISTORY.table
     if rules.versioned:
         raise ValueError("versioned sales follow every extract already")
+    table, loads = SALES_HISTORY.table, staged_loads(warehouse, SALES)
     if not loads.days:
         return _untouched(warehouse, table)
     dimensions, ids = read_dimensions(warehouse), [dim.id for dim in DIMENSIONS]
@@ -178,7 +176,7 @@ def last_key(warehouse: Warehouse, table: Table) -> int:
 
 
 def keyed_update(table: Table, parts: Sequence[Part], key: int) -> Update:
-    """Make ``parts`` the content of ``table``, and note that none of them has a key above ``key``."""
+    """Make ``parts`` the content of ``table``, and note that none has a key above ``key``."""
     mark = {"key": key, "folders": sorted({part.folder for part in parts})}
     return Update({table: parts}, marks={f"sequence/{table.name}": mark})
 
@@ -298,5 +296,5 @@ def _live_rows(warehouse: Warehouse, table: Table) -> DataFrame:
     return warehouse.read(table, [p for p in warehouse.parts(table) if p.label != _SETTLED])
 
 
-def _untouched(warehouse: Warehouse, table: Table, parts: Sequence[Part] | None = None) -> DataFrame:
+def _untouched(warehouse: Warehouse, table: Table, parts: list[Part] | None = None) -> DataFrame:
     return warehouse.read(table, parts).withColumn(OUTCOME, F.lit(KEPT))

@@ -138,9 +138,10 @@ def run_staging(
     warehouse.commit(*updates)
 
 
-def staged_loads(warehouse: Warehouse, feed: Feed) -> Loads:
+def staged_loads(warehouse: Warehouse, feed: Feed, parts: Sequence[Part] | None = None) -> Loads:
     """A feed's staging table. Unless it was attached, its load days are known without a scan."""
-    parts, rows = warehouse.parts(feed.staging), warehouse.read(feed.staging)
+    parts = warehouse.parts(feed.staging) if parts is None else parts
+    rows = warehouse.read(feed.staging, parts)
     if any(part.label is None for part in parts):
         return Loads.of_files(feed, rows)
 

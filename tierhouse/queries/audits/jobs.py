@@ -1,21 +1,24 @@
-"""Check the layers. Except for the load audit, a sound warehouse gives no rows."""
+"""Audit the layers. On a sound warehouse, a job named as a check gives no rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tierhouse.functions.validity import is_current
+from tierhouse.operators.calendar import calendar_problems
 from tierhouse.operators.checks import (
     attribute_drift,
     audit_loads,
-    calendar_problems,
     interval_problems,
     key_violations,
     missing_parents,
     multiple_current,
+    near_miss_ids,
     reconcile_sales,
+    untimely_versions,
 )
 from tierhouse.operators.frames import stack
+from tierhouse.operators.series import dropouts, orphans_by_day
 from tierhouse.queries.dataset import Dataset
 from tierhouse.schemas import (
     DIMDATES,
@@ -29,14 +32,15 @@ from tierhouse.schemas import (
 )
 
 _MEMBER = ["table_name", "business_id"]
+_PARENT_FEEDS = [dim.feed for dim in DIMENSIONS]
 
 
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that are null or repeated within one load of a staging table."""
     data = Dataset(spark, data_dir)
     violations = {
-        feed.name: key_violations(data.read(feed.staging), [LOADED_AT, feed.id]).select(
-            LOADED_AT, F.col(feed.id).cast("string").alias("key_value"), "row_count", "distinct_rows"
+        feed.name: key_violations(data.read(feed.staging), [LOADED_AT, feed.id]).selectExpr(
+            LOADED_AT, f"string({feed.id}) AS key_value", "row_count", "distinct_rows"
         )
         for feed in FEEDS
     }
@@ -50,6 +54,16 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return dangling.select(SURROGATE_KEY, "dim_name", SALES.id, "missing_key")
 
 
+def version_timing_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current sales that point to a dimension version from another time than their day of sale.
+
+    A sale that arrives late is keyed to the versions of its arrival, and reported at their price.
+    """
+    data = Dataset(spark, data_dir)
+    untimely = untimely_versions(data.facts().where(is_current()), data.dimensions(), "t_date")
+    return untimely.select(SURROGATE_KEY, SALES.id, "t_date", "dim_name", "version_key", "problem")
+
+
 def current_row_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids with several current silver rows, which multiply sales in loads and reports."""
     return multiple_current(_all_versions(Dataset(spark, data_dir)), _MEMBER)
@@ -66,11 +80,28 @@ def dimdates_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily volume and freshness per staging table, to notice missing, doubled or cut deliveries."""
+    """Daily volume and freshness per staging table, to notice missing, doubled or cut loads."""
     data = Dataset(spark, data_dir)
     return audit_loads({feed: data.read(feed.staging) for feed in FEEDS})
 
 
+def extract_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sales extract, the rows that it lacks although they came back later: was it cut short?"""
+    return dropouts(Dataset(spark, data_dir).loads(SALES))
+
+
+def orphan_sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day, the staged sales whose customer, product or store hadn't been delivered."""
+    sales, *parents = Dataset(spark, data_dir).all_loads(SALES, *_PARENT_FEEDS)
+    return orphans_by_day(sales, parents)
+
+
+def orphan_id_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown ids in the newest sales that are a known id in another case or with blanks."""
+    sales, *parents = Dataset(spark, data_dir).all_loads(SALES, *_PARENT_FEEDS)
+    return near_miss_ids(sales.snapshot(), {loads.feed: loads.newest() for loads in parents})
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions on which the newest staged day, bronze and current silver disagree."""
     data = Dataset(spark, data_dir)
@@ -82,15 +113,15 @@ def silver_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     drifts = {
         dim.name: attribute_drift(loads.newest(), data.read(dim.table), dim.feed)
-        for dim, loads in zip(DIMENSIONS, data.all_loads(*(dim.feed for dim in DIMENSIONS)))
+        for dim, loads in zip(DIMENSIONS, data.all_loads(*_PARENT_FEEDS))
     }
     return stack("table_name", drifts)
 
 
 def _all_versions(data: Dataset) -> DataFrame:
     versions = {
-        history.name: data.read(history.table).select(
-            F.col(history.id).cast("string").alias("business_id"), SURROGATE_KEY, *VALIDITY.names
+        history.name: data.read(history.table).selectExpr(
+            f"string({history.id}) AS business_id", SURROGATE_KEY, *VALIDITY.names
         )
         for history in HISTORIES
     }

@@ -7,93 +7,87 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.operators.refresh import Orphans, insert_after_every_load
-from tierhouse.operators.series import daily_turnover, orphans_by_day, replay_refreshes
-from tierhouse.plans.bronze import COUNTS, refresh_table, run_bronze, seed_table, write_refresh
+from tierhouse.operators.refresh import Orphans
+from tierhouse.plans.bronze import COUNTS, refresh_table, run_bronze, seed_table
+from tierhouse.plans.catch_up import rebuild_sales_bronze, refresh_after_every_load
 from tierhouse.plans.rules import LEGACY, Rules
 from tierhouse.queries.dataset import MERGE_DATE, Dataset
 from tierhouse.schemas import CUSTOMERS, DIMDATES, PRODUCTS, SALES, STAGING_TABLES, STORES, Feed
-from tierhouse.sources.warehouse import Update
 
 
-def bronze_refresh_run(spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE) -> DataFrame:
+def bronze_refresh_run(
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+) -> DataFrame:
     """Refresh all five bronze tables and queue their changes; returns each table's row balance."""
-    warehouse = Dataset(spark, data_dir).warehouse(*STAGING_TABLES, CUSTOMERS.bronze, SALES.bronze)
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse(into, *STAGING_TABLES, CUSTOMERS.bronze, SALES.bronze)
     run_bronze(warehouse, run_date, LEGACY)
-    return warehouse.run_log().select("table_name", *[f"counts.{name}" for name in COUNTS])
+    log = warehouse.run_log().where((F.col("layer") == "bronze") & (F.col("run_date") == run_date))
+    return log.select("table_name", *[f"counts.{name}" for name in COUNTS])
 
 
-def bronze_customers_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_customers_refresh(
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+) -> DataFrame:
     """Customer bronze after adding the newest load's missing rows and deleting other days."""
-    warehouse = Dataset(spark, data_dir).warehouse(CUSTOMERS.staging, CUSTOMERS.bronze)
-    refresh_table(warehouse, CUSTOMERS, MERGE_DATE, LEGACY)
-    return warehouse.read(CUSTOMERS.bronze)
+    warehouse = Dataset(spark, data_dir).warehouse(into, CUSTOMERS.staging, CUSTOMERS.bronze)
+    return refresh_table(warehouse, CUSTOMERS, run_date, LEGACY)
 
 
-def bronze_products_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_products_refresh(
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+) -> DataFrame:
     """Product bronze, rolled from the previous load day to the newest: its distinct rows."""
-    return _roll_forward(Dataset(spark, data_dir), PRODUCTS)
+    return _roll_forward(Dataset(spark, data_dir), into, PRODUCTS, run_date)
 
 
-def bronze_dimdates_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_dimdates_refresh(
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+) -> DataFrame:
     """Calendar bronze, rolled from the previous load day to the newest, repeats and all."""
-    return _roll_forward(Dataset(spark, data_dir), DIMDATES)
+    return _roll_forward(Dataset(spark, data_dir), into, DIMDATES, run_date)
 
 
-def bronze_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_sales_refresh(
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+) -> DataFrame:
     """Sales bronze after adding unseen sales and deleting other days and unknown customers.
 
     Load times aren't compared, so a sale that bronze held only from an earlier day drops out.
     """
-    return _refresh_sales(Dataset(spark, data_dir), LEGACY)
+    return _refresh_sales(Dataset(spark, data_dir), into, run_date, LEGACY)
 
 
-def bronze_sales_idempotent_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_sales_idempotent_refresh(
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+) -> DataFrame:
     """Sales bronze without the legacy pitfalls: each sale of the newest day once, on every rerun.
 
     Sales of unknown customers are left out, whether or not some customer lacks an id.
     """
-    return _refresh_sales(Dataset(spark, data_dir), Rules(orphans=Orphans.DROP))
+    return _refresh_sales(Dataset(spark, data_dir), into, run_date, Rules(orphans=Orphans.DROP))
 
 
-def bronze_stores_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_stores_refresh(
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+) -> DataFrame:
     """Store bronze when it is refreshed after every single load, which shows how copies pile up."""
-    data = Dataset(spark, data_dir)
-    warehouse = data.warehouse()
-    update, _ = write_refresh(warehouse, STORES, insert_after_every_load(data.loads(STORES)))
-    warehouse.commit(update)
-    return warehouse.read(STORES.bronze)
+    warehouse = Dataset(spark, data_dir).warehouse(into, STORES.staging)
+    return refresh_after_every_load(warehouse, STORES, run_date)
 
 
-def bronze_sales_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_sales_catch_up(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Rebuild sales bronze as one refresh per retained day would; returns each day's turnover."""
     data = Dataset(spark, data_dir)
-    warehouse = data.warehouse()
-    sales, customers = data.all_loads(SALES, CUSTOMERS)
-    remains = F.col("present").endswith("1")
-    traces = warehouse.write(
-        SALES.bronze,
-        replay_refreshes(sales, customers),
-        label=F.when(remains, "present").otherwise("gone"),
-    )
-    warehouse.commit(Update({SALES.bronze: traces.labelled("present")}))
-    return daily_turnover(traces.read(), sales)
-
-
-def orphan_sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load day, the staged sales whose customer, product or store hadn't been delivered."""
-    sales, *parents = Dataset(spark, data_dir).all_loads(SALES, CUSTOMERS, PRODUCTS, STORES)
-    return orphans_by_day(sales, parents)
-
-
-def _roll_forward(data: Dataset, feed: Feed) -> DataFrame:
-    warehouse, loads = data.warehouse(feed.staging), data.loads(feed)
+    return rebuild_sales_bronze(data.warehouse(into, SALES.staging, CUSTOMERS.staging))
+
+
+def _roll_forward(data: Dataset, into: str | None, feed: Feed, run_date: date) -> DataFrame:
+    warehouse, loads = data.warehouse(into, feed.staging), data.loads(feed)
     seed_table(warehouse, loads.before(loads.newest_day), LEGACY)
-    refresh_table(warehouse, feed, MERGE_DATE, LEGACY)
-    return warehouse.read(feed.bronze)
+    return refresh_table(warehouse, feed, run_date, LEGACY)
 
 
-def _refresh_sales(data: Dataset, rules: Rules) -> DataFrame:
-    warehouse = data.warehouse(SALES.staging, SALES.bronze, CUSTOMERS.bronze)
-    refresh_table(warehouse, SALES, MERGE_DATE, rules)
-    return warehouse.read(SALES.bronze)
+def _refresh_sales(data: Dataset, into: str | None, run_date: date, rules: Rules) -> DataFrame:
+    warehouse = data.warehouse(into, SALES.staging, SALES.bronze, CUSTOMERS.bronze)
+    return refresh_table(warehouse, SALES, run_date, rules)

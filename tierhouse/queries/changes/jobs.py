@@ -5,22 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.operators.changes import (
-    bag_changes,
-    column_changes,
-    net_changes,
-    sales_totals,
-    snapshot_changes,
-    update_totals,
-)
+from tierhouse.operators.changes import bag_changes, column_changes, net_changes, snapshot_changes
 from tierhouse.operators.frames import stack
 from tierhouse.operators.merge import is_conflict, match_changes
+from tierhouse.plans.totals import update_store_totals
 from tierhouse.queries.dataset import Dataset
 from tierhouse.schemas import (
     ACTION,
-    BIGINT,
     CUSTOMERS,
-    DATE,
     DELETE,
     DIMDATES,
     DIMENSIONS,
@@ -28,13 +20,6 @@ from tierhouse.schemas import (
     LOADED_AT,
     SALES,
     SURROGATE_KEY,
-    TEXT,
-    Table,
-    record,
-)
-
-STORE_DAY_TOTALS = Table(
-    "store_day_totals", record(store_id=TEXT, t_date=DATE, sale_rows=BIGINT, total_quantity=BIGINT)
 )
 
 
@@ -79,15 +64,10 @@ def merge_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("table_name", conflicts)
 
 
-def sales_totals_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_totals_delta(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Carry the stored daily store totals from the previous extract to the newest by its changes.
 
     Returns the store days that were touched, with their movements and new totals.
     """
-    data = Dataset(spark, data_dir)
-    warehouse, loads, keys = data.warehouse(), data.loads(SALES), ["store_id", "t_date"]
-    previous = loads.before(loads.newest_day).snapshot()
-    totals = warehouse.save(STORE_DAY_TOTALS, sales_totals(previous, keys))
-    changes = snapshot_changes(loads.previous(), loads.newest(), SALES.columns)
-    updated = warehouse.save(STORE_DAY_TOTALS, update_totals(totals, changes, keys))
-    return updated.where("rows_added + rows_removed > 0")
+    warehouse = Dataset(spark, data_dir).warehouse(into, SALES.staging)
+    return update_store_totals(warehouse).where("rows_added + rows_removed > 0")

@@ -1,8 +1,7 @@
-"""A warehouse exported as one ``<table>.parquet`` per table, and the dates it is run at."""
+"""The tables that a ready-made job starts from, and the dates it is run at by default."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -10,28 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.operators.facts import Dimensions
 from tierhouse.operators.loads import Loads
+from tierhouse.plans.staging import staged_loads
 from tierhouse.schemas import DIMENSIONS, LANDING_LINES, SALES_HISTORY, Feed, Table
 from tierhouse.session import in_parallel, scratch_path
 from tierhouse.sources.drop import LineDrop
-from tierhouse.sources.warehouse import Warehouse
+from tierhouse.sources.warehouse import Part, Warehouse
 
 # Default run dates: the day that bronze and silver await, and the day the last files are due.
 MERGE_DATE = date(2024, 3, 8)
 LOAD_DATE = date(2024, 3, 11)
 
 
-@dataclass(frozen=True)
 class Dataset:
-    """Read access to the tables in ``folder``, with their declared schemas."""
+    """Read access, with declared schemas, to a warehouse or an export in ``folder``."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._source = Warehouse(spark, folder)
 
-    def path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}.parquet"
+    def parts(self, table: Table) -> list[Part]:
+        """The files or folders that hold the table's rows."""
+        if self._source.schemas():
+            return self._source.parts(table)
+        return [Part(f"{self._source.root}/{table.name}.parquet")]
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+        return self._source.read(table, self.parts(table))
 
     def lines(self) -> DataFrame:
         return self.read(LANDING_LINES)
@@ -40,7 +43,7 @@ class Dataset:
         return LineDrop(self.lines())
 
     def loads(self, feed: Feed) -> Loads:
-        return Loads.of_files(feed, self.read(feed.staging))
+        return staged_loads(self._source, feed, self.parts(feed.staging))
 
     def all_loads(self, *feeds: Feed) -> list[Loads]:
         return in_parallel(self.spark, [partial(self.loads, feed) for feed in feeds])
@@ -51,9 +54,8 @@ class Dataset:
     def dimensions(self) -> Dimensions:
         return {dim: self.read(dim.table) for dim in DIMENSIONS}
 
-    def warehouse(self, *tables: Table) -> Warehouse:
-        """A new warehouse in the shared folder that starts with ``tables`` of this dataset."""
-        warehouse = Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
-        if tables:
-            warehouse.attach({table: self.path(table) for table in tables})
+    def warehouse(self, root: str | None, *tables: Table) -> Warehouse:
+        """The warehouse at ``root``, or a new one. It takes over those ``tables`` that it lacks."""
+        warehouse = Warehouse(self.spark, root or scratch_path(self.spark, "warehouse"))
+        warehouse.attach({table: self.parts(table) for table in tables})
         return warehouse

@@ -11,17 +11,23 @@ from tierhouse.operators.inference import (
     describe_columns,
     infer_file_schemas,
 )
-from tierhouse.operators.uploads import list_files
+from tierhouse.operators.uploads import list_files, missing_files
 from tierhouse.queries.dataset import Dataset
 from tierhouse.schemas import FEEDS, SALES
+from tierhouse.session import materialize
 from tierhouse.sources.drop import is_file_of
 
 
 def landing_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drop as it stands: each path, stray ones too, with the size and time of its last upload."""
+    """The drop as it stands: each path, stray ones too, with its last upload's size and time."""
     return list_files(Dataset(spark, data_dir).lines())
 
 
+def missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The senders' files that a run had to do without, whose rows it would take for deleted."""
+    return missing_files(materialize(Dataset(spark, data_dir).drop().versions(), "file-versions"))
+
+
 def feed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file version's column names, narrowest types and nullability, from all its records."""
     return infer_file_schemas(Dataset(spark, data_dir).lines().where(is_file_of(*FEEDS)))

@@ -28,24 +28,24 @@ from tierhouse.schemas import (
 from tierhouse.sources.warehouse import Warehouse
 
 
-def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_warehouse_run(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Build a warehouse from nothing with one run per delivery day; returns every silver row."""
-    return _run_deliveries(Dataset(spark, data_dir), NET_CHANGES)
+    return _run_deliveries(Dataset(spark, data_dir), into, NET_CHANGES)
 
 
-def daily_versioned_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_versioned_run(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Like :func:`daily_warehouse_run`, but every change makes a version and one clock rules."""
-    return _run_deliveries(Dataset(spark, data_dir), VERSIONED)
+    return _run_deliveries(Dataset(spark, data_dir), into, VERSIONED)
 
 
-def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_run_restart(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """A restart drill: the last day stops after staging and again before the sales merge.
 
     Each time it is resumed from the warehouse's folder alone. Returns the stored run log, in which
     a file or change that was lost or repeated would show.
     """
     data = Dataset(spark, data_dir)
-    root, drop = data.warehouse().root, data.drop()
+    root, drop = data.warehouse(into).root, data.drop()
     run_dates = delivery_dates(drop)
     for run_date in run_dates:
         stops = [Step.STAGING, Step.DIMENSIONS] if run_date == run_dates[-1] else []
@@ -65,10 +65,10 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_initial_load(
-    spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
 ) -> DataFrame:
-    """Set up bronze and silver from staging; returns the new sales, read back through their keys."""
-    warehouse = Dataset(spark, data_dir).warehouse(*STAGING_TABLES)
+    """Set up bronze and silver from staging; returns the sales, read back through their keys."""
+    warehouse = Dataset(spark, data_dir).warehouse(into, *STAGING_TABLES)
     initial_load(warehouse, run_date)
     members = ["customer_id", "customer_name", "product_id", "price", "store_id"]
     sales = with_members(warehouse.read(SALES_HISTORY.table), read_dimensions(warehouse), members)
@@ -76,20 +76,21 @@ def warehouse_initial_load(
 
 
 def warehouse_parity_replay(
-    spark: SparkSession, data_dir: str, first_run: date = MERGE_DATE
+    spark: SparkSession, data_dir: str, into: str | None = None, first_run: date = MERGE_DATE
 ) -> DataFrame:
     """Continue the exported warehouse through all deliveries under the legacy rules.
 
     Returns a row count and a portable checksum for each table, to compare with the old system's.
     """
     data = Dataset(spark, data_dir)
-    warehouse = data.warehouse(*STAGING_TABLES, CUSTOMERS.bronze, SALES.bronze, *SILVER_TABLES)
+    handed_over = [*STAGING_TABLES, CUSTOMERS.bronze, SALES.bronze, *SILVER_TABLES]
+    warehouse = data.warehouse(into, *handed_over)
     replay_legacy(warehouse, data.drop(), first_run)
     return fingerprints(warehouse)
 
 
-def _run_deliveries(data: Dataset, rules: Rules) -> DataFrame:
-    warehouse = data.warehouse()
+def _run_deliveries(data: Dataset, into: str | None, rules: Rules) -> DataFrame:
+    warehouse = data.warehouse(into)
     run_deliveries(warehouse, data.drop(), rules)
     silver = {
         history.name: warehouse.read(history.table).select(

@@ -1,4 +1,4 @@
-"""Maintain the silver tables. A merge returns the whole table with each row's ``outcome``."""
+"""Merge changes into silver. A merge returns the whole table with each row's ``outcome``."""
 
 from __future__ import annotations
 
@@ -9,13 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.functions.clock import SILVER_HOUR_LOCAL, SILVER_HOUR_UTC, silver_time
-from tierhouse.operators.facts import rekey_stale, resolve_keys, unresolved_sales
+from tierhouse.functions.clock import silver_time
+from tierhouse.operators.facts import resolve_keys, unresolved_sales
 from tierhouse.operators.frames import stack
-from tierhouse.operators.intervals import to_wall_clock
 from tierhouse.operators.keys import number_new_ids
 from tierhouse.operators.merge import INSERTED, KEPT, OUTCOME
-from tierhouse.operators.series import early_arrivals, rebuild_versions, replay_merges
 from tierhouse.plans.bronze import queue_snapshot_changes, refresh_table
 from tierhouse.plans.rules import LEGACY
 from tierhouse.plans.silver import (
@@ -30,40 +28,32 @@ from tierhouse.schemas import (
     ACTION,
     CUSTOMER_HISTORY,
     CUSTOMERS,
-    DATE,
     HISTORIES,
     INSERT,
     PRODUCT_HISTORY,
-    PRODUCTS,
     SALES,
-    SALES_FACT,
     SALES_HISTORY,
     SILVER_TABLES,
     STORE_HISTORY,
-    STORES,
     SURROGATE_KEY,
-    VALIDITY,
     History,
     Match,
-    Table,
-    record,
 )
 from tierhouse.session import in_parallel
-from tierhouse.sources.warehouse import Update
 
-REBUILT_SALES = Table("sales_history", record(SALES.schema, VALIDITY))
-PARKED_SALES = Table("sales_parked", record(SALES.schema, first_day=DATE))
 
-
-def silver_merge_run(spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE) -> DataFrame:
+def silver_merge_run(
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+) -> DataFrame:
     """Merge the day's changes into all four silver tables; returns the rows that were touched."""
     feeds = [history.feed for history in HISTORIES]
-    warehouse = Dataset(spark, data_dir).warehouse(*SILVER_TABLES, *(f.staging for f in feeds))
+    tables = [*SILVER_TABLES, *(feed.staging for feed in feeds)]
+    warehouse = Dataset(spark, data_dir).warehouse(into, *tables)
     in_parallel(spark, [partial(queue_snapshot_changes, warehouse, feed) for feed in feeds])
     touched = {
-        history.name: rows.where(F.col(OUTCOME) != KEPT).select(
-            F.col(history.id).cast("string").alias("business_id"),
-            F.when(F.col(OUTCOME) != INSERTED, F.col(SURROGATE_KEY)).alias("old_key"),
+        history.name: rows.where(F.col(OUTCOME) != KEPT).selectExpr(
+            f"string({history.id}) AS business_id",
+            f"if({OUTCOME} = '{INSERTED}', NULL, {SURROGATE_KEY}) AS old_key",
             OUTCOME,
             "start_time",
             "end_time",
@@ -74,65 +64,68 @@ def silver_merge_run(spark: SparkSession, data_dir: str, run_date: date = MERGE_
 
 
 def silver_customers_merge(
-    spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
 ) -> DataFrame:
     """Merge the day's customer changes on id and birth date; a rename only closes the row."""
-    return _merge_day(Dataset(spark, data_dir), CUSTOMER_HISTORY, run_date)
+    return _merge_day(Dataset(spark, data_dir), into, CUSTOMER_HISTORY, run_date)
 
 
 def silver_products_merge(
-    spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
 ) -> DataFrame:
     """Merge the day's product changes on the id alone; a new price only closes the row."""
-    return _merge_day(Dataset(spark, data_dir), PRODUCT_HISTORY, run_date)
+    return _merge_day(Dataset(spark, data_dir), into, PRODUCT_HISTORY, run_date)
 
 
 def products_price_merge(
-    spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
 ) -> DataFrame:
     """Merge the day's product changes on id and price, so that each price has its own row."""
     by_price = replace(PRODUCT_HISTORY, match=Match(("product_id", "price")))
-    return _merge_day(Dataset(spark, data_dir), by_price, run_date)
+    return _merge_day(Dataset(spark, data_dir), into, by_price, run_date)
 
 
-def silver_stores_merge(spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE) -> DataFrame:
+def silver_stores_merge(
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+) -> DataFrame:
     """Merge the day's store changes on the id; a returning store gets its old rows back."""
-    return _merge_day(Dataset(spark, data_dir), STORE_HISTORY, run_date)
+    return _merge_day(Dataset(spark, data_dir), into, STORE_HISTORY, run_date)
 
 
-def silver_sales_merge(spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE) -> DataFrame:
-    """Merge the day's sales changes, re-keyed to the current rows of the dimensions as they stand."""
-    return _merge_day(Dataset(spark, data_dir), SALES_HISTORY, run_date)
+def silver_sales_merge(
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+) -> DataFrame:
+    """Merge the day's sales changes, re-keyed to the current rows of the dimensions as they are."""
+    return _merge_day(Dataset(spark, data_dir), into, SALES_HISTORY, run_date)
 
 
 def customers_reload_parity(
-    spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
 ) -> DataFrame:
     """Take customers through bronze and its row-level change log into silver, by the legacy rules.
 
     Every reloaded row is a delete and an insert there, so even unchanged customers get closed.
     """
     data = Dataset(spark, data_dir)
-    warehouse = data.warehouse(CUSTOMERS.staging, CUSTOMERS.bronze, CUSTOMER_HISTORY.table)
+    warehouse = data.warehouse(into, CUSTOMERS.staging, CUSTOMERS.bronze, CUSTOMER_HISTORY.table)
     refresh_table(warehouse, CUSTOMERS, run_date, LEGACY)
     return merge_queued(warehouse, CUSTOMER_HISTORY, silver_time(run_date), LEGACY)
 
 
 def customers_versioned_merge(
-    spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
 ) -> DataFrame:
     """Give each customer of the newest extract one current version with its name and birth date."""
-    data = Dataset(spark, data_dir)
-    warehouse = data.warehouse(CUSTOMER_HISTORY.table)
-    return align_dimension(warehouse, CUSTOMER_HISTORY, data.loads(CUSTOMERS), silver_time(run_date))
+    warehouse = Dataset(spark, data_dir).warehouse(into, CUSTOMERS.staging, CUSTOMER_HISTORY.table)
+    return align_dimension(warehouse, CUSTOMER_HISTORY, silver_time(run_date))
 
 
 def sales_correction_merge(
-    spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
 ) -> DataFrame:
     """Version corrected sales and close withdrawn ones, even where their dimensions are closed."""
-    data = Dataset(spark, data_dir)
-    return align_sales(data.warehouse(*SILVER_TABLES), data.loads(SALES), silver_time(run_date))
+    warehouse = Dataset(spark, data_dir).warehouse(into, SALES.staging, *SILVER_TABLES)
+    return align_sales(warehouse, silver_time(run_date))
 
 
 def sales_key_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,15 +133,15 @@ def sales_key_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     loads = data.loads(SALES)
     resolved = resolve_keys(loads.snapshot(), data.dimensions(), like=loads.newest())
-    return resolved.select(*SALES_FACT.names)
+    return resolved.select(*SALES_HISTORY.attributes)
 
 
-def sales_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_unresolved(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Set aside for a retry the newest sales that the fact load would lose, with the causes."""
     data = Dataset(spark, data_dir)
     lost = unresolved_sales(data.loads(SALES).newest().select(*SALES.columns), data.dimensions())
     inserts = lost.distinct().withColumn(ACTION, F.lit(INSERT))
-    return data.warehouse().save(UNRESOLVED_SALES, inserts).drop(ACTION)
+    return data.warehouse(into).save(UNRESOLVED_SALES, inserts).drop(ACTION)
 
 
 def surrogate_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,47 +150,7 @@ def surrogate_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_new_ids(data.read(SALES.staging), data.facts(), SALES.id)
 
 
-def silver_clock_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the sales history on the dimensions' wall clock, so that intervals can be compared."""
-    data = Dataset(spark, data_dir)
-    return data.warehouse().save(SALES_HISTORY.table, to_wall_clock(data.facts()))
-
-
-def stale_fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the sales history so that current sales point to current dimension versions."""
-    data = Dataset(spark, data_dir)
-    return data.warehouse().save(SALES_HISTORY.table, rekey_stale(data.facts(), data.dimensions()))
-
-
-def sales_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the validity history of every identified sale, rebuilt from all retained extracts."""
-    data = Dataset(spark, data_dir)
-    versions = rebuild_versions(data.loads(SALES), SILVER_HOUR_UTC)
-    return data.warehouse().save(REBUILT_SALES, versions.where(F.col(SALES.id).isNotNull()))
-
-
-def silver_customers_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the customer history after an outage, as one merge per retained load day would."""
-    data = Dataset(spark, data_dir)
-    rebuilt = replay_merges(data.loads(CUSTOMERS), CUSTOMER_HISTORY.match.keys, SILVER_HOUR_LOCAL)
-    return data.warehouse().save(CUSTOMER_HISTORY.table, rebuilt)
-
-
-def late_dimension_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales that came before their customer, product or store, and when they were released.
-
-    Those that are still waiting become the table of parked sales.
-    """
-    data = Dataset(spark, data_dir)
-    warehouse = data.warehouse()
-    sales, *parents = data.all_loads(SALES, CUSTOMERS, PRODUCTS, STORES)
-    state = F.when(F.isnull("released_day"), "parked").otherwise("released")
-    early = warehouse.write(PARKED_SALES, early_arrivals(sales, parents), label=state)
-    warehouse.commit(Update({PARKED_SALES: early.labelled("parked")}))
-    return early.read()
-
-
-def _merge_day(data: Dataset, history: History, run_date: date) -> DataFrame:
-    warehouse = data.warehouse(history.feed.staging, *SILVER_TABLES)
+def _merge_day(data: Dataset, into: str | None, history: History, run_date: date) -> DataFrame:
+    warehouse = data.warehouse(into, history.feed.staging, *SILVER_TABLES)
     queue_snapshot_changes(warehouse, history.feed)
     return merge_queued(warehouse, history, silver_time(run_date))

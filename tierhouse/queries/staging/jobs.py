@@ -30,12 +30,14 @@ from tierhouse.schemas import (
 from tierhouse.sources.warehouse import Warehouse
 
 
-def staging_load_run(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -> DataFrame:
+def staging_load_run(
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = LOAD_DATE
+) -> DataFrame:
     """Load all five feeds, quarantine bad records and drop the loads older than a week.
 
     Returns what staging then holds: per table and load, its rows, null ids and distinct ids.
     """
-    warehouse = _load(Dataset(spark, data_dir), FEEDS, run_date)
+    warehouse = _load(Dataset(spark, data_dir), into, FEEDS, run_date)
     ids = {
         feed.name: warehouse.read(feed.staging).select(
             LOADED_AT, F.col(feed.id).cast("string").alias("id")
@@ -53,44 +55,56 @@ def staging_load_run(spark: SparkSession, data_dir: str, run_date: date = LOAD_D
     )
 
 
-def load_customers_feed(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -> DataFrame:
+def load_customers_feed(
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = LOAD_DATE
+) -> DataFrame:
     """Customer staging after loading its files; an impossible birth date quarantines a record."""
-    return _load(Dataset(spark, data_dir), [CUSTOMERS], run_date).read(CUSTOMERS.staging)
+    return _load(Dataset(spark, data_dir), into, [CUSTOMERS], run_date).read(CUSTOMERS.staging)
 
 
-def load_products_feed(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -> DataFrame:
+def load_products_feed(
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = LOAD_DATE
+) -> DataFrame:
     """Product staging after loading its files; prices round to cents and must stay below 100."""
-    return _load(Dataset(spark, data_dir), [PRODUCTS], run_date).read(PRODUCTS.staging)
+    return _load(Dataset(spark, data_dir), into, [PRODUCTS], run_date).read(PRODUCTS.staging)
 
 
-def load_sales_feed(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -> DataFrame:
+def load_sales_feed(
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = LOAD_DATE
+) -> DataFrame:
     """Sales staging after loading its files; ids aren't checked against other tables yet."""
-    return _load(Dataset(spark, data_dir), [SALES], run_date).read(SALES.staging)
+    return _load(Dataset(spark, data_dir), into, [SALES], run_date).read(SALES.staging)
 
 
-def load_stores_feed(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -> DataFrame:
+def load_stores_feed(
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = LOAD_DATE
+) -> DataFrame:
     """Store staging after loading its files; all is text, so only broken quoting is rejected."""
-    return _load(Dataset(spark, data_dir), [STORES], run_date).read(STORES.staging)
+    return _load(Dataset(spark, data_dir), into, [STORES], run_date).read(STORES.staging)
 
 
-def load_dimdates_feed(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -> DataFrame:
+def load_dimdates_feed(
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = LOAD_DATE
+) -> DataFrame:
     """Calendar staging after loading its files; one unfit field of the 46 rejects a record."""
-    return _load(Dataset(spark, data_dir), [DIMDATES], run_date).read(DIMDATES.staging)
+    return _load(Dataset(spark, data_dir), into, [DIMDATES], run_date).read(DIMDATES.staging)
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_quarantine(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Write every record that a load would reject, with its place and reason, for its sender."""
     data = Dataset(spark, data_dir)
-    return data.warehouse().save(QUARANTINE, bad_records(data.lines()))
+    return data.warehouse(into).save(QUARANTINE, bad_records(data.lines()))
 
 
-def strict_file_load(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -> DataFrame:
+def strict_file_load(
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = LOAD_DATE
+) -> DataFrame:
     """Load into empty staging, refusing every file that has a bad record.
 
     Returns each file version's verdict, and ``rows_loaded`` as counted in the staging tables.
     """
     data = Dataset(spark, data_dir)
-    warehouse = data.warehouse()
+    warehouse = data.warehouse(into)
     run_staging(
         warehouse,
         data.drop(),
@@ -105,15 +119,15 @@ def strict_file_load(spark: SparkSession, data_dir: str, run_date: date = LOAD_D
     return verdicts.join(loaded, FILE_VERSION, "left").fillna(0, "rows_loaded")
 
 
-def load_once_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_once_ledger(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Archive the uploads that bring new content; returns the ledger of every upload's fate."""
     data = Dataset(spark, data_dir)
-    warehouse = data.warehouse()
+    warehouse = data.warehouse(into)
     archive_new_content(warehouse, data.drop(), run_time=None)
     return warehouse.read(UPLOAD_LEDGER).drop("digest")
 
 
-def _load(data: Dataset, feeds: Sequence[Feed], run_date: date) -> Warehouse:
-    warehouse = data.warehouse(*(feed.staging for feed in feeds))
+def _load(data: Dataset, into: str | None, feeds: Sequence[Feed], run_date: date) -> Warehouse:
+    warehouse = data.warehouse(into, *(feed.staging for feed in feeds))
     run_staging(warehouse, data.drop(), staging_time(run_date), feeds, drain=True)
     return warehouse

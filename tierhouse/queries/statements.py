@@ -12,6 +12,11 @@ from pathlib import Path
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
+def has_statement(name: str) -> bool:
+    """Whether there is a file ``<name>.sql``."""
+    return name in _texts()
+
+
 def statement(name: str) -> str:
     """The statement in ``<name>.sql``, made self-contained: it needs only the exported tables."""
     views = ",\n".join(f"{view} AS (\n{_texts()[view]})" for view in _needed_for(name))
@@ -19,7 +24,7 @@ def statement(name: str) -> str:
 
 
 def _needed_for(name: str) -> list[str]:
-    used = [other for other in _RELATION.findall(_texts()[name]) if other in _texts()]
+    used = filter(has_statement, _RELATION.findall(_texts()[name]))
     return list(dict.fromkeys([view for other in used for view in _needed_for(other)] + [name]))
 
 

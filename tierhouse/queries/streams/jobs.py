@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.operators.loads import Loads
 from tierhouse.plans.daily import delivery_dates
 from tierhouse.queries.dataset import Dataset
 from tierhouse.schemas import (
@@ -16,8 +17,6 @@ from tierhouse.schemas import (
     SALES,
     SALES_HISTORY,
     SILVER_TABLES,
-    Feed,
-    Table,
 )
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming.arrivals import STREAMED, add_new_sales, ingest_lines, keep_newest_day
@@ -31,41 +30,47 @@ from tierhouse.streaming.replay import in_halves, replay
 from tierhouse.streaming.sink import BatchJob
 
 
-def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_ingest(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Stage sales records as their lines arrive; returns each good one with its origin."""
-    data = Dataset(spark, data_dir)
+    data, job = Dataset(spark, data_dir), partial(ingest_lines, SALES)
     instalments = in_halves(data.lines(), "modified_at", delivery_dates(data.drop()))
-    job = partial(ingest_lines, SALES)
-    return replay(data.warehouse(), LANDING_LINES, instalments, job).read(SALES.traced)
+    warehouse = replay(data.warehouse(into), "sales_ingest", LANDING_LINES, instalments, job)
+    return warehouse.read(SALES.traced)
 
 
-def stream_bronze_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_sales(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Sales bronze, kept at the newest load day that the stream of staged rows has shown."""
-    job = partial(keep_newest_day, SALES)
-    return _replay_staging(Dataset(spark, data_dir), SALES, job).read(SALES.bronze)
+    data, job = Dataset(spark, data_dir), partial(keep_newest_day, SALES)
+    warehouse = _replay_loads(data.warehouse(into), "sales_bronze", data.loads(SALES), job)
+    return warehouse.read(SALES.bronze)
 
 
-def stream_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_changes(
+    spark: SparkSession, data_dir: str, into: str | None = None
+) -> DataFrame:
     """The log of daily inserts and deletes, appended to from a stream of customer extracts."""
-    job = partial(log_changes, CUSTOMERS)
-    warehouse = _replay_staging(Dataset(spark, data_dir), CUSTOMERS, job)
+    data, job = Dataset(spark, data_dir), partial(log_changes, CUSTOMERS)
+    warehouse = _replay_loads(data.warehouse(into), "customer_log", data.loads(CUSTOMERS), job)
     return warehouse.read(change_log_table(CUSTOMERS))
 
 
-def stream_products_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_products_history(
+    spark: SparkSession, data_dir: str, into: str | None = None
+) -> DataFrame:
     """The numbered versions of each product, maintained from a stream of extracts."""
-    job = partial(extend_versions, PRODUCTS)
-    return _replay_staging(Dataset(spark, data_dir), PRODUCTS, job).read(versions_table(PRODUCTS))
+    data, job = Dataset(spark, data_dir), partial(extend_versions, PRODUCTS)
+    warehouse = _replay_loads(data.warehouse(into), "product_versions", data.loads(PRODUCTS), job)
+    return warehouse.read(versions_table(PRODUCTS))
 
 
-def stream_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_merge(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Add newly seen transactions from a stream to the silver sales; returns the added rows."""
-    warehouse = _replay_staging(Dataset(spark, data_dir), SALES, add_new_sales, *SILVER_TABLES)
-    table = SALES_HISTORY.table
-    return warehouse.read(table, [part for part in warehouse.parts(table) if part.label == STREAMED])
+    data, table = Dataset(spark, data_dir), SALES_HISTORY.table
+    warehouse = data.warehouse(into, *SILVER_TABLES)
+    warehouse = _replay_loads(warehouse, "new_sales", data.loads(SALES), add_new_sales)
+    return warehouse.read(table, [p for p in warehouse.parts(table) if p.label == STREAMED])
 
 
-def _replay_staging(data: Dataset, feed: Feed, job: BatchJob, *tables: Table) -> Warehouse:
-    loads = data.loads(feed)
+def _replay_loads(warehouse: Warehouse, name: str, loads: Loads, job: BatchJob) -> Warehouse:
     instalments = in_halves(loads.rows, LOADED_AT, loads.days)
-    return replay(data.warehouse(*tables), feed.staging, instalments, job)
+    return replay(warehouse, name, loads.feed.staging, instalments, job)

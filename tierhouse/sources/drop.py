@@ -13,8 +13,10 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tierhouse.functions.delimited import CSV, FileFormat
+from tierhouse.functions.logic import named
 from tierhouse.functions.sql import Sql, literal
 from tierhouse.schemas import FEEDS, FILE_VERSION, LANDING_LINES, Feed
 from tierhouse.session import materialize
@@ -67,43 +69,40 @@ class FileDrop:
 
     def listing(self) -> DataFrame:
         """Each non-empty file with its upload time and ``size_bytes``; no content is read."""
-        files = self._reader().format("binaryFile").load(self.path)
+        files = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
         return files.select(*_version_columns(), F.col("length").alias("size_bytes"))
 
     def versions(self) -> DataFrame:
         return self.listing().select(*FILE_VERSION)
 
     def lines(self, wanted: Column) -> DataFrame:
-        """Unwanted files are never opened.
-
-        A task knows a line's place only within its own block of the file. The lines are captured
-        once, so that their places are fixed even if a sender uploads again, and each block is
-        then shifted by the lengths of the blocks before it.
-        """
-        scanned = self._reader().text(self.path, lineSep="\n")
-        captured = materialize(
-            scanned.select(
-                *_version_columns(),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.col("value").alias("line_text"),
-            )
-            .where(wanted)
-            .withColumn("place", F.monotonically_increasing_id()),
-            "delivered-lines",
-        )
-        block = [*FILE_VERSION, "block"]
-        blocks = captured.groupBy(*block).agg(
-            F.count("*").alias("length"), F.max("place").alias("last_place")
-        )
-        last_line = F.sum("length").over(Window.partitionBy(*FILE_VERSION).orderBy("block"))
-        shifts = materialize(
-            blocks.select(*block, (last_line - F.col("last_place")).alias("shift")), "file-blocks"
-        )
-        numbered = captured.join(shifts, block).withColumn("line_no", F.expr("place + shift"))
-        return numbered.select(*LANDING_LINES.columns)
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.option("recursiveFileLookup", True)
+        """Unwanted files are never opened."""
+        return number_lines(scan_lines(self.spark.read, self.path).where(wanted))
+
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Each line under ``path``, with its file version and its ``block`` of that file."""
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        *_version_columns(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Turn the result of :func:`scan_lines` into ``LANDING_LINES`` without sorting any file.
+
+    A task knows a line's place only within its own block. The lines are captured once, so that
+    their places are fixed even if a sender uploads again, and each block is then shifted by the
+    lengths of the blocks before it.
+    """
+    placed = scanned.withColumn("place", F.monotonically_increasing_id())
+    captured, block = materialize(placed, "delivered-lines"), [*FILE_VERSION, "block"]
+    blocks = captured.groupBy(*block).agg(*named(length="count(*)", last_place="max(place)"))
+    last_line = F.sum("length").over(Window.partitionBy(*FILE_VERSION).orderBy("block"))
+    shifts = blocks.select(*block, (last_line - F.col("last_place")).alias("shift"))
+    shifted = captured.join(materialize(shifts, "file-blocks"), block)
+    return shifted.withColumn("line_no", F.expr("place + shift")).select(*LANDING_LINES.columns)
 
 
 def _has_name_of(feed: Feed) -> Sql:

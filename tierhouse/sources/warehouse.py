@@ -30,6 +30,10 @@ _LOG_SCHEMA = """log array<struct<
     run_date: date, layer: string, table_name: string, counts: map<string, bigint>>>"""
 
 
+class SchemaMismatchError(ValueError):
+    """A table exists with other columns, as when a warehouse was built under other rules."""
+
+
 class Part(NamedTuple):
     """Some rows of a table: the folder of one write, or its subfolder with one label."""
 
@@ -107,6 +111,10 @@ class Warehouse:
         """The declared schema of every table that exists, by table name."""
         return dict(self._state["schemas"])
 
+    def has(self, table: Table) -> bool:
+        """Whether the table exists, with or without rows."""
+        return table.name in self._state["tables"]
+
     def parts(self, table: Table) -> list[Part]:
         """The folders that hold the table's rows."""
         return [Part(*part) for part in self._state["tables"].get(table.name, ())]
@@ -129,12 +137,12 @@ class Warehouse:
 
     def create(self, tables: Iterable[Table]) -> None:
         """Create those of ``tables`` that don't exist yet, without rows."""
-        if missing := [table for table in tables if table.name not in self._state["tables"]]:
-            self.commit(Update(append={table: [] for table in missing}))
+        self.attach({self._checked(table): [] for table in tables})
 
-    def attach(self, paths: Mapping[Table, str]) -> None:
-        """Start tables from existing Parquet data. It is read in place and never modified."""
-        self.commit(Update(replace={table: [Part(path)] for table, path in paths.items()}))
+    def attach(self, contents: Mapping[Table, Sequence[Part]]) -> None:
+        """Start missing tables from existing Parquet data. It is read in place, never modified."""
+        if missing := {table: parts for table, parts in contents.items() if not self.has(table)}:
+            self.commit(Update(missing))
 
     def write(
         self, table: Table, rows: DataFrame, label: Column | None = None, **metrics: Column
@@ -171,7 +179,7 @@ class Warehouse:
                 for table, parts in update.append.items():
                     tables[table.name] = [*tables.get(table.name, ()), *parts]
                 for table in (*update.replace, *update.append):
-                    state["schemas"][table.name] = table.schema.simpleString()
+                    state["schemas"][table.name] = self._checked(table).schema.simpleString()
                 state["marks"].update(update.marks)
             text = json.dumps(state, default=str)
             self._folder.create_text(f"{_COMMITS}/{state['number']:012d}.json", text)
@@ -199,3 +207,10 @@ class Warehouse:
                 else:
                     written.append(folder)
         return [path for path in written if path not in live_paths]
+
+    def _checked(self, table: Table) -> Table:
+        """A job that knows a table by other columns would lose or misread some of them."""
+        declared = table.schema.simpleString()
+        if (stored := self._state["schemas"].get(table.name, declared)) != declared:
+            raise SchemaMismatchError(f"{table.name} is stored as {stored}, not as {declared}")
+        return table

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.functions.clock import SILVER_HOUR_UTC, at_hour, load_day, wall_clock
 from tierhouse.functions.delimited import CSV, FileFormat
@@ -34,7 +35,9 @@ from tierhouse.schemas import (
     Table,
     record,
 )
+from tierhouse.sources.drop import FileDrop, is_file_of, number_lines, scan_lines
 from tierhouse.sources.warehouse import Update, Warehouse
+from tierhouse.streaming.sink import start_stream
 
 # Streamed sales that wait for a current row in some dimension.
 WAITING_SALES = Table("sales_waiting", record(SALES.schema, start_time=TIME))
@@ -51,6 +54,21 @@ def ingest_lines(
     return [Update(append={feed.staging: staged.good, QUARANTINE: staged.bad})]
 
 
+def follow_drop(
+    warehouse: Warehouse, drop: FileDrop, feed: Feed, interval: str | None = None
+) -> StreamingQuery:
+    """Run :func:`ingest_lines` on the feed's files as they appear, in place of the daily load.
+
+    Spark reads each path once, so senders must use a new folder for every delivery.
+    """
+
+    def ingest(target: Warehouse, scanned: DataFrame) -> list[Update]:
+        return ingest_lines(feed, target, number_lines(scanned), drop.file_format)
+
+    source = scan_lines(warehouse.spark.readStream, drop.path).where(is_file_of(feed))
+    return start_stream(warehouse, f"{feed.name}_files", source, ingest, interval)
+
+
 def keep_newest_day(feed: Feed, warehouse: Warehouse, rows: DataFrame) -> list[Update]:
     """Keep bronze at the distinct rows of the newest load day seen so far.
 
@@ -70,9 +88,9 @@ def keep_newest_day(feed: Feed, warehouse: Warehouse, rows: DataFrame) -> list[U
 def add_new_sales(warehouse: Warehouse, rows: DataFrame) -> list[Update]:
     """Add each sale of a transaction that silver didn't have before the stream, once.
 
-    A sale starts on its earliest load day. Sales with an unresolved id wait in ``WAITING_SALES`` and
-    are tried again with every batch. New rows are appended. Rows from before the stream are never
-    rewritten, and streamed ones only if a batch shows that one of them was loaded earlier.
+    A sale starts on its earliest load day. Sales with an unresolved id wait in ``WAITING_SALES``
+    and are tried again with every batch. New rows are appended. Rows from before the stream are
+    never rewritten, and streamed ones only if a batch shows that one of them was loaded earlier.
     """
     table = SALES_HISTORY.table
     streamed = [part for part in warehouse.parts(table) if part.label == STREAMED]
@@ -112,7 +130,7 @@ def add_new_sales(warehouse: Warehouse, rows: DataFrame) -> list[Update]:
 
 
 def _earlier_sightings(arrived: DataFrame, added: DataFrame) -> DataFrame:
-    """The distinct arrived sales that aren't stored, or are with a later start; then with its key."""
+    """The distinct arrived sales that aren't stored and, with their key, those stored too late."""
     start, key = F.col("start_time"), F.col(SURROGATE_KEY)
     return (
         union_all([arrived, added.select(*SALES.columns, start, key)])

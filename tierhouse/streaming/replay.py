@@ -1,4 +1,4 @@
-"""Feed stored rows through a stream job, to backfill it or to rehearse it before it goes live."""
+"""Feed stored rows through a stream job, to backfill it before it follows live deliveries."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.clock import instant
 from tierhouse.schemas import Table
+from tierhouse.sources.folder import Folder
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming.sink import BatchJob, start_stream, watch_folder
 
@@ -23,16 +24,18 @@ def in_halves(rows: DataFrame, column: str, days: Sequence[date]) -> list[DataFr
 
 
 def replay(
-    warehouse: Warehouse, table: Table, instalments: Iterable[DataFrame], job: BatchJob
+    warehouse: Warehouse, name: str, table: Table, instalments: Iterable[DataFrame], job: BatchJob
 ) -> Warehouse:
-    """Deliver rows of ``table`` in instalments; returns the warehouse as the stream leaves it.
+    """Deliver rows of ``table`` to the stream ``name``; returns the warehouse as it leaves it.
 
     The stream stops after each instalment and starts again from nothing but its saved progress.
+    Instalments that an earlier call has delivered are not delivered again.
     """
     spark, root = warehouse.spark, warehouse.root
-    inbox = f"{root}/inbox/{table.name}"
-    for rows in instalments:
-        rows.write.mode("append").parquet(inbox)
+    inbox = f"{root}/inbox/{name}"
+    for number, rows in enumerate(instalments):
+        if not Folder(spark, inbox).names(str(number)):
+            rows.write.mode("append").parquet(f"{inbox}/{number}")
         source = watch_folder(spark, inbox, table)
-        start_stream(Warehouse(spark, root), table.name, source, job).awaitTermination()
+        start_stream(Warehouse(spark, root), name, source, job).awaitTermination()
     return Warehouse(spark, root)

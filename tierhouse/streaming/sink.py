@@ -17,9 +17,10 @@ BatchJob = Callable[[Warehouse, DataFrame], Sequence[Update]]
 def watch_folder(
     spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files arriving in ``path``, as a stream with the schema of ``table``."""
+    """The Parquet files arriving under ``path``, as a stream with the schema of ``table``."""
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(table.schema).options(**options).parquet(path)
+    reader = spark.readStream.schema(table.schema).options(**options)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def apply_once(
