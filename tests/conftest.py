@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,6 +14,38 @@ from pyspark.sql import SparkSession
 from tests.support.exports import odd_tables, write_export
 from tierhouse import Warehouse, build_session
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run all selected cases of a ``side_by_side`` test with its first, and report them one by one.
+
+    A job on tiny tables spends its time planning, which keeps only one core busy.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    test, fixture = pyfuncitem.function, pyfuncitem.funcargs["request"].getfixturevalue
+
+    def argument(case: pytest.Function, name: str):
+        if name == "export":
+            return fixture(case.callspec.params[name])
+        if name == "tmp_path":
+            return fixture("tmp_path_factory").mktemp("case")
+        return case.callspec.params[name] if name in case.callspec.params else fixture(name)
+
+    if _OUTCOME not in pyfuncitem.stash:
+        with ThreadPoolExecutor(6) as pool:
+            for case in (item for item in pyfuncitem.session.items if item.function is test):
+                arguments = [argument(case, name) for name in inspect.signature(test).parameters]
+                case.stash[_OUTCOME] = pool.submit(test, *arguments)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+@pytest.fixture(autouse=True)
+def _with_request(request: pytest.FixtureRequest) -> None:
+    """Lets the hook above look up the fixtures of other cases."""
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -25,7 +59,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Tiny tables never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*, 2]", settings)
     yield session
     session.stop()
 

@@ -20,6 +20,7 @@ from tierhouse import (
 from tierhouse.functions.clock import OPEN_END
 from tierhouse.plans.bronze import CutExtractError
 from tierhouse.plans.daily import ConstraintError, check_constraints, create_tables
+from tierhouse.plans.repairs import rekey_sales
 from tierhouse.plans.silver import UNRESOLVED_SALES, requeue_unresolved
 from tierhouse.plans.totals import STORE_DAY_TOTALS, update_store_totals
 from tierhouse.queries.dataset import Dataset
@@ -32,6 +33,7 @@ from tierhouse.schemas import (
     SALES_HISTORY,
     SILVER_TABLES,
     STAGING_TABLES,
+    STORE_HISTORY,
 )
 from tierhouse.sources.warehouse import SchemaMismatchError
 
@@ -130,6 +132,13 @@ def test_a_sale_that_came_before_its_store_can_be_retried(spark, warehouse):
     assert [warehouse.read(table).count() for table in tables] == [0, 1]
 
 
+def test_a_versioned_sale_that_came_before_its_store_gets_the_key_later(spark, warehouse):
+    run_deliveries(warehouse, deliveries(spark, {1: {**SHOP, "stores": []}, 2: SHOP}), VERSIONED)
+    assert warehouse.read(SALES_HISTORY.table).first().store_surrogate_key is None
+    stores = warehouse.read(STORE_HISTORY.table).select("store_id", "surrogate_key")
+    assert_same_rows(rekey_sales(warehouse).select("store_id", "store_surrogate_key"), stores)
+
+
 def test_a_cut_extract_is_stopped_before_it_closes_anything(spark, warehouse):
     customers = [f"C{n},Name,1990-01-01" for n in range(10)]
     drop = deliveries(spark, {1: {"customers": customers}, 2: {"customers": customers[:7]}})

@@ -3,6 +3,8 @@
 import hashlib
 from datetime import date, datetime, time
 
+import pytest
+
 from tests.support import model
 from tests.support.compare import assert_same_rows
 from tests.support.exports import odd_tables, read_export, write_export
@@ -13,6 +15,7 @@ from tierhouse.schemas import BRONZE_TABLES, SALES, SILVER_TABLES, STAGING_TABLE
 from tierhouse.sources.warehouse import Warehouse
 
 
+@pytest.mark.side_by_side
 def test_daily_runs_build_the_model_s_tables(spark, export, tmp_path):
     lines = {"landing_lines": read_export(export)["landing_lines"]}
     expected = model.ModelWarehouse(lines, legacy=False)
@@ -31,6 +34,7 @@ def test_daily_runs_build_the_model_s_tables(spark, export, tmp_path):
         assert_same_rows(Warehouse(spark, str(tmp_path)).read(table), expected.tables[table.name])
 
 
+@pytest.mark.side_by_side
 def test_parity_checksums_can_be_computed_by_another_system(spark, export):
     old_system = model.ModelWarehouse(read_export(export), legacy=True)
     tables = old_system.tables
@@ -53,6 +57,7 @@ def test_parity_checksums_can_be_computed_by_another_system(spark, export):
     assert_same_rows(warehouse_parity_replay(spark, export), expected)
 
 
+@pytest.mark.side_by_side
 def test_stores_refreshed_after_every_load(spark, export):
     staged, bronze = read_export(export)["stg_stores"], []
     for load in sorted({row[-1] for row in staged}):
@@ -61,10 +66,12 @@ def test_stores_refreshed_after_every_load(spark, export):
     assert_same_rows(bronze_stores_refresh(spark, export), bronze)
 
 
+@pytest.mark.side_by_side
 def test_sales_catch_up_equals_daily_refreshes(spark, export, tmp_path):
     _check_sales_catch_up(spark, export, str(tmp_path))
 
 
+@pytest.mark.side_by_side
 def test_customer_catch_up_equals_daily_merges(spark, export):
     _check_customer_catch_up(spark, export)
 

@@ -5,6 +5,8 @@ import pytest
 from tests.support.compare import bag
 from tierhouse.queries.catalog import JOBS
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.mark.parametrize(
     "name",

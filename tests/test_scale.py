@@ -1,7 +1,9 @@
 """Plans for tables too large to broadcast: the same rows, and no task with a whole hot group."""
 
+import inspect
 import random
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from tierhouse.operators.keys import with_dense_keys, with_new_keys
 from tierhouse.operators.skew import Lookup, join_lookups, lookup, narrowed, repeat_rows
 from tierhouse.queries.catalog import JOBS
 from tierhouse.schemas import STORE_HISTORY
+from tierhouse.session import in_parallel
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 # An even share of the eight shuffle partitions is 0.125; a hot group holds a third or more.
@@ -132,6 +135,7 @@ def crowded(tmp_path_factory):
     return write_export(tmp_path_factory.mktemp("crowded"), odd_tables(sales=1500))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "name",
     [
@@ -153,8 +157,12 @@ def crowded(tmp_path_factory):
         "stream_sales_merge",
     ],
 )
-def test_job_gives_the_same_rows_without_any_broadcast(spark, crowded, capsys, name):
-    result = JOBS[name](spark, crowded)
-    plan = plan_of(result, capsys)
-    assert "Broadcast" not in plan and "Cartesian" not in plan
-    assert_as_stated(result, name, crowded)
+def test_job_gives_the_same_rows_with_salted_joins(spark, crowded, name):
+    assert_as_stated(JOBS[name](spark, crowded), name, crowded)
+
+
+def test_no_reading_job_relies_on_a_broadcast_or_a_cross_join(spark, odd, capsys):
+    reading = [job for job in JOBS.values() if "into" not in inspect.signature(job).parameters]
+    for job, result in zip(reading, in_parallel(spark, [partial(j, spark, odd) for j in reading])):
+        plan = plan_of(result, capsys)
+        assert "Broadcast" not in plan and "Cartesian" not in plan, job.__name__

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
@@ -44,6 +45,24 @@ def test_one_pass_labels_and_measures_rows(spark, warehouse):
     assert_same_rows(batch.read(), zip([0, 1, 3, 4]))
 
 
+def test_a_task_that_dies_half_way_neither_writes_nor_counts_twice(spark, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    rows = spark.range(50_000, numPartitions=2).mapInArrow(die_once, NUMBERS.schema)
+    batch = warehouse.write(NUMBERS, rows, F.col("id") % 2, seen=F.count("*"))
+    assert batch.metrics["seen"] == batch.read().count() == 50_000
+
+
+def test_partitioned_data_can_be_attached(spark, warehouse, tmp_path):
+    table, path = Table("named", record(id=BIGINT, name=TEXT)), str(tmp_path / "outside")
+    spark.sql("SELECT 1L AS id, 'a' AS name, 0 AS n").write.partitionBy("n", "id").parquet(path)
+    warehouse.attach({table: [Part(path)]})
+    assert_same_rows(warehouse.read(table), [(1, "a")])
+
+
 def test_only_its_own_unlisted_folders_count_as_unused(spark, warehouse, tmp_path):
     spark.range(1).write.parquet(outside := str(tmp_path / "outside"))
     warehouse.attach({NUMBERS: [Part(outside)]})

@@ -120,28 +120,26 @@ def interval_problems(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 def audit_loads(staging: Mapping[Feed, DataFrame]) -> DataFrame:
     """Volume and freshness of every table on every day on which any of them was loaded."""
     day = load_day().alias("load_day")
-    loads = {
-        feed.name: rows.select(LOADED_AT, F.isnull(feed.id).alias("null_id"))
-        for feed, rows in staging.items()
-    }
-    volumes = (
-        stack("table_name", loads)
-        .groupBy("table_name", LOADED_AT)
-        .agg(F.count("*").alias("row_count"), F.count_if("null_id").alias("null_id_rows"))
-        .select("table_name", day, F.lit(1).alias("loads"), "row_count", "null_id_rows")
+    volumes, load_times = {}, {}
+    for feed, rows in staging.items():
+        copies = rows.groupBy(day, *feed.columns).agg(F.count("*").alias("row_count"))
+        null_ids = f"if({quoted(feed.id)} IS NULL, row_count, 0)"
+        shares = named(distinct_rows="1", null_id_rows=null_ids)
+        volumes[feed.name] = copies.select("load_day", "row_count", *shares)
+        load_times[feed.name] = rows.select(LOADED_AT)
+    # Each load counts for its own table, and gives all the others a row for its day.
+    loads = (
+        stack("loaded", load_times)
+        .distinct()
+        .withColumn("table_name", F.explode(F.lit(list(load_times))))
+        .select("table_name", day, *named(loads="int(table_name = loaded)"))
     )
-    snapshots = {
-        feed.name: rows.select(day, *feed.columns).distinct().select("load_day")
-        for feed, rows in staging.items()
-    }
-    distinct = stack("table_name", snapshots).withColumn("distinct_rows", F.lit(1))
-    every_table = volumes.select(F.explode(F.lit(list(loads))).alias("table_name"), "load_day")
     counts = ("loads", "row_count", "distinct_rows", "null_id_rows")
     last_load = F.max(F.when(F.col("loads") > 0, F.col("load_day"))).over(
         Window.partitionBy("table_name").orderBy("load_day")
     )
     return (
-        union_all([volumes, distinct, every_table])
+        union_all([stack("table_name", volumes), loads])
         .groupBy("table_name", "load_day")
         .agg(*[total(name).alias(name) for name in counts])
         .withColumn("days_stale", F.datediff("load_day", last_load))

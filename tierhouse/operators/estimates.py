@@ -25,7 +25,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     ``row_estimate`` and the exact ``total_rows``; nulls aren't reported. An estimate is off by
     less than a third of ``share`` of the rows, whatever the data.
     """
-    tracked = math.ceil(8 / share)
+    tracked = math.ceil(16 / share)
     sketches = listed(
         f"{literal(name)}, approx_top_k({quoted(name)}, {tracked}, {tracked})" for name in columns
     )

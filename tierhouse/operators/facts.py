@@ -40,7 +40,9 @@ def resolve_latest_keys(
     return join_lookups(sales, latest, like)
 
 
-def unresolved_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+def unresolved_sales(
+    sales: DataFrame, dimensions: Dimensions, like: DataFrame | None = None
+) -> DataFrame:
     """The sales that :func:`resolve_keys` loses, with a ``<role>_status`` for each dimension.
 
     A status is ``current``, ``closed`` if the id has only other rows, ``unknown`` or ``null``.
@@ -51,7 +53,7 @@ def unresolved_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
         name = f"{dim.role}_status"
         lookups.append(Lookup(rows.groupBy(dim.id).agg(standing.alias(name)), [dim.id]))
         statuses[name] = F.expr(f"coalesce({name}, if({dim.id} IS NULL, 'null', 'unknown'))")
-    judged = join_lookups(sales, lookups).withColumns(statuses)
+    judged = join_lookups(sales, lookups, like).withColumns(statuses)
     return judged.where(" OR ".join(f"{name} != 'current'" for name in statuses))
 
 
@@ -70,7 +72,17 @@ def with_members(
     return join_lookups(facts, lookups, like)
 
 
-def rekey_stale(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
+def fill_missing_keys(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Give facts that kept their ids the keys of members that have arrived since."""
+    stored = {dim.foreign_key: f"stored_{dim.foreign_key}" for dim in dimensions}
+    resolved = resolve_latest_keys(facts.withColumnsRenamed(stored), dimensions)
+    filled = resolved.withColumns({key: F.coalesce(old, key) for key, old in stored.items()})
+    return filled.select(*facts.columns)
+
+
+def rekey_stale(
+    facts: DataFrame, dimensions: Dimensions, like: DataFrame | None = None
+) -> DataFrame:
     """Point current facts from superseded dimension rows to the latest current row of the same id.
 
     ``keys_replaced`` counts the keys that changed in each fact.
@@ -85,7 +97,7 @@ def rekey_stale(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     new_keys = {old: F.when(is_current(), F.col(new)) for old, new in successor.items()}
     keys = {old: F.coalesce(new, old) for old, new in new_keys.items()}
     replaced = sum(new.isNotNull().cast("int") for new in new_keys.values())
-    moved = join_lookups(facts, lookups).withColumns({**keys, "keys_replaced": replaced})
+    moved = join_lookups(facts, lookups, like).withColumns({**keys, "keys_replaced": replaced})
     return moved.drop(*successor.values())
 
 

@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.clock import RETENTION_DAYS, date_array, instant, load_day, loaded_on
-from tierhouse.functions.logic import all_of
-from tierhouse.operators.frames import is_small
 from tierhouse.schemas import LOADED_AT, Feed
 
 
@@ -40,20 +38,16 @@ class Loads:
         """Like :meth:`of`, for rows read straight from files, noting which files hold each day.
 
         Spark can't skip Parquet data by a filter on a ``timestamp_ntz``, but it does skip files by
-        their path and age. Loads are appended one after the other, so the range of both is narrow.
+        their age. Loads are appended one after the other, so each day's files are of an age.
         """
-        if is_small(scan):
-            return cls.of(feed, scan)
-        marks = ("_metadata.file_path", "unix_micros(_metadata.file_modification_time)")
-        files = scan.select(load_day(), *map(F.expr, marks)).toDF("day", "path", "age").distinct()
-        ranges = files.groupBy("day").agg(*[F.array(F.min(c), F.max(c)) for c in ("path", "age")])
-        found = {day: spans for day, *spans in ranges.collect() if day is not None}
+        written = F.expr("unix_micros(_metadata.file_modification_time)")
+        spans = scan.groupBy(load_day()).agg(F.min(written), F.max(written)).collect()
+        nearby = {day: span for day, *span in spans if day is not None}
 
         def read_day(day: date) -> DataFrame:
-            nearby = (F.expr(mark).between(*span) for mark, span in zip(marks, found.get(day, ())))
-            return scan.where(all_of([loaded_on(day), *nearby]))
+            return scan.where(loaded_on(day) & written.between(*nearby[day]))
 
-        return cls(feed, scan, sorted(found), read_day)
+        return cls(feed, scan, sorted(nearby), read_day)
 
     @property
     def newest_day(self) -> date | None:
@@ -65,7 +59,9 @@ class Loads:
 
     def on(self, day: date | None) -> DataFrame:
         """Every row loaded on ``day``, repeats included; none if ``day`` is ``None``."""
-        return self.read_day(day) if day and self.read_day else self.rows.where(loaded_on(day))
+        if self.read_day and day in self.days:
+            return self.read_day(day)
+        return self.rows.where(loaded_on(day))
 
     def newest(self) -> DataFrame:
         """Every row of the newest load day."""

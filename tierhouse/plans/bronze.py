@@ -73,10 +73,11 @@ def refresh_table(warehouse: Warehouse, feed: Feed, run_date: date, rules: Rules
         rows = last["rows"]
         update, counts = Update(), dict(zip(COUNTS, (rows, 0, 0, rows)), entered=0, left=0)
     else:
-        refreshed = _refresh(warehouse.read(feed.bronze), loads, rules)
+        bronze = warehouse.read(feed.bronze)
         if orphans is Orphans.NOT_IN or (orphans is Orphans.DROP and loads.days):
-            customers = warehouse.read(CUSTOMERS.bronze)
-            refreshed = drop_orphans(refreshed, CUSTOMERS.id, customers, orphans, loads.newest())
+            refreshed = _refresh_sales(bronze, loads, warehouse.read(CUSTOMERS.bronze), rules)
+        else:
+            refreshed = _refresh(bronze, loads, rules)
         update, counts = _write_refresh(warehouse, feed, refreshed)
     before, after = counts["rows_before"], counts["rows_after"]
     if after < before * (1 - rules.max_shrink):
@@ -149,3 +150,14 @@ def _refresh(bronze: DataFrame, loads: Loads, rules: Rules) -> DataFrame:
     if loads.feed == DIMDATES:
         return append_newest(bronze, loads)
     return insert_unseen(bronze, loads, compare_load_time=loads.feed != SALES)
+
+
+def _refresh_sales(
+    bronze: DataFrame, loads: Loads, customers: DataFrame, rules: Rules
+) -> DataFrame:
+    refreshed, sources = _refresh(bronze, loads, rules), bronze.union(loads.newest())
+    if not rules.row_level:
+        return drop_orphans(refreshed, CUSTOMERS.id, customers, rules.orphans, sources)
+    # Here all of yesterday's rows expire. They come straight from the scan and skip the join.
+    checked = drop_orphans(refreshed.where(STAYS), CUSTOMERS.id, customers, rules.orphans, sources)
+    return checked.union(refreshed.where(f"NOT {STAYS}"))

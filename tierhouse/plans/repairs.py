@@ -6,9 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tierhouse.operators.facts import Dimensions
+from tierhouse.operators.facts import Dimensions, fill_missing_keys, rekey_stale
 from tierhouse.operators.intervals import repair_intervals, to_wall_clock
-from tierhouse.schemas import DIMENSIONS, SALES_HISTORY, Dimension
+from tierhouse.plans.silver import read_dimensions
+from tierhouse.schemas import DIMENSIONS, SALES_HISTORY, SALES_WITH_IDS, Dimension
 from tierhouse.session import in_parallel
 from tierhouse.sources.warehouse import Update, Warehouse
 
@@ -24,6 +25,17 @@ def move_sales_to_wall_clock(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(table)
 
 
+def rekey_sales(warehouse: Warehouse) -> DataFrame:
+    """Point current sales at current dimension versions; returns all with ``keys_replaced``.
+
+    Versioned sales that came before their customer, product or store also get their missing keys.
+    """
+    table = SALES_HISTORY.table if warehouse.accepts(SALES_HISTORY.table) else SALES_WITH_IDS
+    stored, dimensions = warehouse.read(table), read_dimensions(warehouse)
+    facts = fill_missing_keys(stored, dimensions) if table is SALES_WITH_IDS else stored
+    return warehouse.save(table, rekey_stale(facts, dimensions, like=stored))
+
+
 def repair_dimensions(warehouse: Warehouse) -> Dimensions:
     """Rewrite the dimensions with sound intervals; each row says whether it was ``repaired``."""
 

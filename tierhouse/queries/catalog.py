@@ -19,12 +19,12 @@ from tierhouse.queries.silver import jobs as silver
 from tierhouse.queries.staging import jobs as staging
 from tierhouse.queries.streams import jobs as streams
 
-_LOADING = (runs, staging, bronze, changes, silver, streams, repairs)
-_READING = (files, audits, estimates, reports)
+_LAYERS = (files, staging, bronze, changes, silver)
+_ACROSS_LAYERS = (audits, repairs, estimates, reports, streams, runs)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for area in (*_LOADING, *_READING)
+    for area in (*_LAYERS, *_ACROSS_LAYERS)
     for name, job in vars(area).items()
     if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
 }

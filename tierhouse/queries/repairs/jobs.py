@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.clock import SILVER_HOUR_LOCAL, SILVER_HOUR_UTC
 from tierhouse.operators.calendar import calendar_rows, uncovered_dates
-from tierhouse.operators.facts import rekey_stale
 from tierhouse.operators.frames import stack
 from tierhouse.operators.series import rebuild_versions, replay_merges
 from tierhouse.plans.catch_up import park_early_sales
-from tierhouse.plans.repairs import move_sales_to_wall_clock, repair_dimensions
-from tierhouse.plans.silver import read_dimensions
+from tierhouse.plans.repairs import move_sales_to_wall_clock, rekey_sales, repair_dimensions
 from tierhouse.queries.dataset import Dataset
 from tierhouse.schemas import (
     CUSTOMER_HISTORY,
@@ -40,8 +38,7 @@ def silver_clock_alignment(
 
 def stale_fact_rekey(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Rewrite the sales history so that current sales point to current dimension versions."""
-    warehouse, table = Dataset(spark, data_dir).warehouse(into, *SILVER_TABLES), SALES_HISTORY.table
-    return warehouse.save(table, rekey_stale(warehouse.read(table), read_dimensions(warehouse)))
+    return rekey_sales(Dataset(spark, data_dir).warehouse(into, *SILVER_TABLES))
 
 
 def dimension_interval_repair(

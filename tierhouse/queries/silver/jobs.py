@@ -139,8 +139,9 @@ def sales_key_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_unresolved(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Set aside for a retry the newest sales that the fact load would lose, with the causes."""
     data = Dataset(spark, data_dir)
-    lost = unresolved_sales(data.loads(SALES).newest().select(*SALES.columns), data.dimensions())
-    inserts = lost.distinct().withColumn(ACTION, F.lit(INSERT))
+    loads = data.loads(SALES)
+    lost = unresolved_sales(loads.snapshot(), data.dimensions(), like=loads.newest())
+    inserts = lost.withColumn(ACTION, F.lit(INSERT))
     return data.warehouse(into).save(UNRESOLVED_SALES, inserts).drop(ACTION)
 
 

@@ -22,8 +22,10 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A daily run compiles a few hundred stages and meets the same ones again the next day.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Without this, each stream gets a class loader of its own and compiles them all anew.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Isolation gives each stream a class loader of its own, which compiles them all anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column costs ten calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

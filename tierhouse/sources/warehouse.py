@@ -91,8 +91,11 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_parts(spark: SparkSession, schema: StructType, parts: Iterable[Part]) -> DataFrame:
     """The columns of ``schema`` from ``parts``."""
-    paths = [part.path for part in parts]
-    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+    if not (paths := [part.path for part in parts]):
+        return empty_table(spark, schema)
+    rows = spark.read.schema(schema).parquet(*paths)
+    # Attached data may be partitioned, and Spark puts partition columns last, declared or not.
+    return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
 
 class Warehouse:
@@ -115,6 +118,11 @@ class Warehouse:
         """Whether the table exists, with or without rows."""
         return table.name in self._state["tables"]
 
+    def accepts(self, table: Table) -> bool:
+        """Whether the table is new, or stored with exactly these columns."""
+        declared = table.schema.simpleString()
+        return self._state["schemas"].get(table.name, declared) == declared
+
     def parts(self, table: Table) -> list[Part]:
         """The folders that hold the table's rows."""
         return [Part(*part) for part in self._state["tables"].get(table.name, ())]
@@ -210,7 +218,6 @@ class Warehouse:
 
     def _checked(self, table: Table) -> Table:
         """A job that knows a table by other columns would lose or misread some of them."""
-        declared = table.schema.simpleString()
-        if (stored := self._state["schemas"].get(table.name, declared)) != declared:
-            raise SchemaMismatchError(f"{table.name} is stored as {stored}, not as {declared}")
+        if not self.accepts(table):
+            raise SchemaMismatchError(f"{table.name} is stored as {self.schemas()[table.name]}")
         return table

@@ -101,13 +101,14 @@ def add_new_sales(warehouse: Warehouse, rows: DataFrame) -> list[Update]:
     known = narrowed(warehouse.read(table, original).select(SALES.id), offered, [SALES.id])
     added = narrowed(warehouse.read(SALES_WITH_IDS, streamed), offered, [SALES.id])
     dimensions = {d: narrowed(warehouse.read(d.table), offered, [d.id]) for d in DIMENSIONS}
-    sightings = _earlier_sightings(lookup(offered, known.distinct(), [SALES.id], "anti"), added)
+    sightings = _earlier_sightings(offered, added)
+    unknown = lookup(sightings, known.distinct(), [SALES.id], "anti", like=offered)
     fate = (
         F.when(F.col(SURROGATE_KEY).isNotNull(), _BACKDATED)
         .when(all_present(dim.foreign_key for dim in DIMENSIONS), _NEW)
         .otherwise(_WAITING)
     )
-    resolved = resolve_latest_keys(sightings, dimensions, like=offered)
+    resolved = resolve_latest_keys(unknown, dimensions, like=offered)
     news = warehouse.write(WAITING_SALES, resolved, label=fate)
 
     after = last_key(warehouse, table)
