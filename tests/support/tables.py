@@ -35,9 +35,9 @@ def file_lines(path: str, uploaded: datetime, *records: str) -> list[tuple]:
     return [(path, uploaded, n, text) for n, text in enumerate(("header", *records), start=1)]
 
 
-def upload(path: Path, uploaded: datetime, *records: str) -> None:
+def upload(path: Path, uploaded: datetime, *records: str, header: str = "header") -> None:
     """Write a real file with a header and ``records``, as if uploaded at that UTC time."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes("".join(f"{line}\n" for line in ("header", *records)).encode())
+    path.write_bytes("".join(f"{line}\n" for line in (header, *records)).encode())
     seconds = uploaded.replace(tzinfo=UTC).timestamp()
     os.utime(path, (seconds, seconds))

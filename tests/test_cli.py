@@ -35,3 +35,9 @@ def test_load_inspect_and_report(spark, tmp_path, capsys):
 def test_a_mistyped_warehouse_is_not_taken_for_a_sound_one(tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         cli.main(["check", str(tmp_path)])
+
+
+def test_a_mistyped_source_leaves_no_trace_in_the_target(tmp_path):
+    with pytest.raises(LookupError, match="no table customers_scd"):
+        cli.main(["job", "silver_merge_run", str(tmp_path / "typo"), f"--into={tmp_path}"])
+    assert not list(tmp_path.iterdir())

@@ -21,7 +21,7 @@ from tierhouse.functions.clock import OPEN_END
 from tierhouse.plans.bronze import CutExtractError
 from tierhouse.plans.daily import ConstraintError, check_constraints, create_tables
 from tierhouse.plans.repairs import rekey_sales
-from tierhouse.plans.silver import UNRESOLVED_SALES, requeue_unresolved
+from tierhouse.plans.silver import UNRESOLVED_SALES, retry_unresolved
 from tierhouse.plans.totals import STORE_DAY_TOTALS, update_store_totals
 from tierhouse.queries.dataset import Dataset
 from tierhouse.schemas import (
@@ -122,14 +122,15 @@ def test_changes_wait_for_a_merge_that_was_skipped(spark, warehouse):
     assert warehouse.read(CUSTOMERS.changes).isEmpty()
 
 
-def test_a_sale_that_came_before_its_store_can_be_retried(spark, warehouse):
-    drop = deliveries(spark, {1: {**SHOP, "stores": ["S9,Other"]}, 2: SHOP})
-    run_day(warehouse, drop, march(1).date())
-    tables = (UNRESOLVED_SALES, SALES_HISTORY.table)
-    assert [warehouse.read(table).count() for table in tables] == [1, 0]
-    requeue_unresolved(warehouse)
-    run_day(warehouse, drop, march(2).date())
-    assert [warehouse.read(table).count() for table in tables] == [0, 1]
+def test_a_retry_adds_an_early_sale_but_not_one_that_was_withdrawn(spark, warehouse):
+    early, withdrawn, hopeless = "1,P1,C1,S1,,1", "2,P1,C1,S1,,1", "3,P1,C1,S7,,1"
+    first = {**SHOP, "stores": ["S9,Other"], "sales": [early, withdrawn, hopeless]}
+    second = {**SHOP, "sales": [early, hopeless]}
+    run_deliveries(warehouse, deliveries(spark, {1: first, 2: second}))
+    assert_same_rows(warehouse.read(UNRESOLVED_SALES).select(SALES.id), zip([1, 2, 3]))
+    merged = retry_unresolved(warehouse, march(2, 16))
+    assert_same_rows(merged.select(SALES.id, "outcome"), [(1, "inserted")])
+    assert_same_rows(warehouse.read(UNRESOLVED_SALES).select(SALES.id), zip([3]))
 
 
 def test_a_versioned_sale_that_came_before_its_store_gets_the_key_later(spark, warehouse):

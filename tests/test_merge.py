@@ -93,8 +93,17 @@ def test_skipped_days_and_piled_up_changes_lose_nothing(warehouse):
     merged = merge_queued(warehouse, STORE_HISTORY, march(7, 15))
     assert_same_rows(merged.select("store_id", "outcome"), [("S1", "inserted"), ("S3", "inserted")])
 
-    with pytest.raises(LookupError, match="no longer holds 2024-03-07"):
-        stage_stores(warehouse, ("S1", "Main", march(20)))
+    stage_stores(warehouse, ("S1", "Main", march(20)))
+    merged = merge_queued(warehouse, STORE_HISTORY, march(20, 15))
+    assert_same_rows(merged.select("store_id", "outcome"), [("S1", "kept"), ("S3", "closed")])
+
+
+def test_a_further_load_on_a_day_that_was_queued_is_queued_too(warehouse):
+    morning, evening = ("S1", "Main", march(5, 7)), ("S2", "Late", march(5, 19))
+    stage_stores(warehouse, morning)
+    stage_stores(warehouse, morning, evening)
+    queued = warehouse.read(STORES.changes).select("store_id", "change_action")
+    assert_same_rows(queued, [("S1", "INSERT"), ("S2", "INSERT")])
 
 
 def test_sales_changes_without_current_dimensions_are_set_aside(spark, odd, tmp_path):

@@ -1,15 +1,19 @@
 """Loading real files from a drop folder. The faulty records here are made up for the tests."""
 
 import gzip
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
+from tests.support.exports import read_export
+from tests.support.jobs import assert_as_stated
 from tests.support.tables import march, upload
 from tierhouse import BadRecords, FileDrop
 from tierhouse.plans.archive import UPLOAD_LEDGER, archive_new_content
 from tierhouse.plans.staging import LOAD_LEDGER, BadRecordError, run_staging
+from tierhouse.queries.catalog import JOBS
 from tierhouse.schemas import QUARANTINE, STORES
 
 
@@ -38,6 +42,21 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(drop, folder, configure)
     assert_same_rows(lines, expected)
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    "name", ["feed_schema_inference", "feed_quarantine", "strict_file_load", "daily_versioned_run"]
+)
+def test_jobs_make_the_same_of_real_files_as_of_their_lines(spark, sample, tmp_path, name):
+    lines = sorted(read_export(sample)["landing_lines"])
+    for n, ((path, uploaded), version) in enumerate(groupby(lines, key=lambda line: line[:2])):
+        header, *records = (line[3] for line in version)
+        upload(tmp_path / str(n) / path, uploaded, *records, header=header)
+    result = JOBS[name](spark, str(tmp_path))
+    if "file_path" in result.columns:
+        result = result.withColumn("file_path", F.substring_index("file_path", "/", -3))
+    assert_as_stated(result, name, sample)
+
+
 def test_compressed_files_and_their_listing(drop, folder):
     packed = gzip.compress(b"header\nlast line without a line feed")
     (folder / "notes.txt.gz").write_bytes(packed)

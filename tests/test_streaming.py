@@ -23,12 +23,12 @@ from tierhouse.schemas import (
     STORES,
 )
 from tierhouse.streaming.arrivals import (
-    STREAMED,
     WAITING_SALES,
     add_new_sales,
     follow_drop,
     ingest_lines,
     keep_newest_day,
+    streamed_parts,
 )
 from tierhouse.streaming.extracts import (
     OutOfOrderError,
@@ -52,8 +52,7 @@ def shuffled(rows):
 
 
 def streamed_sales(warehouse):
-    table = SALES_HISTORY.table
-    return warehouse.read(table, [p for p in warehouse.parts(table) if p.label == STREAMED])
+    return warehouse.read(SALES_HISTORY.table, streamed_parts(warehouse))
 
 
 def test_lines_may_arrive_in_any_order(warehouse, data, odd):

@@ -10,8 +10,10 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from tierhouse.plans.daily import Step, check_constraints, run_day, run_deliveries
+from tierhouse.functions.clock import silver_time
+from tierhouse.plans.daily import Step, check_constraints, latest_run, run_day, run_deliveries
 from tierhouse.plans.rules import LEGACY, NET_CHANGES, VERSIONED, BadRecords
+from tierhouse.plans.silver import retry_unresolved
 from tierhouse.queries.catalog import JOBS
 from tierhouse.session import build_session
 from tierhouse.sources.drop import FileDrop
@@ -42,9 +44,14 @@ def _run(options: Namespace) -> None:
     warehouse, drop = Warehouse(spark, options.warehouse), FileDrop(spark, options.drop)
     limits = {"bad_records": BadRecords(options.bad_records), "max_shrink": options.max_shrink}
     rules = replace(_RULES[options.rules], **limits)
+    if options.date < latest_run(warehouse):
+        print(f"nothing to do: the warehouse has moved on to {latest_run(warehouse)}")
+        return
     if options.catch_up:
         run_deliveries(warehouse, drop, rules, before=options.date)
     run_day(warehouse, drop, options.date, rules, Step(options.stop_after))
+    if options.retry:
+        retry_unresolved(warehouse, silver_time(options.date), rules)
 
 
 def _log(options: Namespace) -> None:
@@ -95,12 +102,14 @@ def _parser() -> ArgumentParser:
     run.add_argument("--rules", choices=_RULES, default="net-changes")
     run.add_argument("--bad-records", choices=[b.value for b in BadRecords], default="quarantine")
     run.add_argument("--max-shrink", type=float, default=1.0, help="share that a table may lose")
-    run.add_argument("--stop-after", choices=[step.value for step in Step], default="sales")
+    extent = run.add_mutually_exclusive_group()
+    extent.add_argument("--stop-after", choices=[step.value for step in Step], default="sales")
+    extent.add_argument("--retry", action="store_true", help="then retry the unresolved sales")
 
     jobs = commands[_job].add_subparsers(dest="name", required=True, metavar="name")
     for name, function in JOBS.items():
         job = jobs.add_parser(name, help=inspect.getdoc(function).splitlines()[0])
-        job.add_argument("data", help="a warehouse's root, or a folder of <table>.parquet")
+        job.add_argument("data", help="a warehouse, a folder of <table>.parquet, or a drop folder")
         job.add_argument("--output", help="a new folder for the result; shown if not given")
         for option in _JOB_OPTIONS.keys() & inspect.signature(function).parameters:
             job.add_argument("--" + option.replace("_", "-"), **_JOB_OPTIONS[option])

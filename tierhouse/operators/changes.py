@@ -59,6 +59,22 @@ def cancel_out(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     return repeat_rows(net, F.abs("surplus")).select(action.alias(ACTION), *columns)
 
 
+def still_in_effect(changes: DataFrame, table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Of older ``changes``, once each: inserts of rows that ``table`` has, deletes of others."""
+    flags = named(
+        present=f"max({ACTION} IS NULL)",
+        inserted=f"max({ACTION} = '{INSERT}')",
+        deleted=f"max({ACTION} = '{DELETE}')",
+    )
+    return (
+        union_all([changes, table.select(*columns)])
+        .groupBy(*columns)
+        .agg(*flags)
+        .where("if(present, inserted, deleted)")
+        .select(F.when(F.col("present"), INSERT).otherwise(DELETE).alias(ACTION), *columns)
+    )
+
+
 def changed_keys(compared: DataFrame, key: str, *measures: Column) -> DataFrame:
     """From :func:`compare_rows`, one row per non-null ``key`` whose set of rows differs.
 

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.clock import loaded_on
 from tierhouse.operators.changes import snapshot_changes
 from tierhouse.operators.loads import Loads
 from tierhouse.operators.refresh import (
@@ -22,9 +23,9 @@ from tierhouse.operators.refresh import (
 )
 from tierhouse.plans.rules import NET_CHANGES, Rules
 from tierhouse.plans.staging import staged_loads
-from tierhouse.schemas import ACTION, CUSTOMERS, DELETE, DIMDATES, FEEDS, INSERT, SALES, Feed
+from tierhouse.schemas import ACTION, CUSTOMERS, DELETE, DIMDATES, FEEDS, INSERT, SALES, Feed, Table
 from tierhouse.session import in_parallel
-from tierhouse.sources.warehouse import LogEntry, Update, Warehouse
+from tierhouse.sources.warehouse import LogEntry, Part, Update, Warehouse
 
 COUNTS = ("rows_before", "inserted", "deleted", "rows_after")
 _UNCHANGED = "UNCHANGED"
@@ -59,7 +60,7 @@ def refresh_table(warehouse: Warehouse, feed: Feed, run_date: date, rules: Rules
     does nothing, and so does a later day's, unless the rules make every refresh count.
     """
     loads, mark = staged_loads(warehouse, feed), f"bronze/{feed.name}"
-    sources = [p for p in warehouse.parts(feed.staging) if p.label in (None, str(loads.newest_day))]
+    sources = _newest_parts(warehouse, loads)
     orphans = rules.orphans if feed == SALES else Orphans.KEEP
     if orphans is not Orphans.KEEP:
         sources += warehouse.parts(CUSTOMERS.bronze)
@@ -98,19 +99,27 @@ def seed_table(warehouse: Warehouse, loads: Loads, rules: Rules) -> None:
 def queue_snapshot_changes(warehouse: Warehouse, feed: Feed) -> None:
     """Queue what changed up to the newest load day, for a feed that is kept without bronze.
 
-    The changes start from the day that was queued last, at first from the previous load day. So a
-    repeated run queues nothing, and a skipped one loses nothing.
+    The changes start from the extract that was queued last, at first from the previous load day.
+    That extract's folders are remembered, not copied. So a repeated run queues nothing, and neither
+    a skipped run nor a further load on the same day loses a change.
     """
-    loads, mark = staged_loads(warehouse, feed), f"changes/{feed.name}"
-    queued = warehouse.mark(mark)
-    since = date.fromisoformat(queued) if queued else loads.previous_day
-    if loads.newest_day in (None, since):
+    loads, seen = staged_loads(warehouse, feed), Table(f"{feed.name}_queued", feed.staging.schema)
+    newest, seen_day = _newest_parts(warehouse, loads), warehouse.mark(seen.name)
+    if not loads.days or (seen_day, warehouse.parts(seen)) == (str(loads.newest_day), newest):
         return
-    if queued and since not in loads.days:
-        raise LookupError(f"{feed.staging.name} no longer holds {since}, which silver reflects")
-    changes = snapshot_changes(loads.on(since), loads.newest(), feed.columns)
-    batch = warehouse.write(feed.changes, changes)
-    warehouse.commit(Update(append={feed.changes: batch.parts}, marks={mark: loads.newest_day}))
+    if seen_day:
+        before = warehouse.read(seen).where(loaded_on(date.fromisoformat(seen_day)))
+    else:
+        before = loads.previous()
+    batch = warehouse.write(feed.changes, snapshot_changes(before, loads.newest(), feed.columns))
+    marks = {seen.name: loads.newest_day}
+    warehouse.commit(Update({seen: newest}, append={feed.changes: batch.parts}, marks=marks))
+
+
+def _newest_parts(warehouse: Warehouse, loads: Loads) -> list[Part]:
+    """The staging folders that may hold rows of the newest load day."""
+    labels = (None, str(loads.newest_day))
+    return [part for part in warehouse.parts(loads.feed.staging) if part.label in labels]
 
 
 def _write_refresh(

@@ -13,14 +13,9 @@ from tierhouse.operators.checks import key_violations, missing_parents
 from tierhouse.operators.frames import stack
 from tierhouse.operators.refresh import Orphans
 from tierhouse.plans.bronze import run_bronze
+from tierhouse.plans.history import read_dimensions, stored_table
 from tierhouse.plans.rules import NET_CHANGES, Rules
-from tierhouse.plans.silver import (
-    merge_dimensions,
-    merge_queued,
-    read_dimensions,
-    run_silver,
-    stored_table,
-)
+from tierhouse.plans.silver import merge_dimensions, merge_queued, run_silver
 from tierhouse.plans.staging import run_staging
 from tierhouse.schemas import (
     BRONZE_TABLES,

@@ -14,8 +14,8 @@ from tierhouse.operators.facts import with_members
 from tierhouse.operators.frames import stack, union_all
 from tierhouse.plans.bronze import seed_table
 from tierhouse.plans.daily import delivery_dates, run_day
+from tierhouse.plans.history import read_dimensions
 from tierhouse.plans.rules import LEGACY
-from tierhouse.plans.silver import read_dimensions
 from tierhouse.plans.staging import staged_loads
 from tierhouse.schemas import (
     BRONZE_TABLES,

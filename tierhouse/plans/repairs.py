@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tierhouse.operators.facts import Dimensions, fill_missing_keys, rekey_stale
 from tierhouse.operators.intervals import repair_intervals, to_wall_clock
-from tierhouse.plans.silver import read_dimensions
+from tierhouse.plans.history import read_dimensions
 from tierhouse.schemas import DIMENSIONS, SALES_HISTORY, SALES_WITH_IDS, Dimension
 from tierhouse.session import in_parallel
 from tierhouse.sources.warehouse import Update, Warehouse

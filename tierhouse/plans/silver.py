@@ -1,59 +1,46 @@
 """The silver layer: history tables with surrogate keys, merged from queued changes.
 
 A merge commits the new table, the advanced key sequence and the emptied queue together, so each
-change is consumed exactly once. Every job returns the table it wrote, with each row's ``outcome``.
+change is consumed exactly once. It returns the whole table with each row's ``outcome``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.clock import instant, wall_clock
-from tierhouse.functions.logic import all_present
-from tierhouse.functions.validity import is_current
-from tierhouse.operators.changes import cancel_out, compare_rows, is_insert
-from tierhouse.operators.facts import Dimensions, resolve_keys, resolve_latest_keys, with_members
-from tierhouse.operators.frames import union_all
-from tierhouse.operators.keys import greatest_key
-from tierhouse.operators.loads import greatest_per_key
+from tierhouse.functions.clock import instant
+from tierhouse.operators.changes import cancel_out, compare_rows, is_insert, still_in_effect
+from tierhouse.operators.facts import resolve_keys, resolve_latest_keys
 from tierhouse.operators.merge import (
     CLOSED,
     INSERTED,
-    KEPT,
-    OUTCOME,
     REOPENED,
     is_conflict,
     open_rows,
     unmatched_inserts,
     update_matched,
 )
-from tierhouse.operators.versions import close_versions, version_changes
+from tierhouse.operators.versions import close_versions
+from tierhouse.plans.history import HistoryRun, merge_metrics, read_dimensions
 from tierhouse.plans.rules import NET_CHANGES, Rules
-from tierhouse.plans.staging import staged_loads
 from tierhouse.schemas import (
     ACTION,
     BIGINT,
     DIMENSIONS,
-    LOADED_AT,
     SALES,
-    SALES_FACT,
     SALES_HISTORY,
-    SALES_WITH_IDS,
-    SURROGATE_KEY,
     TEXT,
     TIME,
-    Dimension,
     History,
     Table,
     record,
 )
 from tierhouse.session import in_parallel, materialize
-from tierhouse.sources.warehouse import Batch, LogEntry, Part, Update, Warehouse
+from tierhouse.sources.warehouse import Batch, Update, Warehouse
 
 # Silver rows that several changes of one merge applied to.
 MERGE_CONFLICTS = Table(
@@ -69,7 +56,6 @@ MERGE_CONFLICTS = Table(
 )
 # Sales changes that found no current row in some dimension.
 UNRESOLVED_SALES = Table("sales_unresolved", record(SALES.schema, change_action=TEXT))
-_LIVE, _SETTLED = "live", "settled"
 
 
 class MergeConflictError(RuntimeError):
@@ -96,205 +82,86 @@ def merge_queued(
     warehouse: Warehouse, history: History, run_time: datetime, rules: Rules = NET_CHANGES
 ) -> DataFrame:
     """Merge one table's queued changes. Change sets that have piled up are netted first."""
-    feed = history.feed
+    run, feed = HistoryRun(warehouse, history, run_time, rules), history.feed
     queued = warehouse.parts(feed.changes)
     if not queued:
-        return _untouched(warehouse, stored_table(history, rules))
+        return run.untouched()
     changes = warehouse.read(feed.changes)
     if len({part.folder for part in queued}) > 1:
         compared = feed.bronze.columns if rules.row_level else feed.columns
         changes = materialize(cancel_out(changes, compared), "net-changes")
     merge = _merge_as_versions if rules.versioned else _merge_by_key
-    return merge(warehouse, history, changes, run_time, rules, Update({feed.changes: []}))
+    return merge(run, changes, consumed=Update({feed.changes: []}))
 
 
-def align_dimension(warehouse: Warehouse, dimension: Dimension, run_time: datetime) -> DataFrame:
-    """Give each id of the newest extract exactly one current version, and close all other ones.
-
-    Of an id's rows, the one loaded last wins, then the greatest. Since this compares states instead
-    of applying changes, it also repairs missed changes, and a rerun finds nothing to do.
-    """
-    loads = staged_loads(warehouse, dimension.feed)
-    if not loads.days:
-        return _untouched(warehouse, dimension.table)
-    key, *attributes = columns = dimension.feed.columns
-    identified = loads.newest().where(F.col(key).isNotNull())
-    extract = greatest_per_key(identified, [key], [LOADED_AT, *attributes])
-    live, now = _live_rows(warehouse, dimension.table), wall_clock(instant(run_time))
-    changes = materialize(version_changes(live, extract, columns, close_copies=True), "versions")
-    stored = close_versions(live, changes, columns, now)
+def retry_unresolved(
+    warehouse: Warehouse, run_time: datetime, rules: Rules = NET_CHANGES
+) -> DataFrame:
+    """Merge the sales changes that were set aside, unless bronze shows that they were undone."""
+    run = HistoryRun(warehouse, SALES_HISTORY, run_time, rules)
+    if rules.versioned or not warehouse.parts(UNRESOLVED_SALES):
+        return run.untouched()
+    if not warehouse.has(SALES.bronze):
+        raise LookupError(f"a retry needs {SALES.bronze.name} to tell which sales still stand")
+    waiting, bronze = warehouse.read(UNRESOLVED_SALES), warehouse.read(SALES.bronze)
+    changes = materialize(still_in_effect(waiting, bronze, SALES.columns), "retried-changes")
+    return _merge_by_key(run, changes, consumed=Update({UNRESOLVED_SALES: []}))
+
+
+def _merge_as_versions(run: HistoryRun, changes: DataFrame, consumed: Update) -> DataFrame:
+    columns = run.history.feed.columns
+    changes = changes.where(F.col(run.history.id).isNotNull())
+    stored = close_versions(run.live_rows(), changes, columns, run.now)
     new = changes.where(is_insert()).select(*columns)
-    return _commit_versions(warehouse, dimension, dimension.table, stored, new, now, run_time)
-
-
-def align_sales(warehouse: Warehouse, run_time: datetime, rules: Rules = NET_CHANGES) -> DataFrame:
-    """Close the current sales that the newest extract doesn't confirm, and add those it lacks.
-
-    A stored sale is recognised through the ids of the dimension rows it points to, current or not.
-    A new one needs a current row in each dimension. A rerun finds nothing to do.
-    """
-    if rules.versioned:
-        raise ValueError("versioned sales follow every extract already")
-    table, loads = SALES_HISTORY.table, staged_loads(warehouse, SALES)
-    if not loads.days:
-        return _untouched(warehouse, table)
-    dimensions, ids = read_dimensions(warehouse), [dim.id for dim in DIMENSIONS]
-    live = materialize(with_members(_live_rows(warehouse, table), dimensions, ids), "live-sales")
-    extract = loads.newest().where(all_present([SALES.id, *ids]))
-    changes = materialize(version_changes(live, extract, SALES.columns), "versions")
-    now = _clock(SALES_HISTORY, run_time, rules)
-    stored = close_versions(live, changes, SALES.columns, now).drop(*ids)
-    new = resolve_latest_keys(changes.where(is_insert()), dimensions, "inner")
-    return _commit_versions(
-        warehouse, SALES_HISTORY, table, stored, new.select(*SALES_FACT.names), now, run_time
-    )
-
-
-def requeue_unresolved(warehouse: Warehouse) -> None:
-    """Offer the sales changes that were set aside to the next merge. No row is copied."""
-    waiting = warehouse.parts(UNRESOLVED_SALES)
-    warehouse.commit(Update({UNRESOLVED_SALES: []}, append={SALES.changes: waiting}))
-
+    if run.is_sales:
+        new = resolve_latest_keys(new, read_dimensions(run.warehouse))
+    return run.commit_versions(stored, new, consumed)
 
-def read_dimensions(warehouse: Warehouse) -> Dimensions:
-    """The three dimension tables as they stand."""
-    return {dim: warehouse.read(dim.table) for dim in DIMENSIONS}
 
-
-def stored_table(history: History, rules: Rules) -> Table:
-    """The table behind ``history``. Versioned sales keep their ids, as their keys may be null."""
-    return SALES_WITH_IDS if rules.versioned and history.feed == SALES else history.table
-
-
-def last_key(warehouse: Warehouse, table: Table) -> int:
-    """The last surrogate key handed out. Only a table that came from elsewhere is scanned."""
-    mark = warehouse.mark(f"sequence/{table.name}", {"key": 0, "folders": []})
-    foreign = [part for part in warehouse.parts(table) if part.folder not in mark["folders"]]
-    if not foreign:
-        return mark["key"]
-    return max(mark["key"], greatest_key(warehouse.read(table, foreign)))
-
-
-def keyed_update(table: Table, parts: Sequence[Part], key: int) -> Update:
-    """Make ``parts`` the content of ``table``, and note that none has a key above ``key``."""
-    mark = {"key": key, "folders": sorted({part.folder for part in parts})}
-    return Update({table: parts}, marks={f"sequence/{table.name}": mark})
-
-
-def _merge_by_key(
-    warehouse: Warehouse,
-    history: History,
-    changes: DataFrame,
-    run_time: datetime,
-    rules: Rules,
-    consumed: Update,
-) -> DataFrame:
-    table, match, now = history.table, history.match, _clock(history, run_time, rules)
-    keyed = changes
-    if history.feed == SALES:
+def _merge_by_key(run: HistoryRun, changes: DataFrame, consumed: Update) -> DataFrame:
+    warehouse, table, keyed = run.warehouse, run.table, changes
+    if run.is_sales:
         keyed = materialize(resolve_keys(changes, read_dimensions(warehouse)), "keyed-changes")
     stored = warehouse.write(
         table,
-        update_matched(warehouse.read(table), keyed, match, now),
+        update_matched(warehouse.read(table), keyed, run.history.match, run.now),
         conflicts=F.count_if(is_conflict()),
-        **_merge_metrics(0, CLOSED, REOPENED),
+        **merge_metrics(0, CLOSED, REOPENED),
     )
-    after, conflicts = stored.metrics["last_key"], stored.metrics["conflicts"]
-    if conflicts and rules.fail_on_conflict:
-        raise MergeConflictError(f"{conflicts} rows of {table.name} match several changes")
-
-    new = unmatched_inserts(keyed, stored.read(), match).select(*history.attributes)
-    metrics = _merge_metrics(after, INSERTED)
-    writes = {table: partial(warehouse.write, table, open_rows(new, now, after), **metrics)}
-    if conflicts:
-        writes[MERGE_CONFLICTS] = partial(_write_conflicts, warehouse, history, stored, run_time)
-    if history.feed == SALES:
-        writes[UNRESOLVED_SALES] = partial(_write_unresolved, warehouse, changes, keyed)
-    batches = dict(zip(writes, in_parallel(warehouse.spark, writes.values())))
-
-    counts = {k: v for batch in (stored, *batches.values()) for k, v in batch.metrics.items()}
-    parts = stored.parts + batches.pop(table).parts
-    reports = {report: batch.parts for report, batch in batches.items()}
-    log = [LogEntry(run_time.date(), "silver", history.name, counts)]
-    merged = keyed_update(table, parts, counts["last_key"])
-    warehouse.commit(merged, consumed, Update(append=reports, log=log))
-    return warehouse.read(Table(table.name, record(table.schema, outcome=TEXT)), parts)
-
-
-def _merge_as_versions(
-    warehouse: Warehouse,
-    history: History,
-    changes: DataFrame,
-    run_time: datetime,
-    rules: Rules,
-    consumed: Update,
-) -> DataFrame:
-    table, columns = stored_table(history, rules), history.feed.columns
-    changes, now = changes.where(F.col(history.id).isNotNull()), _clock(history, run_time, rules)
-    stored = close_versions(_live_rows(warehouse, table), changes, columns, now)
-    new = changes.where(is_insert()).select(*columns)
-    if history.feed == SALES:
-        new = resolve_latest_keys(new, read_dimensions(warehouse))
-    return _commit_versions(warehouse, history, table, stored, new, now, run_time, consumed)
-
-
-def _commit_versions(
-    warehouse: Warehouse,
-    history: History,
-    table: Table,
-    stored: DataFrame,
-    new: DataFrame,
-    now: Column,
-    run_time: datetime,
-    *also: Update,
-) -> DataFrame:
-    """Closed versions go to folders of their own, which no later merge reads or rewrites."""
-    after = last_key(warehouse, table)
-    settled = [part for part in warehouse.parts(table) if part.label == _SETTLED]
-    batch = warehouse.write(
-        table,
-        union_all([stored, open_rows(new, now, after)]),
-        label=F.when(is_current(), _LIVE).otherwise(_SETTLED),
-        **_merge_metrics(after, CLOSED, INSERTED),
-    )
-    log = [LogEntry(run_time.date(), "silver", history.name, batch.metrics)]
-    written = keyed_update(table, settled + batch.parts, batch.metrics["last_key"])
-    warehouse.commit(written, Update(log=log), *also)
-    return batch.read().unionByName(_untouched(warehouse, table, settled))
-
-
-def _write_conflicts(
-    warehouse: Warehouse, history: History, merged: Batch, run_time: datetime
-) -> Batch:
-    conflicts = merged.read().where(is_conflict())
+    reports = {}
+    if conflicts := stored.metrics["conflicts"]:
+        if run.rules.fail_on_conflict:
+            raise MergeConflictError(f"{conflicts} rows of {table.name} match several changes")
+        reports[MERGE_CONFLICTS] = partial(_write_conflicts, run, stored)
+    if run.is_sales:
+        reports[UNRESOLVED_SALES] = partial(_write_unresolved, warehouse, changes, keyed)
+    writes = [partial(_write_inserts, run, keyed, stored), *reports.values()]
+    new, *reported = in_parallel(warehouse.spark, writes)
+
+    counts = {name: n for batch in (stored, new, *reported) for name, n in batch.metrics.items()}
+    appended = Update(append={report: batch.parts for report, batch in zip(reports, reported)})
+    run.commit(stored.parts + new.parts, counts, consumed, appended)
+    return warehouse.read(Table(table.name, record(table.schema, outcome=TEXT)))
+
+
+def _write_inserts(run: HistoryRun, changes: DataFrame, stored: Batch) -> Batch:
+    after = stored.metrics["last_key"]
+    unmatched = unmatched_inserts(changes, stored.read(), run.history.match)
+    new = open_rows(unmatched.select(*run.history.attributes), run.now, after)
+    return run.warehouse.write(run.table, new, **merge_metrics(after, INSERTED))
+
+
+def _write_conflicts(run: HistoryRun, stored: Batch) -> Batch:
     names = {
-        "run_time": instant(run_time),
-        "table_name": F.lit(history.name),
-        "business_id": F.col(history.id).cast("string"),
+        "run_time": instant(run.run_time),
+        "table_name": F.lit(run.history.name),
+        "business_id": F.col(run.history.id).cast("string"),
     }
-    report = conflicts.withColumns(names).select(*MERGE_CONFLICTS.columns)
-    return warehouse.write(MERGE_CONFLICTS, report)
+    report = stored.read().where(is_conflict()).withColumns(names)
+    return run.warehouse.write(MERGE_CONFLICTS, report.select(*MERGE_CONFLICTS.columns))
 
 
 def _write_unresolved(warehouse: Warehouse, changes: DataFrame, keyed: DataFrame) -> Batch:
     columns = UNRESOLVED_SALES.columns
     lost = compare_rows(changes, keyed, columns).where("NOT in_after").select(*columns)
     return warehouse.write(UNRESOLVED_SALES, lost, unresolved=F.count(ACTION))
-
-
-def _merge_metrics(after: int, *outcomes: str) -> dict[str, Column]:
-    counts = {name: F.expr(f"count_if({OUTCOME} = '{name}')") for name in outcomes}
-    return {**counts, "last_key": F.expr(f"greatest(max({SURROGATE_KEY}), {after}L)")}
-
-
-def _clock(history: History, run_time: datetime, rules: Rules) -> Column:
-    now = instant(run_time)
-    return now if history.feed == SALES and rules.facts_in_utc else wall_clock(now)
-
-
-def _live_rows(warehouse: Warehouse, table: Table) -> DataFrame:
-    return warehouse.read(table, [p for p in warehouse.parts(table) if p.label != _SETTLED])
-
-
-def _untouched(warehouse: Warehouse, table: Table, parts: list[Part] | None = None) -> DataFrame:
-    return warehouse.read(table, parts).withColumn(OUTCOME, F.lit(KEPT))

@@ -1,9 +1,11 @@
 """Ready-made jobs, one subpackage per area.
 
-Each is a function ``(spark, data_dir) -> DataFrame``. ``data_dir`` is a warehouse's root, or an
-export with one ``<table>.parquet`` per table. A job that changes tables does so in the warehouse
-``into``, which takes the tables it lacks from ``data_dir``; run it there again to carry on. Without
-``into`` it works in a new warehouse under ``spark.checkpoint.dir``.
+Each is a function ``(spark, data_dir) -> DataFrame``. ``data_dir`` is a warehouse's root, an export
+with one ``<table>.parquet`` per table or, for jobs that start from deliveries, a drop folder.
+
+A job that changes tables does so in the warehouse ``into``, which takes the tables it lacks from
+``data_dir``; run it there again to carry on. Without ``into`` it works in a new warehouse under
+``spark.checkpoint.dir``.
 
 A ``.sql`` file beside a job states the same result for DuckDB, and the tests compare the two.
 """

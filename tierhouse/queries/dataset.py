@@ -6,13 +6,15 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierhouse.operators.facts import Dimensions
 from tierhouse.operators.loads import Loads
 from tierhouse.plans.staging import staged_loads
 from tierhouse.schemas import DIMENSIONS, LANDING_LINES, SALES_HISTORY, Feed, Table
 from tierhouse.session import in_parallel, scratch_path
-from tierhouse.sources.drop import LineDrop
+from tierhouse.sources.drop import Drop, FileDrop, LineDrop
+from tierhouse.sources.folder import Folder
 from tierhouse.sources.warehouse import Part, Warehouse
 
 # Default run dates: the day that bronze and silver await, and the day the last files are due.
@@ -21,26 +23,35 @@ LOAD_DATE = date(2024, 3, 11)
 
 
 class Dataset:
-    """Read access, with declared schemas, to a warehouse or an export in ``folder``."""
+    """Read access, with declared schemas, to a warehouse, an export or a drop in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self._folder = Folder(spark, folder)
         self._source = Warehouse(spark, folder)
 
+    def has(self, table: Table) -> bool:
+        return self._source.has(table) or self._folder.has(f"{table.name}.parquet")
+
     def parts(self, table: Table) -> list[Part]:
         """The files or folders that hold the table's rows."""
-        if self._source.schemas():
+        if self._source.has(table):
             return self._source.parts(table)
+        if not self.has(table):
+            raise LookupError(f"there is no table {table.name} in {self._source.root}")
         return [Part(f"{self._source.root}/{table.name}.parquet")]
 
     def read(self, table: Table) -> DataFrame:
         return self._source.read(table, self.parts(table))
 
-    def lines(self) -> DataFrame:
-        return self.read(LANDING_LINES)
+    def drop(self) -> Drop:
+        """The deliveries: the table of their lines or, without one, the folder's own files."""
+        if self._source.schemas() or self.has(LANDING_LINES):
+            return LineDrop(self.read(LANDING_LINES))
+        return FileDrop(self.spark, self._source.root)
 
-    def drop(self) -> LineDrop:
-        return LineDrop(self.lines())
+    def lines(self) -> DataFrame:
+        return self.drop().lines(F.lit(True))
 
     def loads(self, feed: Feed) -> Loads:
         return staged_loads(self._source, feed, self.parts(feed.staging))

@@ -11,9 +11,9 @@ from tierhouse.functions.logic import total
 from tierhouse.operators.facts import with_members
 from tierhouse.operators.frames import stack
 from tierhouse.plans.daily import Step, delivery_dates, initial_load, run_day, run_deliveries
+from tierhouse.plans.history import read_dimensions
 from tierhouse.plans.parity import fingerprints, replay_legacy
 from tierhouse.plans.rules import NET_CHANGES, VERSIONED, Rules
-from tierhouse.plans.silver import read_dimensions
 from tierhouse.queries.dataset import MERGE_DATE, Dataset
 from tierhouse.schemas import (
     CUSTOMERS,

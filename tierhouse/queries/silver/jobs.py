@@ -14,15 +14,10 @@ from tierhouse.operators.facts import resolve_keys, unresolved_sales
 from tierhouse.operators.frames import stack
 from tierhouse.operators.keys import number_new_ids
 from tierhouse.operators.merge import INSERTED, KEPT, OUTCOME
+from tierhouse.plans.alignment import align_dimension, align_sales
 from tierhouse.plans.bronze import queue_snapshot_changes, refresh_table
 from tierhouse.plans.rules import LEGACY
-from tierhouse.plans.silver import (
-    UNRESOLVED_SALES,
-    align_dimension,
-    align_sales,
-    merge_queued,
-    run_silver,
-)
+from tierhouse.plans.silver import UNRESOLVED_SALES, merge_queued, run_silver
 from tierhouse.queries.dataset import MERGE_DATE, Dataset
 from tierhouse.schemas import (
     ACTION,

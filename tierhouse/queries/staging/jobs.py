@@ -128,6 +128,6 @@ def load_once_ledger(spark: SparkSession, data_dir: str, into: str | None = None
 
 
 def _load(data: Dataset, into: str | None, feeds: Sequence[Feed], run_date: date) -> Warehouse:
-    warehouse = data.warehouse(into, *(feed.staging for feed in feeds))
+    warehouse = data.warehouse(into, *(feed.staging for feed in feeds if data.has(feed.staging)))
     run_staging(warehouse, data.drop(), staging_time(run_date), feeds, drain=True)
     return warehouse

@@ -19,7 +19,12 @@ from tierhouse.schemas import (
     SILVER_TABLES,
 )
 from tierhouse.sources.warehouse import Warehouse
-from tierhouse.streaming.arrivals import STREAMED, add_new_sales, ingest_lines, keep_newest_day
+from tierhouse.streaming.arrivals import (
+    add_new_sales,
+    ingest_lines,
+    keep_newest_day,
+    streamed_parts,
+)
 from tierhouse.streaming.extracts import (
     change_log_table,
     extend_versions,
@@ -65,10 +70,10 @@ def stream_products_history(
 
 def stream_sales_merge(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Add newly seen transactions from a stream to the silver sales; returns the added rows."""
-    data, table = Dataset(spark, data_dir), SALES_HISTORY.table
+    data = Dataset(spark, data_dir)
     warehouse = data.warehouse(into, *SILVER_TABLES)
     warehouse = _replay_loads(warehouse, "new_sales", data.loads(SALES), add_new_sales)
-    return warehouse.read(table, [p for p in warehouse.parts(table) if p.label == STREAMED])
+    return warehouse.read(SALES_HISTORY.table, streamed_parts(warehouse))
 
 
 def _replay_loads(warehouse: Warehouse, name: str, loads: Loads, job: BatchJob) -> Warehouse:

@@ -11,17 +11,20 @@ class Folder:
     """A folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_class(path)
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._files.exists(self._path(name))
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted names in ``subfolder``, hidden ones left out; none if it doesn't exist."""
-        path = self._path(subfolder)
-        if not self._files.exists(path):
+        if not self.has(subfolder):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(path))
+        entries = self._files.listStatus(self._path(subfolder))
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:

@@ -20,7 +20,7 @@ from tierhouse.operators.frames import union_all
 from tierhouse.operators.loads import Loads, latest_loads
 from tierhouse.operators.merge import open_rows
 from tierhouse.operators.skew import lookup, narrowed
-from tierhouse.plans.silver import keyed_update, last_key
+from tierhouse.plans.history import keyed_update, last_key, merge_metrics
 from tierhouse.plans.staging import stage_records
 from tierhouse.schemas import (
     DIMENSIONS,
@@ -36,13 +36,12 @@ from tierhouse.schemas import (
     record,
 )
 from tierhouse.sources.drop import FileDrop, is_file_of, number_lines, scan_lines
-from tierhouse.sources.warehouse import Update, Warehouse
+from tierhouse.sources.warehouse import Batch, Part, Update, Warehouse
 from tierhouse.streaming.sink import start_stream
 
 # Streamed sales that wait for a current row in some dimension.
 WAITING_SALES = Table("sales_waiting", record(SALES.schema, start_time=TIME))
-STREAMED = "streamed"
-_NEW, _BACKDATED, _WAITING = "new", "backdated", "waiting"
+_NEW, _BACKDATED, _WAITING, _STREAMED = "new", "backdated", "waiting", "streamed"
 
 
 def ingest_lines(
@@ -92,37 +91,20 @@ def add_new_sales(warehouse: Warehouse, rows: DataFrame) -> list[Update]:
     and are tried again with every batch. New rows are appended. Rows from before the stream are
     never rewritten, and streamed ones only if a batch shows that one of them was loaded earlier.
     """
-    table = SALES_HISTORY.table
-    streamed = [part for part in warehouse.parts(table) if part.label == STREAMED]
-    original = [part for part in warehouse.parts(table) if part.label != STREAMED]
-    start = at_hour(load_day(), SILVER_HOUR_UTC)
-    identified = rows.where(F.col(SALES.id).isNotNull()).select(*SALES.columns, start)
-    offered = warehouse.read(WAITING_SALES).union(identified)
-    known = narrowed(warehouse.read(table, original).select(SALES.id), offered, [SALES.id])
-    added = narrowed(warehouse.read(SALES_WITH_IDS, streamed), offered, [SALES.id])
-    dimensions = {d: narrowed(warehouse.read(d.table), offered, [d.id]) for d in DIMENSIONS}
-    sightings = _earlier_sightings(offered, added)
-    unknown = lookup(sightings, known.distinct(), [SALES.id], "anti", like=offered)
-    fate = (
-        F.when(F.col(SURROGATE_KEY).isNotNull(), _BACKDATED)
-        .when(all_present(dim.foreign_key for dim in DIMENSIONS), _NEW)
-        .otherwise(_WAITING)
-    )
-    resolved = resolve_latest_keys(unknown, dimensions, like=offered)
-    news = warehouse.write(WAITING_SALES, resolved, label=fate)
+    table, streamed = SALES_HISTORY.table, streamed_parts(warehouse)
+    original = [part for part in warehouse.parts(table) if part not in streamed]
+    added = warehouse.read(SALES_WITH_IDS, streamed)
+    news = _sort_arrivals(warehouse, rows, warehouse.read(table, original), added)
 
     after = last_key(warehouse, table)
     written = open_rows(news.read(_NEW).drop(SURROGATE_KEY), F.col("start_time"), after)
     if news.labelled(_BACKDATED):
         earlier = news.read(_BACKDATED).select(SURROGATE_KEY, F.col("start_time").alias("earlier"))
-        stored = warehouse.read(SALES_WITH_IDS, streamed).join(earlier, SURROGATE_KEY, "left")
+        stored = added.join(earlier, SURROGATE_KEY, "left")
         backdated = stored.withColumn("start_time", F.least("start_time", "earlier"))
         written, streamed = union_all([written, backdated]), []
     batch = warehouse.write(
-        table,
-        written.select(*SALES_WITH_IDS.columns),
-        label=F.lit(STREAMED),
-        last_key=F.greatest(F.max(SURROGATE_KEY), F.lit(after)),
+        table, written.select(*added.columns), label=F.lit(_STREAMED), **merge_metrics(after)
     )
     return [
         keyed_update(table, original + streamed + batch.parts, batch.metrics["last_key"]),
@@ -130,6 +112,31 @@ def add_new_sales(warehouse: Warehouse, rows: DataFrame) -> list[Update]:
     ]
 
 
+def streamed_parts(warehouse: Warehouse) -> list[Part]:
+    """The parts of the silver sales that :func:`add_new_sales` has added."""
+    return [part for part in warehouse.parts(SALES_HISTORY.table) if part.label == _STREAMED]
+
+
+def _sort_arrivals(
+    warehouse: Warehouse, rows: DataFrame, original: DataFrame, added: DataFrame
+) -> Batch:
+    """Write the arrived and waiting sales that matter, keyed and labelled with their fate."""
+    start = at_hour(load_day(), SILVER_HOUR_UTC)
+    identified = rows.where(F.col(SALES.id).isNotNull()).select(*SALES.columns, start)
+    offered = warehouse.read(WAITING_SALES).union(identified)
+    sightings = _earlier_sightings(offered, narrowed(added, offered, [SALES.id]))
+    known = narrowed(original.select(SALES.id), offered, [SALES.id]).distinct()
+    unknown = lookup(sightings, known, [SALES.id], "anti", like=offered)
+    dimensions = {d: narrowed(warehouse.read(d.table), offered, [d.id]) for d in DIMENSIONS}
+    resolved = resolve_latest_keys(unknown, dimensions, like=offered)
+    fate = (
+        F.when(F.col(SURROGATE_KEY).isNotNull(), _BACKDATED)
+        .when(all_present(dim.foreign_key for dim in DIMENSIONS), _NEW)
+        .otherwise(_WAITING)
+    )
+    return warehouse.write(WAITING_SALES, resolved, label=fate)
+
+
 def _earlier_sightings(arrived: DataFrame, added: DataFrame) -> DataFrame:
     """The distinct arrived sales that aren't stored and, with their key, those stored too late."""
     start, key = F.col("start_time"), F.col(SURROGATE_KEY)
