@@ -18,7 +18,7 @@ from tierhouse import (
     run_deliveries,
 )
 from tierhouse.functions.clock import OPEN_END
-from tierhouse.plans.bronze import CutExtractError
+from tierhouse.plans.bronze import ORPHANED_SALES, CutExtractError
 from tierhouse.plans.daily import ConstraintError, check_constraints, create_tables
 from tierhouse.plans.repairs import rekey_sales
 from tierhouse.plans.silver import UNRESOLVED_SALES, retry_unresolved
@@ -133,6 +133,15 @@ def test_a_retry_adds_an_early_sale_but_not_one_that_was_withdrawn(spark, wareho
     assert_same_rows(warehouse.read(UNRESOLVED_SALES).select(SALES.id), zip([3]))
 
 
+def test_a_sale_waits_outside_bronze_until_its_customer_comes(spark, warehouse):
+    first = {"customers": ["C9,Other,"], "sales": SHOP["sales"]}
+    drop, sizes = deliveries(spark, {1: first, 2: {"customers": SHOP["customers"]}}), []
+    for day in (1, 2):
+        run_day(warehouse, drop, march(day).date(), stop_after=Step.BRONZE)
+        sizes.append([warehouse.read(table).count() for table in (ORPHANED_SALES, SALES.bronze)])
+    assert sizes == [[1, 0], [0, 1]]
+
+
 def test_a_versioned_sale_that_came_before_its_store_gets_the_key_later(spark, warehouse):
     run_deliveries(warehouse, deliveries(spark, {1: {**SHOP, "stores": []}, 2: SHOP}), VERSIONED)
     assert warehouse.read(SALES_HISTORY.table).first().store_surrogate_key is None

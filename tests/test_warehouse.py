@@ -1,10 +1,12 @@
 """Commits, declared schemas and the shared folder."""
 
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
@@ -37,12 +39,16 @@ def test_a_second_writer_cannot_undo_the_first(spark, warehouse):
     assert Warehouse(spark, warehouse.root).read(NUMBERS).count() == 1
 
 
-def test_one_pass_labels_and_measures_rows(spark, warehouse):
+@pytest.mark.parametrize("event_lost", [False, True])
+def test_one_pass_labels_and_measures_rows(spark, warehouse, monkeypatch, event_lost):
+    if event_lost:
+        monkeypatch.setattr(Observation, "get", property(lambda _: threading.Event().wait()))
+        monkeypatch.setattr("tierhouse.sources.warehouse._METRICS_WAIT_SECONDS", 0.1)
     label = F.expr("CASE id % 3 WHEN 0 THEN 'a' WHEN 1 THEN 'b' END")
     batch = warehouse.write(NUMBERS, spark.range(6), label, seen=F.count("*"))
     assert batch.metrics == {"seen": 6}
     assert_same_rows(batch.read("b"), zip([1, 4]))
-    assert_same_rows(batch.read(), zip([0, 1, 3, 4]))
+    assert_same_rows(batch.read(), zip(range(6)))
 
 
 def test_a_task_that_dies_half_way_neither_writes_nor_counts_twice(spark, warehouse):

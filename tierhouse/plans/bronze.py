@@ -28,7 +28,9 @@ from tierhouse.session import in_parallel
 from tierhouse.sources.warehouse import LogEntry, Part, Update, Warehouse
 
 COUNTS = ("rows_before", "inserted", "deleted", "rows_after")
-_UNCHANGED = "UNCHANGED"
+# The staged sales that the latest refresh kept out of bronze for want of their customer.
+ORPHANED_SALES = Table("sales_orphaned", SALES.staging.schema)
+_UNCHANGED, _TURNED_AWAY = "UNCHANGED", "TURNED_AWAY"
 
 
 class CutExtractError(RuntimeError):
@@ -143,13 +145,15 @@ def _write_refresh(
     batch = warehouse.write(
         feed.bronze,
         refreshed.withColumn(ACTION, action),
-        label=F.expr(f"if({HELD} AND {STAYS}, '{_UNCHANGED}', {ACTION})"),
+        label=F.expr(f"coalesce({ACTION}, if({STAYS}, '{_UNCHANGED}', '{_TURNED_AWAY}'))"),
         **{name: F.expr(f"count_if({condition})") for name, condition in counted.items()},
     )
-    table = {feed.bronze: batch.labelled(_UNCHANGED, INSERT)}
+    tables = {feed.bronze: batch.labelled(_UNCHANGED, INSERT)}
+    if feed == SALES:
+        tables[ORPHANED_SALES] = batch.labelled(_TURNED_AWAY)
     changes = {feed.changes: batch.labelled(INSERT, DELETE)}
     # The calendar has no silver table to drain its queue, so only its last change set is kept.
-    update = Update(table | changes) if feed == DIMDATES else Update(table, append=changes)
+    update = Update(tables | changes) if feed == DIMDATES else Update(tables, append=changes)
     return update, dict(batch.metrics)
 
 

@@ -26,6 +26,7 @@ from tierhouse.sources.folder import Folder
 
 _COMMITS = "commits"
 _LABEL = "part"
+_METRICS_WAIT_SECONDS = 20
 _LOG_SCHEMA = """log array<struct<
     run_date: date, layer: string, table_name: string, counts: map<string, bigint>>>"""
 
@@ -98,6 +99,15 @@ def read_parts(spark: SparkSession, schema: StructType, parts: Iterable[Part]) -
     return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
 
+def _reported(observation: Observation) -> dict[str, Any]:
+    """The observed metrics, or none if they don't come: a busy Spark may drop their event."""
+    metrics = {}
+    waiter = threading.Thread(target=lambda: metrics.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(_METRICS_WAIT_SECONDS)
+    return dict(metrics)
+
+
 class Warehouse:
     """The tables under ``root`` as of the latest commit. A new root is an empty warehouse."""
 
@@ -158,21 +168,24 @@ class Warehouse:
         """Write ``rows`` to a new folder of ``table``, measuring ``metrics`` on the way.
 
         With a ``label``, each of its values gets a subfolder, so that one pass can feed several
-        tables. Rows whose label is null are measured but not stored. Rows may carry more columns
-        than the table declares.
+        tables. Rows may carry more columns than the table declares.
         """
         name = f"{table.name}/{uuid.uuid4().hex}"
         folder, schema, observation = f"{self.root}/{name}", rows.schema, Observation()
-        if metrics:
-            rows = rows.observe(observation, *[value.alias(key) for key, value in metrics.items()])
+        measures = [value.alias(key) for key, value in metrics.items()]
+        if measures:
+            rows = rows.observe(observation, *measures)
         if label is None:
             rows.write.parquet(folder)
             parts = [Part(folder)]
         else:
-            stored = rows.withColumn(_LABEL, label).where(f"{_LABEL} IS NOT NULL")
-            stored.write.partitionBy(_LABEL).parquet(folder)
+            rows.withColumn(_LABEL, label).write.partitionBy(_LABEL).parquet(folder)
             parts = [Part(folder, found.partition("=")[2]) for found in self._folder.names(name)]
-        return Batch(self.spark, schema, parts, observation.get if metrics else {})
+        batch = Batch(self.spark, schema, parts, {})
+        if not measures:
+            return batch
+        measured = _reported(observation) or batch.read().agg(*measures).first().asDict()
+        return Batch(self.spark, schema, parts, measured)
 
     def commit(self, *updates: Update) -> None:
         """Make ``updates`` durable and visible, all or none."""
