@@ -41,3 +41,9 @@ def test_a_mistyped_source_leaves_no_trace_in_the_target(tmp_path):
     with pytest.raises(LookupError, match="no table customers_scd"):
         cli.main(["job", "silver_merge_run", str(tmp_path / "typo"), f"--into={tmp_path}"])
     assert not list(tmp_path.iterdir())
+
+
+def test_an_incomplete_export_is_not_taken_for_a_drop_folder(tmp_path):
+    (tmp_path / "stg_sales.parquet").touch()
+    with pytest.raises(LookupError, match="no table landing_lines"):
+        cli.main(["job", "landing_file_listing", str(tmp_path)])

@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.clock import at_hour, date_array, next_day_at, wall_clock
 from tierhouse.functions.logic import all_present
-from tierhouse.functions.validity import is_open_ended, valid_at
+from tierhouse.functions.validity import is_current, is_open_ended, valid_at
 from tierhouse.operators.keys import SLICE, slice_in_order
 from tierhouse.operators.skew import hot_key_pieces
-from tierhouse.schemas import CLOSED, CURRENT, FLAG, SURROGATE_KEY
+from tierhouse.schemas import CLOSED, CURRENT, FLAG, SURROGATE_KEY, VALIDITY
 
 # Versions are filed by length in bins of 2^5 days, 2^10 days, or one bin for all time.
 _BIN_BITS = (5, 10, 30)
 
 
+def current_rows(history: DataFrame) -> DataFrame:
+    """The rows flagged as current, without their validity columns."""
+    return history.where(is_current()).drop(*VALIDITY.names)
+
+
 def to_wall_clock(history: DataFrame) -> DataFrame:
     """Move validity times from UTC to the wall clock; the marker of an open end stays as it is."""
     start, end = F.col("start_time"), F.col("end_time")

@@ -12,12 +12,13 @@ from tierhouse.functions.logic import all_present, total
 from tierhouse.functions.validity import is_current, valid_at
 from tierhouse.operators.facts import Dimensions, with_members
 from tierhouse.operators.frames import union_all
-from tierhouse.operators.intervals import versions_on
+from tierhouse.operators.intervals import current_rows, versions_on
 from tierhouse.operators.skew import lookup
 from tierhouse.schemas import PRODUCT_HISTORY, SALES, STORE_HISTORY, SURROGATE_KEY
 
 MONEY = "decimal(18,2)"
 PRICING_HOUR = 12
+_STORE_AND_PRODUCT = (STORE_HISTORY.foreign_key, PRODUCT_HISTORY.foreign_key)
 
 
 def revenue(quantity: str = "quantity") -> Column:
@@ -28,7 +29,7 @@ def revenue(quantity: str = "quantity") -> Column:
 def flatten_star(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each current sale with its customer, product and store, its month and its revenue."""
     names = ["customer_id", "customer_name", "product_id", "product_name", "store_id", "store_name"]
-    return with_members(facts.where(is_current()), dimensions, [*names, "price"]).select(
+    return with_members(current_rows(facts), dimensions, [*names, "price"]).select(
         SURROGATE_KEY,
         "transaction_id",
         "t_date",
@@ -52,7 +53,8 @@ def fiscal_rollup(facts: DataFrame, dimensions: Dimensions, calendar: DataFrame)
         .agg(F.min(F.struct(*order)).alias("period"))
         .select("t_date", *[f"period.{name}" for name in period])
     )
-    priced = with_members(facts.where(is_current()), dimensions, ["price", "store_id"])
+    sold = current_rows(facts).select(*_STORE_AND_PRODUCT, "t_date", "quantity")
+    priced = with_members(sold, dimensions, ["price", "store_id"])
     daily = priced.groupBy("store_id", "t_date").agg(
         F.count("*").alias("sale_rows"),
         total("quantity").alias("total_quantity"),
@@ -82,7 +84,7 @@ def top_products(facts: DataFrame, dimensions: Dimensions, count: int) -> DataFr
     """
     sold = (
         facts.where(is_current() & F.col("quantity").isNotNull())
-        .groupBy(STORE_HISTORY.foreign_key, PRODUCT_HISTORY.foreign_key)
+        .groupBy(*_STORE_AND_PRODUCT)
         .agg(total("quantity").alias("units"))
     )
     needed = ["store_id", "product_id", "price"]

@@ -78,11 +78,11 @@ class Uploads:
     scanned: DataFrame
     feeds: Sequence[Feed]
 
-    def lines(self) -> DataFrame:
-        """The lines of the versions that are to be loaded, with their load time."""
-        accepted = self.versions.read().where(f"status = '{LOADED}'")
+    def lines(self, feed: Feed) -> DataFrame:
+        """The lines of the feed's versions that are to be loaded, with their load time."""
+        accepted = self.versions.read().where(is_file_of(feed)).where(f"status = '{LOADED}'")
         load_times = accepted.select(*FILE_VERSION, LOADED_AT)
-        return lookup(self.scanned, load_times, FILE_VERSION, "inner")
+        return lookup(self.scanned.where(is_file_of(feed)), load_times, FILE_VERSION, "inner")
 
 
 @dataclass(frozen=True)
@@ -115,12 +115,14 @@ def run_staging(
     spark, run_date = warehouse.spark, run_time.date()
     first_day = date.min if retention_days is None else first_retained_day(run_date, retention_days)
 
+    def stage(uploads: Uploads, feed: Feed) -> Staged:
+        return stage_records(warehouse, uploads.lines(feed), drop.file_format, feed)
+
     def load() -> tuple[Uploads, dict[Feed, Staged]]:
         uploads = find_uploads(warehouse, drop, LOAD_LEDGER, feeds, None if drain else run_time)
         if uploads.feeds and bad_records is BadRecords.REFUSE_FILE:
             uploads = _refuse_faulty_files(warehouse, uploads, drop.file_format)
-        stage = partial(stage_records, warehouse, uploads.lines(), drop.file_format)
-        written = in_parallel(spark, [partial(stage, feed) for feed in uploads.feeds])
+        written = in_parallel(spark, [partial(stage, uploads, feed) for feed in uploads.feeds])
         return uploads, dict(zip(uploads.feeds, written))
 
     dividing = [partial(_parts_by_day, warehouse, feed, first_day) for feed in feeds]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.functions.validity import is_current
 from tierhouse.operators.calendar import calendar_problems
 from tierhouse.operators.checks import (
     attribute_drift,
@@ -18,6 +17,7 @@ from tierhouse.operators.checks import (
     untimely_versions,
 )
 from tierhouse.operators.frames import stack
+from tierhouse.operators.intervals import current_rows
 from tierhouse.operators.series import dropouts, orphans_by_day
 from tierhouse.queries.dataset import Dataset
 from tierhouse.schemas import (
@@ -50,7 +50,8 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silver sale, current or not, once per key that leads to no dimension row."""
     data = Dataset(spark, data_dir)
-    dangling = missing_parents(data.facts(), data.dimensions())
+    links = data.facts().select(SURROGATE_KEY, SALES.id, *(dim.foreign_key for dim in DIMENSIONS))
+    dangling = missing_parents(links, data.dimensions())
     return dangling.select(SURROGATE_KEY, "dim_name", SALES.id, "missing_key")
 
 
@@ -60,7 +61,7 @@ def version_timing_check(spark: SparkSession, data_dir: str) -> DataFrame:
     A sale that arrives late is keyed to the versions of its arrival, and reported at their price.
     """
     data = Dataset(spark, data_dir)
-    untimely = untimely_versions(data.facts().where(is_current()), data.dimensions(), "t_date")
+    untimely = untimely_versions(current_rows(data.facts()), data.dimensions(), "t_date")
     return untimely.select(SURROGATE_KEY, SALES.id, "t_date", "dim_name", "version_key", "problem")
 
 

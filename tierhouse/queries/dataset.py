@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from tierhouse.operators.facts import Dimensions
 from tierhouse.operators.loads import Loads
 from tierhouse.plans.staging import staged_loads
-from tierhouse.schemas import DIMENSIONS, LANDING_LINES, SALES_HISTORY, Feed, Table
+from tierhouse.schemas import (
+    BRONZE_TABLES,
+    DIMENSIONS,
+    LANDING_LINES,
+    SALES_HISTORY,
+    SILVER_TABLES,
+    STAGING_TABLES,
+    Feed,
+    Table,
+)
 from tierhouse.session import in_parallel, scratch_path
 from tierhouse.sources.drop import Drop, FileDrop, LineDrop
 from tierhouse.sources.folder import Folder
@@ -45,8 +54,8 @@ class Dataset:
         return self._source.read(table, self.parts(table))
 
     def drop(self) -> Drop:
-        """The deliveries: the table of their lines or, without one, the folder's own files."""
-        if self._source.schemas() or self.has(LANDING_LINES):
+        """The deliveries: the table of their lines or, in a folder without tables, its files."""
+        if any(map(self.has, (LANDING_LINES, *STAGING_TABLES, *BRONZE_TABLES, *SILVER_TABLES))):
             return LineDrop(self.read(LANDING_LINES))
         return FileDrop(self.spark, self._source.root)
 
