@@ -39,10 +39,15 @@ def test_a_mistyped_warehouse_is_not_taken_for_a_sound_one(tmp_path):
 
 def test_a_mistyped_source_leaves_no_trace_in_the_target(tmp_path):
     with pytest.raises(LookupError, match="no table customers_scd"):
-        cli.main(["job", "silver_merge_run", str(tmp_path / "typo"), f"--into={tmp_path}"])
+        cli.main(["job", "stale_fact_rekey", str(tmp_path / "typo"), f"--into={tmp_path}"])
     assert not list(tmp_path.iterdir())
 
 
+def test_a_lasting_warehouse_is_not_stamped_with_a_default_date(odd, tmp_path):
+    with pytest.raises(SystemExit, match="--run-date"):
+        cli.main(["job", "silver_merge_run", odd, f"--into={tmp_path}"])
+
+
 def test_an_incomplete_export_is_not_taken_for_a_drop_folder(tmp_path):
     (tmp_path / "stg_sales.parquet").touch()
     with pytest.raises(LookupError, match="no table landing_lines"):

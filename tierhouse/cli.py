@@ -78,6 +78,8 @@ def _unused(options: Namespace) -> None:
 def _job(options: Namespace) -> None:
     """Run a ready-made job on a warehouse or an export."""
     given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name, None))}
+    if "into" in given and "run_date" in options and "run_date" not in given:
+        raise SystemExit("--into needs --run-date: the rows it writes are stamped with that date")
     result = JOBS[options.name](build_session(), options.data, **given)
     if options.output:
         result.write.parquet(options.output)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.clock import at_hour, date_array, next_day_at, wall_clock
 from tierhouse.functions.logic import all_present
 from tierhouse.functions.validity import is_current, is_open_ended, valid_at
+from tierhouse.operators.frames import shuffle_width
 from tierhouse.operators.keys import SLICE, slice_in_order
 from tierhouse.operators.skew import hot_key_pieces
 from tierhouse.schemas import CLOSED, CURRENT, FLAG, SURROGATE_KEY, VALIDITY
@@ -147,7 +148,7 @@ def _neighbours_by_slice(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut the order into even slices, also within an id, and scan each slice on its own.
 
     Only a slice's first and last id can continue in another. For those, the reach of earlier slices
-    and the first start of the next one are handed over.
+    and the first start of the next one are handed over: at most two rows per slice.
     """
     start, end = F.col("start_time"), F.col("end_time")
     sliced = slice_in_order(history, [*keys, "start_time", SURROGATE_KEY])
@@ -165,7 +166,9 @@ def _neighbours_by_slice(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         .drop("start_time", "end_time")
     )
     inner = _neighbours([SLICE, *keys])
-    return sliced.join(handovers, [SLICE, *keys], "left").select(
+    # Hashing would let several slices fall to one task again.
+    one_per_task = sliced.repartitionById(shuffle_width(history), SLICE)
+    return one_per_task.join(F.broadcast(handovers), [SLICE, *keys], "left").select(
         *history.columns,
         F.greatest(inner["reach"], "outer_reach").alias("reach"),
         F.coalesce(inner["next_start"], "outer_next_start").alias("next_start"),

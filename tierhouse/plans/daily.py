@@ -19,6 +19,7 @@ from tierhouse.plans.silver import merge_dimensions, merge_queued, run_silver
 from tierhouse.plans.staging import run_staging
 from tierhouse.schemas import (
     BRONZE_TABLES,
+    DIMENSIONS,
     FEEDS,
     HISTORIES,
     SALES_HISTORY,
