@@ -18,26 +18,32 @@ _OUTCOME = pytest.StashKey[Future]()
 
 
 def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
-    """Run all selected cases of a ``side_by_side`` test with its first, and report them one by one.
+    """Run a module's selected ``side_by_side`` tests with its first, and report them one by one.
 
-    A job on tiny tables spends its time planning, which keeps only one core busy.
+    A job on tiny tables spends its time planning, which keeps only one core busy. Such tests get
+    their own ``tmp_path`` and ``warehouse``; they share all other fixtures.
     """
-    if not pyfuncitem.get_closest_marker("side_by_side"):
+    marked = [item for item in pyfuncitem.session.items if item.get_closest_marker("side_by_side")]
+    if pyfuncitem not in marked:
         return None
-    test, fixture = pyfuncitem.function, pyfuncitem.funcargs["request"].getfixturevalue
+    fixture = pyfuncitem.funcargs["request"].getfixturevalue
 
     def argument(case: pytest.Function, name: str):
+        given = case.callspec.params if hasattr(case, "callspec") else {}
         if name == "export":
-            return fixture(case.callspec.params[name])
+            return fixture(given[name])
         if name == "tmp_path":
             return fixture("tmp_path_factory").mktemp("case")
-        return case.callspec.params[name] if name in case.callspec.params else fixture(name)
+        if name == "warehouse":
+            return Warehouse(fixture("spark"), str(argument(case, "tmp_path")))
+        return given[name] if name in given else fixture(name)
 
     if _OUTCOME not in pyfuncitem.stash:
         with ThreadPoolExecutor(6) as pool:
-            for case in (item for item in pyfuncitem.session.items if item.function is test):
-                arguments = [argument(case, name) for name in inspect.signature(test).parameters]
-                case.stash[_OUTCOME] = pool.submit(test, *arguments)
+            for case in (item for item in marked if item.module is pyfuncitem.module):
+                names = inspect.signature(case.function).parameters
+                arguments = [argument(case, name) for name in names]
+                case.stash[_OUTCOME] = pool.submit(case.function, *arguments)
     pyfuncitem.stash[_OUTCOME].result()
     return True
 

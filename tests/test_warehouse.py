@@ -1,7 +1,6 @@
 """Commits, declared schemas and the shared folder."""
 
 import threading
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -76,7 +75,17 @@ def test_only_its_own_unlisted_folders_count_as_unused(spark, warehouse, tmp_pat
     kept, dropped = warehouse.write(NUMBERS, spark.range(2), F.col("id")).parts
     warehouse.commit(Update({NUMBERS: [kept]}))
     assert sorted(warehouse.unused_paths()) == sorted([abandoned.path, dropped.path])
-    assert all(Path(path).exists() for path in (outside, *warehouse.unused_paths()))
+    assert spark.read.parquet(outside, abandoned.path).count() == 2
+
+
+def test_live_folders_are_known_under_any_path_to_the_warehouse(spark, tmp_path):
+    root, alias = tmp_path / "warehouse", tmp_path / "alias"
+    spark.range(1).write.parquet(inside := str(root / NUMBERS.name))
+    warehouse = Warehouse(spark, f"{root}/")
+    written = warehouse.write(NUMBERS, spark.range(2), F.col("id")).parts
+    warehouse.commit(Update({NUMBERS: [Part(inside), *written]}))
+    alias.symlink_to(root)
+    assert Warehouse(spark, alias.as_uri()).unused_paths() == []
 
 
 def test_a_table_keeps_its_declared_schema(spark, warehouse):

@@ -20,7 +20,7 @@ BAD_DATE = "bad_date"
 BAD_NUMBER = "bad_number"
 OUT_OF_RANGE = "out_of_range"
 # Unquoting is fastest as generated code for each column, until that code outgrows the JIT compiler.
-_MAX_UNROLLED_COLUMNS = 12
+_MAX_UNROLLED_COLUMNS = 7
 
 
 def is_header() -> Column:

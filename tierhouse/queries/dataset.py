@@ -18,6 +18,7 @@ from tierhouse.schemas import (
     SALES_HISTORY,
     SILVER_TABLES,
     STAGING_TABLES,
+    Dimension,
     Feed,
     Table,
 )
@@ -71,8 +72,9 @@ class Dataset:
     def facts(self) -> DataFrame:
         return self.read(SALES_HISTORY.table)
 
-    def dimensions(self) -> Dimensions:
-        return {dim: self.read(dim.table) for dim in DIMENSIONS}
+    def dimensions(self, *wanted: Dimension) -> Dimensions:
+        """The ``wanted`` dimension tables; all three if none is named."""
+        return {dim: self.read(dim.table) for dim in wanted or DIMENSIONS}
 
     def warehouse(self, root: str | None, *tables: Table) -> Warehouse:
         """The warehouse at ``root``, or a new one. It takes over those ``tables`` that it lacks."""

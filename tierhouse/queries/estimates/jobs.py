@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierhouse.operators.estimates import frequent_values, profile_columns, snapshot_overlaps
 from tierhouse.operators.reports import arrival_lags
 from tierhouse.queries.dataset import Dataset
-from tierhouse.schemas import DIMENSIONS, SALES
+from tierhouse.schemas import DIMENSIONS, SALES, STORE_HISTORY
 
 
 def approx_staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,4 +32,4 @@ def approx_snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store, how many days sales take to reach silver: when a day's figures are complete."""
     data = Dataset(spark, data_dir)
-    return arrival_lags(data.facts(), data.dimensions())
+    return arrival_lags(data.facts(), data.dimensions(STORE_HISTORY))

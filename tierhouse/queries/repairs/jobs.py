@@ -16,10 +16,10 @@ from tierhouse.schemas import (
     CUSTOMER_HISTORY,
     CUSTOMERS,
     DIMDATES,
+    DIMENSIONS,
     SALES,
     SALES_HISTORY,
     SILVER_TABLES,
-    STAGING_TABLES,
     SURROGATE_KEY,
     VALIDITY,
     Table,
@@ -45,7 +45,7 @@ def dimension_interval_repair(
     spark: SparkSession, data_dir: str, into: str | None = None
 ) -> DataFrame:
     """Give every dimension member one clean timeline; returns the rows that had to change."""
-    warehouse = Dataset(spark, data_dir).warehouse(into, *SILVER_TABLES)
+    warehouse = Dataset(spark, data_dir).warehouse(into, *(dim.table for dim in DIMENSIONS))
     changed = {
         dim.name: rows.where("repaired").select(
             SURROGATE_KEY, F.col(dim.id).alias("business_id"), *VALIDITY.names
@@ -78,7 +78,8 @@ def late_dimension_retry(spark: SparkSession, data_dir: str, into: str | None =
 
     Those that are still waiting become the table of parked sales.
     """
-    return park_early_sales(Dataset(spark, data_dir).warehouse(into, *STAGING_TABLES))
+    parents = [dim.feed.staging for dim in DIMENSIONS]
+    return park_early_sales(Dataset(spark, data_dir).warehouse(into, SALES.staging, *parents))
 
 
 def calendar_extension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,14 @@ from tierhouse.operators.reports import (
     top_products,
 )
 from tierhouse.queries.dataset import Dataset
-from tierhouse.schemas import CUSTOMER_HISTORY, CUSTOMERS, DIMDATES, PRODUCT_HISTORY, SALES
+from tierhouse.schemas import (
+    CUSTOMER_HISTORY,
+    CUSTOMERS,
+    DIMDATES,
+    PRODUCT_HISTORY,
+    SALES,
+    STORE_HISTORY,
+)
 from tierhouse.session import scratch_path
 
 MONTH_STARTS = (
@@ -41,13 +48,14 @@ def star_sales_export(spark: SparkSession, data_dir: str, target: str | None = N
 def fiscal_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per store and fiscal month, with subtotals per month and year and a grand total."""
     data = Dataset(spark, data_dir)
-    return fiscal_rollup(data.facts(), data.dimensions(), data.loads(DIMDATES).newest())
+    dimensions = data.dimensions(PRODUCT_HISTORY, STORE_HISTORY)
+    return fiscal_rollup(data.facts(), dimensions, data.loads(DIMDATES).newest())
 
 
 def top_products_per_store(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Each store's best products by revenue, across all versions of products and stores."""
     data = Dataset(spark, data_dir)
-    return top_products(data.facts(), data.dimensions(), count)
+    return top_products(data.facts(), data.dimensions(PRODUCT_HISTORY, STORE_HISTORY), count)
 
 
 def sales_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +77,4 @@ def sales_restatement(
 ) -> DataFrame:
     """How late, corrected and withdrawn sales have moved daily store figures since a close."""
     data = Dataset(spark, data_dir)
-    return restatements(data.facts(), data.dimensions(), silver_time(close_date))
+    return restatements(data.facts(), data.dimensions(STORE_HISTORY), silver_time(close_date))

@@ -147,6 +147,7 @@ def surrogate_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_day(data: Dataset, into: str | None, history: History, run_date: date) -> DataFrame:
-    warehouse = data.warehouse(into, history.feed.staging, *SILVER_TABLES)
+    tables = SILVER_TABLES if history.feed == SALES else [history.table]
+    warehouse = data.warehouse(into, history.feed.staging, *tables)
     queue_snapshot_changes(warehouse, history.feed)
     return merge_queued(warehouse, history, silver_time(run_date))

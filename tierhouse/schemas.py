@@ -153,14 +153,21 @@ def _period_columns(prefix: str, day: DataType, week: DataType, week_bound: Data
         "week_start_date_id": week_bound,
         "week_end_date_id": week_bound,
         "day_in_week": DecimalType(1),
+        "month": DecimalType(2),
+        "month_start_date_id": DATE_ID,
+        "month_end_date_id": DATE_ID,
+        "number_of_days_in_month": DecimalType(2),
+        "day_in_month": DecimalType(2),
+        "quarter": DecimalType(1),
+        "quarter_start_date_id": DATE_ID,
+        "quarter_end_date_id": DATE_ID,
+        "number_of_days_in_quarter": DecimalType(2),
+        "day_in_quarter": DecimalType(2),
+        "year": DecimalType(4),
+        "year_start_date_id": DATE_ID,
+        "year_end_date_id": DATE_ID,
+        "number_of_days_in_year": DecimalType(3),
     }
-    for period, digits, length_digits in (("month", 2, 2), ("quarter", 1, 2), ("year", 4, 3)):
-        columns[period] = DecimalType(digits)
-        columns[f"{period}_start_date_id"] = DATE_ID
-        columns[f"{period}_end_date_id"] = DATE_ID
-        columns[f"number_of_days_in_{period}"] = DecimalType(length_digits)
-        if period != "year":
-            columns[f"day_in_{period}"] = DecimalType(length_digits)
     return record(**{f"{prefix}_{name}": kind for name, kind in columns.items()})
 
 

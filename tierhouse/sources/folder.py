@@ -15,6 +15,11 @@ class Folder:
         self._root = self._path_class(path)
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def location(self) -> str:
+        """The folder's absolute path, with its file system."""
+        return self._files.makeQualified(self._root).toString().rstrip("/")
+
     def has(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._path(name))

@@ -9,6 +9,7 @@ at all, which is what makes every job restartable. One application writes to a w
 from __future__ import annotations
 
 import json
+import re
 import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -26,6 +27,7 @@ from tierhouse.sources.folder import Folder
 
 _COMMITS = "commits"
 _LABEL = "part"
+_WRITE_NAME = re.compile("[0-9a-f]{32}")
 _METRICS_WAIT_SECONDS = 20
 _LOG_SCHEMA = """log array<struct<
     run_date: date, layer: string, table_name: string, counts: map<string, bigint>>>"""
@@ -113,8 +115,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self._folder = Folder(spark, self.root)
+        self._folder = Folder(spark, root)
+        self.root = self._folder.location
         self._lock = threading.Lock()
         self._state = {"number": 0, "schemas": {}, "tables": {}, "marks": {}}
         if commits := self._folder.names(_COMMITS):
@@ -180,7 +182,7 @@ class Warehouse:
             parts = [Part(folder)]
         else:
             rows.withColumn(_LABEL, label).write.partitionBy(_LABEL).parquet(folder)
-            parts = [Part(folder, found.partition("=")[2]) for found in self._folder.names(name)]
+            parts = self._labelled_parts(name)
         batch = Batch(self.spark, schema, parts, {})
         if not measures:
             return batch
@@ -217,17 +219,25 @@ class Warehouse:
 
         Nothing here removes them. Hand them to the storage's clean-up while no job is running.
         """
-        live = [Part(*part) for parts in self._state["tables"].values() for part in parts]
-        live_paths, live_folders = {p.path for p in live}, {p.folder for p in live}
-        written = []
+        # A write is known by its unique name, since the root may be reached by several paths.
+        live = {
+            (folder.rpartition("/")[2], label)
+            for parts in self._state["tables"].values()
+            for folder, label in parts
+        }
+        live_writes, unused = {write for write, _ in live}, []
         for table in sorted(self._state["tables"]):
-            for name in (f"{table}/{batch}" for batch in self._folder.names(table)):
-                folder = f"{self.root}/{name}"
-                if folder in live_folders and folder not in live_paths:
-                    written += [f"{folder}/{label}" for label in self._folder.names(name)]
-                else:
-                    written.append(folder)
-        return [path for path in written if path not in live_paths]
+            for write in filter(_WRITE_NAME.fullmatch, self._folder.names(table)):
+                if write not in live_writes:
+                    unused.append(f"{self.root}/{table}/{write}")
+                elif (write, None) not in live:
+                    parts = self._labelled_parts(f"{table}/{write}")
+                    unused += [part.path for part in parts if (write, part.label) not in live]
+        return unused
+
+    def _labelled_parts(self, name: str) -> list[Part]:
+        labels = (found.removeprefix(f"{_LABEL}=") for found in self._folder.names(name))
+        return [Part(f"{self.root}/{name}", label) for label in labels]
 
     def _checked(self, table: Table) -> Table:
         """A job that knows a table by other columns would lose or misread some of them."""
