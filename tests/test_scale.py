@@ -2,7 +2,7 @@
 
 import inspect
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
@@ -12,7 +12,13 @@ from tests.support.compare import assert_same_rows, bag
 from tests.support.exports import odd_tables, write_export
 from tests.support.jobs import assert_as_stated
 from tests.support.tables import frame, march
-from tierhouse.operators.intervals import overlapping, repair_intervals, with_neighbours
+from tierhouse.functions.clock import OPEN_END
+from tierhouse.operators.intervals import (
+    overlapping,
+    repair_intervals,
+    versions_on,
+    with_neighbours,
+)
 from tierhouse.operators.keys import with_dense_keys, with_new_keys
 from tierhouse.operators.skew import Lookup, join_lookups, lookup, narrowed, repeat_rows
 from tierhouse.queries.catalog import JOBS
@@ -118,6 +124,26 @@ def test_overlaps_of_a_hot_id_equal_a_comparison_of_all_pairs(spark, piled_up):
     assert largest_share(with_neighbours(history, ["store_id"])) < BALANCED
 
 
+def test_as_of_versions_equal_a_search_through_all_of_them(spark):
+    dice, epoch, rows = random.Random(0), datetime(1970, 1, 1), []
+    for key in range(900):
+        start = epoch + timedelta(hours=6 * dice.randrange(-4000, 4000))
+        end = start + timedelta(hours=6 * dice.randrange(-1, dice.choice([4, 4, 40, 400])))
+        store = dice.choice(["hot", "hot", "S1", None])
+        rows.append((key, store, "name", start, OPEN_END if key % 300 == 0 else end, "True"))
+    noons = [epoch + timedelta(days=n, hours=12) for n in range(-1100, 1100)]
+    asked = [(store, noon) for store in ("hot", "S1", "S2", None) for noon in noons]
+    expected = [
+        (store, noon.date(), max(valid)[1])
+        for store, noon in asked
+        if store is not None
+        if (valid := [(r[3], r[0]) for r in rows if r[1] == store and r[3] <= noon < r[4]])
+    ]
+    days = frame(spark, "store_id string, day date", [(s, noon.date()) for s, noon in asked] * 2)
+    history = frame(spark, STORE_HISTORY.table.schema, rows)
+    assert_same_rows(versions_on(days, history, "store_id", "day", 12, []), expected)
+
+
 def test_a_repair_covers_the_same_time_but_only_once(spark, piled_up):
     def hours_covered(rows):
         hour = timedelta(hours=1)

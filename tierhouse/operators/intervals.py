@@ -13,16 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.clock import at_hour, date_array, next_day_at, wall_clock
-from tierhouse.functions.logic import all_present
+from tierhouse.functions.logic import all_present, named
 from tierhouse.functions.validity import is_current, is_open_ended, valid_at
-from tierhouse.operators.frames import shuffle_width
+from tierhouse.operators.frames import shuffle_width, union_all
 from tierhouse.operators.keys import SLICE, slice_in_order
 from tierhouse.operators.skew import hot_key_pieces
 from tierhouse.schemas import CLOSED, CURRENT, FLAG, SURROGATE_KEY, VALIDITY
 
-# Versions are filed by length in bins of 2^5 days, 2^10 days, or one bin for all time.
-_BIN_BITS = (5, 10, 30)
-
 
 def current_rows(history: DataFrame) -> DataFrame:
     """The rows flagged as current, without their validity columns."""
@@ -59,29 +56,37 @@ def versions_on(
 ) -> DataFrame:
     """For each distinct ``key`` and ``day`` of ``rows``, the version valid at ``hour`` on that day.
 
-    Ties are settled as in :func:`states_at`; pairs without a version are left out. This is a binned
-    range join. Versions that cover the same days are reduced to their winner, and each is filed in
-    the one or two bins of the smallest size that holds it. A day looks into one bin of each size,
-    so it meets only versions from its own neighbourhood, however long the history is.
+    Ties are settled as in :func:`states_at`; days without a version are left out.
+
+    Halve the calendar again and again, and each version is cut in two at some ``level``. Before
+    that cut it is valid from its first day on, and after it up to its last. So in either half the
+    winner is a running maximum towards the cut, and no day is ever paired with a version. Both are
+    first reduced to one row per id, level and day, so the calendar bounds every window.
     """
-    first, end = (F.unix_date(next_day_at(F.col(t), hour)) for t in ("start_time", "end_time"))
-    length = F.col("end") - F.col("first")
-    filed = (
-        history.groupBy(key, first.alias("first"), end.alias("end"))
+    first, end = (_day_number(next_day_at(F.col(t), hour)) for t in ("start_time", "end_time"))
+    edges = (
+        history.withColumns({"first": first, "last": end - 1})
+        .where(all_present([key]) & F.expr("first <= last"))
+        .withColumn("level", F.expr("length(bin(first ^ last)) - 1"))
+        .withColumn("number", F.explode(F.array("first", "last")))
+        .groupBy(key, "level", "number")
         .agg(F.max(_ranked_version(columns)).alias("version"))
-        .where(length > 0)
-        .withColumn("bits", F.coalesce(*[F.when(length <= 1 << n, n) for n in _BIN_BITS]))
-        .withColumn("bin", F.expr("explode(sequence(first >> bits, (end - 1) >> bits))"))
     )
+    levels = edges.groupBy(key, "level").agg(*named(earliest="min(number)", latest="max(number)"))
     asked = (
         rows.select(key, day)
         .distinct()
-        .withColumns({"number": F.unix_date(day), "bits": F.explode(F.lit(list(_BIN_BITS)))})
-        .withColumn("bin", F.expr("number >> bits"))
+        .withColumn("number", _day_number(F.col(day)))
+        .join(levels, key)
+        .where("number BETWEEN earliest AND latest")
+    )
+    towards_cut = Window.partitionBy(key, "level", F.expr("number >> level")).orderBy(
+        F.expr("if(getbit(number, level) = 0, number, -number)")
     )
     return (
-        asked.join(filed, [key, "bits", "bin"])
-        .where("first <= number AND number < end")
+        union_all([edges, asked])
+        .withColumn("version", F.max("version").over(towards_cut))
+        .where(all_present([day, "version"]))
         .groupBy(key, day)
         .agg(F.max("version").alias("version"))
         .select(key, day, "version.*")
@@ -175,5 +180,10 @@ def _neighbours_by_slice(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _day_number(day: Column) -> Column:
+    """Counts days from before the earliest possible date, so that it is never negative."""
+    return F.unix_date(day).cast("bigint") + (1 << 31)
+
+
 def _ranked_version(columns: Sequence[str]) -> Column:
     return F.struct("start_time", SURROGATE_KEY, *columns)

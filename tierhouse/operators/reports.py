@@ -53,7 +53,7 @@ def fiscal_rollup(facts: DataFrame, dimensions: Dimensions, calendar: DataFrame)
         .agg(F.min(F.struct(*order)).alias("period"))
         .select("t_date", *[f"period.{name}" for name in period])
     )
-    sold = current_rows(facts).select(*_STORE_AND_PRODUCT, "t_date", "quantity")
+    sold = current_rows(facts).select(SURROGATE_KEY, *_STORE_AND_PRODUCT, "t_date", "quantity")
     priced = with_members(sold, dimensions, ["price", "store_id"])
     daily = priced.groupBy("store_id", "t_date").agg(
         F.count("*").alias("sale_rows"),

@@ -68,7 +68,7 @@ def join_lookups(
     sample only decides where rows go; the result is that of the plain join either way.
 
     If ``rows`` are costly to compute, pass the table they come from as ``like`` to sample that. A
-    salt is a hash of the whole row, so drop unneeded columns first: Spark can't prune them after.
+    salt is a hash of the whole row, so pass only the needed columns and one that tells rows apart.
     """
     large = [side for side in lookups if not is_small(side.table)]
     found = hot_key_pieces(rows if like is None else like, [side.on for side in large])

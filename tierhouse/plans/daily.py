@@ -115,7 +115,8 @@ def initial_load(warehouse: Warehouse, run_date: date) -> None:
 def check_constraints(warehouse: Warehouse) -> None:
     """Raise unless all surrogate keys are unique and every sale's keys have their parents."""
     keys = stack("table", {t.name: warehouse.read(t).select(SURROGATE_KEY) for t in SILVER_TABLES})
-    links = warehouse.read(SALES_HISTORY.table).select(*(dim.foreign_key for dim in DIMENSIONS))
+    foreign_keys = [dim.foreign_key for dim in DIMENSIONS]
+    links = warehouse.read(SALES_HISTORY.table).select(SURROGATE_KEY, *foreign_keys)
     checks = key_violations(keys, keys.columns), missing_parents(links, read_dimensions(warehouse))
     repeated, dangling = in_parallel(warehouse.spark, [check.count for check in checks])
     if repeated or dangling:
