@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, bag
-from tests.support.exports import odd_tables, write_export
+from tests.support.exports import odd_tables, read_export, write_export
 from tests.support.jobs import assert_as_stated
 from tests.support.tables import frame, march
 from tierhouse.functions.clock import OPEN_END
@@ -22,8 +22,11 @@ from tierhouse.operators.intervals import (
 from tierhouse.operators.keys import with_dense_keys, with_new_keys
 from tierhouse.operators.skew import Lookup, join_lookups, lookup, narrowed, repeat_rows
 from tierhouse.queries.catalog import JOBS
-from tierhouse.schemas import STORE_HISTORY
+from tierhouse.queries.dataset import Dataset
+from tierhouse.schemas import SALES, SALES_HISTORY, SILVER_TABLES, STORE_HISTORY
 from tierhouse.session import in_parallel
+from tierhouse.streaming.arrivals import add_new_sales, keep_newest_day, streamed_parts
+from tierhouse.streaming.sink import apply_once
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 # An even share of the eight shuffle partitions is 0.125; a hot group holds a third or more.
@@ -74,9 +77,27 @@ def test_a_key_that_is_hot_on_both_sides_is_spread_too(spark, skewed):
 
 def test_a_small_batch_sifts_a_large_table_where_it_lies(spark, configure, capsys):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
-    sifted = narrowed(spark.range(100_000), spark.range(5, 8), ["id"])
-    assert "hashpartitioning" not in plan_of(sifted, capsys)
-    assert_same_rows(sifted, zip([5, 6, 7]))
+    table, batch = (spark.range(n).selectExpr("nullif(id, 0) AS id") for n in (100_000, 3))
+    sifted = narrowed(table, batch, ["id"])
+    assert "BroadcastHashJoin" in plan_of(sifted, capsys)
+    assert_same_rows(sifted, zip([None, 1, 2]))
+
+
+def test_small_batches_against_large_tables_give_the_same_rows(spark, odd, configure):
+    data = Dataset(spark, odd)
+    warehouse = data.warehouse(None, *SILVER_TABLES)
+    staged = read_export(odd)["stg_sales"]
+    random.Random(0).shuffle(staged)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "500"})
+    for batch_id, part in enumerate([staged[24:], staged[:12], staged[12:24], staged[24:36]]):
+        rows = frame(spark, SALES.staging.schema, part)
+        apply_once(warehouse, "bronze", partial(keep_newest_day, SALES), rows, batch_id)
+        apply_once(warehouse, "silver", add_new_sales, rows, batch_id)
+    bronze = warehouse.read(SALES.bronze)
+    assert narrowed(bronze, rows, [SALES.id]) is not bronze
+    assert_as_stated(bronze, "stream_bronze_sales", odd)
+    added = warehouse.read(SALES_HISTORY.table, streamed_parts(warehouse))
+    assert_as_stated(added, "stream_sales_merge", odd)
 
 
 def test_many_tasks_make_the_copies_of_one_row(spark):

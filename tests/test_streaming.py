@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from tests.support.jobs import assert_as_stated
-from tests.support.tables import march, upload
+from tests.support.tables import frame, march, upload
 from tierhouse import FileDrop, Warehouse
 from tierhouse.queries.dataset import Dataset
 from tierhouse.schemas import (
@@ -72,6 +72,16 @@ def test_old_days_leave_no_trace_in_bronze_even_if_they_come_last(warehouse, dat
     assert_as_stated(warehouse.read(SALES.bronze), "stream_bronze_sales", odd)
 
 
+def test_bronze_is_rewritten_only_for_a_later_load_of_a_stored_row(spark, warehouse):
+    first, second, later = (None, "A", march(8)), ("S2", "B", march(8)), (None, "A", march(8, 9))
+    parts, job = [], partial(keep_newest_day, STORES)
+    for batch_id, rows in enumerate([[first], [first, second], [later]]):
+        apply_once(warehouse, "stores", job, frame(spark, STORES.staging.schema, rows), batch_id)
+        parts.append(set(warehouse.parts(STORES.bronze)))
+    assert parts[0] < parts[1] and parts[1].isdisjoint(parts[2])
+    assert_same_rows(warehouse.read(STORES.bronze), [later, second])
+
+
 def test_a_sale_keeps_its_key_when_an_earlier_load_turns_up(data, odd):
     loads, warehouse = data.loads(SALES), data.warehouse(None, *SILVER_TABLES)
     keys = []

@@ -87,14 +87,14 @@ def join_lookups(
 
 
 def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """At least those rows of ``table`` whose value of ``on`` occurs in ``rows``.
+    """At least those rows of ``table`` whose value of ``on`` occurs in ``rows``, null included.
 
     If only ``rows`` are small enough to broadcast, they sift the table as it is scanned. A
     micro-batch can so consult a huge table without that table being shuffled.
     """
     if is_small(table) or not is_small(keys := rows.select(*on)):
         return table
-    return _join(table, keys, on, "semi")
+    return _join(table, keys.distinct(), on, "semi", null_safe=True)
 
 
 def hot_key_pieces(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Sql | None]:

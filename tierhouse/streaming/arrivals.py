@@ -5,7 +5,6 @@ They need no watermark, since no row is ever too late: their state is the table
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.functions.clock import SILVER_HOUR_UTC, at_hour, load_day, wall_clock
 from tierhouse.functions.delimited import CSV, FileFormat
-from tierhouse.functions.logic import all_present
+from tierhouse.functions.logic import all_present, named
 from tierhouse.operators.facts import resolve_latest_keys
 from tierhouse.operators.frames import union_all
 from tierhouse.operators.loads import Loads, latest_loads
@@ -71,17 +70,28 @@ def follow_drop(
 def keep_newest_day(feed: Feed, warehouse: Warehouse, rows: DataFrame) -> list[Update]:
     """Keep bronze at the distinct rows of the newest load day seen so far.
 
-    A newer day replaces the table without reading it, the same day is merged into it, and a batch
-    of older days writes nothing.
+    A newer day replaces the table without reading it, and a batch of older days writes nothing.
+    Further rows of the same day are appended. The table is rewritten only if a batch holds one of
+    its rows with a later load time.
     """
     loads, mark = Loads.of(feed, rows), f"newest_day/{feed.name}"
     held_day = date.fromisoformat(warehouse.mark(mark, str(date.min)))
     if not loads.days or loads.newest_day < held_day:
         return []
-    if loads.newest_day == held_day:
-        loads = replace(loads, rows=warehouse.read(feed.bronze).unionByName(rows))
-    batch = warehouse.write(feed.bronze, latest_loads(loads.newest(), feed.columns))
-    return [Update({feed.bronze: batch.parts}, marks={mark: loads.newest_day})]
+    held = warehouse.parts(feed.bronze) if loads.newest_day == held_day else []
+    stored = warehouse.read(feed.bronze, held)
+    known = narrowed(stored, rows, [feed.id]).withColumn("stored_at", F.col(LOADED_AT))
+    news = (
+        union_all([loads.newest(), known])
+        .groupBy(*feed.columns)
+        .agg(*named(loaded_at=f"max({LOADED_AT})", stored_at="max(stored_at)"))
+        .where(f"{LOADED_AT} IS DISTINCT FROM stored_at")
+    )
+    batch = warehouse.write(feed.bronze, news, reloaded=F.count("stored_at"))
+    if batch.metrics["reloaded"]:
+        merged = latest_loads(union_all([stored, batch.read()]), feed.columns)
+        held, batch = [], warehouse.write(feed.bronze, merged)
+    return [Update({feed.bronze: held + batch.parts}, marks={mark: loads.newest_day})]
 
 
 def add_new_sales(warehouse: Warehouse, rows: DataFrame) -> list[Update]:
