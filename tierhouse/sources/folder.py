@@ -54,3 +54,20 @@ class Folder:
 
     def _path(self, name: str):
         return self._path_class(self._root, name)
+
+
+class OwnFolder(Folder):
+    """A folder that this object made itself, and so the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self._files.exists(self._root) or not self._files.mkdirs(self._root):
+            raise FileExistsError(path)
+
+    def new_path(self) -> str:
+        """A path inside the folder that nothing has used yet."""
+        return f"{self.location}/{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._files.delete(self._root, True)
