@@ -39,7 +39,8 @@ _TEMPERATURES = np.geomspace(0.05, 20, 121)
 class Training:
     """How the weights are fitted: on at most ``sample_rows`` rows, shared evenly by the languages.
 
-    ``rate`` and ``damping`` set each weight's step; ``l1`` and ``l2`` are the elastic net.
+    The languages take turns for the ``steps``. ``rate`` and ``damping`` set the size of each
+    weight's step; ``l1`` and ``l2`` are the elastic net.
     """
 
     sample_rows: int = 8_000
@@ -54,7 +55,7 @@ class Training:
 class LanguageModel:
     """``weights`` has a row for each language and a column for each of the ``features`` in use.
 
-    Features of all other hashes weigh nothing. ``offsets`` undo the uneven sampling of languages.
+    Features of all other hashes weigh nothing. No language is favoured for being more frequent.
     """
 
     languages: list[str]
@@ -62,7 +63,6 @@ class LanguageModel:
     features: np.ndarray
     weights: np.ndarray
     temperature: float
-    offsets: np.ndarray
 
 
 def fit_languages(documents: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -77,7 +77,7 @@ def fit_languages(documents: DataFrame, training: Training = Training()) -> Lang
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
     if not sizes:
         none = np.zeros(0, np.int64)
-        return LanguageModel([], np.ones(_FEATURES, np.float32), none, none[None], 1.0, np.zeros(1))
+        return LanguageModel([], np.ones(_FEATURES, np.float32), none, none[None], 1.0)
     idf = _inverse_frequencies(rows, sum(sizes.values()))
     languages, counts = list(sizes), list(sizes.values())
     label = F.array_position(F.lit(languages), F.col("lang")) - 1
@@ -91,7 +91,7 @@ def fit_languages(documents: DataFrame, training: Training = Training()) -> Lang
     )
     fitted = fit_in_task(examples, training.sample_rows, partial(_fit, training, len(languages)))
     unfitted = np.zeros(0, np.int64), np.zeros((len(languages), 0)), 1.0
-    return LanguageModel(languages, idf, *(fitted or unfitted), np.log(np.maximum(counts, quota)))
+    return LanguageModel(languages, idf, *(fitted or unfitted))
 
 
 def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -175,17 +175,19 @@ def _fit(
     cuts = bounds_of(sample["features"].value_lengths().to_numpy())[1:-1]
     features = np.split(coded.indices.to_numpy(), cuts)
     values = np.split(sample["values"].flatten().to_numpy(), cuts)
-    apart = np.zeros(len(labels), bool)
-    for language in range(n_languages):
+    apart, turns = np.zeros(len(labels), bool), []
+    steps_each = 1 + min(training.steps, 20 * len(labels)) // n_languages
+    for language in np.unique(labels):
         rows = np.flatnonzero(labels == language)
         apart[rows[_CALIBRATING_ONE_IN - 1 :: _CALIBRATING_ONE_IN]] = True
+        turns.append(np.resize(rows[~apart[rows]], steps_each))
 
     def leader(pull: np.ndarray, norm: np.ndarray) -> np.ndarray:
         stiffness = (training.damping + norm) / training.rate + training.l2
         return (np.clip(pull, -training.l1, training.l1) - pull) / stiffness
 
     pulls, norms = np.zeros((2, len(coded.dictionary), n_languages), np.float32)
-    for row in np.resize(np.flatnonzero(~apart), min(training.steps, 20 * len(labels))):
+    for row in np.ravel(turns, order="F"):
         pull, norm = pulls.take(features[row], axis=0), norms.take(features[row], axis=0)
         weights = leader(pull, norm)
         errors = _softmax(values[row] @ weights)
@@ -223,7 +225,7 @@ def _predict(model: LanguageModel, batches: Batches) -> Iterator[pa.RecordBatch]
         features, values, bounds = _tf_idf(block["text"], model.idf)
         used = columns[features]
         logits = np.array([np.add.reduceat(row[used] * values, bounds[:-1]) for row in weights])
-        chances = _softmax(logits.T / model.temperature + model.offsets)
+        chances = _softmax(logits.T.astype(np.float64) / model.temperature)
         has_letter = pc.match_substring_regex(block["text"], r"\pL").to_numpy(zero_copy_only=False)
         known = has_letter & bool(model.languages)
         yield pa.record_batch(
