@@ -28,6 +28,9 @@ _MAX_KINDS = 20_000
 _IMAGINED_TOKENS = 5
 _LEAST_CHANCE = 0.001
 _BLOCK_BYTES = 1 << 20
+_LONG_TEXT = 24
+# What a page without telling elements has in their place.
+_PLAIN = dict.fromkeys(("article", "aside", "footer", "header", "main", "nav"), "div")
 
 
 def label_by_landmarks(pages: DataFrame, sample_rows: int = 5_000) -> DataFrame:
@@ -82,7 +85,7 @@ def best_run(scores: Sequence[float]) -> slice:
     return best
 
 
-def _kind(tag: str, setting: Setting, marked: bool) -> tuple[str, float]:
+def _kind(tag: str, setting: Setting, marked: bool, long: bool) -> tuple[str, float]:
     """The name under which a token is counted, and its chance before any labels are seen."""
     place = ("inside" if setting.landmark else "outside") if marked else "unmarked"
     role = "furniture" if setting.furniture else "link" if setting.link else "plain"
@@ -92,11 +95,12 @@ def _kind(tag: str, setting: Setting, marked: bool) -> tuple[str, float]:
         chance = 0.002
     else:
         chance = 0.2 if tag or setting.link else 0.6
-    return f"{place} {role} {f'<{tag}>' if tag else setting.block}", chance
+    what = f"<{tag}>" if tag else f"{'long' if long else 'short'} {setting.block}"
+    return f"{place} {role} {what}", chance
 
 
-def _weight(evidence: Evidence, tag: str, setting: Setting, marked: bool) -> float:
-    kind, presumed = _kind(tag, setting, marked)
+def _weight(evidence: Evidence, tag: str, setting: Setting, marked: bool, long: bool) -> float:
+    kind, presumed = _kind(tag, setting, marked, long)
     inside, total = evidence.get(kind, (0, 0))
     chance = (inside + _IMAGINED_TOKENS * presumed) / (total + _IMAGINED_TOKENS)
     chance = min(max(chance, _LEAST_CHANCE), 1 - _LEAST_CHANCE)
@@ -118,10 +122,11 @@ def _extract(evidence: Evidence, batches: Batches) -> Iterator[pa.RecordBatch]:
             tokens, scores = tokenize(page), []
             marked = _is_marked(tokens)
             for token in tokens:
-                key = (token.tag, token.setting, marked)
+                size = _size(token)
+                key = (token.tag, token.setting, marked, size >= _LONG_TEXT)
                 if key not in weights:
                     weights[key] = _weight(evidence, *key)
-                scores.append(weights[key] * _size(token))
+                scores.append(weights[key] * size)
             texts.append(render(tokens[best_run(scores)]))
         yield pa.record_batch({"page_id": block["page_id"], "url": block["url"], "text": texts})
 
@@ -144,19 +149,29 @@ def _labelled_run(tokens: list[Token], main_text: str) -> range:
     return range(found[0], found[-1]) if found else range(0)
 
 
+def _views(tag: str, setting: Setting, marked: bool, long: bool) -> set[str]:
+    """A token's kind as it is, without landmarks, and without any telling element or name.
+
+    Well-marked pages so teach about the others too.
+    """
+    bare = Setting(_PLAIN.get(setting.block, setting.block), link=setting.link)
+    views = [(tag, setting, marked), (tag, setting, False), (_PLAIN.get(tag, tag), bare, False)]
+    return {_kind(*view, long)[0] for view in views}
+
+
 def _tally(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """A page with landmarks is also counted as if it had none, to teach about pages without."""
     for block in text_blocks(batches, _BLOCK_BYTES):
-        inside, total = Counter(), Counter()
+        seen, inside, total = Counter(), Counter(), Counter()
         for page, main_text in zip(block["text"].to_pylist(), block["main_text"].to_pylist()):
             tokens = tokenize(page)
-            run, views = _labelled_run(tokens, main_text), {False, _is_marked(tokens)}
+            run, marked = _labelled_run(tokens, main_text), _is_marked(tokens)
             for at, token in enumerate(tokens):
                 size = _size(token)
-                for marked in views:
-                    kind, _ = _kind(token.tag, token.setting, marked)
-                    total[kind] += size
-                    inside[kind] += size * (at in run)
+                seen[at in run, token.tag, token.setting, marked, size >= _LONG_TEXT] += size
+        for (in_run, *token), size in seen.items():
+            for kind in _views(*token):
+                total[kind] += size
+                inside[kind] += size * in_run
         if total:
             counts = {"inside": [inside[kind] for kind in total], "total": list(total.values())}
             yield pa.record_batch({"kind": list(total)} | counts)

@@ -103,27 +103,21 @@ def render(tokens: list[Token]) -> str:
 
 
 def _entered(outer: Setting, name: str, attributes: str) -> Setting:
-    words = set()
+    labels = []
     if attributes and name not in ("html", "body"):
         labels = " ".join(value.strip("\"'") for value in _NAMING.findall(attributes)).split()
-        described = (label for label in labels if not label.startswith(("has-", "no-", "with-")))
-        words = {word for label in described for word in re.split("[-_]", label)}
-    main = name == "main" or "main" in words and "role" in attributes and len(words) == 1
-    if name in _FURNITURE:
-        words.add(name)
+    own = (label for label in labels if not label.startswith(("has-", "no-", "with-")))
+    signs = _FURNITURE_NAMES.intersection(word for label in own for word in re.split("[-_]", label))
+    signs |= _FURNITURE & {name}
     if outer.landmark:
         # An article's own header holds its title.
-        words.discard("header")
-    furniture = (
-        outer.furniture
-        or name in words
-        and name in _FURNITURE
-        or not words.isdisjoint(_FURNITURE_NAMES)
-        or bool(attributes and _HIDDEN.search(attributes))
-    ) and not main
+        signs -= {"header"}
+    # Whole pages are wrapped in forms or oddly named boxes, which their main element overrules.
+    main = name == "main" or ("main" in labels and "role" in attributes)
+    furniture = not main and bool(outer.furniture or signs or _HIDDEN.search(attributes))
     return Setting(
         name if name in _BLOCKS else outer.block,
-        outer.landmark or main or name == "article" and not furniture,
+        outer.landmark or main or (name == "article" and not furniture),
         furniture,
         outer.link or name == "a",
     )
