@@ -21,8 +21,10 @@ from tierhouse.operators.frames import is_small, shuffle_width
 # of at most that size. Very wide shuffles treat only the keys with a share of 1 in 10,000 so.
 _PIECES_PER_PARTITION = 4
 _MAX_HOT_KEYS = 10_000
-# The sample is sized so that a key which is just hot appears in it this often.
-_SIGHTINGS = 100
+# A task samples its first rows fully and later ones ever more thinly, so it needn't know their
+# number. A key counts only if it is seen often enough, and stands for enough rows, to matter.
+_FULLY_SAMPLED = 2_000
+_LEAST_SIGHTINGS, _LEAST_ROWS = 20, 100
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -101,24 +103,32 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Sql |
     """For each of ``keys``, an expression for the number of pieces to cut a row's group into.
 
     That number is 1 unless the row's key is hot. Without any hot value there is no expression.
-    The sample, and so what is collected from it, has a bounded size whatever the size of ``rows``.
+    The rows are read once, and a bounded number of keys is collected whatever their size.
     """
-    if not keys or is_small(rows) or (row_count := rows.count()) < _SIGHTINGS:
+    if not keys or is_small(rows):
         return [None] * len(keys)
     all_pieces = shuffle_width(rows) * _PIECES_PER_PARTITION
-    sample_size = min(row_count, min(all_pieces, _MAX_HOT_KEYS) * _SIGHTINGS)
+    most_hot = min(all_pieces, _MAX_HOT_KEYS)
     hashes = [_key_hash(rows, key) for key in keys]
-    sightings = (
-        rows.sample(sample_size / row_count, seed=0)
-        .selectExpr(f"posexplode(array({listed(hashes)})) AS (key_no, hash)")
+    # The lower 33 bits of this id count the rows of a partition.
+    weight = f"1 + (monotonically_increasing_id() & {(1 << 33) - 1}L) DIV {_FULLY_SAMPLED}"
+    # One more key, the same for all rows, gives the total.
+    heaviest = (
+        rows.selectExpr(f"array({listed(hashes)}, 0L) AS hashes", f"{weight} AS weight")
+        .where("rand(0) * weight < 1")
+        .selectExpr("posexplode(hashes) AS (key_no, hash)", "weight")
         .groupBy("key_no", "hash")
-        .count()
-        .where(f"count >= {_SIGHTINGS}")
+        .agg(F.sum("weight").alias("size"), F.count("*").alias("seen"))
+        .where(f"seen >= {_LEAST_SIGHTINGS} AND size >= {_LEAST_ROWS}")
+        .orderBy(F.desc("size"))
+        .take(len(keys) * most_hot + 1)
     )
     tiers = [defaultdict(list) for _ in keys]
-    for key_no, value, seen in sorted(sightings.collect()):
-        pieces = 4 ** math.ceil(math.log(1 + all_pieces * seen / sample_size, 4))
-        tiers[key_no][pieces].append(f"{value}L")
+    for key_no, value, size, _ in sorted(heaviest):
+        share = size / heaviest[0].size
+        if key_no < len(keys) and share * most_hot >= 1:
+            pieces = 4 ** math.ceil(math.log(1 + all_pieces * share, 4))
+            tiers[key_no][pieces].append(f"{value}L")
     branches = [
         " ".join(f"WHEN {hashed} IN ({listed(values)}) THEN {n}" for n, values in tier.items())
         for hashed, tier in zip(hashes, tiers)
