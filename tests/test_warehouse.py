@@ -1,7 +1,10 @@
 """Commits, declared schemas and the shared folder."""
 
 import threading
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -12,7 +15,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.exports import EXPORTED
 from tierhouse import Warehouse
 from tierhouse.schemas import BIGINT, TEXT, Table, record
-from tierhouse.session import materialize, shared_folder
+from tierhouse.session import in_parallel, materialize, shared_folder, temporary_scratch
 from tierhouse.sources.warehouse import Part, SchemaMismatchError, Update
 
 NUMBERS = Table("numbers", record(id=BIGINT))
@@ -78,6 +81,29 @@ def test_only_its_own_unlisted_folders_count_as_unused(spark, warehouse, tmp_pat
     assert spark.read.parquet(outside, abandoned.path).count() == 2
 
 
+def test_reclaiming_spares_live_and_attached_data_and_that_of_earlier_runs(spark, tmp_path):
+    spark.range(1).write.parquet(outside := str(tmp_path / "outside"))
+    [earlier] = Warehouse(spark, str(tmp_path)).write(NUMBERS, spark.range(1, 2)).parts
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.attach({NUMBERS: [Part(outside)]})
+    warehouse.save(NUMBERS, spark.range(5, 9))
+    kept, _ = warehouse.write(NUMBERS, spark.range(2, 4), F.col("id")).parts
+    warehouse.commit(Update({NUMBERS: [kept]}))
+
+    assert len(warehouse.reclaim()) == 2 and warehouse.unused_paths() == [earlier.path]
+    left = spark.read.parquet(outside, str(tmp_path / NUMBERS.name), recursiveFileLookup=True)
+    assert_same_rows(left, zip([0, 1, 2]))
+
+
+def test_temporary_scratch_takes_only_its_own_tables_with_it(spark):
+    lasting = materialize(spark.range(3), "numbers")
+    with temporary_scratch(spark):
+        tables = in_parallel(spark, [partial(materialize, spark.range(3), "numbers")] * 2)
+        files = [Path(urlparse(file).path) for table in tables for file in table.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert lasting.count() == 3 and not any(file.exists() for file in files)
+
+
 def test_live_folders_are_known_under_any_path_to_the_warehouse(spark, tmp_path):
     root, alias = tmp_path / "warehouse", tmp_path / "alias"
     spark.range(1).write.parquet(inside := str(root / NUMBERS.name))

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.sources.folder import OwnFolder
+
 T = TypeVar("T")
 
+_SCRATCH = "tierhouse.scratch"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -55,7 +60,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/tierhouse/{purpose}-{uuid.uuid4().hex}"
+    folder = spark.sparkContext.getLocalProperty(_SCRATCH) or f"{shared_folder(spark)}/tierhouse"
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch data of the jobs in this block in a new folder, and remove it at the end."""
+    context, folder = spark.sparkContext, OwnFolder(spark, scratch_path(spark, "run"))
+    outer = context.getLocalProperty(_SCRATCH)
+    context.setLocalProperty(_SCRATCH, folder.location)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH, outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

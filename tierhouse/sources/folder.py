@@ -20,6 +20,11 @@ class Folder:
         """The folder's absolute path, with its file system."""
         return self._files.makeQualified(self._root).toString().rstrip("/")
 
+    @property
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead."""
+        return self._files.getFileStatus(self._root).isFile()
+
     def has(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._path(name))
@@ -57,17 +62,17 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this object made itself, and so the only kind that can be removed."""
+    """A folder that didn't exist before this object, and so the only kind that can be removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        if self._files.exists(self._root) or not self._files.mkdirs(self._root):
+        if self._files.exists(self._root):
             raise FileExistsError(path)
 
     def new_path(self) -> str:
         """A path inside the folder that nothing has used yet."""
         return f"{self.location}/{uuid.uuid4().hex}"
 
-    def remove(self) -> None:
-        """Remove the folder with all that was written into it."""
-        self._files.delete(self._root, True)
+    def remove(self, subfolder: str | None = None) -> None:
+        """Remove the folder, or one ``subfolder``, with all that was written into it."""
+        self._files.delete(self._path(subfolder) if subfolder else self._root, True)

@@ -23,7 +23,9 @@ from pyspark.sql.types import StructType
 
 from tierhouse.functions.sql import listed, quoted
 from tierhouse.schemas import Table
-from tierhouse.sources.folder import Folder
+from tierhouse.sources.folder import Folder, OwnFolder
+
+FOLDER = "_folder"
 
 _COMMITS = "commits"
 _LABEL = "part"
@@ -47,6 +49,11 @@ class Part(NamedTuple):
     def path(self) -> str:
         return self.folder if self.label is None else f"{self.folder}/{_LABEL}={self.label}"
 
+    @property
+    def name(self) -> str:
+        """For a labelled part, what :meth:`Warehouse.located` calls it."""
+        return "/".join(self.path.split("/")[-2:])
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -78,7 +85,10 @@ class LogEntry:
 
 @dataclass(frozen=True)
 class Update:
-    """Changes to commit together: new table contents, appended parts, marks and log entries."""
+    """Changes to commit together: new table contents, appended parts, marks and log entries.
+
+    A mark that is set to ``None`` is forgotten.
+    """
 
     replace: Mapping[Table, Sequence[Part]] = field(default_factory=dict)
     append: Mapping[Table, Sequence[Part]] = field(default_factory=dict)
@@ -101,6 +111,24 @@ def read_parts(spark: SparkSession, schema: StructType, parts: Iterable[Part]) -
     return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
 
+def parts_named(parts: Sequence[Part], folders: Iterable[str]) -> list[Part]:
+    """Those of ``parts`` that values of ``FOLDER`` name. All without a label count as one."""
+    folders = set(folders)
+    elsewhere = folders - {part.name for part in parts if part.label}
+    return [part for part in parts if (part.name in folders if part.label else elsewhere)]
+
+
+def parts_holding(parts: Sequence[Part], rows: DataFrame) -> list[Part]:
+    """Those of ``parts`` that some ``rows`` of :meth:`Warehouse.located` came from."""
+    return parts_named(parts, (folder for (folder,) in rows.select(FOLDER).distinct().collect()))
+
+
+def without(parts: Sequence[Part], replaced: Iterable[Part]) -> list[Part]:
+    """The ``parts`` that aren't ``replaced``."""
+    replaced = set(replaced)
+    return [part for part in parts if part not in replaced]
+
+
 def _reported(observation: Observation) -> dict[str, Any]:
     """The observed metrics, or none if they don't come: a busy Spark may drop their event."""
     metrics = {}
@@ -118,6 +146,7 @@ class Warehouse:
         self._folder = Folder(spark, root)
         self.root = self._folder.location
         self._lock = threading.Lock()
+        self._written: dict[str, OwnFolder] = {}
         self._state = {"number": 0, "schemas": {}, "tables": {}, "marks": {}}
         if commits := self._folder.names(_COMMITS):
             self._state = json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}"))
@@ -147,6 +176,12 @@ class Warehouse:
         """The table, or some ``parts`` of it. Later commits don't change the result."""
         return read_parts(self.spark, table.schema, self.parts(table) if parts is None else parts)
 
+    def located(self, table: Table, parts: Sequence[Part] | None = None) -> DataFrame:
+        """Like :meth:`read`, with each row's ``FOLDER``, to find the few that a change touches."""
+        parts = self.parts(table) if parts is None else parts
+        folder = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2)"
+        return self.read(table, parts).withColumn(FOLDER, F.expr(folder if parts else "''"))
+
     def run_log(self) -> DataFrame:
         """Every committed log entry: ``run_date``, ``layer``, ``table_name`` and ``counts``."""
         if self._state["number"]:
@@ -174,6 +209,7 @@ class Warehouse:
         """
         name = f"{table.name}/{uuid.uuid4().hex}"
         folder, schema, observation = f"{self.root}/{name}", rows.schema, Observation()
+        self._written[folder] = OwnFolder(self.spark, folder)
         measures = [value.alias(key) for key, value in metrics.items()]
         if measures:
             rows = rows.observe(observation, *measures)
@@ -204,20 +240,21 @@ class Warehouse:
                 for table in (*update.replace, *update.append):
                     state["schemas"][table.name] = self._checked(table).schema.simpleString()
                 state["marks"].update(update.marks)
+            state["marks"] = {name: v for name, v in state["marks"].items() if v is not None}
             text = json.dumps(state, default=str)
             self._folder.create_text(f"{_COMMITS}/{state['number']:012d}.json", text)
             self._state = json.loads(text)
 
-    def save(self, table: Table, rows: DataFrame) -> DataFrame:
+    def save(self, table: Table, rows: DataFrame, label: Column | None = None) -> DataFrame:
         """Make ``rows`` the content of ``table`` and return them as written."""
-        batch = self.write(table, rows)
+        batch = self.write(table, rows, label)
         self.commit(Update(replace={table: batch.parts}))
         return batch.read()
 
     def unused_paths(self) -> list[str]:
         """Folders that no table lists any more: expired loads, old versions and failed writes.
 
-        Nothing here removes them. Hand them to the storage's clean-up while no job is running.
+        Hand those that :meth:`reclaim` leaves to the storage's clean-up while no job is running.
         """
         # A write is known by its unique name, since the root may be reached by several paths.
         live = {
@@ -226,7 +263,8 @@ class Warehouse:
             for folder, label in parts
         }
         live_writes, unused = {write for write, _ in live}, []
-        for table in sorted(self._state["tables"]):
+        written = {folder.split("/")[-2] for folder in self._written}
+        for table in sorted(written.union(self._state["tables"])):
             for write in filter(_WRITE_NAME.fullmatch, self._folder.names(table)):
                 if write not in live_writes:
                     unused.append(f"{self.root}/{table}/{write}")
@@ -235,6 +273,20 @@ class Warehouse:
                     unused += [part.path for part in parts if (write, part.label) not in live]
         return unused
 
+    def reclaim(self) -> list[str]:
+        """Remove the unused folders that this very object wrote, and return their paths.
+
+        Attached data and what earlier runs wrote are never removed. Call it between jobs, once
+        their results have been read: uncommitted writes and replaced table copies go.
+        """
+        removed = []
+        for path in self.unused_paths():
+            table, write, *label = path.removeprefix(f"{self.root}/").split("/")
+            if own := self._written.get(f"{self.root}/{table}/{write}"):
+                own.remove(*label)
+                removed.append(path)
+        return removed
+
     def _labelled_parts(self, name: str) -> list[Part]:
         labels = (found.removeprefix(f"{_LABEL}=") for found in self._folder.names(name))
         return [Part(f"{self.root}/{name}", label) for label in labels]
