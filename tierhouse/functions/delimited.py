@@ -14,24 +14,30 @@ from tierhouse.functions.sql import Sql, listed, literal
 
 @dataclass(frozen=True)
 class FileFormat:
-    """One record per line, after one header line.
+    """One record per line, after ``header_lines`` lines of which the first names the fields.
 
-    Blanks around a field are dropped. A field that starts with ``quote`` runs to its closing
-    quote, and a doubled quote inside it stands for one. An unquoted empty field is null, and so
-    are the ``null_tokens``, quoted or not.
+    With ``trim``, blanks around a field are dropped. A field that starts with ``quote`` runs to
+    its closing quote, and a doubled quote inside it stands for one; if ``quote`` is empty, no field
+    is quoted. The ``null_tokens`` are null, quoted or not, and with ``empty_is_null`` so is an
+    unquoted empty field.
     """
 
     delimiter: str = ","
     quote: str = '"'
     blanks: str = " \t\r"
     null_tokens: tuple[str, ...] = ("NULL", "null")
+    header_lines: int = 1
+    trim: bool = True
+    empty_is_null: bool = True
 
     def __post_init__(self) -> None:
-        marks = (self.delimiter, self.quote)
+        marks = (self.delimiter, self.quote) if self.quote else (self.delimiter,)
         if any(len(mark) != 1 or mark.isalnum() for mark in marks):
             raise ValueError("delimiter and quote must each be one character, no letter or digit")
         if not self.blanks or self.delimiter == self.quote or set(marks) & set(self.blanks):
             raise ValueError("delimiter, quote and blanks must be given and differ from each other")
+        if self.header_lines < 0:
+            raise ValueError("the number of header lines cannot be negative")
 
     def has_content(self, line: Sql) -> Sql:
         """Whether ``line`` holds anything but blanks."""
@@ -40,31 +46,36 @@ class FileFormat:
     def tokens(self, line: Sql) -> Sql:
         """The trimmed fields of ``line`` with their quotes still on; see :meth:`value`."""
         comma, quote, blank = map(_escaped, (self.delimiter, self.quote, self.blanks))
-        enclosed = f"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}(?=[{blank}]*+{comma})"
-        bare = f"(?:[{blank}]*+[^{comma}{blank}]++)*+"
-        field = f"[{blank}]*+({enclosed}|{quote}|{bare})[^{comma}]*+{comma}"
-        marks = (f"contains({line}, {literal(mark)})" for mark in self.quote + self.blanks)
+        padding = f"[{blank}]*+" if self.trim else ""
+        token = f"(?:{padding}[^{comma}{blank}]++)*+" if self.trim else f"[^{comma}]*+"
+        if quote:
+            enclosed = f"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}(?={padding}{comma})"
+            token = f"{enclosed}|{quote}|{token}"
+        field = f"{padding}({token})[^{comma}]*+{comma}"
+        special = self.quote + (self.blanks if self.trim else "")
+        marks = [f"contains({line}, {literal(mark)})" for mark in special]
         separator = literal("\\" + self.delimiter)
         return f"""
-            CASE WHEN {" OR ".join(marks)}
+            CASE WHEN {" OR ".join(marks) or "false"}
                 THEN regexp_extract_all({line} || {literal(self.delimiter)}, {literal(field)}, 1)
                 ELSE split({line}, {separator})
             END"""
 
     def is_broken(self, tokens: Sql) -> Sql:
         """Whether a quote is unclosed or followed by text. Such a field's token is a lone quote."""
-        return f"array_contains({tokens}, {literal(self.quote)})"
+        return f"array_contains({tokens}, {literal(self.quote)})" if self.quote else "false"
 
     def value(self, token: Sql) -> Sql:
         """The text that a token of an unbroken line stands for, or null."""
         quote = self.quote
-        nulls = ["", *self.null_tokens, *(quote + null + quote for null in self.null_tokens)]
+        nulls = [*self.null_tokens, *(quote + null + quote for null in self.null_tokens)]
+        nulls += [""] if self.empty_is_null else []
+        enclosed = f"startswith({token}, {literal(quote)})" if quote else "false"
         inside = f"substr({token}, 2, length({token}) - 2)"
         return f"""
             CASE
-                WHEN {token} IN ({listed(map(literal, nulls))}) THEN NULL
-                WHEN startswith({token}, {literal(quote)})
-                    THEN replace({inside}, {literal(quote * 2)}, {literal(quote)})
+                WHEN {token} IN ({listed(map(literal, nulls)) or "NULL"}) THEN NULL
+                WHEN {enclosed} THEN replace({inside}, {literal(quote * 2)}, {literal(quote)})
                 ELSE {token}
             END"""
 

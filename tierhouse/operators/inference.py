@@ -7,7 +7,8 @@ they shuffle, so the cost is that of the scan however the lines are spread over
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.types import DataType, NumericType
 
 from tierhouse.functions.delimited import CSV, FileFormat
 from tierhouse.functions.logic import named, total
-from tierhouse.functions.sql import listed, literal
+from tierhouse.functions.sql import Sql, listed, literal
 from tierhouse.functions.typed import (
     as_date,
     as_type,
@@ -179,6 +180,63 @@ def check_precision(
     return values.groupBy("feed", "column_name").agg(*counts)
 
 
+def try_formats(
+    lines: DataFrame, formats: Mapping[str, FileFormat], feeds: Sequence[Feed] = FEEDS
+) -> DataFrame:
+    """Per file version and ``format_name``, what a load under that format would find.
+
+    The counts are ``records``, ``bad_records``, ``broken_records`` and the good records'
+    ``null_fields``. Lines are read once, and split once for all formats that differ only in their
+    header.
+    """
+    layout_of = {name: replace(settings, header_lines=0) for name, settings in formats.items()}
+    layouts = list(dict.fromkeys(layout_of.values()))
+    kinds = list(dict.fromkeys(column.dataType for feed in feeds for column in feed.schema))
+
+    def by_layout(expression: Callable[[FileFormat], Sql]) -> Sql:
+        return _case("layout", dict(enumerate(map(expression, layouts))))
+
+    declared = {
+        literal(feed.name): f"array({listed(kinds.index(c.dataType) for c in feed.schema)})"
+        for feed in feeds
+    }
+    refused = _case("kind", {n: f"{as_type('text', kind)} IS NULL" for n, kind in enumerate(kinds)})
+    faults = f"zip_with(texts, kinds, (text, kind) -> text IS NOT NULL AND {refused})"
+    texts = by_layout(lambda f: f"transform(slice(tokens, 1, size(kinds)), t -> {f.value('t')})")
+    counts = {
+        "records": "count_if(filled)",
+        "bad_records": "count_if(filled AND bad)",
+        "broken_records": "count_if(filled AND broken)",
+        "null_fields": "sum(if(filled AND NOT bad, size(kinds) - size(array_compact(texts)), 0))",
+    }
+    trials = [
+        f"struct({literal(name)}, {layouts.index(layout_of[name])}, {settings.header_lines})"
+        for name, settings in formats.items()
+    ]
+    first_in_all = 1 + max(settings.header_lines for settings in formats.values())
+    return (
+        lines.where(is_file_of(*feeds))
+        .withColumn("feed", feed_name(feeds))
+        .withColumn("kinds", F.expr(_case("feed", declared)))
+        .withColumn("layout", F.expr(f"explode(sequence(0, {len(layouts) - 1}))"))
+        .withColumn("filled", F.expr(by_layout(lambda f: f.has_content("line_text"))))
+        .withColumn("tokens", F.expr(by_layout(lambda f: f.tokens("line_text"))))
+        .withColumn("broken", F.expr(by_layout(lambda f: f.is_broken("tokens"))))
+        .withColumn("texts", F.expr(texts))
+        .withColumn("bad", F.expr(f"broken OR array_contains({faults}, true)"))
+        .groupBy(*FILE_VERSION, "layout", *named(place=f"least(line_no, {first_in_all})"))
+        .agg(*named(**counts))
+        .selectExpr("*", f"inline(array({listed(trials)})) AS (format_name, its_layout, skipped)")
+        .where("layout = its_layout")
+        .groupBy(*FILE_VERSION, "format_name")
+        .agg(*(total(f"if(place > skipped, {name}, 0)").alias(name) for name in counts))
+    )
+
+
+def _case(subject: Sql, branches: Mapping[object, Sql]) -> Sql:
+    return f"CASE {subject} {' '.join(f'WHEN {a} THEN {b}' for a, b in branches.items())} END"
+
+
 def _number_cells(
     lines: DataFrame, feed: Feed, types: Mapping[str, DataType], file_format: FileFormat
 ) -> DataFrame:
@@ -199,7 +257,7 @@ def _number_cells(
 
 
 def _headers(lines: DataFrame, file_format: FileFormat) -> DataFrame:
-    first_lines = split_lines(lines.where(is_header()), file_format)
+    first_lines = split_lines(lines.where(is_header(file_format)), file_format)
     return first_lines.select(*FILE_VERSION, field_values(file_format).alias("header"))
 
 

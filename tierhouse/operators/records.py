@@ -23,14 +23,15 @@ OUT_OF_RANGE = "out_of_range"
 _MAX_UNROLLED_COLUMNS = 7
 
 
-def is_header() -> Column:
-    """Whether a line is its file's header."""
-    return F.expr("line_no = 1")
+def is_header(file_format: FileFormat = CSV) -> Column:
+    """Whether a line is the one that names its file's fields."""
+    return F.expr("line_no = 1" if file_format.header_lines else "false")
 
 
 def is_record(file_format: FileFormat = CSV) -> Column:
     """Whether a line is a record: it follows the header and holds more than blanks."""
-    return F.expr(f"line_no > 1 AND {file_format.has_content('line_text')}")
+    filled = file_format.has_content("line_text")
+    return F.expr(f"line_no > {file_format.header_lines} AND {filled}")
 
 
 def split_lines(lines: DataFrame, file_format: FileFormat = CSV) -> DataFrame:

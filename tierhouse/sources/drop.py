@@ -44,6 +44,9 @@ class Drop(Protocol):
     def lines(self, wanted: Column) -> DataFrame:
         """The lines of the versions for which ``wanted`` holds, as in ``LANDING_LINES``."""
 
+    def unnumbered_lines(self) -> DataFrame:
+        """Each ``line_text`` with its version. Unlike numbered lines, these never need a copy."""
+
 
 @dataclass(frozen=True)
 class LineDrop:
@@ -58,6 +61,9 @@ class LineDrop:
     def lines(self, wanted: Column) -> DataFrame:
         return self.table.where(wanted)
 
+    def unnumbered_lines(self) -> DataFrame:
+        return self.table.drop("line_no")
+
 
 @dataclass(frozen=True)
 class FileDrop:
@@ -79,6 +85,9 @@ class FileDrop:
         """Unwanted files are never opened."""
         return number_lines(scan_lines(self.spark.read, self.path).where(wanted))
 
+    def unnumbered_lines(self) -> DataFrame:
+        return scan_lines(self.spark.read, self.path).drop("block")
+
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Each line under ``path``, with its file version and its ``block`` of that file."""
