@@ -27,6 +27,7 @@ from tierhouse.schemas import (
     STAGING_TABLES,
     TEXT,
     Feed,
+    Table,
 )
 
 EXPORTED = (LANDING_LINES, *STAGING_TABLES, CUSTOMERS.bronze, SALES.bronze, *SILVER_TABLES)
@@ -70,9 +71,9 @@ _MOMENTS = [
 ]
 
 
-def write_export(folder: Path, tables: Tables) -> str:
+def write_export(folder: Path, tables: Tables, leave_out: Table | None = None) -> str:
     """Write ``tables`` by name as an export; those that aren't given are empty."""
-    for table in EXPORTED:
+    for table in set(EXPORTED) - {leave_out}:
         content = arrow_table(table.schema, tables.get(table.name, ()))
         pq.write_table(content, folder / f"{table.name}.parquet")
     return str(folder)

@@ -140,7 +140,7 @@ class ModelWarehouse:
     def __init__(self, tables: Mapping[str, list[tuple]], legacy: bool):
         self.tables = defaultdict(list, tables)
         self.legacy = legacy
-        self.deliveries = defaultdict(list)
+        self.deliveries, self.extracts = defaultdict(list), defaultdict(list)
         for path, uploaded, number, text in tables["landing_lines"]:
             for feed in FEEDS:
                 if path.split("/")[-1] == feed.file_name:
@@ -162,7 +162,8 @@ class ModelWarehouse:
         good = [(*row, wall_clock(day, 13)) for row in parsed if isinstance(row, tuple)]
         rows = self.tables[feed.staging.name] + good
         self.tables[feed.staging.name] = [r for r in rows if (day - r[-1].date()).days <= 7]
-        return newest(self.tables[feed.staging.name])
+        self.extracts[feed] = newest(rows) or self.extracts[feed]
+        return newest(self.tables[feed.staging.name]) if self.legacy else self.extracts[feed]
 
     def _refresh(self, feed: Feed, arrived: list[tuple]) -> tuple[list[tuple], list[tuple]]:
         old = self.tables[feed.bronze.name]

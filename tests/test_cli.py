@@ -5,8 +5,12 @@ from decimal import Decimal
 import pytest
 
 from tests.support.compare import assert_same_rows
+from tests.support.exports import write_export
+from tests.support.shop import SHOP
 from tests.support.tables import march, upload
-from tierhouse import cli
+from tierhouse import Warehouse, cli
+from tierhouse.plans.silver import MergeConflictError
+from tierhouse.schemas import CUSTOMER_HISTORY, SALES_HISTORY, STORES
 
 
 @pytest.fixture(autouse=True)
@@ -32,6 +36,61 @@ def test_load_inspect_and_report(spark, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(report), [("S1", 1, "P1", 2, Decimal("5.00"))])
 
 
+@pytest.mark.side_by_side
+def test_another_file_format_and_a_run_that_cleans_up(spark, tmp_path):
+    drop, root = tmp_path / "drop", str(tmp_path / "warehouse")
+    upload(drop / "old" / "stores.csv", march(1), "units", "S0\tExpired")
+    upload(drop / "stores.csv", march(20), "units", '"S1\t a,b', "NULL\t-")
+    style = ["--delimiter=\t", "--quote=", "--header-lines=2", "--no-trim", "--null-tokens=-"]
+    cli.main(["run", root, f"--drop={drop}", "--date=2024-03-20", "--catch-up", "--reclaim", *style])
+    warehouse = Warehouse(spark, root)
+    assert_same_rows(warehouse.read(STORES.bronze).drop("loaded_at"), [('"S1', " a,b"), ("NULL", None)])
+    assert warehouse.unused_paths() == []
+    cli.main(["check", root])
+
+    cli.main(["job", "feed_quarantine", str(drop), f"--output={tmp_path}/rejects", *style])
+    assert spark.read.parquet(f"{tmp_path}/rejects").isEmpty()
+
+
+@pytest.mark.side_by_side
+def test_null_safe_matching_and_the_clock_of_the_sales(spark, tmp_path):
+    drop, root = tmp_path / "drop", str(tmp_path / "warehouse")
+    for feed, records in SHOP.items():
+        upload(drop / f"{feed}.csv", march(8), *records)
+    upload(drop / "old" / "customers.csv", march(7), "C9,No birth date,")
+    switches = ["--catch-up", "--null-safe", "--no-facts-in-utc"]
+    cli.main(["run", root, f"--drop={drop}", "--date=2024-03-08", *switches])
+    warehouse = Warehouse(spark, root)
+    flags = warehouse.read(CUSTOMER_HISTORY.table).select("customer_id", "current_flag_status")
+    assert_same_rows(flags, [("C9", "False"), ("C1", "True")])
+    assert_same_rows(warehouse.read(SALES_HISTORY.table).select("start_time"), [(march(8, 9),)])
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    ("switches", "rows"),
+    [([], 4), (["--null-safe"], 3), (["--dedupe-first"], 3), (["--null-safe", "--dedupe-first"], 2)],
+)
+def test_switches_keep_a_second_refresh_from_adding_copies(spark, tmp_path, switches, rows):
+    bronze = [("C1", "Twice", march(1).date(), march(8, 9)), ("C2", "Undated", None, march(8, 9))]
+    staged = [*bronze, ("C1", "Twice", march(1).date(), march(8, 7))]
+    export = write_export(tmp_path, {"stg_customers": staged, "customers_bronze": bronze})
+    cli.main(["job", "bronze_customers_refresh", export, f"--output={tmp_path}/out", *switches])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == rows
+
+
+@pytest.mark.side_by_side
+def test_a_strict_merge_refuses_conflicts(odd):
+    with pytest.raises(MergeConflictError):
+        cli.main(["job", "silver_sales_merge", odd, "--fail-on-conflict"])
+
+
+def test_listing_a_drop(tmp_path, capsys):
+    upload(tmp_path / "stores.csv", march(8), "S1,Main")
+    cli.main(["files", str(tmp_path)])
+    assert "stores.csv|2024-03-0807:00:00|15|stores|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_mistyped_warehouse_is_not_taken_for_a_sound_one(tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         cli.main(["check", str(tmp_path)])

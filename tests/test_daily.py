@@ -6,7 +6,8 @@ from itertools import count
 import pytest
 
 from tests.support.compare import assert_same_rows, bag
-from tests.support.tables import file_lines, frame, march
+from tests.support.shop import SHOP, deliveries, metered
+from tests.support.tables import march
 from tierhouse import (
     LEGACY,
     NET_CHANGES,
@@ -28,7 +29,6 @@ from tierhouse.schemas import (
     BRONZE_TABLES,
     CUSTOMER_HISTORY,
     CUSTOMERS,
-    LANDING_LINES,
     SALES,
     SALES_HISTORY,
     SILVER_TABLES,
@@ -38,23 +38,6 @@ from tierhouse.schemas import (
 from tierhouse.sources.warehouse import SchemaMismatchError
 
 pytestmark = pytest.mark.side_by_side
-# A made-up shop with one customer, product, store and sale.
-SHOP = {
-    "customers": ["C1,Ann,1990-01-01"],
-    "products": ["P1,Tea,2.50"],
-    "stores": ["S1,Main"],
-    "sales": ["1,P1,C1,S1,2024-03-01,2"],
-}
-
-
-def deliveries(spark, days):
-    lines = [
-        line
-        for day, files in days.items()
-        for feed, records in files.items()
-        for line in file_lines(f"drop/{feed}.csv", march(day), *records)
-    ]
-    return LineDrop(frame(spark, LANDING_LINES.schema, lines))
 
 
 def customer_versions(warehouse):
@@ -114,6 +97,18 @@ def test_a_run_that_dies_after_every_commit_ends_like_one_that_never_does(spark,
         assert bag(Warehouse(spark, root).read(table)) == bag(steady.read(table))
 
 
+def test_lines_are_read_equally_often_however_many_days_they_cover(spark, tmp_path):
+    reads = []
+    for days in (3, 12):
+        lines = deliveries(spark, {day + 1: {"stores": SHOP["stores"]} for day in range(days)}).table
+        counted, meter = metered(lines.coalesce(1))
+        warehouse = Warehouse(spark, str(tmp_path / str(days)))
+        run_deliveries(warehouse, LineDrop(counted))
+        assert warehouse.run_log().where("counts.staged = 1").count() == days
+        reads.append(meter.value / lines.count())
+    assert reads == [3, 3]
+
+
 def test_changes_wait_for_a_merge_that_was_skipped(spark, warehouse):
     drop = deliveries(spark, {1: SHOP, 2: {"customers": ["C1,Anne,1990-01-01"]}})
     run_day(warehouse, drop, march(1).date(), VERSIONED, stop_after=Step.BRONZE)

@@ -6,10 +6,11 @@ import pytest
 
 from tests.support.compare import assert_same_rows, bag, run_duckdb
 from tests.support.tables import frame, march
-from tierhouse import NET_CHANGES, Warehouse
+from tierhouse import NET_CHANGES, VERSIONED, Warehouse
 from tierhouse.functions.clock import OPEN_END, instant
 from tierhouse.operators.merge import is_conflict, unmatched_inserts, update_matched
 from tierhouse.plans.bronze import queue_snapshot_changes
+from tierhouse.plans.history import KEYS_PER_FOLDER, storage_label
 from tierhouse.plans.silver import (
     MERGE_CONFLICTS,
     UNRESOLVED_SALES,
@@ -86,6 +87,28 @@ def test_a_conflict_stops_a_strict_merge_and_is_reported_by_another(spark, wareh
     assert_same_rows(warehouse.read(MERGE_CONFLICTS), [(march(8, 15), "stores", 7, "S1", 1, 1)])
 
 
+@pytest.mark.parametrize("rules", [NET_CHANGES, VERSIONED], ids=["by key", "versioned"])
+def test_a_merge_rewrites_only_the_folders_that_it_changes(spark, warehouse, rules):
+    table = STORE_HISTORY.table
+    stored = [(n * KEYS_PER_FOLDER, f"S{n}", "Main", *STORED["True"]) for n in range(3)]
+    stored.append((KEYS_PER_FOLDER + 1, "S9", "Gone", *STORED["False"]))
+    warehouse.save(table, frame(spark, table.schema, stored), storage_label())
+    before = set(warehouse.parts(table))
+    all_files = spark.read.schema(table.schema).option("recursiveFileLookup", "true")
+
+    staged = [(f"S{n}", "Main", march(day)) for n in range(3) for day in (6, 7)]
+    stage_stores(warehouse, *staged)
+    merge_queued(warehouse, STORE_HISTORY, march(7, 15), rules)
+    assert set(warehouse.parts(table)) == before
+    assert all_files.parquet(f"{warehouse.root}/{table.name}").count() == len(stored)
+
+    stage_stores(warehouse, *staged, ("S0", "Main", march(8)), ("S2", "Main", march(8)))
+    merged = merge_queued(warehouse, STORE_HISTORY, march(8, 15), rules)
+    assert [part.label for part in before - set(warehouse.parts(table))] == ["live-1"]
+    outcomes = [("S0", "kept"), ("S1", "closed"), ("S2", "kept"), ("S9", "kept")]
+    assert_same_rows(merged.select("store_id", "outcome"), outcomes)
+
+
 def test_skipped_days_and_piled_up_changes_lose_nothing(warehouse):
     staged = [("S1", "Main", march(5)), ("S2", "Brief", march(5))]
     stage_stores(warehouse, *staged)

@@ -1,6 +1,8 @@
 """The jobs that span many days, against a model that plays each day in turn."""
 
 import hashlib
+import math
+from collections import Counter
 from datetime import date, datetime, time
 
 import pytest
@@ -8,10 +10,18 @@ import pytest
 from tests.support import model
 from tests.support.compare import assert_same_rows
 from tests.support.exports import odd_tables, read_export, write_export
-from tierhouse.queries.bronze.jobs import bronze_sales_catch_up, bronze_stores_refresh
+from tierhouse.queries.bronze.jobs import (
+    bronze_sales_catch_up,
+    bronze_stores_refresh,
+    gated_bronze_run,
+)
 from tierhouse.queries.repairs.jobs import silver_customers_catch_up
-from tierhouse.queries.runs.jobs import daily_warehouse_run, warehouse_parity_replay
-from tierhouse.schemas import BRONZE_TABLES, SALES, SILVER_TABLES, STAGING_TABLES, STORES
+from tierhouse.queries.runs.jobs import (
+    daily_warehouse_run,
+    twice_daily_run,
+    warehouse_parity_replay,
+)
+from tierhouse.schemas import BRONZE_TABLES, FEEDS, SALES, SILVER_TABLES, STAGING_TABLES, STORES
 from tierhouse.sources.warehouse import Warehouse
 
 pytestmark = pytest.mark.side_by_side
@@ -65,6 +75,40 @@ def test_stores_refreshed_after_every_load(spark, export):
     assert_same_rows(bronze_stores_refresh(spark, export), bronze)
 
 
+def test_each_extract_is_judged_against_the_last_one_published(spark, export):
+    tables, expected = read_export(export), []
+    for feed in FEEDS:
+        staged, bronze = tables[feed.staging.name], set()
+        for day in model.load_days(staged):
+            snapshot = {row[:-1] for row in model.newest(staged, day)}
+            known = {row[0] for row in bronze} - {None}
+            lost = known - {row[0] for row in snapshot}
+            status, new = ("held", bronze) if 10 * len(lost) > len(known) else ("published", snapshot)
+            moves = len(new - bronze), len(bronze - new), len(new)
+            expected.append((feed.name, day, len(snapshot), len(known), len(lost), status, *moves))
+            bronze = new
+    assert_same_rows(gated_bronze_run(spark, export), expected)
+
+
+def test_two_runs_on_one_day_with_nulls_alike(spark, export):
+    tables, expected = read_export(export), []
+    matched_on = model.MATCHED_ON | {"products": (0, 2)}
+    silver = {name: [(row[1:], row[-1]) for row in tables[f"{name}_scd"]] for name in matched_on}
+    for run_no in (1, 2):
+        for name, places in matched_on.items():
+            before, after = _three_snapshots(tables[f"stg_{name}"])[run_no - 1 : run_no + 1]
+            changes = [(row, row in after) for row in before ^ after if row[0] is not None]
+            if name == "sales":
+                dimensions = (silver[dim] for dim in ("products", "customers", "stores"))
+                ids = [Counter(r[0] for r, flag in rows if flag == "True") for rows in dimensions]
+                times = (math.prod(n[i] for n, i in zip(ids, row[1:])) for row, _ in changes)
+                changes = [change for change, n in zip(changes, times) for _ in range(n)]
+            silver[name], outcomes = _merge_nulls_alike(silver[name], changes, places)
+            current = sum(flag == "True" for _, flag in silver[name])
+            expected.append((run_no, name, *outcomes, len(after), current))
+    assert_same_rows(twice_daily_run(spark, export), expected)
+
+
 def test_sales_catch_up_equals_daily_refreshes(spark, export, tmp_path):
     _check_sales_catch_up(spark, export, str(tmp_path))
 
@@ -79,6 +123,32 @@ def test_catching_up_on_many_months(spark, tmp_path):
     _check_customer_catch_up(spark, export)
 
 
+def _three_snapshots(staged):
+    """The previous day, the newest day's first load, and the whole newest day."""
+    newest = model.newest(staged)
+    first = min((row[-1] for row in newest), default=None)
+    previous = model.newest([row for row in staged if row[-1] < first])
+    loads = previous, [row for row in newest if row[-1] == first], newest
+    return [{row[:-1] for row in rows} for rows in loads]
+
+
+def _merge_nulls_alike(stored, changes, places):
+    def key(row):
+        return tuple(row[n] for n in places)
+
+    asked = {(key(row), is_insert) for row, is_insert in changes}
+    merged, closed, reopened = [], 0, 0
+    for row, flag in stored:
+        if (key(row), False) in asked:
+            flag, closed = "False", closed + 1
+        elif (key(row), True) in asked and flag == "False":
+            flag, reopened = "True", reopened + 1
+        merged.append((row, flag))
+    known = {key(row) for row, _ in stored}
+    added = [(row, "True") for row, is_insert in changes if is_insert and key(row) not in known]
+    return merged + added, (closed, reopened, len(added))
+
+
 def _check_sales_catch_up(spark, export, root):
     tables, bronze, turnover = read_export(export), [], []
     for day in model.load_days(tables["stg_sales"]):

@@ -3,7 +3,9 @@
 import pytest
 
 from tests.support.compare import bag
+from tierhouse import Warehouse
 from tierhouse.queries.catalog import JOBS
+from tierhouse.schemas import SILVER_TABLES
 
 pytestmark = pytest.mark.side_by_side
 
@@ -21,6 +23,9 @@ pytestmark = pytest.mark.side_by_side
         "warehouse_initial_load",
         "daily_versioned_run",
         "silver_clock_alignment",
+        "gated_bronze_run",
+        "twice_daily_run",
+        "feed_quarantine",
         "stream_sales_ingest",
         "stream_customer_changes",
     ],
@@ -47,8 +52,18 @@ def test_every_row_is_left_alone(spark, odd, tmp_path, name, column, untouched):
 
 
 @pytest.mark.parametrize(
-    "name", ["silver_merge_run", "sales_totals_delta", "dimension_interval_repair"]
+    "name",
+    ["silver_merge_run", "sales_totals_delta", "dimension_interval_repair", "inferred_member_load"],
 )
 def test_nothing_is_left_to_report(spark, odd, tmp_path, name):
     first, second = (JOBS[name](spark, odd, into=str(tmp_path)) for _ in range(2))
     assert second.isEmpty() and not first.isEmpty()
+
+
+@pytest.mark.parametrize("name", ["silver_rollback", "dimension_version_compaction"])
+def test_no_folder_is_rewritten(spark, odd, tmp_path, name):
+    folders = []
+    for _ in range(2):
+        JOBS[name](spark, odd, into=str(tmp_path))
+        folders.append([Warehouse(spark, str(tmp_path)).parts(table) for table in SILVER_TABLES])
+    assert folders[0] == folders[1] and all(part.label for part in folders[0][-1])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, bag
 from tests.support.exports import odd_tables, read_export, write_export
 from tests.support.jobs import assert_as_stated
+from tests.support.shop import metered
 from tests.support.tables import frame, march
 from tierhouse.functions.clock import OPEN_END
 from tierhouse.operators.intervals import (
@@ -67,6 +68,14 @@ def test_a_lookup_spreads_hot_and_null_keys(spark, skewed, columns):
     assert largest_share(lookup(rows, table, ["key"])) < BALANCED
 
 
+def test_one_pass_finds_a_key_that_turns_hot_late_for_several_joins(spark):
+    late = spark.range(200_000, numPartitions=2).selectExpr("id", "if(id > 140000, 7, id) AS key")
+    rows, meter = metered(late)
+    tables = [Lookup(spark.range(9).toDF(name), [name]) for name in ("id", "key")]
+    joined = join_lookups(rows, tables)
+    assert meter.value == 200_000 and largest_share(joined) < BALANCED
+
+
 def test_a_key_that_is_hot_on_both_sides_is_spread_too(spark, skewed):
     table = spark.range(400).selectExpr("if(id % 3 = 0, 7, id) AS key", "id AS value")
     rows = skewed.where("id < 900")
@@ -176,6 +185,11 @@ def test_a_repair_covers_the_same_time_but_only_once(spark, piled_up):
     assert sorted(hours_covered(repaired)) == sorted(set(hours_covered(piled_up)))
 
 
+def test_the_piled_up_versions_of_a_hot_id_are_folded(spark, piled_up, tmp_path):
+    name, export = "dimension_version_compaction", write_export(tmp_path, {"stores_scd": piled_up})
+    assert_as_stated(JOBS[name](spark, export), name, export)
+
+
 @pytest.fixture(scope="module")
 def crowded(tmp_path_factory):
     """So many sales share so few ids and keys that all of those are hot."""
@@ -202,6 +216,9 @@ def crowded(tmp_path_factory):
         "fiscal_revenue_rollup",
         "top_products_per_store",
         "stream_sales_merge",
+        "inferred_member_load",
+        "silver_rollback",
+        "dimension_version_compaction",
     ],
 )
 def test_job_gives_the_same_rows_with_salted_joins(spark, crowded, name):

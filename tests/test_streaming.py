@@ -2,14 +2,19 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
+from tests.support.exports import odd_tables, write_export
 from tests.support.jobs import assert_as_stated
-from tests.support.tables import frame, march, upload
+from tests.support.shop import deliveries
+from tests.support.tables import arrow_table, frame, march, upload
 from tierhouse import FileDrop, Warehouse
+from tierhouse.plans.staging import run_staging
+from tierhouse.queries.catalog import JOBS
 from tierhouse.queries.dataset import Dataset
 from tierhouse.schemas import (
     CUSTOMERS,
@@ -35,9 +40,10 @@ from tierhouse.streaming.extracts import (
     change_log_table,
     extend_versions,
     log_changes,
+    replay_extracts,
     versions_table,
 )
-from tierhouse.streaming.replay import replay
+from tierhouse.streaming.replay import parquet_of, replay
 from tierhouse.streaming.sink import apply_once, start_stream, watch_folder
 
 pytestmark = pytest.mark.side_by_side
@@ -53,13 +59,21 @@ def shuffled(rows):
     return [rows.where(F.pmod(F.hash(*rows.columns), F.lit(3)) == n) for n in range(3)]
 
 
+def fed(warehouse, instalments, job):
+    """The warehouse after a batch for each instalment, opened anew each time."""
+    for batch_id, rows in enumerate(instalments):
+        apply_once(warehouse, "fed", job, rows, batch_id)
+        warehouse = Warehouse(warehouse.spark, warehouse.root)
+    return warehouse
+
+
 def streamed_sales(warehouse):
     return warehouse.read(SALES_HISTORY.table, streamed_parts(warehouse))
 
 
 def test_lines_may_arrive_in_any_order(warehouse, data, odd):
     job = partial(ingest_lines, SALES)
-    warehouse = replay(warehouse, "lines", LANDING_LINES, shuffled(data.lines()), job)
+    warehouse = fed(warehouse, shuffled(data.lines()), job)
     assert_as_stated(warehouse.read(SALES.traced), "stream_sales_ingest", odd)
     assert not warehouse.read(QUARANTINE).isEmpty()
 
@@ -68,17 +82,17 @@ def test_old_days_leave_no_trace_in_bronze_even_if_they_come_last(warehouse, dat
     loads = data.loads(SALES)
     instalments = [loads.previous(), *shuffled(loads.rows), loads.previous()]
     job = partial(keep_newest_day, SALES)
-    warehouse = replay(warehouse, "bronze", SALES.staging, instalments, job)
+    warehouse = fed(warehouse, instalments, job)
     assert_as_stated(warehouse.read(SALES.bronze), "stream_bronze_sales", odd)
 
 
-def test_bronze_is_rewritten_only_for_a_later_load_of_a_stored_row(spark, warehouse):
+def test_a_later_load_of_a_stored_row_rewrites_only_its_folder(spark, warehouse):
     first, second, later = (None, "A", march(8)), ("S2", "B", march(8)), (None, "A", march(8, 9))
     parts, job = [], partial(keep_newest_day, STORES)
     for batch_id, rows in enumerate([[first], [first, second], [later]]):
         apply_once(warehouse, "stores", job, frame(spark, STORES.staging.schema, rows), batch_id)
         parts.append(set(warehouse.parts(STORES.bronze)))
-    assert parts[0] < parts[1] and parts[1].isdisjoint(parts[2])
+    assert parts[0] < parts[1] and parts[1] & parts[2] == parts[1] - parts[0]
     assert_same_rows(warehouse.read(STORES.bronze), [later, second])
 
 
@@ -112,15 +126,78 @@ def test_waiting_sales_are_added_once_their_store_is_known(data, odd):
     ],
     ids=["change log", "versions"],
 )
-def test_extracts_may_come_day_by_day_but_not_twice(warehouse, data, odd, feed, job, table, name):
+def test_days_may_come_in_pieces_but_not_out_of_order(warehouse, data, odd, feed, job, table, name):
     loads = data.loads(feed)
-    for batch_id, day in enumerate(loads.days):
-        apply_once(warehouse, name, partial(job, feed), loads.on(day), batch_id)
+    whole = map(loads.on, loads.days[:-2])
+    pieces = [*whole, *shuffled(loads.previous()), *shuffled(loads.newest()), loads.newest()]
+    warehouse = fed(warehouse, pieces, partial(job, feed))
     with pytest.raises(OutOfOrderError):
-        apply_once(warehouse, name, partial(job, feed), loads.newest(), len(loads.days))
+        apply_once(warehouse, name, partial(job, feed), loads.previous(), 0)
     assert_as_stated(warehouse.read(table(feed)), name, odd)
 
 
+@pytest.mark.parametrize("growth", ["new file", "rewritten file"])
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_sales_ingest", LANDING_LINES),
+        ("stream_bronze_sales", SALES.staging),
+        ("stream_sales_merge", SALES.staging),
+        ("stream_customer_changes", CUSTOMERS.staging),
+        ("stream_products_history", PRODUCTS.staging),
+    ],
+)
+def test_a_rerun_on_a_grown_table_ends_like_a_fresh_run(spark, tmp_path, name, table, growth):
+    tables, export = odd_tables(), tmp_path / "export"
+    rows = sorted(tables[table.name], key=lambda row: row[1 if table == LANDING_LINES else -1])
+    export.mkdir()
+    write_export(export, tables, leave_out=table)
+    path, cuts = export / f"{table.name}.parquet", [0, len(rows) // 2, len(rows) - 3, len(rows)]
+    for start, end in zip(cuts, cuts[1:]):
+        if growth == "new file":
+            path.mkdir(exist_ok=True)
+            pq.write_table(arrow_table(table.schema, rows[start:end]), path / f"{end}.parquet")
+        else:
+            pq.write_table(arrow_table(table.schema, rows[:end]), path)
+        result = JOBS[name](spark, str(export), into=str(tmp_path / "warehouse"))
+    assert_as_stated(result, name, str(export))
+
+
+def test_a_stream_follows_a_warehouse_whose_loads_come_and_expire(spark, warehouse):
+    drop = deliveries(spark, {day: {"customers": [f"C{day},Name,"]} for day in (1, 2, 20)})
+    for day in (2, 20):
+        run_staging(Warehouse(spark, warehouse.root), drop, march(day, 13))
+        log = JOBS["stream_customer_changes"](spark, warehouse.root, into=warehouse.root)
+    assert_same_rows(
+        log.selectExpr("day(load_day)", "left(change_action, 1) || customer_id"),
+        [(1, "IC1"), (2, "DC1"), (2, "IC2"), (20, "DC2"), (20, "IC20")],
+    )
+
+
+def test_small_batches_of_files_that_mix_all_days(spark, warehouse, data, odd, tmp_path):
+    data.read(PRODUCTS.staging).repartition(4).write.parquet(str(tmp_path / "stg_products.parquet"))
+    mixed, sizes = Dataset(spark, str(tmp_path)), []
+    parts, job = mixed.parts(PRODUCTS.staging), partial(extend_versions, PRODUCTS)
+    warehouse = replay_extracts(warehouse, "days", parts, mixed.loads(PRODUCTS), job, batch_bytes=1)
+    assert_as_stated(warehouse.read(versions_table(PRODUCTS)), "stream_products_history", odd)
+
+    def measure(_, rows):
+        sizes.append(rows.count())
+        return []
+
+    replay(warehouse, "sizes", parts, parquet_of(PRODUCTS.staging), measure, batch_bytes=1)
+    assert len(sizes) == 4 and sum(sizes) == data.read(PRODUCTS.staging).count()
+
+
+def test_a_real_file_that_is_overwritten_is_ingested_again(spark, tmp_path):
+    drop = tmp_path / "the drop"
+    upload(drop / "b" / "sales.csv", march(1), "7")
+    for day in (1, 2):
+        upload(drop / "a" / "sales.csv", march(day), str(day))
+        staged = JOBS["stream_sales_ingest"](spark, str(drop), into=str(tmp_path / "warehouse"))
+    assert_same_rows(staged.select(SALES.id), zip([1, 2, 7]))
+
+
 def test_a_batch_that_spark_repeats_is_applied_once(spark, data, odd, tmp_path):
     class Dying(Warehouse):
         """Loses its application after the tables are committed, before Spark notes the batch."""

@@ -2,7 +2,7 @@
 
 from tierhouse.functions.delimited import FileFormat
 from tierhouse.plans.daily import Step, run_day, run_deliveries
-from tierhouse.plans.rules import LEGACY, NET_CHANGES, VERSIONED, BadRecords, Rules
+from tierhouse.plans.rules import LEGACY, NET_CHANGES, REPEATABLE, VERSIONED, BadRecords, Rules
 from tierhouse.session import build_session
 from tierhouse.sources.drop import FileDrop, LineDrop
 from tierhouse.sources.warehouse import Warehouse
@@ -10,6 +10,7 @@ from tierhouse.sources.warehouse import Warehouse
 __all__ = [
     "LEGACY",
     "NET_CHANGES",
+    "REPEATABLE",
     "VERSIONED",
     "BadRecords",
     "FileDrop",

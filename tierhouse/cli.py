@@ -3,23 +3,46 @@
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from tierhouse.functions.clock import silver_time
+from tierhouse.functions.delimited import CSV, FileFormat
 from tierhouse.plans.daily import Step, check_constraints, latest_run, run_day, run_deliveries
-from tierhouse.plans.rules import LEGACY, NET_CHANGES, VERSIONED, BadRecords
+from tierhouse.plans.rules import LEGACY, NET_CHANGES, REPEATABLE, VERSIONED, BadRecords
 from tierhouse.plans.silver import retry_unresolved
 from tierhouse.queries.catalog import JOBS
-from tierhouse.session import build_session
-from tierhouse.sources.drop import FileDrop
+from tierhouse.session import build_session, temporary_scratch
+from tierhouse.sources.drop import FileDrop, feed_name
 from tierhouse.sources.warehouse import Warehouse
 
-_RULES = {"versioned": VERSIONED, "net-changes": NET_CHANGES, "legacy": LEGACY}
+_RULES = {
+    "versioned": VERSIONED,
+    "net-changes": NET_CHANGES,
+    "repeatable": REPEATABLE,
+    "legacy": LEGACY,
+}
+_SWITCH = {"action": BooleanOptionalAction}
+_RULE_OPTIONS = {
+    "null_safe": _SWITCH | {"help": "let nulls match each other"},
+    "dedupe_first": _SWITCH | {"help": "remove copies before comparing rows with bronze"},
+    "match_price": _SWITCH | {"help": "give each price of a product its own row"},
+    "fail_on_conflict": _SWITCH | {"help": "stop if several changes would update one row"},
+    "facts_in_utc": _SWITCH | {"help": "stamp sales in UTC, or else move them to the wall clock"},
+}
+_FORMAT_OPTIONS = {
+    "delimiter": {"help": "the character between fields"},
+    "quote": {"help": "the character around fields; empty for none"},
+    "header_lines": {"type": int, "help": "the lines to skip in each file"},
+    "null_tokens": {"nargs": "*", "help": "the texts that stand for null"},
+    "trim": _SWITCH | {"help": "drop blanks around fields"},
+    "empty_is_null": _SWITCH | {"help": "read an unquoted empty field as null"},
+}
 _JOB_OPTIONS = {
     "into": {"help": "the warehouse to write to; a new one in the shared folder by default"},
     "target": {"help": "a new folder to export to"},
@@ -28,6 +51,8 @@ _JOB_OPTIONS = {
     "close_date": {"type": date.fromisoformat, "help": "the date on which figures were reported"},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "the dates to look back at"},
     "count": {"type": int, "help": "the length of each ranking"},
+    "point": {"type": datetime.fromisoformat, "help": "the time to go back to, in UTC"},
+    "max_lost_percent": {"type": float, "help": "the share of known ids that an extract may lack"},
 }
 _SHOWN_ROWS = 50
 
@@ -41,17 +66,27 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run(options: Namespace) -> None:
     """Take the delivered files through staging, bronze and silver."""
     spark = build_session()
-    warehouse, drop = Warehouse(spark, options.warehouse), FileDrop(spark, options.drop)
+    warehouse = Warehouse(spark, options.warehouse)
+    drop = FileDrop(spark, options.drop, _file_format(options))
     limits = {"bad_records": BadRecords(options.bad_records), "max_shrink": options.max_shrink}
-    rules = replace(_RULES[options.rules], **limits)
+    rules = replace(_RULES[options.rules], **limits, **_given(options, _RULE_OPTIONS))
     if options.date < latest_run(warehouse):
         print(f"nothing to do: the warehouse has moved on to {latest_run(warehouse)}")
         return
-    if options.catch_up:
-        run_deliveries(warehouse, drop, rules, before=options.date)
-    run_day(warehouse, drop, options.date, rules, Step(options.stop_after))
-    if options.retry:
-        retry_unresolved(warehouse, silver_time(options.date), rules)
+    with temporary_scratch(spark) if options.reclaim else nullcontext():
+        if options.catch_up:
+            run_deliveries(warehouse, drop, rules, before=options.date)
+        run_day(warehouse, drop, options.date, rules, Step(options.stop_after))
+        if options.retry:
+            retry_unresolved(warehouse, silver_time(options.date), rules)
+    if options.reclaim:
+        print(f"removed {len(warehouse.reclaim())} folders that this run wrote and no table needs")
+
+
+def _files(options: Namespace) -> None:
+    """List the files of a drop folder, newest first, without opening any."""
+    files = FileDrop(build_session(), options.drop).listing().withColumn("feed", feed_name())
+    files.orderBy(F.desc("modified_at"), "file_path").show(options.count, truncate=False)
 
 
 def _log(options: Namespace) -> None:
@@ -77,9 +112,16 @@ def _unused(options: Namespace) -> None:
 
 def _job(options: Namespace) -> None:
     """Run a ready-made job on a warehouse or an export."""
-    given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name, None))}
+    given = _given(options, _JOB_OPTIONS)
     if "into" in given and "run_date" in options and "run_date" not in given:
         raise SystemExit("--into needs --run-date: the rows it writes are stamped with that date")
+    if "into" in given and "point" in options and "point" not in given:
+        raise SystemExit("--into needs --point: all rows after it are removed")
+    parameters = inspect.signature(JOBS[options.name]).parameters
+    if "rules" in parameters:
+        given["rules"] = replace(parameters["rules"].default, **_given(options, _RULE_OPTIONS))
+    if "file_format" in parameters:
+        given["file_format"] = _file_format(options)
     result = JOBS[options.name](build_session(), options.data, **given)
     if options.output:
         result.write.parquet(options.output)
@@ -87,16 +129,35 @@ def _job(options: Namespace) -> None:
         result.show(_SHOWN_ROWS, truncate=60)
 
 
+def _given(options: Namespace, names: Iterable[str]) -> dict:
+    return {name: value for name in names if (value := getattr(options, name, None)) is not None}
+
+
+def _file_format(options: Namespace) -> FileFormat:
+    settings = _given(options, _FORMAT_OPTIONS)
+    settings["null_tokens"] = tuple(settings.get("null_tokens", CSV.null_tokens))
+    settings["blanks"] = CSV.blanks.replace(options.delimiter or CSV.delimiter, "")
+    return FileFormat(**settings)
+
+
+def _offer(parser: ArgumentParser, options: Mapping[str, dict]) -> None:
+    for name, settings in options.items():
+        parser.add_argument("--" + name.replace("_", "-"), **settings)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tierhouse", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (_run, _log, _check, _unused, _job):
+    for command in (_run, _files, _log, _check, _unused, _job):
         commands[command] = subparsers.add_parser(command.__name__[1:], help=command.__doc__)
         commands[command].set_defaults(command=command)
-        if command is not _job:
+        if command not in (_files, _job):
             commands[command].add_argument("warehouse", help="the warehouse's root folder")
 
+    commands[_files].add_argument("drop", help="the folder that senders upload to")
+    commands[_files].add_argument("--count", type=int, default=_SHOWN_ROWS, help="files to show")
+
     run = commands[_run]
     run.add_argument("--drop", required=True, help="the folder that senders upload to")
     run.add_argument("--date", required=True, type=date.fromisoformat, help="the run date")
@@ -104,6 +165,8 @@ def _parser() -> ArgumentParser:
     run.add_argument("--rules", choices=_RULES, default="net-changes")
     run.add_argument("--bad-records", choices=[b.value for b in BadRecords], default="quarantine")
     run.add_argument("--max-shrink", type=float, default=1.0, help="share that a table may lose")
+    run.add_argument("--reclaim", action="store_true", help="then remove the run's own leftovers")
+    _offer(run, _RULE_OPTIONS | _FORMAT_OPTIONS)
     extent = run.add_mutually_exclusive_group()
     extent.add_argument("--stop-after", choices=[step.value for step in Step], default="sales")
     extent.add_argument("--retry", action="store_true", help="then retry the unresolved sales")
@@ -113,6 +176,8 @@ def _parser() -> ArgumentParser:
         job = jobs.add_parser(name, help=inspect.getdoc(function).splitlines()[0])
         job.add_argument("data", help="a warehouse, a folder of <table>.parquet, or a drop folder")
         job.add_argument("--output", help="a new folder for the result; shown if not given")
-        for option in _JOB_OPTIONS.keys() & inspect.signature(function).parameters:
-            job.add_argument("--" + option.replace("_", "-"), **_JOB_OPTIONS[option])
+        parameters = inspect.signature(function).parameters
+        _offer(job, {option: _JOB_OPTIONS[option] for option in parameters if option in _JOB_OPTIONS})
+        _offer(job, _RULE_OPTIONS if "rules" in parameters else {})
+        _offer(job, _FORMAT_OPTIONS if "file_format" in parameters else {})
     return parser

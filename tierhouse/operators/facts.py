@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.logic import all_of
 from tierhouse.functions.validity import is_current
 from tierhouse.operators.skew import Lookup, join_lookups, lookup
 from tierhouse.schemas import SURROGATE_KEY, Dimension
@@ -19,19 +20,31 @@ Dimensions = Mapping[Dimension, DataFrame]
 
 
 def resolve_keys(
-    sales: DataFrame, dimensions: Dimensions, like: DataFrame | None = None
+    sales: DataFrame, dimensions: Dimensions, like: DataFrame | None = None, null_safe: bool = False
 ) -> DataFrame:
     """Each sale once per combination of current dimension rows with its ids, with their keys.
 
     A sale is lost if one of its ids has no current row, and multiplied if one has several.
     """
-    current = [
-        Lookup(_members(dim, rows.where(is_current()), [dim.id]), [dim.id], "inner", fans_out=True)
-        for dim, rows in dimensions.items()
-    ]
+    members = {d: _members(d, rows.where(is_current()), [d.id]) for d, rows in dimensions.items()}
+    current = [Lookup(rows, [d.id], "inner", null_safe, fans_out=True) for d, rows in members.items()]
     return join_lookups(sales, current, like)
 
 
+def resolve_best_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Each sale once, with the key of a row of each id: current ones first, then the greatest.
+
+    A null id finds only the rows that are null throughout. The key is null if there is no row.
+    """
+    best = F.max(F.struct(is_current(), SURROGATE_KEY))[SURROGATE_KEY]
+    lookups = []
+    for dim, rows in dimensions.items():
+        usable = F.col(dim.id).isNotNull() | all_of(map(F.isnull, dim.feed.columns))
+        keys = rows.where(usable).groupBy(dim.id).agg(best.alias(dim.foreign_key))
+        lookups.append(Lookup(keys, [dim.id], null_safe=True))
+    return join_lookups(sales, lookups)
+
+
 def resolve_latest_keys(
     sales: DataFrame, dimensions: Dimensions, how: str = "left", like: DataFrame | None = None
 ) -> DataFrame:
@@ -101,6 +114,18 @@ def rekey_stale(
     return moved.drop(*successor.values())
 
 
+def follow_moves(facts: DataFrame, moves: Dimensions) -> DataFrame:
+    """Replace each key that ``moves`` (old key, new key) list, and say whether a fact ``moved``."""
+    successor = {dim.foreign_key: f"new_{dim.foreign_key}" for dim in moves}
+    lookups = [
+        Lookup(rows.toDF(dim.foreign_key, successor[dim.foreign_key]), [dim.foreign_key])
+        for dim, rows in moves.items()
+    ]
+    keys = {old: F.coalesce(new, old) for old, new in successor.items()}
+    moved = {"moved": F.coalesce(*successor.values()).isNotNull()}
+    return join_lookups(facts, lookups).withColumns(keys | moved).drop(*successor.values())
+
+
 def _members(dim: Dimension, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(f"{SURROGATE_KEY} AS {dim.foreign_key}", *columns)
 

@@ -12,13 +12,24 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.clock import at_hour, date_array, next_day_at, wall_clock
+from tierhouse.functions.clock import (
+    OPEN_END,
+    at_hour,
+    date_array,
+    instant,
+    next_day_at,
+    wall_clock,
+)
 from tierhouse.functions.logic import all_present, named
 from tierhouse.functions.validity import is_current, is_open_ended, valid_at
 from tierhouse.operators.frames import shuffle_width, union_all
 from tierhouse.operators.keys import SLICE, slice_in_order
-from tierhouse.operators.skew import hot_key_pieces
+from tierhouse.operators.merge import KEPT, OUTCOME, REOPENED
+from tierhouse.operators.skew import hot_key_pieces, lookup
 from tierhouse.schemas import CLOSED, CURRENT, FLAG, SURROGATE_KEY, VALIDITY
+from tierhouse.session import materialize
+
+REMOVED, VOIDED = "removed", "voided"
 
 
 def current_rows(history: DataFrame) -> DataFrame:
@@ -126,6 +137,54 @@ def repair_intervals(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def fold_versions(history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The keys of the rows that are equal in ``columns`` and overlap or touch, also through others.
+
+    Each comes with its group's ``survivor``, the smallest key, its size as ``merged_rows`` and its
+    ``folded`` validity. The flag is that of the row that ends last, a current one preferred. Nulls
+    are equal, but a row without an id, the first column, or with an empty interval stays alone.
+    """
+    spans = history.where(all_present(columns[:1]) & F.expr("start_time < end_time")).select(
+        F.struct(*columns).alias("member"), SURROGATE_KEY, *VALIDITY.names
+    )
+    # With the start of a group in place of its end, a row's reach is where its own group starts.
+    opens = F.expr("if(reach >= start_time, NULL, start_time)")
+    marked = with_neighbours(spans, ["member"]).withColumns(
+        {"until": F.col("end_time"), "end_time": opens}
+    )
+    marked = materialize(marked.where("reach >= start_time OR next_start <= until"), "touching")
+    grouped = with_neighbours(marked.drop("reach", "next_start"), ["member"])
+    grouped = grouped.withColumn("since", F.coalesce("end_time", "reach"))
+    last = F.max(F.struct("until", is_current(), SURROGATE_KEY, FLAG))
+    folded = F.struct(F.col("since").alias("start_time"), last["until"].alias("end_time"), last[FLAG])
+    groups = grouped.groupBy("member", "since").agg(
+        folded.alias("folded"), *named(survivor=f"min({SURROGATE_KEY})", merged_rows="count(*)")
+    )
+    members = grouped.select("member", "since", SURROGATE_KEY)
+    return lookup(members, groups, ["member", "since"], "inner").drop("member", "since")
+
+
+def rolled_back(history: DataFrame, point: Column, needed: DataFrame | None = None) -> DataFrame:
+    """Each row as it was at ``point``, with its ``outcome`` and whether that ``changed`` it.
+
+    A row that began later is removed, or voided if its key is ``needed``: it then ends as it
+    starts. One that has ended since is reopened.
+    """
+    start, end, flag = F.col("start_time"), F.col("end_time"), F.col(FLAG)
+    rows, late = history, F.lit(REMOVED)
+    if needed is not None:
+        rows = history.join(needed.withColumn("spared", F.lit(VOIDED)), SURROGATE_KEY, "left")
+        late = F.coalesce("spared", late)
+    has_ended = (end > point) & ~is_open_ended()
+    outcome = F.when(start > point, late).when(has_ended, REOPENED).otherwise(KEPT)
+    voided, reopened = outcome == VOIDED, outcome == REOPENED
+    new_end = F.when(voided, start).when(reopened, instant(OPEN_END)).otherwise(end)
+    new_flag = F.when(voided, CLOSED).when(reopened, CURRENT).otherwise(flag)
+    changed = (outcome == REMOVED) | (new_end != end) | (new_flag != flag)
+    columns = {"end_time": new_end, FLAG: new_flag, OUTCOME: outcome, "changed": changed}
+    return rows.withColumns(columns).drop("spared")
+
+
 def with_neighbours(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``reach``, the latest end of the id's earlier versions, and the ``next_start``.
 

@@ -19,13 +19,15 @@ class Loads:
     """The staged ``rows`` of a feed and their distinct load ``days`` in ascending order.
 
     Knowing the few days up front turns "the newest load" into a literal filter. Where it is known
-    which files hold a day, ``read_day`` opens those alone.
+    which files hold a day, ``read_day`` opens those alone. Where the files may grow, ``last_load``
+    is the greatest load time, by which a further load on the same day is noticed.
     """
 
     feed: Feed
     rows: DataFrame
     days: Sequence[date]
     read_day: Callable[[date], DataFrame] | None = None
+    last_load: str | None = None
 
     @classmethod
     def of(cls, feed: Feed, rows: DataFrame) -> Loads:
@@ -41,13 +43,15 @@ class Loads:
         their age. Loads are appended one after the other, so each day's files are of an age.
         """
         written = F.expr("unix_micros(_metadata.file_modification_time)")
-        spans = scan.groupBy(load_day()).agg(F.min(written), F.max(written)).collect()
-        nearby = {day: span for day, *span in spans if day is not None}
+        last = F.max(LOADED_AT).cast("string")
+        spans = scan.groupBy(load_day()).agg(last, F.min(written), F.max(written)).collect()
+        nearby = {day: span for day, _, *span in spans if day is not None}
 
         def read_day(day: date) -> DataFrame:
             return scan.where(loaded_on(day) & written.between(*nearby[day]))
 
-        return cls(feed, scan, sorted(nearby), read_day)
+        last_load = max((load for day, load, *_ in spans if day is not None), default=None)
+        return cls(feed, scan, sorted(nearby), read_day, last_load)
 
     @property
     def newest_day(self) -> date | None:
@@ -80,7 +84,20 @@ class Loads:
         if day is None:
             return self
         rows = self.rows.where(F.col(LOADED_AT) < instant(datetime.combine(day, time.min)))
-        return replace(self, rows=rows, days=[earlier for earlier in self.days if earlier < day])
+        days = [earlier for earlier in self.days if earlier < day]
+        return replace(self, rows=rows, days=days, last_load=None)
+
+    def up_to_first_load(self) -> Loads:
+        """The table as it stood after the first load of its newest day."""
+        if not self.days:
+            return self
+        first = self.newest().agg(F.min(LOADED_AT).cast("string")).first()[0]
+        early = F.col(LOADED_AT) <= instant(datetime.fromisoformat(first))
+
+        def read_day(day: date) -> DataFrame:
+            return self.on(day).where(early)
+
+        return replace(self, rows=self.rows.where(early), read_day=read_day, last_load=first)
 
     def number_in_force(self, day: date) -> int:
         """The number of the latest load day on or before ``day``; -1 if there is none yet."""

@@ -1,8 +1,8 @@
 """Merge a change set into a history table by three rules: close, reopen, insert.
 
-The merge has two halves. :func:`update_matched` is the only pass over the history; changes are
-counted per key before they meet it, so no stored row is multiplied. :func:`unmatched_inserts` then
-needs only the few rows that were matched. Write the first half before computing the second.
+Changes are counted per key before they meet the history, so no stored row is multiplied. Only
+:func:`match_changes` has to see all of it, and only its key columns. :func:`update_matched` then
+needs just the stretches that were hit, and :func:`unmatched_inserts` the rows that were matched.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def update_matched(history: DataFrame, changes: DataFrame, match: Match, now: Co
 
 
 def unmatched_inserts(changes: DataFrame, updated: DataFrame, match: Match) -> DataFrame:
-    """The inserts that found no stored row, given the result of :func:`update_matched`."""
+    """The inserts that found no stored row, given the result of :func:`match_changes`."""
     found = updated.where("deletes IS NOT NULL").select(*match.keys).distinct()
     return lookup(changes.where(is_insert()), found, match.keys, "anti", match.null_safe)
 

@@ -84,12 +84,13 @@ def rebuild_versions(loads: Loads, hour: int) -> DataFrame:
     return delivery_spells(loads).withColumns(validity(start, end)).drop("first", "gone")
 
 
-def replay_merges(loads: Loads, keys: Sequence[str], hour: int) -> DataFrame:
+def replay_merges(loads: Loads, keys: Sequence[str], hour: int, after: int = 0) -> DataFrame:
     """The table that one close/reopen/insert merge per load day builds from nothing.
 
     The rows that a key has on its first day are the only ones it ever gets, since all later changes
     match them; they are closed and reopened together. A row with a null key matches nothing, so
-    each of its spells adds a row that stays open. Keys are dense and follow the order of insertion.
+    each of its spells adds a row that stays open. Keys count on from ``after``, without gaps and
+    in the order of insertion.
     """
     columns, sets = loads.feed.columns, DaySets(len(loads.days))
     delivered = materialize(delivery_spells(loads), "delivery-spells")
@@ -117,7 +118,7 @@ def replay_merges(loads: Loads, keys: Sequence[str], hour: int) -> DataFrame:
         .withColumns(validity(start, at_hour(loads.day_at(F.col("state.closed")), hour)))
         .select("first", *columns, *VALIDITY.names)
     )
-    return with_dense_keys(rows, ["first", *columns], after=0).drop("first")
+    return with_dense_keys(rows, ["first", *columns], after).drop("first")
 
 
 def replay_refreshes(loads: Loads, parents: Loads) -> DataFrame:

@@ -49,23 +49,20 @@ def version_changes(
     )
 
 
-def close_versions(
-    history: DataFrame, changes: DataFrame, columns: Sequence[str], now: Column
-) -> DataFrame:
-    """Close the current rows that a delete equals; returns all rows with their ``outcome``."""
+def superseded(history: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The current rows that a delete equals."""
     spared = F.max(SPARED_KEY) if SPARED_KEY in changes.columns else F.lit(None).cast("bigint")
-    deletes = (
-        changes.where(is_delete())
-        .groupBy(*columns)
-        .agg(F.count("*").alias("deletes"), spared.alias(SPARED_KEY))
-    )
-    is_spared = F.col(SURROGATE_KEY).eqNullSafe(F.col(SPARED_KEY))
-    closes = is_current() & F.col("deletes").isNotNull() & ~is_spared
-    return (
-        lookup(history, deletes, columns, null_safe=True)
-        .withColumns({**restamped(now, closes), OUTCOME: F.when(closes, CLOSED).otherwise(KEPT)})
-        .drop("deletes", SPARED_KEY)
-    )
+    deletes = changes.where(is_delete()).groupBy(*columns).agg(spared.alias(SPARED_KEY))
+    deleted = lookup(history.where(is_current()), deletes, columns, "inner", null_safe=True)
+    return deleted.where(~F.col(SURROGATE_KEY).eqNullSafe(F.col(SPARED_KEY))).drop(SPARED_KEY)
+
+
+def close_versions(history: DataFrame, closing: DataFrame, now: Column) -> DataFrame:
+    """Close the rows that have the keys of ``closing``; returns all rows with their ``outcome``."""
+    keys = closing.select(SURROGATE_KEY, F.lit(CLOSED).alias(OUTCOME)).distinct()
+    closes = F.col(OUTCOME).isNotNull()
+    closed = history.join(keys, SURROGATE_KEY, "left").withColumns(restamped(now, closes))
+    return closed.fillna({OUTCOME: KEPT})
 
 
 def continue_versions(

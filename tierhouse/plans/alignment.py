@@ -14,7 +14,7 @@ from tierhouse.functions.logic import all_present
 from tierhouse.operators.changes import is_insert
 from tierhouse.operators.facts import resolve_latest_keys, with_members
 from tierhouse.operators.loads import greatest_per_key
-from tierhouse.operators.versions import close_versions, version_changes
+from tierhouse.operators.versions import superseded, version_changes
 from tierhouse.plans.history import HistoryRun, read_dimensions
 from tierhouse.plans.rules import NET_CHANGES, Rules
 from tierhouse.plans.staging import staged_loads
@@ -28,7 +28,8 @@ def align_dimension(warehouse: Warehouse, dimension: Dimension, run_time: dateti
 
     Of an id's rows, the one loaded last wins, then the greatest.
     """
-    run, loads = HistoryRun(warehouse, dimension, run_time), staged_loads(warehouse, dimension.feed)
+    run = HistoryRun.begin(warehouse, dimension, run_time)
+    loads = staged_loads(warehouse, dimension.feed)
     if not loads.days:
         return run.untouched()
     key, *attributes = columns = dimension.feed.columns
@@ -36,7 +37,7 @@ def align_dimension(warehouse: Warehouse, dimension: Dimension, run_time: dateti
     extract = greatest_per_key(identified, [key], [LOADED_AT, *attributes])
     changes = materialize(version_changes(live, extract, columns, close_copies=True), "versions")
     new = changes.where(is_insert()).select(*columns)
-    return run.commit_versions(close_versions(live, changes, columns, run.now), new)
+    return run.commit_versions(superseded(live, changes, columns), new)
 
 
 def align_sales(warehouse: Warehouse, run_time: datetime, rules: Rules = NET_CHANGES) -> DataFrame:
@@ -47,7 +48,7 @@ def align_sales(warehouse: Warehouse, run_time: datetime, rules: Rules = NET_CHA
     """
     if rules.versioned:
         raise ValueError("versioned sales follow every extract already")
-    run = HistoryRun(warehouse, SALES_HISTORY, run_time, rules)
+    run = HistoryRun.begin(warehouse, SALES_HISTORY, run_time, rules)
     loads = staged_loads(warehouse, SALES)
     if not loads.days:
         return run.untouched()
@@ -55,6 +56,6 @@ def align_sales(warehouse: Warehouse, run_time: datetime, rules: Rules = NET_CHA
     live = materialize(with_members(run.live_rows(), dimensions, ids), "live-sales")
     extract = loads.newest().where(all_present([SALES.id, *ids]))
     changes = materialize(version_changes(live, extract, SALES.columns), "versions")
-    stored = close_versions(live, changes, SALES.columns, run.now).drop(*ids)
+    closing = superseded(live, changes, SALES.columns)
     new = resolve_latest_keys(changes.where(is_insert()), dimensions, "inner")
-    return run.commit_versions(stored, new.select(*SALES_HISTORY.attributes))
+    return run.commit_versions(closing, new.select(*SALES_HISTORY.attributes))

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.clock import loaded_on
 from tierhouse.operators.changes import snapshot_changes
 from tierhouse.operators.loads import Loads
 from tierhouse.operators.refresh import (
@@ -21,16 +20,18 @@ from tierhouse.operators.refresh import (
     insert_unseen,
     replace_snapshot,
 )
+from tierhouse.plans.bookmark import Bookmark, newest_parts
 from tierhouse.plans.rules import NET_CHANGES, Rules
 from tierhouse.plans.staging import staged_loads
 from tierhouse.schemas import ACTION, CUSTOMERS, DELETE, DIMDATES, FEEDS, INSERT, SALES, Feed, Table
 from tierhouse.session import in_parallel
-from tierhouse.sources.warehouse import LogEntry, Part, Update, Warehouse
+from tierhouse.sources.warehouse import Batch, LogEntry, Update, Warehouse
 
 COUNTS = ("rows_before", "inserted", "deleted", "rows_after")
-# The staged sales that the latest refresh kept out of bronze for want of their customer.
+# The sales of the last extract that are kept out of bronze for want of their customer.
 ORPHANED_SALES = Table("sales_orphaned", SALES.staging.schema)
-_UNCHANGED, _TURNED_AWAY = "UNCHANGED", "TURNED_AWAY"
+UNCHANGED, _TURNED_AWAY, _EVICTED = "UNCHANGED", "TURNED_AWAY", "EVICTED"
+_OFFERED = "offered"
 
 
 class CutExtractError(RuntimeError):
@@ -38,7 +39,11 @@ class CutExtractError(RuntimeError):
 
 
 def run_bronze(
-    warehouse: Warehouse, run_date: date, rules: Rules = NET_CHANGES, feeds: Sequence[Feed] = FEEDS
+    warehouse: Warehouse,
+    run_date: date,
+    rules: Rules = NET_CHANGES,
+    feeds: Sequence[Feed] = FEEDS,
+    staged: Mapping[Feed, Loads] | None = None,
 ) -> None:
     """Refresh the bronze tables of ``feeds``, creating those that are missing.
 
@@ -50,23 +55,26 @@ def run_bronze(
 
     def refresh_in_order(chain: Sequence[Feed]) -> None:
         for feed in chain:
-            refresh_table(warehouse, feed, run_date, rules)
+            refresh_table(warehouse, feed, run_date, rules, (staged or {}).get(feed))
 
     in_parallel(warehouse.spark, [partial(refresh_in_order, chain) for chain in chains if chain])
 
 
-def refresh_table(warehouse: Warehouse, feed: Feed, run_date: date, rules: Rules) -> DataFrame:
+def refresh_table(
+    warehouse: Warehouse, feed: Feed, run_date: date, rules: Rules, loads: Loads | None = None
+) -> DataFrame:
     """Bring one bronze table to its newest load day, queue the changes for silver and return it.
 
     The commit remembers which folders it was made from. If they are still the same, a repeated run
-    does nothing, and so does a later day's, unless the rules make every refresh count.
+    does nothing, and so does a later day's, unless the rules make every refresh count. ``loads`` can
+    stand in for staging as it was earlier.
     """
-    loads, mark = staged_loads(warehouse, feed), f"bronze/{feed.name}"
-    sources = _newest_parts(warehouse, loads)
+    loads, mark = loads or staged_loads(warehouse, feed), progress_mark(feed)
+    sources = newest_parts(warehouse, loads)
     orphans = rules.orphans if feed == SALES else Orphans.KEEP
     if orphans is not Orphans.KEEP:
         sources += warehouse.parts(CUSTOMERS.bronze)
-    inputs = [rules.row_level, orphans.value, *(part.path for part in sources)]
+    inputs = [rules.row_level, orphans.value, loads.last_load, *(part.path for part in sources)]
 
     last = warehouse.mark(mark, {})
     unchanged = last.get("inputs") == inputs
@@ -76,21 +84,28 @@ def refresh_table(warehouse: Warehouse, feed: Feed, run_date: date, rules: Rules
         rows = last["rows"]
         update, counts = Update(), dict(zip(COUNTS, (rows, 0, 0, rows)), entered=0, left=0)
     else:
-        bronze = warehouse.read(feed.bronze)
-        if orphans is Orphans.NOT_IN or (orphans is Orphans.DROP and loads.days):
-            refreshed = _refresh_sales(bronze, loads, warehouse.read(CUSTOMERS.bronze), rules)
+        was_delivered = loads.days or last.get("day")
+        if orphans is Orphans.NOT_IN or (orphans is Orphans.DROP and was_delivered):
+            refreshed = _refresh_sales(warehouse, loads, rules)
         else:
-            refreshed = _refresh(bronze, loads, rules)
-        update, counts = _write_refresh(warehouse, feed, refreshed)
+            refreshed = _refresh(warehouse.read(feed.bronze), loads, rules)
+        update, batch = write_refresh(warehouse, feed, refreshed)
+        counts = batch.metrics
     before, after = counts["rows_before"], counts["rows_after"]
     if after < before * (1 - rules.max_shrink):
         raise CutExtractError(f"{feed.bronze.name} would shrink from {before} to {after} rows")
-    progress = {"inputs": inputs, "run_date": run_date, "rows": after}
+    day = loads.newest_day or last.get("day")
+    progress = {"inputs": inputs, "run_date": run_date, "rows": after, "day": day}
     log = [LogEntry(run_date, "bronze", feed.name, counts)]
     warehouse.commit(update, Update(marks={mark: progress}, log=log))
     return warehouse.read(feed.bronze)
 
 
+def progress_mark(feed: Feed) -> str:
+    """The mark that says what the feed's bronze table was made from, and of which load ``day``."""
+    return f"bronze/{feed.name}"
+
+
 def seed_table(warehouse: Warehouse, loads: Loads, rules: Rules) -> None:
     """Fill a missing bronze table from ``loads`` that silver reflects; no changes are queued."""
     bronze = loads.feed.bronze
@@ -105,32 +120,21 @@ def queue_snapshot_changes(warehouse: Warehouse, feed: Feed) -> None:
     That extract's folders are remembered, not copied. So a repeated run queues nothing, and neither
     a skipped run nor a further load on the same day loses a change.
     """
-    loads, seen = staged_loads(warehouse, feed), Table(f"{feed.name}_queued", feed.staging.schema)
-    newest, seen_day = _newest_parts(warehouse, loads), warehouse.mark(seen.name)
-    if not loads.days or (seen_day, warehouse.parts(seen)) == (str(loads.newest_day), newest):
+    loads = staged_loads(warehouse, feed)
+    bookmark = Bookmark(warehouse, loads, f"{feed.name}_queued")
+    if not loads.days or bookmark.is_current():
         return
-    if seen_day:
-        before = warehouse.read(seen).where(loaded_on(date.fromisoformat(seen_day)))
-    else:
-        before = loads.previous()
+    seen = bookmark.extract()
+    before = loads.previous() if seen is None else seen
     batch = warehouse.write(feed.changes, snapshot_changes(before, loads.newest(), feed.columns))
-    marks = {seen.name: loads.newest_day}
-    warehouse.commit(Update({seen: newest}, append={feed.changes: batch.parts}, marks=marks))
+    warehouse.commit(bookmark.moved(), Update(append={feed.changes: batch.parts}))
 
 
-def _newest_parts(warehouse: Warehouse, loads: Loads) -> list[Part]:
-    """The staging folders that may hold rows of the newest load day."""
-    labels = (None, str(loads.newest_day))
-    return [part for part in warehouse.parts(loads.feed.staging) if part.label in labels]
-
-
-def _write_refresh(
-    warehouse: Warehouse, feed: Feed, refreshed: DataFrame
-) -> tuple[Update, dict[str, int]]:
+def write_refresh(warehouse: Warehouse, feed: Feed, refreshed: DataFrame) -> tuple[Update, Batch]:
     """Write a refresh once; the folder of inserted rows serves both the table and its change set.
 
-    Returns the update to commit and its counts. ``inserted`` and ``deleted`` include the rows that
-    the same refresh both added and removed; ``entered`` and ``left`` are the queued changes.
+    Returns the update to commit and the write. Of its counts, ``inserted`` and ``deleted`` include
+    the rows that the refresh both added and removed; ``entered`` and ``left`` are queued changes.
     """
     enters, leaves = f"{STAYS} AND NOT {HELD}", f"{HELD} AND NOT {STAYS}"
     action = F.expr(f"CASE WHEN {enters} THEN '{INSERT}' WHEN {leaves} THEN '{DELETE}' END")
@@ -142,19 +146,22 @@ def _write_refresh(
         "entered": enters,
         "left": leaves,
     }
+    label = f"coalesce({ACTION}, if({STAYS}, '{UNCHANGED}', '{_TURNED_AWAY}'))"
+    if _OFFERED in refreshed.columns:
+        label = f"if({_OFFERED} AND {leaves}, '{_EVICTED}', {label})"
     batch = warehouse.write(
         feed.bronze,
         refreshed.withColumn(ACTION, action),
-        label=F.expr(f"coalesce({ACTION}, if({STAYS}, '{_UNCHANGED}', '{_TURNED_AWAY}'))"),
+        label=F.expr(label),
         **{name: F.expr(f"count_if({condition})") for name, condition in counted.items()},
     )
-    tables = {feed.bronze: batch.labelled(_UNCHANGED, INSERT)}
+    tables = {feed.bronze: batch.labelled(UNCHANGED, INSERT)}
     if feed == SALES:
-        tables[ORPHANED_SALES] = batch.labelled(_TURNED_AWAY)
-    changes = {feed.changes: batch.labelled(INSERT, DELETE)}
+        tables[ORPHANED_SALES] = batch.labelled(_TURNED_AWAY, _EVICTED)
+    changes = {feed.changes: batch.labelled(INSERT, DELETE, _EVICTED)}
     # The calendar has no silver table to drain its queue, so only its last change set is kept.
     update = Update(tables | changes) if feed == DIMDATES else Update(tables, append=changes)
-    return update, dict(batch.metrics)
+    return update, batch
 
 
 def _refresh(bronze: DataFrame, loads: Loads, rules: Rules) -> DataFrame:
@@ -162,15 +169,19 @@ def _refresh(bronze: DataFrame, loads: Loads, rules: Rules) -> DataFrame:
         return replace_snapshot(bronze, loads)
     if loads.feed == DIMDATES:
         return append_newest(bronze, loads)
-    return insert_unseen(bronze, loads, compare_load_time=loads.feed != SALES)
+    return insert_unseen(bronze, loads, loads.feed != SALES, rules.null_safe, rules.dedupe_first)
 
 
-def _refresh_sales(
-    bronze: DataFrame, loads: Loads, customers: DataFrame, rules: Rules
-) -> DataFrame:
+def _refresh_sales(warehouse: Warehouse, loads: Loads, rules: Rules) -> DataFrame:
+    bronze, customers = warehouse.read(SALES.bronze), warehouse.read(CUSTOMERS.bronze)
     refreshed, sources = _refresh(bronze, loads, rules), bronze.union(loads.newest())
     if not rules.row_level:
-        return drop_orphans(refreshed, CUSTOMERS.id, customers, rules.orphans, sources)
+        if not loads.days:
+            # The last extract has expired from staging, but lives on as bronze and its orphans.
+            flags = {HELD: F.lit(False), STAYS: F.lit(True)}
+            refreshed = sources = refreshed.union(warehouse.read(ORPHANED_SALES).withColumns(flags))
+        offered = refreshed.withColumn(_OFFERED, F.col(STAYS))
+        return drop_orphans(offered, CUSTOMERS.id, customers, rules.orphans, sources)
     # Here all of yesterday's rows expire. They come straight from the scan and skip the join.
     checked = drop_orphans(refreshed.where(STAYS), CUSTOMERS.id, customers, rules.orphans, sources)
     return checked.union(refreshed.where(f"NOT {STAYS}"))

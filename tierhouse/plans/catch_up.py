@@ -8,14 +8,41 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.clock import SILVER_HOUR_LOCAL, at_hour
+from tierhouse.functions.logic import named
+from tierhouse.functions.validity import is_current, restamped
 from tierhouse.operators.loads import Loads
 from tierhouse.operators.refresh import insert_after_every_load
-from tierhouse.operators.series import daily_turnover, early_arrivals, replay_refreshes
-from tierhouse.plans.bronze import refresh_table
+from tierhouse.operators.series import (
+    daily_turnover,
+    early_arrivals,
+    replay_merges,
+    replay_refreshes,
+)
+from tierhouse.operators.skew import lookup
+from tierhouse.plans.bookmark import Bookmark
+from tierhouse.plans.bronze import progress_mark, refresh_table
+from tierhouse.plans.history import keyed_update, last_key, merge_metrics, storage_label
+from tierhouse.plans.repairs import repoint_sales
 from tierhouse.plans.rules import LEGACY
 from tierhouse.plans.staging import staged_loads
-from tierhouse.schemas import CUSTOMERS, DATE, DIMENSIONS, LOADED_AT, SALES, Feed, Table, record
-from tierhouse.session import in_parallel
+from tierhouse.schemas import (
+    ACTION,
+    CUSTOMERS,
+    DATE,
+    DELETE,
+    DIMENSIONS,
+    INSERT,
+    LOADED_AT,
+    SALES,
+    SALES_HISTORY,
+    SURROGATE_KEY,
+    Dimension,
+    Feed,
+    Table,
+    record,
+)
+from tierhouse.session import in_parallel, materialize
 from tierhouse.sources.warehouse import Update, Warehouse
 
 # Staged sales whose customer, product and store have not yet been known on the same day.
@@ -37,15 +64,59 @@ def refresh_after_every_load(warehouse: Warehouse, feed: Feed, run_date: date) -
 def rebuild_sales_bronze(warehouse: Warehouse) -> DataFrame:
     """Replace sales bronze by what one legacy refresh per load day makes of an empty table.
 
-    Returns the rows that each of those refreshes would have inserted, deleted and left.
+    Its difference from the old table is queued for silver in the same commit. Returns the rows that
+    each of those refreshes would have inserted, deleted and left.
     """
     sales, customers = _all_loads(warehouse, SALES, CUSTOMERS)
     fate = F.when(F.col("present").endswith("1"), "present").otherwise("gone")
-    traces = warehouse.write(SALES.bronze, replay_refreshes(sales, customers), label=fate)
-    warehouse.commit(Update({SALES.bronze: traces.labelled("present")}))
+    inserts = replay_refreshes(sales, customers).withColumn(ACTION, F.lit(INSERT))
+    traces = warehouse.write(SALES.bronze, inserts, label=fate)
+    changes = present = traces.labelled("present")
+    if warehouse.parts(SALES.bronze):
+        if not sales.days:
+            raise LookupError(f"{SALES.staging.name} holds no load to rebuild bronze from")
+        deletes = warehouse.read(SALES.bronze).withColumn(ACTION, F.lit(DELETE))
+        differences = (
+            deletes.union(warehouse.read(SALES.changes, present))
+            .groupBy(*SALES.columns)
+            .agg(*named(loaded_at=f"max({LOADED_AT})", actions=f"collect_set({ACTION})"))
+            .where("size(actions) = 1")
+            .selectExpr(*SALES.bronze.columns, f"actions[0] AS {ACTION}")
+        )
+        changes = warehouse.write(SALES.changes, differences).parts
+    progress = {progress_mark(SALES): {"day": sales.newest_day}}
+    warehouse.commit(Update({SALES.bronze: present}, {SALES.changes: changes}, progress))
     return daily_turnover(traces.read(), sales)
 
 
+def rebuild_dimension(warehouse: Warehouse, dim: Dimension) -> DataFrame:
+    """Replace a dimension by what one merge per load day makes of an empty table; returns that.
+
+    The new keys follow the old ones. In the same commit, sales move to the new row with the values
+    of their old one; an old row without such a successor stays for them, closed. The queued changes
+    count as consumed, since the rebuilt table reflects the newest load.
+    """
+    feed, table, loads = dim.feed, dim.table, staged_loads(warehouse, dim.feed)
+    if warehouse.parts(table) and not loads.days:
+        raise LookupError(f"{feed.staging.name} holds no load to rebuild {table.name} from")
+    after = last_key(warehouse, table)
+    replayed = replay_merges(loads, dim.match.keys, SILVER_HOUR_LOCAL, after)
+    rebuilt = warehouse.write(table, replayed, storage_label(), **merge_metrics(after))
+    parts, moved = rebuilt.parts, Update()
+    if warehouse.parts(table) and warehouse.parts(SALES_HISTORY.table):
+        newest = rebuilt.read().groupBy(*feed.columns).agg(F.max(SURROGATE_KEY).alias("new_key"))
+        old = materialize(lookup(warehouse.read(table), newest, feed.columns, null_safe=True), "old")
+        moved = repoint_sales(warehouse, {dim: old.select(SURROGATE_KEY, "new_key").dropna()})
+        needed = warehouse.read(SALES_HISTORY.table).select(dim.foreign_key).distinct()
+        end = F.greatest("start_time", at_hour(loads.day_at(F.lit(0)), SILVER_HOUR_LOCAL))
+        left = old.where("new_key IS NULL").join(needed.toDF(SURROGATE_KEY), SURROGATE_KEY, "semi")
+        closed = left.withColumns(restamped(end, is_current()))
+        parts = parts + warehouse.write(table, closed, storage_label()).parts
+    consumed = Update({feed.changes: []}), Bookmark(warehouse, loads, f"{feed.name}_queued").moved()
+    warehouse.commit(keyed_update(table, parts, rebuilt.metrics["last_key"]), moved, *consumed)
+    return rebuilt.read()
+
+
 def park_early_sales(warehouse: Warehouse) -> DataFrame:
     """Fill ``PARKED_SALES``; returns those and the sales that were parked but are released."""
     sales, *parents = _all_loads(warehouse, SALES, *(dim.feed for dim in DIMENSIONS))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from enum import Enum
 from functools import partial
@@ -16,7 +17,7 @@ from tierhouse.plans.bronze import run_bronze
 from tierhouse.plans.history import read_dimensions, stored_table
 from tierhouse.plans.rules import NET_CHANGES, Rules
 from tierhouse.plans.silver import merge_dimensions, merge_queued, run_silver
-from tierhouse.plans.staging import run_staging
+from tierhouse.plans.staging import Delivery, load_ahead, run_staging
 from tierhouse.schemas import (
     BRONZE_TABLES,
     DIMENSIONS,
@@ -55,7 +56,7 @@ def create_tables(warehouse: Warehouse, rules: Rules = NET_CHANGES) -> None:
 
 def run_day(
     warehouse: Warehouse,
-    drop: Drop,
+    drop: Drop | Delivery,
     run_date: date,
     rules: Rules = NET_CHANGES,
     stop_after: Step = Step.SALES,
@@ -87,9 +88,14 @@ def run_deliveries(
     warehouse: Warehouse, drop: Drop, rules: Rules = NET_CHANGES, before: date = date.max
 ) -> None:
     """Run every day on which a file of the drop is due, resuming at the latest run."""
-    for run_date in delivery_dates(drop):
-        if run_date < before:
-            run_day(warehouse, drop, run_date, rules)
+    run_days(warehouse, drop, (day for day in delivery_dates(drop) if day < before), rules)
+
+
+def run_days(warehouse: Warehouse, drop: Drop, run_dates: Iterable[date], rules: Rules) -> None:
+    """Run those of ``run_dates`` that aren't over, in order. Their files are parsed together."""
+    if due := sorted(day for day in set(run_dates) if day >= latest_run(warehouse)):
+        for run_date, delivery in zip(due, load_ahead(warehouse, drop, due, rules.bad_records)):
+            run_day(warehouse, delivery, run_date, rules)
 
 
 def delivery_dates(drop: Drop) -> list[date]:

@@ -1,9 +1,13 @@
-"""What all jobs on a silver table share: its clock, its key sequence and the way it is stored."""
+"""What all jobs on a silver table share: its clock, its key sequence and the way it is stored.
+
+A table lies in folders by whether rows are current and by ranges of their keys, which follow the
+order of arrival. A job finds from a few columns which folders it changes, and rewrites only those.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,14 +17,43 @@ from tierhouse.functions.clock import instant, wall_clock
 from tierhouse.functions.validity import is_current
 from tierhouse.operators.facts import Dimensions
 from tierhouse.operators.frames import union_all
+from tierhouse.operators.intervals import to_wall_clock
 from tierhouse.operators.keys import greatest_key
 from tierhouse.operators.merge import CLOSED, INSERTED, KEPT, OUTCOME, open_rows
+from tierhouse.operators.versions import close_versions
 from tierhouse.plans.rules import NET_CHANGES, Rules
-from tierhouse.schemas import DIMENSIONS, SALES, SALES_WITH_IDS, SURROGATE_KEY, History, Table
-from tierhouse.sources.warehouse import LogEntry, Part, Update, Warehouse
+from tierhouse.schemas import (
+    DIMENSIONS,
+    PRODUCTS,
+    SALES,
+    SALES_HISTORY,
+    SALES_WITH_IDS,
+    SURROGATE_KEY,
+    History,
+    Match,
+    Table,
+)
+from tierhouse.session import in_parallel
+from tierhouse.sources.warehouse import (
+    FOLDER,
+    Batch,
+    LogEntry,
+    Part,
+    Update,
+    Warehouse,
+    parts_holding,
+    parts_named,
+    without,
+)
+
+KEYS_PER_FOLDER = 1 << 26
+ON_WALL_CLOCK = "wall_clock/sales"
 
 _LIVE, _SETTLED = "live", "settled"
 
+# Turns the rows of some folders into the rows that replace them.
+Change = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class HistoryRun:
@@ -29,7 +62,16 @@ class HistoryRun:
     warehouse: Warehouse
     history: History
     run_time: datetime
-    rules: Rules = NET_CHANGES
+    rules: Rules
+
+    @classmethod
+    def begin(
+        cls, warehouse: Warehouse, history: History, run_time: datetime, rules: Rules = NET_CHANGES
+    ) -> HistoryRun:
+        """Start the work, after bringing stored sales to the clock that the rules ask for."""
+        if history.feed == SALES and not rules.facts_in_utc and not rules.versioned:
+            move_sales_to_wall_clock(warehouse)
+        return cls(warehouse, history, run_time, rules)
 
     @property
     def is_sales(self) -> bool:
@@ -39,42 +81,74 @@ class HistoryRun:
     def table(self) -> Table:
         return stored_table(self.history, self.rules)
 
+    @property
+    def match(self) -> Match:
+        """How changes find their rows under these rules."""
+        match = self.history.match
+        if self.rules.match_price and self.history.feed == PRODUCTS:
+            match = Match((PRODUCTS.id, "price"))
+        return replace(match, required=(), null_safe=True) if self.rules.null_safe else match
+
+    @property
+    def in_utc(self) -> bool:
+        """Sales that were once put on the wall clock stay on it under any rules."""
+        return self.is_sales and self.rules.facts_in_utc and not self.warehouse.mark(ON_WALL_CLOCK)
+
     @property
     def now(self) -> Column:
         """The run time on this table's clock."""
-        utc = instant(self.run_time)
-        return utc if self.is_sales and self.rules.facts_in_utc else wall_clock(utc)
+        return instant(self.run_time) if self.in_utc else wall_clock(instant(self.run_time))
 
     def untouched(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """The table, or some ``parts`` of it, with the outcome that nothing happened."""
         return self.warehouse.read(self.table, parts).withColumn(OUTCOME, F.lit(KEPT))
 
     def live_rows(self) -> DataFrame:
-        """At least the current rows; those that :meth:`commit_versions` settled are not read."""
+        """At least the current rows, with their folder. Folders without any are not read."""
         parts = self.warehouse.parts(self.table)
-        return self.warehouse.read(self.table, [part for part in parts if part.label != _SETTLED])
-
-    def commit_versions(self, live: DataFrame, new: DataFrame, *also: Update) -> DataFrame:
-        """Replace the ``live`` rows and open versions for ``new``; returns the whole table.
-
-        Closed versions go to folders of their own, which later versioned merges leave alone.
-        """
-        after = last_key(self.warehouse, self.table)
-        settled = [part for part in self.warehouse.parts(self.table) if part.label == _SETTLED]
-        batch = self.warehouse.write(
-            self.table,
-            union_all([live, open_rows(new, self.now, after)]),
-            label=F.when(is_current(), _LIVE).otherwise(_SETTLED),
-            **merge_metrics(after, CLOSED, INSERTED),
-        )
-        self.commit(settled + batch.parts, batch.metrics, *also)
-        return batch.read().unionByName(self.untouched(settled))
-
-    def commit(self, parts: Sequence[Part], counts: Mapping[str, int], *also: Update) -> None:
-        """Make ``parts`` the table and log the ``counts`` of :func:`merge_metrics`."""
+        live = [part for part in parts if not (part.label or "").startswith(_SETTLED)]
+        return self.warehouse.located(self.table, live)
+
+    def rewrite(self, folders: Sequence[str], change: Change) -> tuple[list[Part], list[Batch]]:
+        """Write what ``change`` makes of ``folders``; returns the other parts and that write."""
+        parts = self.warehouse.parts(self.table)
+        if not (hit := parts_named(parts, folders)):
+            return parts, []
+        changed = change(self.warehouse.read(self.table, hit)).select(*self.table.columns, OUTCOME)
+        return without(parts, hit), [self.warehouse.write(self.table, changed, storage_label())]
+
+    def insert(self, rows: DataFrame, after: int) -> Batch:
+        """Write ``rows`` as current versions with keys above ``after``."""
+        opened, metrics = open_rows(rows, self.now, after), merge_metrics(after, INSERTED)
+        return self.warehouse.write(self.table, opened, storage_label(), **metrics)
+
+    def commit_versions(self, closing: DataFrame, new: DataFrame, *also: Update) -> DataFrame:
+        """Close ``closing``, which are some :meth:`live_rows`, and open versions for ``new``."""
+
+        def close() -> tuple[list[Part], list[Batch], int]:
+            measures = {"folders": F.collect_set(FOLDER), CLOSED: F.count("*")}
+            hits = self.warehouse.write(self.table, closing.select(SURROGATE_KEY, FOLDER), **measures)
+            rewritten = self.rewrite(
+                hits.metrics["folders"], lambda rows: close_versions(rows, hits.read(), self.now)
+            )
+            return *rewritten, hits.metrics[CLOSED]
+
+        def add() -> Batch:
+            return self.insert(new, last_key(self.warehouse, self.table))
+
+        (kept, changed, closed), added = in_parallel(self.warehouse.spark, [close, add])
+        return self.commit(kept, [*changed, added], {CLOSED: closed, **added.metrics}, *also)
+
+    def commit(
+        self, kept: list[Part], written: Sequence[Batch], counts: Mapping[str, int], *also: Update
+    ) -> DataFrame:
+        """Make these the table and log the ``counts``; returns all rows with their outcome."""
+        parts = kept + [part for batch in written for part in batch.parts]
         log = [LogEntry(self.run_time.date(), "silver", self.history.name, counts)]
-        written = keyed_update(self.table, parts, counts["last_key"])
-        self.warehouse.commit(written, Update(log=log), *also)
+        clock = {ON_WALL_CLOCK: not self.in_utc} if self.is_sales else {}
+        table = keyed_update(self.table, parts, counts["last_key"])
+        self.warehouse.commit(table, Update(marks=clock, log=log), *also)
+        return union_all([self.untouched(kept), *(batch.read() for batch in written)])
 
 
 def read_dimensions(warehouse: Warehouse) -> Dimensions:
@@ -87,6 +161,40 @@ def stored_table(history: History, rules: Rules) -> Table:
     return SALES_WITH_IDS if rules.versioned and history.feed == SALES else history.table
 
 
+def sales_table(warehouse: Warehouse) -> Table:
+    """The silver sales as this warehouse stores them."""
+    return SALES_HISTORY.table if warehouse.accepts(SALES_HISTORY.table) else SALES_WITH_IDS
+
+
+def on_sales_clock(warehouse: Warehouse, utc: Column) -> Column:
+    """A UTC time on the clock of the stored sales."""
+    return wall_clock(utc) if warehouse.mark(ON_WALL_CLOCK) else utc
+
+
+def move_sales_to_wall_clock(warehouse: Warehouse) -> None:
+    """Convert the sales' validity times from UTC, once. All later jobs follow the new clock."""
+    table = SALES_HISTORY.table
+    if not warehouse.mark(ON_WALL_CLOCK):
+        batch = warehouse.write(table, to_wall_clock(warehouse.read(table)), storage_label())
+        warehouse.commit(Update({table: batch.parts}, marks={ON_WALL_CLOCK: True}))
+
+
+def storage_label(kind: str | None = None) -> Column:
+    """The folder of a row: its ``kind``, by default whether it is current, and its key range."""
+    prefix = F.lit(kind) if kind else F.when(is_current(), _LIVE).otherwise(_SETTLED)
+    return F.concat_ws("-", prefix, F.expr(f"{SURROGATE_KEY} DIV {KEYS_PER_FOLDER}"))
+
+
+def rewrite_folders(warehouse: Warehouse, table: Table, hits: DataFrame, change: Change) -> Update:
+    """Apply ``change`` to the folders that hold ``hits``. No key that it drops is used again."""
+    parts = warehouse.parts(table)
+    if not (hit := parts_holding(parts, hits)):
+        return Update()
+    changed = change(warehouse.read(table, hit)).select(*table.columns)
+    batch = warehouse.write(table, changed, storage_label())
+    return keyed_update(table, without(parts, hit) + batch.parts, last_key(warehouse, table))
+
+
 def merge_metrics(after: int, *outcomes: str) -> dict[str, Column]:
     """Measures for a write: its rows per outcome, and a ``last_key`` of at least ``after``."""
     counts = {name: F.expr(f"count_if({OUTCOME} = '{name}')") for name in outcomes}

@@ -13,7 +13,7 @@ from tierhouse.operators.checks import row_checksum
 from tierhouse.operators.facts import with_members
 from tierhouse.operators.frames import stack, union_all
 from tierhouse.plans.bronze import seed_table
-from tierhouse.plans.daily import delivery_dates, run_day
+from tierhouse.plans.daily import delivery_dates, run_days
 from tierhouse.plans.history import read_dimensions
 from tierhouse.plans.rules import LEGACY
 from tierhouse.plans.staging import staged_loads
@@ -44,8 +44,8 @@ def replay_legacy(warehouse: Warehouse, drop: Drop, first_run: date) -> None:
 
     missing = [feed for feed in FEEDS if not warehouse.has(feed.bronze)]
     in_parallel(warehouse.spark, [partial(restore, feed) for feed in missing])
-    for run_date in sorted({first_run, *(day for day in delivery_dates(drop) if day > first_run)}):
-        run_day(warehouse, drop, run_date, LEGACY)
+    later = (day for day in delivery_dates(drop) if day > first_run)
+    run_days(warehouse, drop, [first_run, *later], LEGACY)
 
 
 def fingerprints(warehouse: Warehouse) -> DataFrame:

@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tierhouse.operators.facts import Dimensions, fill_missing_keys, rekey_stale
-from tierhouse.operators.intervals import repair_intervals, to_wall_clock
-from tierhouse.plans.history import read_dimensions
-from tierhouse.schemas import DIMENSIONS, SALES_HISTORY, SALES_WITH_IDS, Dimension
-from tierhouse.session import in_parallel
-from tierhouse.sources.warehouse import Update, Warehouse
-
-_ON_WALL_CLOCK = "wall_clock/sales"
-
-
-def move_sales_to_wall_clock(warehouse: Warehouse) -> DataFrame:
-    """Convert the sales' validity times from UTC, once. Then merge without ``facts_in_utc``."""
-    table = SALES_HISTORY.table
-    if not warehouse.mark(_ON_WALL_CLOCK):
-        batch = warehouse.write(table, to_wall_clock(warehouse.read(table)))
-        warehouse.commit(Update({table: batch.parts}, marks={_ON_WALL_CLOCK: True}))
-    return warehouse.read(table)
+from tierhouse.functions.clock import instant, wall_clock
+from tierhouse.operators.facts import Dimensions, fill_missing_keys, follow_moves, rekey_stale
+from tierhouse.operators.intervals import REMOVED, fold_versions, repair_intervals, rolled_back
+from tierhouse.operators.merge import OUTCOME
+from tierhouse.plans.history import (
+    on_sales_clock,
+    read_dimensions,
+    rewrite_folders,
+    sales_table,
+    storage_label,
+)
+from tierhouse.schemas import DIMENSIONS, HISTORIES, SURROGATE_KEY, VALIDITY, Dimension, History
+from tierhouse.session import in_parallel, materialize
+from tierhouse.sources.warehouse import FOLDER, Update, Warehouse
 
 
 def rekey_sales(warehouse: Warehouse) -> DataFrame:
@@ -30,17 +29,85 @@ def rekey_sales(warehouse: Warehouse) -> DataFrame:
 
     Versioned sales that came before their customer, product or store also get their missing keys.
     """
-    table = SALES_HISTORY.table if warehouse.accepts(SALES_HISTORY.table) else SALES_WITH_IDS
+    table = sales_table(warehouse)
     stored, dimensions = warehouse.read(table), read_dimensions(warehouse)
     facts = fill_missing_keys(stored, dimensions) if table is SALES_WITH_IDS else stored
-    return warehouse.save(table, rekey_stale(facts, dimensions, like=stored))
+    return warehouse.save(table, rekey_stale(facts, dimensions, like=stored), storage_label())
 
 
 def repair_dimensions(warehouse: Warehouse) -> Dimensions:
     """Rewrite the dimensions with sound intervals; each row says whether it was ``repaired``."""
 
     def repair(dim: Dimension) -> DataFrame:
-        return warehouse.save(dim.table, repair_intervals(warehouse.read(dim.table), [dim.id]))
+        repaired = repair_intervals(warehouse.read(dim.table), [dim.id])
+        return warehouse.save(dim.table, repaired, storage_label())
 
     repaired = in_parallel(warehouse.spark, [partial(repair, dim) for dim in DIMENSIONS])
     return dict(zip(DIMENSIONS, repaired))
+
+
+def repoint_sales(warehouse: Warehouse, moves: Dimensions) -> Update:
+    """The update that has all sales, current or not, follow ``moves`` (old key, new key)."""
+    table = sales_table(warehouse)
+    keys = warehouse.located(table).select(FOLDER, SURROGATE_KEY, *(d.foreign_key for d in moves))
+    hits = follow_moves(keys, moves).where("moved")
+    return rewrite_folders(warehouse, table, hits, partial(follow_moves, moves=moves))
+
+
+def compact_dimensions(warehouse: Warehouse) -> Dimensions:
+    """Fold equal versions that overlap or touch, and move the sales to the surviving keys.
+
+    All four tables change in one commit. Returns the dimensions with each row's ``merged_rows``.
+    """
+
+    def find_folds(dim: Dimension) -> DataFrame:
+        return materialize(fold_versions(warehouse.read(dim.table), dim.feed.columns), "folds")
+
+    def survivors(dim: Dimension, rows: DataFrame) -> DataFrame:
+        widened = {name: F.coalesce(f"folded.{name}", name) for name in VALIDITY.names}
+        return (
+            rows.join(folds[dim], SURROGATE_KEY, "left")
+            .where(f"survivor IS NULL OR survivor = {SURROGATE_KEY}")
+            .withColumns(widened)
+            .selectExpr(*dim.table.columns, "coalesce(merged_rows, 1) AS merged_rows")
+        )
+
+    def fold(dim: Dimension) -> Update:
+        hits = warehouse.located(dim.table).join(folds[dim], SURROGATE_KEY, "semi")
+        return rewrite_folders(warehouse, dim.table, hits, partial(survivors, dim))
+
+    spark = warehouse.spark
+    folds = dict(zip(DIMENSIONS, in_parallel(spark, [partial(find_folds, d) for d in DIMENSIONS])))
+    moves = {
+        dim: rows.select(SURROGATE_KEY, "survivor").where(f"survivor != {SURROGATE_KEY}")
+        for dim, rows in folds.items()
+    }
+    rewrites = [partial(repoint_sales, warehouse, moves), *(partial(fold, d) for d in DIMENSIONS)]
+    warehouse.commit(*in_parallel(spark, rewrites))
+    return {dim: survivors(dim, rows) for dim, rows in read_dimensions(warehouse).items()}
+
+
+def roll_back(warehouse: Warehouse, point: datetime) -> dict[History, DataFrame]:
+    """Take the four silver tables back to ``point`` (UTC) in one commit, by their stored times.
+
+    A later dimension row that a remaining sale points to is voided, not removed. Returns every row
+    that the tables had, with its ``outcome``. Staging, bronze and the queues stay as they are.
+    """
+    sales, sales_point = sales_table(warehouse), on_sales_clock(warehouse, instant(point))
+    remaining = warehouse.read(sales).where(F.col("start_time") <= sales_point)
+
+    def restore(history: History) -> tuple[Update, DataFrame]:
+        table, back = sales, partial(rolled_back, point=sales_point)
+        if isinstance(history, Dimension):
+            table, local = history.table, wall_clock(instant(point))
+            later = warehouse.read(table).where(F.col("start_time") > local)
+            used = remaining.select(history.foreign_key).toDF(SURROGATE_KEY).distinct()
+            needed = materialize(used.join(later, SURROGATE_KEY, "semi"), "needed-keys")
+            back = partial(rolled_back, point=local, needed=needed)
+        hits, stays = back(warehouse.located(table)).where("changed"), F.col(OUTCOME) != REMOVED
+        update = rewrite_folders(warehouse, table, hits, lambda rows: back(rows).where(stays))
+        return update, back(warehouse.read(table))
+
+    restored = in_parallel(warehouse.spark, [partial(restore, history) for history in HISTORIES])
+    warehouse.commit(*(update for update, _ in restored))
+    return {history: rows for history, (_, rows) in zip(HISTORIES, restored)}

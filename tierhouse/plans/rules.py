@@ -1,4 +1,4 @@
-"""The choices that decide what a warehouse makes of its deliveries, and three sets of them."""
+"""The choices that decide what a warehouse makes of its deliveries, and four sets of them."""
 
 from __future__ import annotations
 
@@ -28,11 +28,17 @@ class Rules:
         versioned: Every change closes a version or opens one. Otherwise changes are matched on a
             key and close, reopen or insert rows.
         facts_in_utc: Sales are stamped in UTC, while dimensions are always on the wall clock.
+            Otherwise stored sales are first moved to the wall clock, on which they then stay.
         fail_on_conflict: Stop if several changes would update one silver row, as a SQL ``MERGE``
             does. Otherwise the delete wins and the row is reported.
         bad_records: How far the damage of one bad record reaches.
         max_shrink: Stop if a bronze table would lose more than this share of its size in one
             refresh. A file that was cut short would otherwise close every row that it lacks.
+        null_safe: Nulls equal each other when bronze recognises a row, when a change finds its
+            silver rows and when a sale finds its members. Changes without an id aren't merged.
+        dedupe_first: A row-level refresh removes copies before it looks at bronze, so that a row
+            sent twice on a day isn't added again by a second refresh.
+        match_price: Products are matched on id and price, so that each price has its own row.
     """
 
     row_level: bool = False
@@ -42,6 +48,9 @@ class Rules:
     fail_on_conflict: bool = False
     bad_records: BadRecords = BadRecords.QUARANTINE
     max_shrink: float = 1.0
+    null_safe: bool = False
+    dedupe_first: bool = False
+    match_price: bool = False
 
 
 # What a hand-written SQL load does, pitfalls included. Use it to prove a migration row by row.
@@ -50,3 +59,7 @@ LEGACY = Rules(row_level=True)
 NET_CHANGES = Rules()
 # Full history on one clock; nothing delivered is lost. The best choice for a new warehouse.
 VERSIONED = Rules(orphans=Orphans.KEEP, versioned=True, facts_in_utc=False)
+# Merges that can run several times a day: a resend piles up no copies, and one clock rules.
+REPEATABLE = Rules(
+    orphans=Orphans.KEEP, facts_in_utc=False, null_safe=True, dedupe_first=True, match_price=True
+)

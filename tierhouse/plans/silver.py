@@ -17,22 +17,23 @@ from tierhouse.operators.changes import cancel_out, compare_rows, is_insert, sti
 from tierhouse.operators.facts import resolve_keys, resolve_latest_keys
 from tierhouse.operators.merge import (
     CLOSED,
-    INSERTED,
     REOPENED,
     is_conflict,
-    open_rows,
+    match_changes,
     unmatched_inserts,
     update_matched,
 )
-from tierhouse.operators.versions import close_versions
-from tierhouse.plans.history import HistoryRun, merge_metrics, read_dimensions
+from tierhouse.operators.versions import superseded
+from tierhouse.plans.history import HistoryRun, last_key, read_dimensions
 from tierhouse.plans.rules import NET_CHANGES, Rules
 from tierhouse.schemas import (
     ACTION,
     BIGINT,
     DIMENSIONS,
+    FLAG,
     SALES,
     SALES_HISTORY,
+    SURROGATE_KEY,
     TEXT,
     TIME,
     History,
@@ -40,7 +41,7 @@ from tierhouse.schemas import (
     record,
 )
 from tierhouse.session import in_parallel, materialize
-from tierhouse.sources.warehouse import Batch, Update, Warehouse
+from tierhouse.sources.warehouse import FOLDER, Batch, Update, Warehouse
 
 # Silver rows that several changes of one merge applied to.
 MERGE_CONFLICTS = Table(
@@ -56,6 +57,7 @@ MERGE_CONFLICTS = Table(
 )
 # Sales changes that found no current row in some dimension.
 UNRESOLVED_SALES = Table("sales_unresolved", record(SALES.schema, change_action=TEXT))
+_CONFLICT = "conflict"
 
 
 class MergeConflictError(RuntimeError):
@@ -82,7 +84,7 @@ def merge_queued(
     warehouse: Warehouse, history: History, run_time: datetime, rules: Rules = NET_CHANGES
 ) -> DataFrame:
     """Merge one table's queued changes. Change sets that have piled up are netted first."""
-    run, feed = HistoryRun(warehouse, history, run_time, rules), history.feed
+    run, feed = HistoryRun.begin(warehouse, history, run_time, rules), history.feed
     queued = warehouse.parts(feed.changes)
     if not queued:
         return run.untouched()
@@ -98,7 +100,7 @@ def retry_unresolved(
     warehouse: Warehouse, run_time: datetime, rules: Rules = NET_CHANGES
 ) -> DataFrame:
     """Merge the sales changes that were set aside, unless bronze shows that they were undone."""
-    run = HistoryRun(warehouse, SALES_HISTORY, run_time, rules)
+    run = HistoryRun.begin(warehouse, SALES_HISTORY, run_time, rules)
     if rules.versioned or not warehouse.parts(UNRESOLVED_SALES):
         return run.untouched()
     if not warehouse.has(SALES.bronze):
@@ -111,54 +113,61 @@ def retry_unresolved(
 def _merge_as_versions(run: HistoryRun, changes: DataFrame, consumed: Update) -> DataFrame:
     columns = run.history.feed.columns
     changes = changes.where(F.col(run.history.id).isNotNull())
-    stored = close_versions(run.live_rows(), changes, columns, run.now)
     new = changes.where(is_insert()).select(*columns)
     if run.is_sales:
         new = resolve_latest_keys(new, read_dimensions(run.warehouse))
-    return run.commit_versions(stored, new, consumed)
+    return run.commit_versions(superseded(run.live_rows(), changes, columns), new, consumed)
 
 
 def _merge_by_key(run: HistoryRun, changes: DataFrame, consumed: Update) -> DataFrame:
-    warehouse, table, keyed = run.warehouse, run.table, changes
+    warehouse, table, null_safe = run.warehouse, run.table, run.rules.null_safe
+    keyed = changes = changes.where(F.col(run.history.id).isNotNull()) if null_safe else changes
     if run.is_sales:
-        keyed = materialize(resolve_keys(changes, read_dimensions(warehouse)), "keyed-changes")
-    stored = warehouse.write(
-        table,
-        update_matched(warehouse.read(table), keyed, run.history.match, run.now),
-        conflicts=F.count_if(is_conflict()),
-        **merge_metrics(0, CLOSED, REOPENED),
-    )
-    reports = {}
-    if conflicts := stored.metrics["conflicts"]:
-        if run.rules.fail_on_conflict:
-            raise MergeConflictError(f"{conflicts} rows of {table.name} match several changes")
-        reports[MERGE_CONFLICTS] = partial(_write_conflicts, run, stored)
+        resolved = resolve_keys(changes, read_dimensions(warehouse), null_safe=null_safe)
+        keyed = materialize(resolved, "keyed-changes")
+    probes = [partial(_write_matches, run, keyed), partial(last_key, warehouse, table)]
+    matches, after = in_parallel(warehouse.spark, probes)
+    counts = dict(matches.metrics)
+    if counts["conflicts"] and run.rules.fail_on_conflict:
+        raise MergeConflictError(f"{counts['conflicts']} rows of {table.name} match several changes")
+
+    unmatched = unmatched_inserts(keyed, matches.read(), run.match)
+    update = partial(update_matched, changes=keyed, match=run.match, now=run.now)
+    writes = [
+        partial(run.rewrite, counts.pop("folders"), update),
+        partial(run.insert, unmatched.select(*run.history.attributes), after),
+    ]
     if run.is_sales:
-        reports[UNRESOLVED_SALES] = partial(_write_unresolved, warehouse, changes, keyed)
-    writes = [partial(_write_inserts, run, keyed, stored), *reports.values()]
-    new, *reported = in_parallel(warehouse.spark, writes)
+        writes.append(partial(_write_unresolved, warehouse, changes, keyed))
+    (kept, changed), new, *unresolved = in_parallel(warehouse.spark, writes)
 
-    counts = {name: n for batch in (stored, new, *reported) for name, n in batch.metrics.items()}
-    appended = Update(append={report: batch.parts for report, batch in zip(reports, reported)})
-    run.commit(stored.parts + new.parts, counts, consumed, appended)
-    return warehouse.read(Table(table.name, record(table.schema, outcome=TEXT)))
+    reports = {MERGE_CONFLICTS: matches.labelled(_CONFLICT)} if counts["conflicts"] else {}
+    reports |= {UNRESOLVED_SALES: batch.parts for batch in unresolved}
+    counts |= {name: n for batch in (new, *unresolved) for name, n in batch.metrics.items()}
+    return run.commit(kept, [*changed, new], counts, consumed, Update(append=reports))
 
 
-def _write_inserts(run: HistoryRun, changes: DataFrame, stored: Batch) -> Batch:
-    after = stored.metrics["last_key"]
-    unmatched = unmatched_inserts(changes, stored.read(), run.history.match)
-    new = open_rows(unmatched.select(*run.history.attributes), run.now, after)
-    return run.warehouse.write(run.table, new, **merge_metrics(after, INSERTED))
+def _write_matches(run: HistoryRun, changes: DataFrame) -> Batch:
+    """The keys of the rows that changes match; those in conflict serve as the report of that.
 
-
-def _write_conflicts(run: HistoryRun, stored: Batch) -> Batch:
+    Closed rows may be closed again or reopened, so all are probed, but only by these few columns.
+    """
+    columns = [SURROGATE_KEY, FLAG, FOLDER, *run.match.keys, *run.match.required]
+    stored = run.warehouse.located(run.table).select(*columns)
     names = {
         "run_time": instant(run.run_time),
         "table_name": F.lit(run.history.name),
         "business_id": F.col(run.history.id).cast("string"),
     }
-    report = stored.read().where(is_conflict()).withColumns(names)
-    return run.warehouse.write(MERGE_CONFLICTS, report.select(*MERGE_CONFLICTS.columns))
+    measures = {
+        CLOSED: F.expr("count_if(deletes > 0)"),
+        REOPENED: F.expr("count_if(deletes = 0 AND inserts > 0)"),
+        "conflicts": F.count_if(is_conflict()),
+        "folders": F.expr(f"collect_set(if(deletes + inserts > 0, {FOLDER}, NULL))"),
+    }
+    matched = match_changes(stored, changes, run.match).where("deletes IS NOT NULL")
+    label = F.when(is_conflict(), _CONFLICT).otherwise("matched")
+    return run.warehouse.write(run.table, matched.withColumns(names), label, **measures)
 
 
 def _write_unresolved(warehouse: Warehouse, changes: DataFrame, keyed: DataFrame) -> Batch:

@@ -6,7 +6,8 @@ and the newest day is known and opened without touching the others.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -29,12 +30,14 @@ from tierhouse.operators.records import count_records, parse_records
 from tierhouse.operators.skew import lookup
 from tierhouse.operators.uploads import LOADED, REFUSED
 from tierhouse.plans.rules import BadRecords
+from tierhouse.plans.set_aside import ADDED
 from tierhouse.schemas import (
     BIGINT,
     FEEDS,
     FILE_VERSION,
     LANDING_LINES,
     LOADED_AT,
+    ORIGIN,
     QUARANTINE,
     TEXT,
     TIME,
@@ -44,7 +47,16 @@ from tierhouse.schemas import (
 )
 from tierhouse.session import in_parallel
 from tierhouse.sources.drop import Drop, feed_name, is_file_of
-from tierhouse.sources.warehouse import Batch, LogEntry, Part, Update, Warehouse, empty_table
+from tierhouse.sources.warehouse import (
+    FOLDER,
+    Batch,
+    LogEntry,
+    Part,
+    Update,
+    Warehouse,
+    empty_table,
+    without,
+)
 
 # Every file version that staging has dealt with. Records are counted only if files can be refused.
 LOAD_LEDGER = Table(
@@ -60,7 +72,7 @@ LOAD_LEDGER = Table(
         loaded_at=TIME,
     ),
 )
-_REJECTED = "rejected"
+_REJECTED = "rejected-"
 
 
 class BadRecordError(ValueError):
@@ -87,7 +99,7 @@ class Uploads:
 
 @dataclass(frozen=True)
 class Staged:
-    """One feed's written records: the good ones by load day, and the bad ones."""
+    """One feed's written records: the good ones and the bad ones, each by load day."""
 
     feed: Feed
     good: Sequence[Part] = ()
@@ -96,9 +108,17 @@ class Staged:
     rejected: int = 0
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """File versions whose ``ledger`` entries and records are written, but in no table yet."""
+
+    ledger: Sequence[Part]
+    records: Mapping[Feed, Staged]
+
+
 def run_staging(
     warehouse: Warehouse,
-    drop: Drop,
+    drop: Drop | Delivery,
     run_time: datetime,
     feeds: Sequence[Feed] = FEEDS,
     bad_records: BadRecords = BadRecords.QUARANTINE,
@@ -110,27 +130,23 @@ def run_staging(
     A version's load time is that of the daily run it was due at, on the wall clock. One run after
     an outage thus stages the same separate days as the missed runs would have. ``drain`` also takes
     the versions that are due later. The staged rows, the quarantine and the ledger are committed
-    together, so a rerun neither repeats nor loses a file.
+    together, so a rerun neither repeats nor loses a file. In place of the drop, the run can be
+    given its share of :func:`load_ahead`.
     """
     spark, run_date = warehouse.spark, run_time.date()
     first_day = date.min if retention_days is None else first_retained_day(run_date, retention_days)
 
-    def stage(uploads: Uploads, feed: Feed) -> Staged:
-        return stage_records(warehouse, uploads.lines(feed), drop.file_format, feed)
-
-    def load() -> tuple[Uploads, dict[Feed, Staged]]:
-        uploads = find_uploads(warehouse, drop, LOAD_LEDGER, feeds, None if drain else run_time)
-        if uploads.feeds and bad_records is BadRecords.REFUSE_FILE:
-            uploads = _refuse_faulty_files(warehouse, uploads, drop.file_format)
-        written = in_parallel(spark, [partial(stage, uploads, feed) for feed in uploads.feeds])
-        return uploads, dict(zip(uploads.feeds, written))
+    def load() -> Delivery:
+        if not isinstance(drop, Delivery):
+            return write_delivery(warehouse, drop, None if drain else run_time, feeds, bad_records)
+        return drop if without(drop.ledger, warehouse.parts(LOAD_LEDGER)) else Delivery([], {})
 
     dividing = [partial(_parts_by_day, warehouse, feed, first_day) for feed in feeds]
-    (uploads, loaded), *old_parts = in_parallel(spark, [load, *dividing])
+    delivery, *old_parts = in_parallel(spark, [load, *dividing])
 
-    updates = [Update(append={LOAD_LEDGER: uploads.versions.parts if uploads.feeds else []})]
+    updates = [Update(append={LOAD_LEDGER: delivery.ledger})]
     for feed, old in zip(feeds, old_parts):
-        new = loaded.get(feed, Staged(feed))
+        new = delivery.records.get(feed, Staged(feed))
         if new.rejected and bad_records is BadRecords.ABORT_RUN:
             raise BadRecordError(f"{new.rejected} bad {feed.name} records, see {new.bad[0].path}")
         retained = [part for part in (*old, *new.good) if _day_of(part) >= first_day]
@@ -140,6 +156,59 @@ def run_staging(
     warehouse.commit(*updates)
 
 
+def expire_loads(
+    warehouse: Warehouse, run_date: date, retention_days: int | None = RETENTION_DAYS
+) -> None:
+    """A staging run without files: attached rows are stored by day, and expired loads deleted."""
+    run_staging(warehouse, Delivery([], {}), staging_time(run_date), retention_days=retention_days)
+
+
+def write_delivery(
+    warehouse: Warehouse,
+    drop: Drop,
+    due_by: datetime | None,
+    feeds: Sequence[Feed],
+    bad_records: BadRecords,
+) -> Delivery:
+    """Parse and write the new file versions that are due, with one pass for each feed."""
+    uploads = find_uploads(warehouse, drop, LOAD_LEDGER, feeds, due_by)
+    if uploads.feeds and bad_records is BadRecords.REFUSE_FILE:
+        uploads = _refuse_faulty_files(warehouse, uploads, drop.file_format)
+
+    def stage(feed: Feed) -> Staged:
+        return stage_records(warehouse, uploads.lines(feed), drop.file_format, feed)
+
+    written = in_parallel(warehouse.spark, [partial(stage, feed) for feed in uploads.feeds])
+    return Delivery(uploads.versions.parts, dict(zip(uploads.feeds, written)))
+
+
+def load_ahead(
+    warehouse: Warehouse, drop: Drop, run_dates: Sequence[date], bad_records: BadRecords
+) -> list[Delivery]:
+    """What each of the ascending ``run_dates`` would load, written for all of them at once.
+
+    However many runs are to come, the drop is so read as often as for one.
+    """
+    whole = write_delivery(warehouse, drop, staging_time(run_dates[-1]), FEEDS, bad_records)
+    written = [part for new in whole.records.values() for part in (*new.good, *new.bad)]
+    sizes = dict(warehouse.located(LANDING_LINES, written).groupBy(FOLDER).count().collect())
+
+    def share(run: int) -> Delivery:
+        def due(parts: Sequence[Part]) -> list[Part]:
+            return [part for part in parts if bisect_left(run_dates, _day_of(part)) == run]
+
+        def size(parts: Sequence[Part]) -> int:
+            return sum(sizes[part.name] for part in due(parts))
+
+        records = {
+            feed: Staged(feed, due(new.good), due(new.bad), size(new.good), size(new.bad))
+            for feed, new in whole.records.items()
+        }
+        return Delivery(due(whole.ledger), records)
+
+    return [share(run) for run in range(len(run_dates))]
+
+
 def staged_loads(warehouse: Warehouse, feed: Feed, parts: Sequence[Part] | None = None) -> Loads:
     """A feed's staging table. Unless it was attached, its load days are known without a scan."""
     parts = warehouse.parts(feed.staging) if parts is None else parts
@@ -170,6 +239,7 @@ def find_uploads(
     versions = warehouse.write(
         ledger,
         unknown.withColumns(entry),
+        label=load_day(),
         feeds=F.collect_set("feed"),
         span=F.array(F.min(uploaded), F.max(uploaded)).cast("array<string>"),
     )
@@ -189,15 +259,22 @@ def stage_records(
     """
     is_bad = F.expr("reason IS NOT NULL")
     records = parse_records(lines, feed, file_format).drop("tokens")
+    label = F.concat(F.when(is_bad, _REJECTED).otherwise(""), load_day())
     batch = warehouse.write(
         feed.staging,
         records.withColumn("line_text", F.when(is_bad, F.col("line_text"))),
-        label=F.when(is_bad, _REJECTED).otherwise(load_day().cast("string")),
+        label,
         staged=F.count_if(~is_bad),
         rejected=F.count_if(is_bad),
     )
-    bad = batch.labelled(_REJECTED)
-    return Staged(feed, [part for part in batch.parts if part not in bad], bad, **batch.metrics)
+    good = [part for part in batch.parts if not part.label.startswith(_REJECTED)]
+    bad = without(batch.parts, good)
+    foreseen = [part for part in warehouse.parts(QUARANTINE) if part.label == ADDED]
+    if bad and foreseen:
+        rejects = batch.read(*(part.label for part in bad))
+        fresh = rejects.join(warehouse.read(QUARANTINE, foreseen), ORIGIN.names, "anti")
+        bad = warehouse.write(QUARANTINE, fresh, label).parts
+    return Staged(feed, good, bad, **batch.metrics)
 
 
 def _refuse_faulty_files(
@@ -210,7 +287,7 @@ def _refuse_faulty_files(
         .fillna(0, ["records", "bad_records"])
         .withColumn("status", F.when(F.col("bad_records") > 0, REFUSED).otherwise(LOADED))
     )
-    return replace(uploads, versions=warehouse.write(LOAD_LEDGER, verdicts))
+    return replace(uploads, versions=warehouse.write(LOAD_LEDGER, verdicts, load_day()))
 
 
 def _parts_by_day(warehouse: Warehouse, feed: Feed, first_day: date) -> list[Part]:
@@ -226,4 +303,4 @@ def _parts_by_day(warehouse: Warehouse, feed: Feed, first_day: date) -> list[Par
 
 
 def _day_of(part: Part) -> date:
-    return date.fromisoformat(part.label)
+    return date.fromisoformat(part.label.removeprefix(_REJECTED))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tierhouse.operators.changes import sales_totals, snapshot_changes, update_totals
+from tierhouse.plans.bookmark import Bookmark
 from tierhouse.plans.staging import staged_loads
 from tierhouse.schemas import BIGINT, DATE, SALES, TEXT, Table, record
 from tierhouse.sources.warehouse import Update, Warehouse
@@ -13,22 +14,25 @@ STORE_DAY_TOTALS = Table(
     "store_day_totals", record(store_id=TEXT, t_date=DATE, sale_rows=BIGINT, total_quantity=BIGINT)
 )
 _KEYS = ["store_id", "t_date"]
-_DESCRIBED_DAY = "totals/load_day"
 
 
 def update_store_totals(warehouse: Warehouse) -> DataFrame:
     """Carry the totals from the extract they describe to the newest; returns them with movements.
 
-    If they are new, or their extract has expired, they are first built from the previous extract.
+    New totals are first built from the previous extract. If staging has run empty, they stay.
     """
     loads = staged_loads(warehouse, SALES)
-    described = {str(day): day for day in loads.days}.get(warehouse.mark(_DESCRIBED_DAY))
-    if described is None:
-        described, previous = loads.previous_day, loads.before(loads.newest_day)
-        warehouse.save(STORE_DAY_TOTALS, sales_totals(previous.snapshot(), _KEYS))
-    changes = snapshot_changes(loads.on(described), loads.newest(), SALES.columns)
-    updated = update_totals(warehouse.read(STORE_DAY_TOTALS), changes, _KEYS)
-    batch = warehouse.write(STORE_DAY_TOTALS, updated)
-    marks = {_DESCRIBED_DAY: loads.newest_day}
-    warehouse.commit(Update({STORE_DAY_TOTALS: batch.parts}, marks=marks))
+    bookmark = Bookmark(warehouse, loads, "sales_totalled")
+    described = bookmark.extract()
+    before = loads.previous() if described is None else described
+    # Attached files can have been rewritten since, so totals that came from them aren't trusted.
+    if described is None or loads.last_load:
+        snapshot = before.select(*SALES.columns).distinct()
+        totals = warehouse.write(STORE_DAY_TOTALS, sales_totals(snapshot, _KEYS)).read()
+    else:
+        totals = warehouse.read(STORE_DAY_TOTALS)
+    changes = snapshot_changes(before, loads.newest() if loads.days else before, SALES.columns)
+    batch = warehouse.write(STORE_DAY_TOTALS, update_totals(totals, changes, _KEYS))
+    progress = bookmark.moved() if loads.days else Update()
+    warehouse.commit(Update({STORE_DAY_TOTALS: batch.parts}), progress)
     return batch.read()

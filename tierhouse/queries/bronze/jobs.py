@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,28 +11,48 @@ from pyspark.sql import functions as F
 from tierhouse.operators.refresh import Orphans
 from tierhouse.plans.bronze import COUNTS, refresh_table, run_bronze, seed_table
 from tierhouse.plans.catch_up import rebuild_sales_bronze, refresh_after_every_load
+from tierhouse.plans.gate import gate_decisions, run_gate
 from tierhouse.plans.rules import LEGACY, Rules
 from tierhouse.queries.dataset import MERGE_DATE, Dataset
-from tierhouse.schemas import CUSTOMERS, DIMDATES, PRODUCTS, SALES, STAGING_TABLES, STORES, Feed
+from tierhouse.schemas import (
+    BRONZE_TABLES,
+    CUSTOMERS,
+    DIMDATES,
+    FEEDS,
+    PRODUCTS,
+    SALES,
+    STAGING_TABLES,
+    STORES,
+    Feed,
+)
+from tierhouse.session import in_parallel
 
 
 def bronze_refresh_run(
-    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    run_date: date = MERGE_DATE,
+    rules: Rules = LEGACY,
 ) -> DataFrame:
     """Refresh all five bronze tables and queue their changes; returns each table's row balance."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(into, *STAGING_TABLES, CUSTOMERS.bronze, SALES.bronze)
-    run_bronze(warehouse, run_date, LEGACY)
+    run_bronze(warehouse, run_date, rules)
     log = warehouse.run_log().where((F.col("layer") == "bronze") & (F.col("run_date") == run_date))
     return log.select("table_name", *[f"counts.{name}" for name in COUNTS])
 
 
 def bronze_customers_refresh(
-    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    run_date: date = MERGE_DATE,
+    rules: Rules = LEGACY,
 ) -> DataFrame:
     """Customer bronze after adding the newest load's missing rows and deleting other days."""
     warehouse = Dataset(spark, data_dir).warehouse(into, CUSTOMERS.staging, CUSTOMERS.bronze)
-    return refresh_table(warehouse, CUSTOMERS, run_date, LEGACY)
+    return refresh_table(warehouse, CUSTOMERS, run_date, rules)
 
 
 def bronze_products_refresh(
@@ -49,13 +70,17 @@ def bronze_dimdates_refresh(
 
 
 def bronze_sales_refresh(
-    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    run_date: date = MERGE_DATE,
+    rules: Rules = LEGACY,
 ) -> DataFrame:
     """Sales bronze after adding unseen sales and deleting other days and unknown customers.
 
     Load times aren't compared, so a sale that bronze held only from an earlier day drops out.
     """
-    return _refresh_sales(Dataset(spark, data_dir), into, run_date, LEGACY)
+    return _refresh_sales(Dataset(spark, data_dir), into, run_date, rules)
 
 
 def bronze_sales_idempotent_refresh(
@@ -82,6 +107,16 @@ def bronze_sales_catch_up(spark: SparkSession, data_dir: str, into: str | None =
     return rebuild_sales_bronze(data.warehouse(into, SALES.staging, CUSTOMERS.staging))
 
 
+def gated_bronze_run(
+    spark: SparkSession, data_dir: str, into: str | None = None, max_lost_percent: float = 10
+) -> DataFrame:
+    """Publish each load day to bronze unless it lacks too many known ids; returns the decisions."""
+    warehouse = Dataset(spark, data_dir).warehouse(into, *STAGING_TABLES)
+    warehouse.create(BRONZE_TABLES)
+    in_parallel(spark, [partial(run_gate, warehouse, feed, max_lost_percent) for feed in FEEDS])
+    return gate_decisions(warehouse)
+
+
 def _roll_forward(data: Dataset, into: str | None, feed: Feed, run_date: date) -> DataFrame:
     warehouse, loads = data.warehouse(into, feed.staging), data.loads(feed)
     seed_table(warehouse, loads.before(loads.newest_day), LEGACY)

@@ -8,8 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.functions.delimited import CSV, FileFormat
 from tierhouse.operators.facts import Dimensions
 from tierhouse.operators.loads import Loads
+from tierhouse.plans.history import ON_WALL_CLOCK
 from tierhouse.plans.staging import staged_loads
 from tierhouse.schemas import (
     BRONZE_TABLES,
@@ -25,7 +27,7 @@ from tierhouse.schemas import (
 from tierhouse.session import in_parallel, scratch_path
 from tierhouse.sources.drop import Drop, FileDrop, LineDrop
 from tierhouse.sources.folder import Folder
-from tierhouse.sources.warehouse import Part, Warehouse
+from tierhouse.sources.warehouse import Part, Update, Warehouse
 
 # Default run dates: the day that bronze and silver await, and the day the last files are due.
 MERGE_DATE = date(2024, 3, 8)
@@ -54,11 +56,11 @@ class Dataset:
     def read(self, table: Table) -> DataFrame:
         return self._source.read(table, self.parts(table))
 
-    def drop(self) -> Drop:
+    def drop(self, file_format: FileFormat = CSV) -> Drop:
         """The deliveries: the table of their lines or, in a folder without tables, its files."""
         if any(map(self.has, (LANDING_LINES, *STAGING_TABLES, *BRONZE_TABLES, *SILVER_TABLES))):
-            return LineDrop(self.read(LANDING_LINES))
-        return FileDrop(self.spark, self._source.root)
+            return LineDrop(self.read(LANDING_LINES), file_format)
+        return FileDrop(self.spark, self._source.root, file_format)
 
     def lines(self) -> DataFrame:
         return self.drop().lines(F.lit(True))
@@ -79,5 +81,8 @@ class Dataset:
     def warehouse(self, root: str | None, *tables: Table) -> Warehouse:
         """The warehouse at ``root``, or a new one. It takes over those ``tables`` that it lacks."""
         warehouse = Warehouse(self.spark, root or scratch_path(self.spark, "warehouse"))
-        warehouse.attach({table: self.parts(table) for table in tables})
+        contents, sales = {table: self.parts(table) for table in tables}, SALES_HISTORY.table
+        if sales in tables and not warehouse.has(sales) and self._source.mark(ON_WALL_CLOCK):
+            warehouse.commit(Update(marks={ON_WALL_CLOCK: True}))
+        warehouse.attach(contents)
         return warehouse

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
+from tierhouse.functions.delimited import CSV, FileFormat
 from tierhouse.operators.inference import (
     check_layouts,
     check_precision,
     describe_columns,
     infer_file_schemas,
+    try_formats,
 )
 from tierhouse.operators.uploads import list_files, missing_files
 from tierhouse.queries.dataset import Dataset
@@ -17,10 +21,21 @@ from tierhouse.schemas import FEEDS, SALES
 from tierhouse.session import materialize
 from tierhouse.sources.drop import is_file_of
 
+# The declared format, and six that each differ from it in one respect.
+TRIAL_FORMATS = {
+    "declared": CSV,
+    "no_header": FileFormat(header_lines=0),
+    "two_headers": FileFormat(header_lines=2),
+    "semicolon": FileFormat(delimiter=";"),
+    "unquoted": FileFormat(quote=""),
+    "untrimmed": FileFormat(trim=False),
+    "no_nulls": FileFormat(null_tokens=(), empty_is_null=False),
+}
+
 
 def landing_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drop as it stands: each path, stray ones too, with its last upload's size and time."""
-    return list_files(Dataset(spark, data_dir).lines())
+    return list_files(Dataset(spark, data_dir).drop().unnumbered_lines())
 
 
 def missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,25 +43,41 @@ def missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_files(materialize(Dataset(spark, data_dir).drop().versions(), "file-versions"))
 
 
-def feed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_schema_inference(
+    spark: SparkSession, data_dir: str, file_format: FileFormat = CSV
+) -> DataFrame:
     """Each file version's column names, narrowest types and nullability, from all its records."""
-    return infer_file_schemas(Dataset(spark, data_dir).lines().where(is_file_of(*FEEDS)))
+    lines = Dataset(spark, data_dir).drop().lines(is_file_of(*FEEDS))
+    return infer_file_schemas(lines, file_format)
 
 
-def feed_column_description(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_column_description(
+    spark: SparkSession, data_dir: str, file_format: FileFormat = CSV
+) -> DataFrame:
     """Per feed, a column list for a table definition that holds its good records as written."""
-    return describe_columns(Dataset(spark, data_dir).lines())
+    return describe_columns(Dataset(spark, data_dir).lines(), file_format=file_format)
 
 
-def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_header_check(
+    spark: SparkSession, data_dir: str, file_format: FileFormat = CSV
+) -> DataFrame:
     """Each file version's header and record widths; loading by position would hide their drift."""
-    return check_layouts(Dataset(spark, data_dir).lines())
+    return check_layouts(Dataset(spark, data_dir).lines(), file_format=file_format)
 
 
-def precision_check(spark: SparkSession, data_dir: str, id_digits: int = 5) -> DataFrame:
+def precision_check(
+    spark: SparkSession, data_dir: str, id_digits: int = 5, file_format: FileFormat = CSV
+) -> DataFrame:
     """Per number column, the delivered values that it can't hold or would round.
 
     Transaction ids are held against ``id_digits``, the width that older consumers give them.
     """
     lines = Dataset(spark, data_dir).lines()
-    return check_precision(lines, limits={SALES.id: DecimalType(id_digits)})
+    return check_precision(lines, FEEDS, {SALES.id: DecimalType(id_digits)}, file_format)
+
+
+def file_format_trial(
+    spark: SparkSession, data_dir: str, formats: Mapping[str, FileFormat] = TRIAL_FORMATS
+) -> DataFrame:
+    """What each file version would give under each of several formats; nothing is loaded."""
+    return try_formats(Dataset(spark, data_dir).lines(), formats)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.functions.clock import SILVER_HOUR_LOCAL, SILVER_HOUR_UTC
+from tierhouse.functions.clock import SILVER_HOUR_UTC
 from tierhouse.operators.calendar import calendar_rows, uncovered_dates
 from tierhouse.operators.frames import stack
-from tierhouse.operators.series import rebuild_versions, replay_merges
-from tierhouse.plans.catch_up import park_early_sales
-from tierhouse.plans.repairs import move_sales_to_wall_clock, rekey_sales, repair_dimensions
+from tierhouse.operators.series import rebuild_versions
+from tierhouse.plans.catch_up import park_early_sales, rebuild_dimension
+from tierhouse.plans.history import move_sales_to_wall_clock
+from tierhouse.plans.repairs import compact_dimensions, rekey_sales, repair_dimensions, roll_back
 from tierhouse.queries.dataset import Dataset
 from tierhouse.schemas import (
     CUSTOMER_HISTORY,
@@ -27,13 +30,17 @@ from tierhouse.schemas import (
 )
 
 REBUILT_SALES = Table("sales_history", record(SALES.schema, VALIDITY))
+# The default restore point, in UTC.
+RESTORE_POINT = datetime(2024, 3, 2, 18)
 
 
 def silver_clock_alignment(
     spark: SparkSession, data_dir: str, into: str | None = None
 ) -> DataFrame:
     """Rewrite the sales history on the dimensions' wall clock, so intervals can be compared."""
-    return move_sales_to_wall_clock(Dataset(spark, data_dir).warehouse(into, SALES_HISTORY.table))
+    warehouse = Dataset(spark, data_dir).warehouse(into, SALES_HISTORY.table)
+    move_sales_to_wall_clock(warehouse)
+    return warehouse.read(SALES_HISTORY.table)
 
 
 def stale_fact_rekey(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
@@ -55,6 +62,38 @@ def dimension_interval_repair(
     return stack("table_name", changed)
 
 
+def dimension_version_compaction(
+    spark: SparkSession, data_dir: str, into: str | None = None
+) -> DataFrame:
+    """Fold the equal dimension versions that merges have piled up, and move their sales along.
+
+    Returns every row that is left, with the number of rows it stands for and of its sales.
+    """
+    warehouse = Dataset(spark, data_dir).warehouse(into, *SILVER_TABLES)
+    survivors = {}
+    for dim, rows in compact_dimensions(warehouse).items():
+        sales = warehouse.read(SALES_HISTORY.table).groupBy(dim.foreign_key).count()
+        counted = rows.join(sales.toDF(SURROGATE_KEY, "sale_rows"), SURROGATE_KEY, "left")
+        survivors[dim.name] = counted.fillna(0, "sale_rows").selectExpr(
+            SURROGATE_KEY, f"{dim.id} AS business_id", *VALIDITY.names, "merged_rows", "sale_rows"
+        )
+    return stack("table_name", survivors)
+
+
+def silver_rollback(
+    spark: SparkSession, data_dir: str, into: str | None = None, point: datetime = RESTORE_POINT
+) -> DataFrame:
+    """Take the star back to a ``point`` (UTC) before a bad delivery; returns each row's fate."""
+    warehouse = Dataset(spark, data_dir).warehouse(into, *SILVER_TABLES)
+    fates = {
+        history.name: rows.selectExpr(
+            SURROGATE_KEY, f"string({history.id}) AS business_id", *VALIDITY.names, "outcome"
+        )
+        for history, rows in roll_back(warehouse, point).items()
+    }
+    return stack("table_name", fates)
+
+
 def sales_history_backfill(
     spark: SparkSession, data_dir: str, into: str | None = None
 ) -> DataFrame:
@@ -68,9 +107,8 @@ def silver_customers_catch_up(
     spark: SparkSession, data_dir: str, into: str | None = None
 ) -> DataFrame:
     """Rebuild the customer history after an outage, as one merge per retained load day would."""
-    data = Dataset(spark, data_dir)
-    rebuilt = replay_merges(data.loads(CUSTOMERS), CUSTOMER_HISTORY.match.keys, SILVER_HOUR_LOCAL)
-    return data.warehouse(into).save(CUSTOMER_HISTORY.table, rebuilt)
+    warehouse = Dataset(spark, data_dir).warehouse(into, CUSTOMERS.staging)
+    return rebuild_dimension(warehouse, CUSTOMER_HISTORY)
 
 
 def late_dimension_retry(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:

@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.functions.clock import silver_time
+from tierhouse.functions.delimited import CSV, FileFormat
 from tierhouse.functions.logic import total
 from tierhouse.operators.facts import with_members
 from tierhouse.operators.frames import stack
-from tierhouse.plans.daily import Step, delivery_dates, initial_load, run_day, run_deliveries
+from tierhouse.operators.loads import Loads
+from tierhouse.plans.bronze import progress_mark, seed_table
+from tierhouse.plans.daily import (
+    Step,
+    delivery_dates,
+    initial_load,
+    run_day,
+    run_days,
+    run_deliveries,
+)
 from tierhouse.plans.history import read_dimensions
+from tierhouse.plans.intraday import intraday_runs, run_intraday
 from tierhouse.plans.parity import fingerprints, replay_legacy
-from tierhouse.plans.rules import NET_CHANGES, VERSIONED, Rules
+from tierhouse.plans.rules import NET_CHANGES, REPEATABLE, VERSIONED, Rules
+from tierhouse.plans.staging import staged_loads
 from tierhouse.queries.dataset import MERGE_DATE, Dataset
 from tierhouse.schemas import (
     CUSTOMERS,
@@ -24,33 +38,44 @@ from tierhouse.schemas import (
     STAGING_TABLES,
     SURROGATE_KEY,
     VALIDITY,
+    Feed,
 )
+from tierhouse.session import in_parallel
 from tierhouse.sources.warehouse import Warehouse
 
 
-def daily_warehouse_run(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
+def daily_warehouse_run(
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    rules: Rules = NET_CHANGES,
+    file_format: FileFormat = CSV,
+) -> DataFrame:
     """Build a warehouse from nothing with one run per delivery day; returns every silver row."""
-    return _run_deliveries(Dataset(spark, data_dir), into, NET_CHANGES)
+    return _run_deliveries(Dataset(spark, data_dir), into, rules, file_format)
 
 
-def daily_versioned_run(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
+def daily_versioned_run(
+    spark: SparkSession, data_dir: str, into: str | None = None, file_format: FileFormat = CSV
+) -> DataFrame:
     """Like :func:`daily_warehouse_run`, but every change makes a version and one clock rules."""
-    return _run_deliveries(Dataset(spark, data_dir), into, VERSIONED)
+    return _run_deliveries(Dataset(spark, data_dir), into, VERSIONED, file_format)
 
 
-def daily_run_restart(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
+def daily_run_restart(
+    spark: SparkSession, data_dir: str, into: str | None = None, file_format: FileFormat = CSV
+) -> DataFrame:
     """A restart drill: the last day stops after staging and again before the sales merge.
 
     Each time it is resumed from the warehouse's folder alone. Returns the stored run log, in which
     a file or change that was lost or repeated would show.
     """
     data = Dataset(spark, data_dir)
-    root, drop = data.warehouse(into).root, data.drop()
+    root, drop = data.warehouse(into).root, data.drop(file_format)
     run_dates = delivery_dates(drop)
-    for run_date in run_dates:
-        stops = [Step.STAGING, Step.DIMENSIONS] if run_date == run_dates[-1] else []
-        for stop in (*stops, Step.SALES):
-            run_day(Warehouse(spark, root), drop, run_date, stop_after=stop)
+    run_days(Warehouse(spark, root), drop, run_dates[:-1], NET_CHANGES)
+    for stop in (Step.STAGING, Step.DIMENSIONS, Step.SALES) if run_dates else ():
+        run_day(Warehouse(spark, root), drop, run_dates[-1], stop_after=stop)
     log = Warehouse(spark, root).run_log()
     return (
         log.where(F.col("table_name").isin([history.name for history in HISTORIES]))
@@ -64,6 +89,34 @@ def daily_run_restart(spark: SparkSession, data_dir: str, into: str | None = Non
     )
 
 
+def twice_daily_run(
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    run_date: date = MERGE_DATE,
+    rules: Rules = REPEATABLE,
+) -> DataFrame:
+    """Merge the newest day's first load, and an hour later the whole day, without duplicates.
+
+    Returns what each run closed, reopened and inserted, and the sizes of bronze and silver.
+    """
+    feeds = [history.feed for history in HISTORIES]
+    tables = [*SILVER_TABLES, *(feed.staging for feed in feeds)]
+    warehouse = Dataset(spark, data_dir).warehouse(into, *tables)
+
+    def first_load(feed: Feed) -> Loads:
+        loads = staged_loads(warehouse, feed)
+        if warehouse.mark(progress_mark(feed), {}).get("day") == str(loads.newest_day):
+            return loads
+        seed_table(warehouse, loads.before(loads.newest_day), rules)
+        return loads.up_to_first_load()
+
+    first_loads = dict(zip(feeds, in_parallel(spark, [partial(first_load, f) for f in feeds])))
+    run_intraday(warehouse, silver_time(run_date), rules, first_loads)
+    run_intraday(warehouse, silver_time(run_date) + timedelta(hours=1), rules)
+    return intraday_runs(warehouse)
+
+
 def warehouse_initial_load(
     spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
 ) -> DataFrame:
@@ -76,7 +129,11 @@ def warehouse_initial_load(
 
 
 def warehouse_parity_replay(
-    spark: SparkSession, data_dir: str, into: str | None = None, first_run: date = MERGE_DATE
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    first_run: date = MERGE_DATE,
+    file_format: FileFormat = CSV,
 ) -> DataFrame:
     """Continue the exported warehouse through all deliveries under the legacy rules.
 
@@ -85,13 +142,15 @@ def warehouse_parity_replay(
     data = Dataset(spark, data_dir)
     handed_over = [*STAGING_TABLES, CUSTOMERS.bronze, SALES.bronze, *SILVER_TABLES]
     warehouse = data.warehouse(into, *handed_over)
-    replay_legacy(warehouse, data.drop(), first_run)
+    replay_legacy(warehouse, data.drop(file_format), first_run)
     return fingerprints(warehouse)
 
 
-def _run_deliveries(data: Dataset, into: str | None, rules: Rules) -> DataFrame:
+def _run_deliveries(
+    data: Dataset, into: str | None, rules: Rules, file_format: FileFormat
+) -> DataFrame:
     warehouse = data.warehouse(into)
-    run_deliveries(warehouse, data.drop(), rules)
+    run_deliveries(warehouse, data.drop(file_format), rules)
     silver = {
         history.name: warehouse.read(history.table).select(
             F.col(history.id).cast("string").alias("business_id"), *VALIDITY.names

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.clock import silver_time
-from tierhouse.operators.facts import resolve_keys, unresolved_sales
+from tierhouse.operators.facts import resolve_keys, unresolved_sales, with_members
 from tierhouse.operators.frames import stack
 from tierhouse.operators.keys import number_new_ids
 from tierhouse.operators.merge import INSERTED, KEPT, OUTCOME
 from tierhouse.plans.alignment import align_dimension, align_sales
 from tierhouse.plans.bronze import queue_snapshot_changes, refresh_table
-from tierhouse.plans.rules import LEGACY
+from tierhouse.plans.history import read_dimensions
+from tierhouse.plans.inferred import load_with_placeholders
+from tierhouse.plans.rules import LEGACY, NET_CHANGES, Rules
+from tierhouse.plans.set_aside import add_missing
 from tierhouse.plans.silver import UNRESOLVED_SALES, merge_queued, run_silver
 from tierhouse.queries.dataset import MERGE_DATE, Dataset
 from tierhouse.schemas import (
@@ -32,13 +35,16 @@ from tierhouse.schemas import (
     STORE_HISTORY,
     SURROGATE_KEY,
     History,
-    Match,
 )
 from tierhouse.session import in_parallel
 
 
 def silver_merge_run(
-    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    run_date: date = MERGE_DATE,
+    rules: Rules = NET_CHANGES,
 ) -> DataFrame:
     """Merge the day's changes into all four silver tables; returns the rows that were touched."""
     feeds = [history.feed for history in HISTORIES]
@@ -53,45 +59,65 @@ def silver_merge_run(
             "start_time",
             "end_time",
         )
-        for history, rows in run_silver(warehouse, silver_time(run_date)).items()
+        for history, rows in run_silver(warehouse, silver_time(run_date), rules).items()
     }
     return stack("table_name", touched)
 
 
 def silver_customers_merge(
-    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    run_date: date = MERGE_DATE,
+    rules: Rules = NET_CHANGES,
 ) -> DataFrame:
     """Merge the day's customer changes on id and birth date; a rename only closes the row."""
-    return _merge_day(Dataset(spark, data_dir), into, CUSTOMER_HISTORY, run_date)
+    return _merge_day(Dataset(spark, data_dir), into, CUSTOMER_HISTORY, run_date, rules)
 
 
 def silver_products_merge(
-    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    run_date: date = MERGE_DATE,
+    rules: Rules = NET_CHANGES,
 ) -> DataFrame:
     """Merge the day's product changes on the id alone; a new price only closes the row."""
-    return _merge_day(Dataset(spark, data_dir), into, PRODUCT_HISTORY, run_date)
+    return _merge_day(Dataset(spark, data_dir), into, PRODUCT_HISTORY, run_date, rules)
 
 
 def products_price_merge(
-    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    run_date: date = MERGE_DATE,
+    rules: Rules = NET_CHANGES,
 ) -> DataFrame:
     """Merge the day's product changes on id and price, so that each price has its own row."""
-    by_price = replace(PRODUCT_HISTORY, match=Match(("product_id", "price")))
-    return _merge_day(Dataset(spark, data_dir), into, by_price, run_date)
+    by_price = replace(rules, match_price=True)
+    return _merge_day(Dataset(spark, data_dir), into, PRODUCT_HISTORY, run_date, by_price)
 
 
 def silver_stores_merge(
-    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    run_date: date = MERGE_DATE,
+    rules: Rules = NET_CHANGES,
 ) -> DataFrame:
     """Merge the day's store changes on the id; a returning store gets its old rows back."""
-    return _merge_day(Dataset(spark, data_dir), into, STORE_HISTORY, run_date)
+    return _merge_day(Dataset(spark, data_dir), into, STORE_HISTORY, run_date, rules)
 
 
 def silver_sales_merge(
-    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    run_date: date = MERGE_DATE,
+    rules: Rules = NET_CHANGES,
 ) -> DataFrame:
     """Merge the day's sales changes, re-keyed to the current rows of the dimensions as they are."""
-    return _merge_day(Dataset(spark, data_dir), into, SALES_HISTORY, run_date)
+    return _merge_day(Dataset(spark, data_dir), into, SALES_HISTORY, run_date, rules)
 
 
 def customers_reload_parity(
@@ -132,12 +158,31 @@ def sales_key_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_unresolved(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
-    """Set aside for a retry the newest sales that the fact load would lose, with the causes."""
+    """Set aside for a retry the newest sales that the fact load would lose, with the causes.
+
+    Changes that are waiting already stay, and none is added twice.
+    """
     data = Dataset(spark, data_dir)
     loads = data.loads(SALES)
     lost = unresolved_sales(loads.snapshot(), data.dimensions(), like=loads.newest())
     inserts = lost.withColumn(ACTION, F.lit(INSERT))
-    return data.warehouse(into).save(UNRESOLVED_SALES, inserts).drop(ACTION)
+    added = add_missing(data.warehouse(into), UNRESOLVED_SALES, inserts, UNRESOLVED_SALES.columns)
+    return added.drop(ACTION)
+
+
+def inferred_member_load(
+    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = MERGE_DATE
+) -> DataFrame:
+    """Add all new sales at once, with placeholders for unknown customers, products and stores.
+
+    Returns them as read back through their keys, with those keys that lead to older rows.
+    """
+    warehouse = Dataset(spark, data_dir).warehouse(into, SALES.staging, *SILVER_TABLES)
+    added = load_with_placeholders(warehouse, silver_time(run_date))
+    dimensions = (PRODUCT_HISTORY, CUSTOMER_HISTORY, STORE_HISTORY)
+    old = (f"if({d.role}_inferred, NULL, {d.foreign_key}) AS {d.role}_old_key" for d in dimensions)
+    sales = with_members(added, read_dimensions(warehouse), [dim.id for dim in dimensions])
+    return sales.selectExpr(*SALES.columns, *old)
 
 
 def surrogate_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +191,10 @@ def surrogate_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_new_ids(data.read(SALES.staging), data.facts(), SALES.id)
 
 
-def _merge_day(data: Dataset, into: str | None, history: History, run_date: date) -> DataFrame:
+def _merge_day(
+    data: Dataset, into: str | None, history: History, run_date: date, rules: Rules
+) -> DataFrame:
     tables = SILVER_TABLES if history.feed == SALES else [history.table]
     warehouse = data.warehouse(into, history.feed.staging, *tables)
     queue_snapshot_changes(warehouse, history.feed)
-    return merge_queued(warehouse, history, silver_time(run_date))
+    return merge_queued(warehouse, history, silver_time(run_date), rules)

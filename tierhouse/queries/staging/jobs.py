@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.clock import staging_time
+from tierhouse.functions.delimited import CSV, FileFormat
 from tierhouse.operators.frames import stack, union_all
 from tierhouse.operators.records import bad_records
 from tierhouse.plans.archive import UPLOAD_LEDGER, archive_new_content
+from tierhouse.plans.retention import free_expired
 from tierhouse.plans.rules import BadRecords
+from tierhouse.plans.set_aside import add_missing
 from tierhouse.plans.staging import LOAD_LEDGER, run_staging
 from tierhouse.queries.dataset import LOAD_DATE, Dataset
 from tierhouse.schemas import (
@@ -21,9 +24,11 @@ from tierhouse.schemas import (
     FEEDS,
     FILE_VERSION,
     LOADED_AT,
+    ORIGIN,
     PRODUCTS,
     QUARANTINE,
     SALES,
+    STAGING_TABLES,
     STORES,
     Feed,
 )
@@ -31,13 +36,17 @@ from tierhouse.sources.warehouse import Warehouse
 
 
 def staging_load_run(
-    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = LOAD_DATE
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    run_date: date = LOAD_DATE,
+    file_format: FileFormat = CSV,
 ) -> DataFrame:
     """Load all five feeds, quarantine bad records and drop the loads older than a week.
 
     Returns what staging then holds: per table and load, its rows, null ids and distinct ids.
     """
-    warehouse = _load(Dataset(spark, data_dir), into, FEEDS, run_date)
+    warehouse = _load(Dataset(spark, data_dir), into, FEEDS, run_date, file_format)
     ids = {
         feed.name: warehouse.read(feed.staging).select(
             LOADED_AT, F.col(feed.id).cast("string").alias("id")
@@ -56,48 +65,83 @@ def staging_load_run(
 
 
 def load_customers_feed(
-    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = LOAD_DATE
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    run_date: date = LOAD_DATE,
+    file_format: FileFormat = CSV,
 ) -> DataFrame:
     """Customer staging after loading its files; an impossible birth date quarantines a record."""
-    return _load(Dataset(spark, data_dir), into, [CUSTOMERS], run_date).read(CUSTOMERS.staging)
+    warehouse = _load(Dataset(spark, data_dir), into, [CUSTOMERS], run_date, file_format)
+    return warehouse.read(CUSTOMERS.staging)
 
 
 def load_products_feed(
-    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = LOAD_DATE
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    run_date: date = LOAD_DATE,
+    file_format: FileFormat = CSV,
 ) -> DataFrame:
     """Product staging after loading its files; prices round to cents and must stay below 100."""
-    return _load(Dataset(spark, data_dir), into, [PRODUCTS], run_date).read(PRODUCTS.staging)
+    warehouse = _load(Dataset(spark, data_dir), into, [PRODUCTS], run_date, file_format)
+    return warehouse.read(PRODUCTS.staging)
 
 
 def load_sales_feed(
-    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = LOAD_DATE
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    run_date: date = LOAD_DATE,
+    file_format: FileFormat = CSV,
 ) -> DataFrame:
     """Sales staging after loading its files; ids aren't checked against other tables yet."""
-    return _load(Dataset(spark, data_dir), into, [SALES], run_date).read(SALES.staging)
+    warehouse = _load(Dataset(spark, data_dir), into, [SALES], run_date, file_format)
+    return warehouse.read(SALES.staging)
 
 
 def load_stores_feed(
-    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = LOAD_DATE
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    run_date: date = LOAD_DATE,
+    file_format: FileFormat = CSV,
 ) -> DataFrame:
     """Store staging after loading its files; all is text, so only broken quoting is rejected."""
-    return _load(Dataset(spark, data_dir), into, [STORES], run_date).read(STORES.staging)
+    warehouse = _load(Dataset(spark, data_dir), into, [STORES], run_date, file_format)
+    return warehouse.read(STORES.staging)
 
 
 def load_dimdates_feed(
-    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = LOAD_DATE
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    run_date: date = LOAD_DATE,
+    file_format: FileFormat = CSV,
 ) -> DataFrame:
     """Calendar staging after loading its files; one unfit field of the 46 rejects a record."""
-    return _load(Dataset(spark, data_dir), into, [DIMDATES], run_date).read(DIMDATES.staging)
+    warehouse = _load(Dataset(spark, data_dir), into, [DIMDATES], run_date, file_format)
+    return warehouse.read(DIMDATES.staging)
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
-    """Write every record that a load would reject, with its place and reason, for its sender."""
+def feed_quarantine(
+    spark: SparkSession, data_dir: str, into: str | None = None, file_format: FileFormat = CSV
+) -> DataFrame:
+    """Every record that a load would reject, with its place and reason, for its sender.
+
+    Those that the quarantine lacks are added to it, and a later load doesn't add them again.
+    """
     data = Dataset(spark, data_dir)
-    return data.warehouse(into).save(QUARANTINE, bad_records(data.lines()))
+    rejects = bad_records(data.lines(), file_format=file_format)
+    return add_missing(data.warehouse(into), QUARANTINE, rejects, ORIGIN.names)
 
 
 def strict_file_load(
-    spark: SparkSession, data_dir: str, into: str | None = None, run_date: date = LOAD_DATE
+    spark: SparkSession,
+    data_dir: str,
+    into: str | None = None,
+    run_date: date = LOAD_DATE,
+    file_format: FileFormat = CSV,
 ) -> DataFrame:
     """Load into empty staging, refusing every file that has a bad record.
 
@@ -107,7 +151,7 @@ def strict_file_load(
     warehouse = data.warehouse(into)
     run_staging(
         warehouse,
-        data.drop(),
+        data.drop(file_format),
         staging_time(run_date),
         bad_records=BadRecords.REFUSE_FILE,
         retention_days=None,
@@ -127,7 +171,20 @@ def load_once_ledger(spark: SparkSession, data_dir: str, into: str | None = None
     return warehouse.read(UPLOAD_LEDGER).drop("digest")
 
 
-def _load(data: Dataset, into: str | None, feeds: Sequence[Feed], run_date: date) -> Warehouse:
+def staging_storage_reclaim(
+    spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE, runs: int = 3
+) -> DataFrame:
+    """Store staging in a new warehouse, and let daily retention up to ``run_date`` free its space.
+
+    Returns, for each of the ``runs`` and each table, the rows that expired and that are left.
+    """
+    run_dates = [run_date - timedelta(days=back) for back in reversed(range(runs))]
+    return free_expired(Dataset(spark, data_dir).warehouse(None, *STAGING_TABLES), run_dates)
+
+
+def _load(
+    data: Dataset, into: str | None, feeds: Sequence[Feed], run_date: date, file_format: FileFormat
+) -> Warehouse:
     warehouse = data.warehouse(into, *(feed.staging for feed in feeds if data.has(feed.staging)))
-    run_staging(warehouse, data.drop(), staging_time(run_date), feeds, drain=True)
+    run_staging(warehouse, data.drop(file_format), staging_time(run_date), feeds, drain=True)
     return warehouse

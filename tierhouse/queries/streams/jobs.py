@@ -1,81 +1,101 @@
-"""Replay a whole table through a stream job, with a stop and a restart half way."""
+"""Stream a table's own files through a stream job. With the same ``into``, take what is new."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.operators.loads import Loads
-from tierhouse.plans.daily import delivery_dates
+from tierhouse.functions.delimited import CSV, FileFormat
 from tierhouse.queries.dataset import Dataset
 from tierhouse.schemas import (
     CUSTOMERS,
     LANDING_LINES,
-    LOADED_AT,
     PRODUCTS,
     SALES,
     SALES_HISTORY,
     SILVER_TABLES,
+    Feed,
+    Table,
 )
-from tierhouse.sources.warehouse import Warehouse
+from tierhouse.sources.drop import FileDrop, is_file_of, number_lines, scan_lines
+from tierhouse.sources.warehouse import Part, Update, Warehouse
 from tierhouse.streaming.arrivals import (
     add_new_sales,
     ingest_lines,
     keep_newest_day,
     streamed_parts,
+    unseen_lines,
 )
 from tierhouse.streaming.extracts import (
     change_log_table,
     extend_versions,
     log_changes,
+    replay_extracts,
     versions_table,
 )
-from tierhouse.streaming.replay import in_halves, replay
+from tierhouse.streaming.replay import may_repeat, parquet_of, replay
 from tierhouse.streaming.sink import BatchJob
 
 
-def stream_sales_ingest(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
+def stream_sales_ingest(
+    spark: SparkSession, data_dir: str, into: str | None = None, file_format: FileFormat = CSV
+) -> DataFrame:
     """Stage sales records as their lines arrive; returns each good one with its origin."""
-    data, job = Dataset(spark, data_dir), partial(ingest_lines, SALES)
-    instalments = in_halves(data.lines(), "modified_at", delivery_dates(data.drop()))
-    warehouse = replay(data.warehouse(into), "sales_ingest", LANDING_LINES, instalments, job)
-    return warehouse.read(SALES.traced)
+    data, name = Dataset(spark, data_dir), "sales_ingest"
+    drop = data.drop()
+
+    def ingest(warehouse: Warehouse, rows: DataFrame) -> list[Update]:
+        lines = rows.where(is_file_of(SALES))
+        if isinstance(drop, FileDrop):
+            lines = number_lines(lines)
+        if may_repeat(warehouse, name):
+            lines = unseen_lines(SALES, warehouse, lines)
+        return ingest_lines(SALES, warehouse, lines, file_format)
+
+    if isinstance(drop, FileDrop):
+        parts, source = [Part(drop.path)], scan_lines
+    else:
+        parts, source = data.parts(LANDING_LINES), parquet_of(LANDING_LINES)
+    return replay(data.warehouse(into), name, parts, source, ingest).read(SALES.traced)
 
 
 def stream_bronze_sales(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Sales bronze, kept at the newest load day that the stream of staged rows has shown."""
     data, job = Dataset(spark, data_dir), partial(keep_newest_day, SALES)
-    warehouse = _replay_loads(data.warehouse(into), "sales_bronze", data.loads(SALES), job)
-    return warehouse.read(SALES.bronze)
+    return _replay_sales(data, data.warehouse(into), "sales_bronze", job).read(SALES.bronze)
 
 
 def stream_customer_changes(
     spark: SparkSession, data_dir: str, into: str | None = None
 ) -> DataFrame:
     """The log of daily inserts and deletes, appended to from a stream of customer extracts."""
-    data, job = Dataset(spark, data_dir), partial(log_changes, CUSTOMERS)
-    warehouse = _replay_loads(data.warehouse(into), "customer_log", data.loads(CUSTOMERS), job)
-    return warehouse.read(change_log_table(CUSTOMERS))
+    table = change_log_table(CUSTOMERS)
+    return _replay_extracts(Dataset(spark, data_dir), into, CUSTOMERS, log_changes, table)
 
 
 def stream_products_history(
     spark: SparkSession, data_dir: str, into: str | None = None
 ) -> DataFrame:
     """The numbered versions of each product, maintained from a stream of extracts."""
-    data, job = Dataset(spark, data_dir), partial(extend_versions, PRODUCTS)
-    warehouse = _replay_loads(data.warehouse(into), "product_versions", data.loads(PRODUCTS), job)
-    return warehouse.read(versions_table(PRODUCTS))
+    table = versions_table(PRODUCTS)
+    return _replay_extracts(Dataset(spark, data_dir), into, PRODUCTS, extend_versions, table)
 
 
 def stream_sales_merge(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Add newly seen transactions from a stream to the silver sales; returns the added rows."""
     data = Dataset(spark, data_dir)
-    warehouse = data.warehouse(into, *SILVER_TABLES)
-    warehouse = _replay_loads(warehouse, "new_sales", data.loads(SALES), add_new_sales)
+    warehouse = _replay_sales(data, data.warehouse(into, *SILVER_TABLES), "new_sales", add_new_sales)
     return warehouse.read(SALES_HISTORY.table, streamed_parts(warehouse))
 
 
-def _replay_loads(warehouse: Warehouse, name: str, loads: Loads, job: BatchJob) -> Warehouse:
-    instalments = in_halves(loads.rows, LOADED_AT, loads.days)
-    return replay(warehouse, name, loads.feed.staging, instalments, job)
+def _replay_sales(data: Dataset, warehouse: Warehouse, name: str, job: BatchJob) -> Warehouse:
+    return replay(warehouse, name, data.parts(SALES.staging), parquet_of(SALES.staging), job)
+
+
+def _replay_extracts(
+    data: Dataset, into: str | None, feed: Feed, job: Callable[..., list[Update]], table: Table
+) -> DataFrame:
+    warehouse, parts, loads = data.warehouse(into), data.parts(feed.staging), data.loads(feed)
+    return replay_extracts(warehouse, table.name, parts, loads, partial(job, feed)).read(table)

@@ -16,14 +16,21 @@ from tierhouse.functions.delimited import CSV, FileFormat
 from tierhouse.functions.logic import all_present, named
 from tierhouse.operators.facts import resolve_latest_keys
 from tierhouse.operators.frames import union_all
-from tierhouse.operators.loads import Loads, latest_loads
+from tierhouse.operators.loads import Loads
 from tierhouse.operators.merge import open_rows
 from tierhouse.operators.skew import lookup, narrowed
-from tierhouse.plans.history import keyed_update, last_key, merge_metrics
+from tierhouse.plans.history import (
+    keyed_update,
+    last_key,
+    merge_metrics,
+    on_sales_clock,
+    storage_label,
+)
 from tierhouse.plans.staging import stage_records
 from tierhouse.schemas import (
     DIMENSIONS,
     LOADED_AT,
+    ORIGIN,
     QUARANTINE,
     SALES,
     SALES_HISTORY,
@@ -35,8 +42,16 @@ from tierhouse.schemas import (
     record,
 )
 from tierhouse.sources.drop import FileDrop, is_file_of, number_lines, scan_lines
-from tierhouse.sources.warehouse import Batch, Part, Update, Warehouse
-from tierhouse.streaming.sink import start_stream
+from tierhouse.sources.warehouse import (
+    FOLDER,
+    Batch,
+    Part,
+    Update,
+    Warehouse,
+    parts_holding,
+    without,
+)
+from tierhouse.streaming.sink import file_reader, start_stream
 
 # Streamed sales that wait for a current row in some dimension.
 WAITING_SALES = Table("sales_waiting", record(SALES.schema, start_time=TIME))
@@ -52,6 +67,12 @@ def ingest_lines(
     return [Update(append={feed.staging: staged.good, QUARANTINE: staged.bad})]
 
 
+def unseen_lines(feed: Feed, warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """The ``lines`` whose place in their file version is neither staged nor in the quarantine."""
+    places = (warehouse.read(table).select(*ORIGIN.names) for table in (feed.traced, QUARANTINE))
+    return lines.join(union_all(places), ORIGIN.names, "anti")
+
+
 def follow_drop(
     warehouse: Warehouse, drop: FileDrop, feed: Feed, interval: str | None = None
 ) -> StreamingQuery:
@@ -63,7 +84,7 @@ def follow_drop(
     def ingest(target: Warehouse, scanned: DataFrame) -> list[Update]:
         return ingest_lines(feed, target, number_lines(scanned), drop.file_format)
 
-    source = scan_lines(warehouse.spark.readStream, drop.path).where(is_file_of(feed))
+    source = scan_lines(file_reader(warehouse.spark), drop.path).where(is_file_of(feed))
     return start_stream(warehouse, f"{feed.name}_files", source, ingest, interval)
 
 
@@ -71,8 +92,8 @@ def keep_newest_day(feed: Feed, warehouse: Warehouse, rows: DataFrame) -> list[U
     """Keep bronze at the distinct rows of the newest load day seen so far.
 
     A newer day replaces the table without reading it, and a batch of older days writes nothing.
-    Further rows of the same day are appended. The table is rewritten only if a batch holds one of
-    its rows with a later load time.
+    Further rows of the same day are appended. If a batch holds a stored row with a later load time,
+    the folder of that row is rewritten without it, and no other.
     """
     loads, mark = Loads.of(feed, rows), f"newest_day/{feed.name}"
     held_day = date.fromisoformat(warehouse.mark(mark, str(date.min)))
@@ -87,10 +108,18 @@ def keep_newest_day(feed: Feed, warehouse: Warehouse, rows: DataFrame) -> list[U
         .agg(*named(loaded_at=f"max({LOADED_AT})", stored_at="max(stored_at)"))
         .where(f"{LOADED_AT} IS DISTINCT FROM stored_at")
     )
-    batch = warehouse.write(feed.bronze, news, reloaded=F.count("stored_at"))
+    batch = warehouse.write(feed.bronze, news, F.lit(_NEW), reloaded=F.count("stored_at"))
     if batch.metrics["reloaded"]:
-        merged = latest_loads(union_all([stored, batch.read()]), feed.columns)
-        held, batch = [], warehouse.write(feed.bronze, merged)
+        reloaded = batch.read().where("stored_at IS NOT NULL").select(*feed.columns)
+
+        def compared(parts: list[Part], how: str) -> DataFrame:
+            located = warehouse.located(feed.bronze, parts)
+            return lookup(located, reloaded, feed.columns, how, null_safe=True)
+
+        hit = parts_holding(held, compared(held, "semi"))
+        # Each folder stays one of its own, or they would grow into a single one.
+        rest = warehouse.write(feed.bronze, compared(hit, "anti"), label=F.crc32(FOLDER))
+        held = without(held, hit) + rest.parts
     return [Update({feed.bronze: held + batch.parts}, marks={mark: loads.newest_day})]
 
 
@@ -99,39 +128,43 @@ def add_new_sales(warehouse: Warehouse, rows: DataFrame) -> list[Update]:
 
     A sale starts on its earliest load day. Sales with an unresolved id wait in ``WAITING_SALES``
     and are tried again with every batch. New rows are appended. Rows from before the stream are
-    never rewritten, and streamed ones only if a batch shows that one of them was loaded earlier.
+    never rewritten, and of the streamed ones only the folders with a sale that was loaded earlier.
     """
     table, streamed = SALES_HISTORY.table, streamed_parts(warehouse)
-    original = [part for part in warehouse.parts(table) if part not in streamed]
+    original = without(warehouse.parts(table), streamed)
     added = warehouse.read(SALES_WITH_IDS, streamed)
     news = _sort_arrivals(warehouse, rows, warehouse.read(table, original), added)
 
-    after = last_key(warehouse, table)
+    after, hit = last_key(warehouse, table), []
     written = open_rows(news.read(_NEW).drop(SURROGATE_KEY), F.col("start_time"), after)
     if news.labelled(_BACKDATED):
         earlier = news.read(_BACKDATED).select(SURROGATE_KEY, F.col("start_time").alias("earlier"))
-        stored = added.join(earlier, SURROGATE_KEY, "left")
+        located = warehouse.located(table, streamed)
+        hit = parts_holding(streamed, located.join(earlier, SURROGATE_KEY, "semi"))
+        stored = warehouse.read(SALES_WITH_IDS, hit).join(earlier, SURROGATE_KEY, "left")
         backdated = stored.withColumn("start_time", F.least("start_time", "earlier"))
-        written, streamed = union_all([written, backdated]), []
+        written = union_all([written, backdated])
     batch = warehouse.write(
-        table, written.select(*added.columns), label=F.lit(_STREAMED), **merge_metrics(after)
+        table, written.select(*added.columns), storage_label(_STREAMED), **merge_metrics(after)
     )
+    parts = original + without(streamed, hit) + batch.parts
     return [
-        keyed_update(table, original + streamed + batch.parts, batch.metrics["last_key"]),
+        keyed_update(table, parts, batch.metrics["last_key"]),
         Update({WAITING_SALES: news.labelled(_WAITING)}),
     ]
 
 
 def streamed_parts(warehouse: Warehouse) -> list[Part]:
     """The parts of the silver sales that :func:`add_new_sales` has added."""
-    return [part for part in warehouse.parts(SALES_HISTORY.table) if part.label == _STREAMED]
+    parts = warehouse.parts(SALES_HISTORY.table)
+    return [part for part in parts if (part.label or "").startswith(_STREAMED)]
 
 
 def _sort_arrivals(
     warehouse: Warehouse, rows: DataFrame, original: DataFrame, added: DataFrame
 ) -> Batch:
     """Write the arrived and waiting sales that matter, keyed and labelled with their fate."""
-    start = at_hour(load_day(), SILVER_HOUR_UTC)
+    start = on_sales_clock(warehouse, at_hour(load_day(), SILVER_HOUR_UTC))
     identified = rows.where(F.col(SALES.id).isNotNull()).select(*SALES.columns, start)
     offered = warehouse.read(WAITING_SALES).union(identified)
     sightings = _earlier_sightings(offered, narrowed(added, offered, [SALES.id]))

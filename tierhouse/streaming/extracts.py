@@ -1,30 +1,35 @@
-"""Micro-batch jobs for full extracts, which arrive as whole load days in ascending order.
+"""Micro-batch jobs for full extracts, whose load days arrive in ascending order.
 
-A row's absence means something here, so a day must not be split over batches. A batch may hold any
-number of days; they are worked off in one pass.
+A batch may hold any number of days; they are worked off in one pass. A row's absence means
+something here, so what the last day did is revised if a later batch brings more of its rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.clock import SILVER_HOUR_LOCAL, at_hour, load_day
+from tierhouse.functions.clock import SILVER_HOUR_LOCAL, at_hour, date_array, load_day
+from tierhouse.operators.changes import cancel_out, snapshot_changes
+from tierhouse.operators.frames import union_all
 from tierhouse.operators.loads import Loads, greatest_per_key, latest_loads
 from tierhouse.operators.series import change_log, rebuild_versions
 from tierhouse.operators.versions import continue_versions
 from tierhouse.schemas import DATE, INT, LOADED_AT, TEXT, VALIDITY, Feed, Table, record
 from tierhouse.session import in_parallel
-from tierhouse.sources.warehouse import Update, Warehouse
+from tierhouse.sources.warehouse import Part, Update, Warehouse, without
+from tierhouse.streaming.replay import parquet_of, replay
+from tierhouse.streaming.sink import BATCH_BYTES, BatchJob
 
 _LATEST, _SUPERSEDED = "latest", "superseded"
 
 
 class OutOfOrderError(RuntimeError):
-    """A batch holds rows of a load day that is already complete."""
+    """A batch holds rows of a load day that a later one has followed already."""
 
 
 def change_log_table(feed: Feed) -> Table:
@@ -40,24 +45,21 @@ def versions_table(feed: Feed) -> Table:
 
 def log_changes(feed: Feed, warehouse: Warehouse, rows: DataFrame) -> list[Update]:
     """Append each new day's inserts and deletes to the log; the last day's rows are the state."""
-    log, state = change_log_table(feed), Table(f"{feed.name}_logged_day", feed.staging.schema)
-    arrived = Loads.of(feed, rows)
+    log, arrived = change_log_table(feed), Loads.of(feed, rows)
     if not arrived.days:
         return []
-    last_day = _check_order(warehouse, log, arrived)
-    if last_day is None:
-        changes = change_log(arrived)
-    else:
-        joined = Loads(feed, warehouse.read(state).unionByName(rows), [last_day, *arrived.days])
-        changes = change_log(joined).where(F.col("load_day") > joined.day_at(F.lit(0)))
-    logged, newest = in_parallel(
-        warehouse.spark,
-        [
-            lambda: warehouse.write(log, changes),
-            lambda: warehouse.write(state, latest_loads(arrived.newest(), feed.columns)),
-        ],
-    )
-    return [Update({state: newest.parts}, {log: logged.parts}), _completed(log, arrived)]
+    last_day, held = _last_day(warehouse, log, arrived)
+    joined, revised = _joined(arrived, last_day, held), []
+    changes = change_log(joined)
+    if last_day:
+        changes = changes.where(F.col("load_day") > joined.day_at(F.lit(0)))
+    if last_day == arrived.days[0]:
+        revised = [part for part in warehouse.parts(log) if part.label == str(last_day)]
+        additions = snapshot_changes(held, joined.on(last_day), feed.columns)
+        net = cancel_out(union_all([warehouse.read(log, revised), additions]), feed.columns)
+        changes = changes.unionByName(net.withColumn("load_day", joined.day_at(F.lit(0))))
+    label = F.expr(f"if(load_day = '{arrived.newest_day}', string(load_day), '{_SUPERSEDED}')")
+    return _write(warehouse, log, joined, changes, label, revised)
 
 
 def extend_versions(feed: Feed, warehouse: Warehouse, rows: DataFrame) -> list[Update]:
@@ -65,36 +67,108 @@ def extend_versions(feed: Feed, warehouse: Warehouse, rows: DataFrame) -> list[U
 
     The row loaded last wins, then the greatest, comparing attributes from the last to the first.
     Only the latest version of each id is rewritten; superseded ones are appended and left alone.
+    Those that the last day superseded lie apart, in case that day has to be revised.
     """
-    table = versions_table(feed)
-    arrived = Loads.of(feed, rows)
+    table, arrived = versions_table(feed), Loads.of(feed, rows)
     if not arrived.days:
         return []
-    _check_order(warehouse, table, arrived)
+    last_day, held = _last_day(warehouse, table, arrived)
+    if last_day == arrived.days[0]:
+        arrived = _joined(arrived, last_day, held)
     key, *attributes = feed.columns
-    dated = rows.where(F.col(key).isNotNull()).withColumn("load_day", load_day())
+    dated = arrived.rows.where(F.col(key).isNotNull()).withColumn("load_day", load_day())
     winners = greatest_per_key(dated, [key, "load_day"], [LOADED_AT, *reversed(attributes)])
-    superseded = [part for part in warehouse.parts(table) if part.label == _SUPERSEDED]
-    latest = [part for part in warehouse.parts(table) if part.label == _LATEST]
+    labels = (_LATEST, str(arrived.days[0]))
+    latest = [part for part in warehouse.parts(table) if part.label in labels]
+    cutover = at_hour(arrived.day_at(F.lit(0)), SILVER_HOUR_LOCAL)
     versions = continue_versions(
-        warehouse.read(table, latest),
+        warehouse.read(table, latest).where(F.col("start_time") < cutover),
         rebuild_versions(replace(arrived, rows=winners), SILVER_HOUR_LOCAL),
         feed.columns,
-        cutover=at_hour(arrived.day_at(F.lit(0)), SILVER_HOUR_LOCAL),
+        cutover,
     )
-    label = F.when(F.col("is_latest"), _LATEST).otherwise(_SUPERSEDED)
-    batch = warehouse.write(table, versions, label=label)
-    return [Update({table: superseded + batch.parts}), _completed(table, arrived)]
+    followed = F.lead("start_time").over(Window.partitionBy(key).orderBy("version_no"))
+    versions = versions.withColumn("followed", followed.cast("date").cast("string"))
+    earlier = f"if(followed = '{arrived.newest_day}', followed, '{_SUPERSEDED}')"
+    label = F.expr(f"if(is_latest, '{_LATEST}', {earlier})")
+    return _write(warehouse, table, arrived, versions, label, latest)
+
+
+def replay_extracts(
+    warehouse: Warehouse,
+    name: str,
+    parts: Sequence[Part],
+    stored: Loads,
+    job: BatchJob,
+    batch_bytes: int = BATCH_BYTES,
+) -> Warehouse:
+    """Stream the ``stored`` extracts in ``parts`` so that ``job`` gets whole days, in order.
+
+    Files may mix and split days in any way. A batch is made up to whole days from the other files,
+    and a day is passed on only when it has more rows than it had the last time.
+    """
+    sizes, mark = _day_sizes(stored.rows), f"day_sizes/{name}"
+
+    def whole_days(target: Warehouse, rows: DataFrame, arrived: dict[date, int]) -> list[Update]:
+        done = {day for day, size in sizes.items() if target.mark(mark, {}).get(str(day)) == size}
+        due = {day for day in sizes if day <= max(arrived, default=date.max)} - done
+        if not due:
+            return []
+        whole = {day for day in due if arrived.get(day) == sizes[day]}
+        own = rows.where(F.array_contains(date_array(whole), load_day()))
+        progress = Update(marks={mark: {str(day): sizes[day] for day in done | due}})
+        return [*job(target, union_all([own, *map(stored.on, due - whole)])), progress]
+
+    def each_batch(target: Warehouse, rows: DataFrame) -> list[Update]:
+        return whole_days(target, rows, arrived) if (arrived := _day_sizes(rows)) else []
+
+    source = parquet_of(stored.feed.staging)
+    warehouse = replay(warehouse, name, parts, source, each_batch, batch_bytes)
+    # A file that came while an earlier call was running was streamed before it was counted.
+    if overdue := whole_days(warehouse, stored.on(None), {}):
+        warehouse.commit(*overdue)
+    return warehouse
 
 
-def _check_order(warehouse: Warehouse, table: Table, arrived: Loads) -> date | None:
-    """The last day that ``table`` is complete for; all arrived days must follow it."""
-    mark = warehouse.mark(f"complete_day/{table.name}")
+def _day_sizes(rows: DataFrame) -> dict[date, int]:
+    return {day: size for day, size in rows.groupBy(load_day()).count().collect() if day}
+
+
+def _state(table: Table, feed: Feed) -> Table:
+    return Table(f"{table.name}_last_day", feed.staging.schema)
+
+
+def _last_day(warehouse: Warehouse, table: Table, arrived: Loads) -> tuple[date | None, DataFrame]:
+    """The last day that ``table`` has seen, and its rows. No arrived day may precede it."""
+    mark = warehouse.mark(f"last_day/{table.name}")
     last_day = mark and date.fromisoformat(mark)
-    if last_day and arrived.days[0] <= last_day:
-        raise OutOfOrderError(f"{table.name} is complete up to {last_day}, got {arrived.days[0]}")
-    return last_day
+    if last_day and arrived.days[0] < last_day:
+        raise OutOfOrderError(f"{table.name} has reached {last_day}, got {arrived.days[0]}")
+    return last_day, warehouse.read(_state(table, arrived.feed))
 
 
-def _completed(table: Table, arrived: Loads) -> Update:
-    return Update(marks={f"complete_day/{table.name}": arrived.newest_day})
+def _joined(arrived: Loads, last_day: date | None, held: DataFrame) -> Loads:
+    if last_day is None:
+        return arrived
+    return Loads(arrived.feed, held.unionByName(arrived.rows), sorted({last_day, *arrived.days}))
+
+
+def _write(
+    warehouse: Warehouse,
+    table: Table,
+    loads: Loads,
+    rows: DataFrame,
+    label: Column,
+    replaced: Sequence[Part],
+) -> list[Update]:
+    """Put ``rows`` in the place of the ``replaced`` parts, and keep the newest day as the state."""
+    state = _state(table, loads.feed)
+    written, newest = in_parallel(
+        warehouse.spark,
+        [
+            lambda: warehouse.write(table, rows, label),
+            lambda: warehouse.write(state, latest_loads(loads.newest(), loads.feed.columns)),
+        ],
+    )
+    tables = {table: without(warehouse.parts(table), replaced) + written.parts, state: newest.parts}
+    return [Update(tables, marks={f"last_day/{table.name}": loads.newest_day})]

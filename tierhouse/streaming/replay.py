@@ -1,41 +1,81 @@
-"""Feed stored rows through a stream job, to backfill it before it follows live deliveries."""
+"""Stream a stored table, where it lies, through a stream job. A later call takes what is new."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from datetime import date, datetime, time
+import re
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from tierhouse.functions.clock import instant
 from tierhouse.schemas import Table
 from tierhouse.sources.folder import Folder
-from tierhouse.sources.warehouse import Warehouse
-from tierhouse.streaming.sink import BatchJob, start_stream, watch_folder
+from tierhouse.sources.warehouse import Part, Update, Warehouse
+from tierhouse.streaming.sink import BATCH_BYTES, BatchJob, batch_mark, file_reader, start_stream
 
+# Opens the files under a path as a stream.
+Source = Callable[[DataStreamReader, str], DataFrame]
 
-def in_halves(rows: DataFrame, column: str, days: Sequence[date]) -> list[DataFrame]:
-    """All ``rows`` as an earlier and a later instalment, cut at midnight of the middle day."""
-    if not days:
-        return [rows]
-    cut = instant(datetime.combine(days[len(days) // 2], time.min))
-    return [rows.where(F.col(column) < cut), rows.where(F.col(column) >= cut)]
+
+def parquet_of(table: Table) -> Source:
+    """Parquet files with the declared columns of ``table``."""
+    return lambda reader, path: reader.schema(table.schema).parquet(path).select(*table.columns)
 
 
 def replay(
-    warehouse: Warehouse, name: str, table: Table, instalments: Iterable[DataFrame], job: BatchJob
+    warehouse: Warehouse,
+    name: str,
+    parts: Sequence[Part],
+    source: Source,
+    job: BatchJob,
+    batch_bytes: int = BATCH_BYTES,
 ) -> Warehouse:
-    """Deliver rows of ``table`` to the stream ``name``; returns the warehouse as it leaves it.
+    """Deliver the files of ``parts`` to the stream ``name``; returns the warehouse it leaves.
+
+    Each part has a checkpoint, which decides which of its files are new. A batch has about
+    ``batch_bytes``, but at least one file. At the end the stream stops, and starts once more from
+    nothing but its saved progress to take what has arrived meanwhile.
 
-    The stream stops after each instalment and starts again from nothing but its saved progress.
-    Instalments that an earlier call has delivered are not delivered again.
+    Spark knows a file only by its path. So if files were replaced or removed, their part is read
+    anew under a fresh checkpoint, and from then on :func:`may_repeat` holds.
     """
     spark, root = warehouse.spark, warehouse.root
-    inbox = f"{root}/inbox/{name}"
-    for number, rows in enumerate(instalments):
-        if not Folder(spark, inbox).names(str(number)):
-            rows.write.mode("append").parquet(f"{inbox}/{number}")
-        source = watch_folder(spark, inbox, table)
-        start_stream(Warehouse(spark, root), name, source, job).awaitTermination()
+    seen = warehouse.mark(f"sources/{name}", {})
+    found = {part.path: _edition(spark, part, seen.get(part.path, {})) for part in parts}
+    if found != seen:
+        stale = {old["id"] for old in seen.values()} - {new["id"] for new in found.values()}
+        marks = {batch_mark(f"{name}/{edition}"): None for edition in stale}
+        marks[f"repeats/{name}"] = bool(stale) or may_repeat(warehouse, name)
+        warehouse.commit(Update(marks=marks | {f"sources/{name}": found}))
+    for part in [*parts, *parts[-1:]]:
+        rows = source(file_reader(spark, batch_bytes), _streamable(spark, part.path))
+        stream = f"{name}/{found[part.path]['id']}"
+        start_stream(Warehouse(spark, root), stream, rows, job).awaitTermination()
     return Warehouse(spark, root)
+
+
+def may_repeat(warehouse: Warehouse, name: str) -> bool:
+    """Whether the stream ``name`` can bring rows that it has brought before."""
+    return warehouse.mark(f"repeats/{name}", False)
+
+
+def _edition(spark: SparkSession, part: Part, seen: dict) -> dict:
+    """An ``id`` that stays as long as the part only gains files, and what is needed to tell."""
+    if part.label:
+        return seen or {"id": uuid.uuid4().hex}
+    files = spark.read.load(part.path, format="binaryFile", recursiveFileLookup=True).selectExpr(
+        "unix_micros(modificationTime) AS time", "xxhash64(path, length, modificationTime) AS hash"
+    )
+    old_files = f"bit_xor(if(time <= {seen.get('until') or 0}L, hash, NULL))"
+    old, until, digest = files.selectExpr(old_files, "max(time)", "bit_xor(hash)").first()
+    intact = seen and old == seen["digest"]
+    return {"id": seen["id"] if intact else uuid.uuid4().hex, "until": until, "digest": digest}
+
+
+def _streamable(spark: SparkSession, path: str) -> str:
+    """Spark streams folders and patterns, so a single file is given as a pattern."""
+    if not Folder(spark, path).is_file:
+        return path
+    folder, _, name = path.rpartition("/")
+    return folder + "/{" + re.sub(r"(\W)", r"\\\1", name) + "}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tierhouse.schemas import Table
 from tierhouse.sources.warehouse import Update, Warehouse
@@ -13,14 +13,28 @@ from tierhouse.sources.warehouse import Update, Warehouse
 # Writes what a micro-batch changes and returns the updates that would make it visible.
 BatchJob = Callable[[Warehouse, DataFrame], Sequence[Update]]
 
+BATCH_BYTES = 16 << 30
+
+
+def file_reader(spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataStreamReader:
+    """A reader of bounded batches that, unlike Spark's default, finds no file too old to take."""
+    bound = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.options(maxFileAge="36500d", **bound)
+
 
 def watch_folder(
     spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files arriving under ``path``, as a stream with the schema of ``table``."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    reader = spark.readStream.schema(table.schema).options(**options)
-    return reader.parquet(path, recursiveFileLookup=True)
+    reader = file_reader(spark)
+    if files_per_batch:
+        reader = file_reader(spark, None).option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(table.schema).parquet(path, recursiveFileLookup=True)
+
+
+def batch_mark(name: str) -> str:
+    """The mark that holds the last batch applied of the stream ``name``."""
+    return f"stream/{name}"
 
 
 def apply_once(
@@ -31,7 +45,7 @@ def apply_once(
     Spark repeats a batch if it dies between the sink's work and its own bookkeeping. The batch id
     is committed together with the tables, so such a repeat is recognised.
     """
-    mark = f"stream/{name}"
+    mark = batch_mark(name)
     if batch_id > warehouse.mark(mark, -1):
         warehouse.commit(*job(warehouse, rows), Update(marks={mark: batch_id}))
 
