@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,17 @@ def awkward(spark: SparkSession, rows: Iterable[Sequence], schema: str = DOCUMEN
     return table.withColumns(extras).coalesce(3)
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """``rows``, from tasks whose first attempt dies after it has passed all of them on."""
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    return rows.mapInArrow(die_once, rows.schema)
+
+
 def saved(folder: Path, **tables: DataFrame) -> str:
     """A folder with ``tables`` for the queries to read."""
     for name, rows in tables.items():

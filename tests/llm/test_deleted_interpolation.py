@@ -43,14 +43,16 @@ def chained(dice, count):
     """Words of which each mostly follows from the two before it."""
     numbers = [0, 1]
     for _ in range(count):
-        numbers.append((numbers[-1] + numbers[-2]) % 9 if dice.random() < 0.7 else dice.randrange(9))
+        usual = (numbers[-1] + numbers[-2]) % 9
+        numbers.append(usual if dice.random() < 0.7 else dice.randrange(9))
     return " ".join(f"w{number}" for number in numbers)
 
 
 def test_counts_and_base_scores_are_exact_also_for_odd_rows(spark, tmp_path):
     dice = random.Random(0)
     texts = [None, "", " \t\n", "É é A a\x0bb c", prose(dice, 80_000), "x" * 300_000]
-    rows = [*enumerate(texts + [prose(dice, 40) for _ in range(60)]), *[(7, "a a")] * 2, (None, "q")]
+    texts += [prose(dice, 40) for _ in range(60)]
+    rows = [*enumerate(texts), *[(7, "a a")] * 2, (None, "q")]
     apart = {n for n, _ in rows if n is None or zlib.crc32(str(n).encode()) % 10 == 0}
     counts = Counter(token for n, text in rows if n not in apart for token in tokens(text))
     total = counts.total() + 0.1 * (len(counts) + 1)
@@ -84,7 +86,8 @@ def test_weights_and_scores_equal_those_of_deleting_each_text_in_turn(spark):
     chances, expected = np.array([row for b, row in deleted if b == bucket]), np.full(4, 0.25)
     for _ in range(200):
         shares = chances * expected
-        expected = ((shares / shares.sum(axis=1, keepdims=True)).sum(axis=0) + 1) / (len(shares) + 4)
+        credit = (shares / shares.sum(axis=1, keepdims=True)).sum(axis=0)
+        expected = (credit + 1) / (len(shares) + 4)
     assert weights[bucket][3] == pytest.approx(expected[3], abs=0.03)
 
     for row in score(counted, weights).collect():
@@ -100,10 +103,9 @@ def test_weights_and_scores_equal_those_of_deleting_each_text_in_turn(spark):
 def test_held_out_texts_teach_nothing(spark):
     dice = random.Random(2)
     rows = list(enumerate(chained(dice, 30) for _ in range(10)))
-    first, second = (
-        dict(score_texts(awkward(spark, r), F.expr("doc_id < 9")).select("doc_id", "score").collect())
-        for r in (rows, [*rows, (99, chained(dice, 500))])
-    )
+    corpora = awkward(spark, rows), awkward(spark, [*rows, (99, chained(dice, 500))])
+    scored = (score_texts(corpus, F.expr("doc_id < 9")) for corpus in corpora)
+    first, second = (dict(scores.select("doc_id", "score").collect()) for scores in scored)
     assert first == pytest.approx({n: second[n] for n in first})
 
 

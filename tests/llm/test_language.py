@@ -10,6 +10,7 @@ from tests.llm.support import awkward, prose, sample_rows, saved
 from tests.support.compare import assert_same_rows
 from tierhouse.llm.language import Training, fit_languages, fit_temperature, predict_languages
 from tierhouse.llm.queries import language_predictions
+from tierhouse.llm.sampling import draw, drawn_below
 
 pytestmark = pytest.mark.side_by_side
 LABELLED = "doc_id long, text string, lang string"
@@ -52,6 +53,12 @@ def test_a_small_sample_keeps_a_rare_language_and_serves_for_odd_rows(spark):
     assert all(0.5 < r.score <= 1 or (r.lang_pred, r.score) == ("und", 0) for r in found.collect())
 
 
+def test_a_large_group_of_copies_does_not_fill_the_sample(spark):
+    rows = corpus(random.Random(3), open=30, shut=30)
+    documents = awkward(spark, rows + [rows[0]] * 3000, LABELLED)
+    assert drawn_below(documents.select("text", draw("text").alias("draw")), 1).count() == 60
+
+
 def test_the_l1_penalty_leaves_weights_at_zero(spark):
     documents = awkward(spark, corpus(random.Random(2), open=40, shut=40), LABELLED)
     dense, sparse = (fit_languages(documents, Training(l1=l1)) for l1 in (0, 0.3))

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.llm.support import awkward, prose, sample_rows, saved
+from tests.llm.support import awkward, failing_once, prose, sample_rows, saved
 from tests.support.compare import assert_same_rows
 from tierhouse.llm.phrase_index import build_index, contamination, find_passages
 from tierhouse.llm.queries import benchmark_contamination
@@ -68,7 +68,7 @@ def test_few_distinct_words_over_many_segments_and_benchmark_blocks(spark):
         return list(enumerate(" ".join(dice.choices("aaabcd", k=size)) for size in sizes))
 
     documents, items = texts(150, 40), texts(12, 12)
-    index = build_index(awkward(spark, documents), segment_bytes=1000)
+    index = build_index(failing_once(awkward(spark, documents)), segment_bytes=1000)
     assert index.select("segment").distinct().count() > 10
     passages = find_passages(index, awkward(spark, items, BENCHMARK), window=6, block_bytes=150)
     found = sorted(map(tuple, contamination(index, passages).drop("near_items").collect()))

@@ -16,7 +16,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def tables(spark, folder, rows, items):
-    documents = [(n, text, None, None, text and len(text) or None) for n, text in rows]
+    documents = [(n, text, None, None, len(text) if text else None) for n, text in rows]
     benchmark = awkward(spark, items, "item_id long, text string")
     return saved(folder, documents=awkward(spark, documents, DOCUMENTS), benchmark=benchmark)
 
@@ -41,7 +41,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
         if name == "secrets":
             secret = (50, f"Set token = '[REDACTED]' now. {tail}")
         assert docs.dtypes == documents.dtypes
-        assert_same_rows(docs.select("doc_id", "text"), [*clean, secret, *sum(dropped.values(), [])])
+        left = [*clean, secret, *sum(dropped.values(), [])]
+        assert_same_rows(docs.select("doc_id", "text"), left)
     assert docs.where("n_chars != length(text)").isEmpty()
 
     library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")

@@ -37,7 +37,8 @@ def test_pairs_on_either_side_of_the_threshold_among_many_strangers(spark, tmp_p
     vectors = list(dice.standard_normal((3000, 32)))
     vectors += [turned(dice, v, 0.9801 if n % 2 else 0.9799) for n, v in enumerate(vectors[:400])]
     rows = [(n, list(vector), 1) for n, vector in enumerate(vectors)]
-    found = embedding_duplicates(spark, saved(tmp_path, embeddings=awkward(spark, rows, EMBEDDINGS)))
+    folder = saved(tmp_path, embeddings=awkward(spark, rows, EMBEDDINGS))
+    found = embedding_duplicates(spark, folder)
     assert found.where("NOT kept").count() == 200
     assert_same_rows(found, all_pairs(rows))
 

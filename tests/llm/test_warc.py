@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from tests.llm.support import awkward, prose, saved
+from tests.llm.support import awkward, failing_once, prose, saved
 from tests.support.compare import assert_same_rows, run_duckdb
 from tierhouse.llm.queries import ARCHIVED_PAGES_SQL, archive_round_trip
 from tierhouse.llm.warc import list_archives, read_archives, write_archives
@@ -42,17 +42,18 @@ def test_revisits_begin_at_a_hundred_bytes(spark, tmp_path):
     assert_same_rows(found, run_duckdb(ARCHIVED_PAGES_SQL, folder))
 
 
-def test_many_tasks_read_back_every_payload_once(spark, tmp_path):
+def test_many_tasks_read_back_once_what_retried_tasks_wrote(spark, tmp_path):
     dice, folder = random.Random(1), tmp_path / "a crawl"
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x1f\x8b\x08"
-    rows = [(n, "http://a.example/é\r\nX: y", tricky + prose(dice, 300)) for n in (None, *range(400))]
-    write_archives(awkward(spark, rows, PAGES), str(folder))
+    url = "http://a.example/é\r\nX: y"
+    rows = [(n, url, tricky + prose(dice, 300)) for n in (None, *range(400))]
+    write_archives(failing_once(awkward(spark, rows, PAGES)), str(folder))
     records = read_archives(list_archives(spark, str(folder)), range_bytes=9_000)
     found = records.selectExpr(
         "bigint(headers['x-page-id'])", "headers['warc-target-uri']", "string(payload)"
     )
     assert_same_rows(found, [(n, "http://a.example/%C3%A9%0D%0AX:%20y", t) for n, _, t in rows])
-    for file in folder.iterdir():
+    for file in folder.glob("*.gz"):
         assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: response")
 
 
@@ -67,12 +68,14 @@ def test_a_long_archive_inside_a_record_is_not_taken_apart():
     dice = random.Random(2)
     inner = b"".join(member(dice.randbytes(2000)) for _ in range(100))
     content = member(b"first") + member(inner, level=0) + member(b"last")
-    assert [record["payload"] for record in in_ranges(content, 50_000)] == [b"first", inner, b"last"]
+    found = in_ranges(content, 50_000)
+    assert [record["payload"] for record in found] == [b"first", inner, b"last"]
 
 
 @pytest.mark.parametrize("size", [7, 100, 10**6])
 def test_damage_is_reported_and_costs_no_other_record(size):
-    content = member(b"a") + member(b"b") + b"\x1f\x8b\x08rubbish" + member(b"c") + member(b"d")[:-3]
+    rubbish = b"\x1f\x8b\x08rubbish"
+    content = member(b"a") + member(b"b") + rubbish + member(b"c") + member(b"d")[:-3]
     found = in_ranges(content, size)
     assert [record.get("payload") for record in found] == [b"a", b"b", None, b"c", None]
     assert sum(record["length"] for record in found) == len(content)

@@ -100,7 +100,8 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For each row: ``doc_id`` and the ``token_ids`` of its whole text, of whatever length.
 
     No special tokens are added, but those written in a text get their ids. A null or empty text
-    has none. Repeated rows and rows without an id are encoded like any other.
+    has none. Repeated rows and rows without an id are encoded like any other, further columns are
+    ignored, and no rows give no rows.
     """
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -147,7 +148,8 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary, readable: bool = Fa
                 }
             )
 
-    return texts_of(documents).mapInArrow(both_ways, "doc_id long, packed_ids binary, decoded string")
+    schema = "doc_id long, packed_ids binary, decoded string"
+    return texts_of(documents).mapInArrow(both_ways, schema)
 
 
 def _bytes(written: str) -> bytes:

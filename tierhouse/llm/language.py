@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.arrays import Batches, bounds_of, lists, run_bounds, text_blocks
-from tierhouse.llm.sampling import draw, fit_in_task
+from tierhouse.llm.sampling import draw, drawn_below, fit_in_task
 from tierhouse.llm.words import texts_of
 
 UNDETERMINED = "und"
@@ -86,7 +86,7 @@ def fit_languages(documents: DataFrame, training: Training = Training()) -> Lang
         "text", label.alias("label"), (draw("text") * F.lit(counts)[label]).alias("draw")
     )
     quota = training.sample_rows / len(languages)
-    examples = ranked.where(F.col("draw") < quota).mapInArrow(
+    examples = drawn_below(ranked, quota).mapInArrow(
         partial(_examples, idf), "draw double, label long, features array<int>, values array<float>"
     )
     fitted = fit_in_task(examples, training.sample_rows, partial(_fit, training, len(languages)))
@@ -99,7 +99,8 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text counts, and all of it. One that is null or has no letter is ``und`` with score 0,
     as is every text if the model knows no language. A tie goes to the language that sorts first.
-    Repeated rows and rows without an id are treated like any other, and no rows give no rows.
+    Repeated rows and rows without an id are treated like any other, further columns are ignored,
+    and no rows give no rows.
     """
     return texts_of(documents).mapInArrow(
         partial(_predict, model), "doc_id long, lang_pred string, score double"
@@ -199,7 +200,8 @@ def _fit(
     weights = leader(pulls, norms)
     logits = np.array([values[row] @ weights[features[row]] for row in np.flatnonzero(apart)])
     used = weights.any(axis=1)
-    return coded.dictionary.to_numpy()[used], weights[used].T, fit_temperature(logits, labels[apart])
+    temperature = fit_temperature(logits, labels[apart])
+    return coded.dictionary.to_numpy()[used], weights[used].T, temperature
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm.arrays import Batches, text_blocks
 from tierhouse.llm.markup import Setting, Token, render, tokenize
-from tierhouse.llm.sampling import draw
+from tierhouse.llm.sampling import draw, drawn_below
 
 # For each kind of token: how many labelled ones lay in the main text, and how many there were.
 Evidence = Mapping[str, tuple[int, int]]
@@ -36,10 +36,10 @@ _PLAIN = dict.fromkeys(("article", "aside", "footer", "header", "main", "nav"),
 def label_by_landmarks(pages: DataFrame, sample_rows: int = 5_000) -> DataFrame:
     """Labelled pages at no cost: ``html``, and as ``main_text`` what it marks as article or main.
 
-    About ``sample_rows`` pages are looked at, and those without such an element are left out.
+    About ``sample_rows`` distinct pages are looked at; those without such an element are left out.
     """
     rows = pages.selectExpr("string(html) AS text").where("text IS NOT NULL")
-    sample = rows.where(draw("text") * pages.count() < sample_rows)
+    sample = drawn_below(rows.withColumn("draw", draw("text")), sample_rows / max(1, pages.count()))
     return sample.mapInArrow(_label, "html string, main_text string")
 
 
@@ -67,7 +67,8 @@ def extract_main_text(pages: DataFrame, evidence: Evidence) -> DataFrame:
     The text has a line for each block of the best run, with character references decoded and
     white space made single spaces. Adverts and other furniture in the middle of the run are left
     out. Pages of any length are read whole; a null one or one without words gives the empty text.
-    Repeated rows and nulls in the other columns are passed on, and no rows give no rows.
+    Of equally good runs the first wins. Repeated rows and null ids or addresses are passed on,
+    further columns are ignored, and no rows give no rows.
     """
     rows = pages.selectExpr("page_id", "url", "coalesce(string(html), '') AS text")
     return rows.mapInArrow(partial(_extract, dict(evidence)), rows.schema.toNullable())

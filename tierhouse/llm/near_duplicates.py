@@ -65,7 +65,7 @@ def signatures(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFra
 def duplicate_classes(
     documents: DataFrame, likeness: Likeness = Likeness(), chunk_members: int = 256
 ) -> DataFrame:
-    """For each ``doc_id``: ``class_id``, the smallest id that near duplicates lead to, and ``kept``.
+    """For each ``doc_id``: ``class_id``, the smallest id that its links lead to, and ``kept``.
 
     Exact copies are collapsed first. Texts that share a band and whose sketches agree well enough
     form neighbourhoods, and within those the true similarity decides, so no link is below the
@@ -74,7 +74,7 @@ def duplicate_classes(
 
     A null text is empty, and all texts without words are one class. Rows that share an id are one
     document, which has the links of all its texts. Rows without an id are left out, and no rows
-    give no rows. Texts of any length are read whole.
+    give no rows. Texts of any length are read whole, and further columns are ignored.
     """
     texts = texts_of(documents).where("doc_id IS NOT NULL")
     with Scratch(documents.sparkSession, "near-duplicates") as scratch:

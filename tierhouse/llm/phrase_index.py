@@ -41,6 +41,7 @@ def build_index(
     A row of the index has the ``positions`` of a ``term`` in a ``segment``. One more row for each
     segment, without a term, lists the ``doc_ids`` and ``sizes`` of its documents. Repeated rows
     and rows without an id are documents like any other, and a text of any length stays whole.
+    Further columns are ignored, and no rows give an empty index.
     """
     postings = texts_of(documents).mapInArrow(partial(_invert, segment_bytes), _INDEX)
     return store_at(postings, path or scratch_path(documents.sparkSession, "index"))
@@ -51,7 +52,7 @@ def find_passages(
     benchmark: DataFrame,
     window: int = 10,
     slack: int = 2,
-    block_bytes: int = 1 << 20,
+    block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Where runs of ``window`` words of an item (``item_id``, ``text``) occur in the corpus.
 
@@ -83,9 +84,9 @@ def contamination(index: DataFrame, passages: DataFrame) -> DataFrame:
         aggregate(
             sort_array(collect_set(if(exact, struct(start, end), NULL))),
             named_struct('words', 0L, 'reached', 0L),
-            (so_far, span) -> named_struct(
-                'words', so_far.words + greatest(0, span.end - greatest(span.start, so_far.reached)),
-                'reached', greatest(so_far.reached, span.end)
+            (done, span) -> named_struct(
+                'words', done.words + greatest(0, span.end - greatest(span.start, done.reached)),
+                'reached', greatest(done.reached, span.end)
             )
         ).words AS n_hit
     """

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tierhouse.llm.arrays import Batches, bounds_of, combine, lists, mix, text_blocks
-from tierhouse.llm.sampling import draw, fit_in_task
+from tierhouse.llm.sampling import draw, drawn_below, fit_in_task
 from tierhouse.llm.words import split_words, texts_of
 
 JUNK, ABSTAIN, GOOD = range(3)
@@ -100,13 +100,13 @@ def fit_quality(
     Only a count for each combination of votes is collected, of which there are 3 ** 8.
     """
     texts = texts_of(documents)
-    ballots = texts.select("text").mapInArrow(_ballots, "votes array<long>").groupBy("votes").count()
-    ballots = sorted(ballots.collect())
+    cast = texts.select("text").mapInArrow(_ballots, "votes array<long>")
+    ballots = sorted(cast.groupBy("votes").count().collect())
     votes = np.array([row.votes for row in ballots], np.int64).reshape(-1, len(LABELLERS))
     counts = np.array([row["count"] for row in ballots])
     labels = fit_label_model(votes, counts)
     sample = texts.withColumn("draw", draw("doc_id", "text"))
-    examples = sample.where(sample["draw"] * int(counts.sum()) < sample_rows).mapInArrow(
+    examples = drawn_below(sample, sample_rows / max(1, int(counts.sum()))).mapInArrow(
         partial(_examples, labels, 1 << hash_bits),
         "draw double, label double, features array<int>, values array<float>",
     )
@@ -132,7 +132,8 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
     ``weak_label``, and ``kept``, which is whether the score reaches ``threshold``.
 
     Texts of any length are read whole. One that is null or has no words scores 0. Repeated rows
-    and rows without an id are scored like any other, and no rows give no rows.
+    and rows without an id are scored like any other, further columns are ignored, and no rows
+    give no rows.
     """
     scores = texts_of(documents).mapInArrow(
         partial(_score, model), "doc_id long, score double, weak_label double"
@@ -177,7 +178,7 @@ class _Measures:
         return np.select([self._shares <= good, self._shares >= junk], [GOOD, JUNK], ABSTAIN)
 
     def features(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Entries of a sparse matrix: text, hash value below ``size``, amount. Equal ones add up."""
+        """Entries of a sparse matrix: text, hash below ``size``, amount. Equal ones add up."""
         of_words = 1 / (self.n_words + _HARMLESS_WORDS)[self._text]
         text, column = np.indices(self._shares.shape).reshape(2, -1)
         tenths = (1 << 16) + 16 * column + (10 * self._shares.ravel()).astype(np.int64)

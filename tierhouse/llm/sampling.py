@@ -13,10 +13,17 @@ from tierhouse.llm.arrays import Batches
 
 
 def draw(*columns: str) -> Column:
-    """A number from 0 up to 1 that depends only on the row, not on where or how often it is read."""
+    """A number from 0 up to 1 that depends only on the row, not on where or when it is read."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def drawn_below(rows: DataFrame, bound: float) -> DataFrame:
+    """The rows whose ``draw`` is below ``bound``. Copies draw alike and are taken once, since a
+    large group of them would otherwise fill the sample.
+    """
+    return rows.where(F.col("draw") < bound).distinct()
+
+
 def fit_in_task[Model](
     examples: DataFrame, most: int, fit: Callable[[pa.RecordBatch], Model]
 ) -> Model | None:

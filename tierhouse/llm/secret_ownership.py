@@ -79,7 +79,8 @@ def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     is widely copied, else ``placeholder`` if it doesn't look live, else ``live`` if it has one
     owner, else ``shared``. ``row_key`` tells apart rows that share an id or have none.
 
-    Texts of any length are read whole and a null text has no secrets. Repeated rows count once.
+    Texts of any length are read whole and a null text has no secrets. Repeated rows count once,
+    further columns are ignored, and no rows give no rows.
     """
     with Scratch(documents.sparkSession, "candidates") as scratch:
         candidates = scratch.table(_candidates(documents, ownership))
@@ -119,15 +120,16 @@ def redact_secrets(
     """
     rows = _with_secrets(documents, ownership, F.struct("*").alias("row"))
     # Byte offsets reach into a text at once, where code points would be counted from its start.
-    pieces = """
+    pieces = f"""
         transform(masks, (m, i) -> string(substring(
             bytes, m.reached + 1, greatest(0, m.byte_start - m.reached)
-        )) || if(i = 0 OR m.byte_start >= m.reached, {mask}, ''))
-    """.format(mask=literal(mask))
+        )) || if(i = 0 OR m.byte_start >= m.reached, {literal(mask)}, ''))
+    """
     rest = "string(substring(bytes, array_max(masks.byte_end) + 1))"
     redacted = f"transform(array(binary(row.text)), bytes -> array_join({pieces}, '') || {rest})[0]"
     text = f"if(size(masks) > 0, {redacted}, row.text) AS text"
-    return rows.selectExpr(*(text if c == "text" else f"row.{quoted(c)}" for c in documents.columns))
+    columns = (text if name == "text" else f"row.{quoted(name)}" for name in documents.columns)
+    return rows.selectExpr(*columns)
 
 
 def _row_key(ownership: Ownership) -> Column:
@@ -162,12 +164,12 @@ def _candidates(documents: DataFrame, ownership: Ownership) -> DataFrame:
         F.col(quoted(ownership.repository)).alias("repository"),
     )
     matches = ", ".join(_matches(number, kind) for number, kind in enumerate(KINDS))
-    variety = F.size(F.array_distinct(F.split("secret", "")))
+    varied = F.size(F.array_distinct(F.split("secret", ""))) >= _LEAST_DISTINCT_CHARACTERS
     described = {
         "digest": F.sha2("secret", 256),
         "length": F.length("secret"),
         "byte_length": F.octet_length("secret"),
-        "looks_live": ~F.col("secret").rlike(_PLACEHOLDER) & (variety >= _LEAST_DISTINCT_CHARACTERS),
+        "looks_live": ~F.col("secret").rlike(_PLACEHOLDER) & varied,
     }
     so_far = Window.partitionBy("doc_id", "row_key", "kind_no").orderBy("match_no")
     return (

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tierhouse.functions.logic import named
 from tierhouse.llm.arrays import Batches, run_bounds
 from tierhouse.llm.components import connected_components, roots
 from tierhouse.llm.scratch import Scratch, freeing_shuffles, store
@@ -23,6 +24,12 @@ from tierhouse.operators.skew import lookup
 
 _ORDER = ("pass_no", "space", "key", "id")
 _ROWS_PER_PRODUCT = 128
+# Equal for exact copies, and null for a vector that can link with nothing.
+_DIGEST = """
+    CASE WHEN id IS NOT NULL AND space IS NOT NULL
+          AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)
+    THEN concat(hex(xxhash64(space, embedding)), ' ', hex(xxhash64(embedding, space))) END
+"""
 
 
 @dataclass(frozen=True)
@@ -55,7 +62,7 @@ def duplicate_vectors(
 
     A vector links with nothing if its id or label is null, or if it is null, empty, zero or has
     a null or non-finite part. Of rows that share an id, one usable one counts, chosen by its
-    content. No rows give no rows.
+    content. Further columns are ignored, and no rows give no rows.
     """
     rows = embeddings.selectExpr(
         "CAST(vec_id AS BIGINT) AS id",
@@ -64,8 +71,9 @@ def duplicate_vectors(
     ).withColumn("digest", F.expr(_DIGEST))
     with Scratch(embeddings.sparkSession, "projections") as scratch:
         members = scratch.table(rows.groupBy("id").agg(F.min("digest").alias("digest")))
-        copies = members.groupBy("digest").agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies"))
-        vectors = scratch.table(rows.join(copies, ["id", "digest"]).dropDuplicates(["id", "digest"]))
+        copies = members.groupBy("digest").agg(*named(id="min(id)", copies="count(*)"))
+        original = ["id", "digest"]
+        vectors = scratch.table(rows.join(copies, original).dropDuplicates(original))
         links = neighbour_links(vectors.select("id", "space", "embedding"), search, scratch)
         components = connected_components(links, scratch)
         partners = _count_partners(vectors, components, search.threshold, chunk_members, scratch)
@@ -109,13 +117,6 @@ def neighbour_links(vectors: DataFrame, search: Search, scratch: Scratch) -> Dat
     return found.union(seams).where("root IS NOT NULL").selectExpr("root AS a", "id AS b")
 
 
-_DIGEST = """
-    CASE WHEN id IS NOT NULL AND space IS NOT NULL
-          AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)
-    THEN concat(hex(xxhash64(space, embedding)), ' ', hex(xxhash64(embedding, space))) END
-"""
-
-
 def _directions(embeddings: pa.Array) -> np.ndarray:
     """Vectors of one length as unit rows. Scaling comes first, so that no square overflows."""
     rows = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)

@@ -84,9 +84,11 @@ def link_groups(
     def forest(dealt: DataFrame, *order: str) -> DataFrame:
         return map_tiles(dealt.join(payloads, "id"), span, "group long, a long, b long", order)
 
+    # Every chunk gets the anchors, so a few very costly members gain nothing by being cut up.
+    n_chunks = f"ceil(least(sum(cost) / {capacity}, count(*) / {_ANCHORS}))"
     groups = scratch.table(
         members.groupBy("group")
-        .agg(F.expr("count(*) AS size"), F.expr(f"ceil(sum(cost) / {capacity}) AS n_chunks"))
+        .agg(F.expr("count(*) AS size"), F.expr(f"{n_chunks} AS n_chunks"))
         .where("size > 1")
     )
     own_chunk, every_chunk = "array(pmod(xxhash64(id), n_chunks))", "sequence(0, n_chunks - 1)"

@@ -1,7 +1,7 @@
 """Writing pages to WARC archives, and reading archives of any size with many tasks.
 
-Tasks reach the files through ``pyarrow.fs``, so a folder is a path that all executors have
-mounted or a ``file``, ``hdfs``, ``s3``, ``s3a`` or ``gs`` address.
+Tasks reach the files through ``pyarrow.fs``, so a folder lies on HDFS, S3, GCS or a file system
+that all executors have mounted.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from tierhouse.llm.arrays import Batches
 from tierhouse.llm.scratch import Scratch, store
 from tierhouse.llm.warc_members import Archive, page_member
 from tierhouse.operators.skew import lookup
+from tierhouse.sources.folder import Folder
 
 _RECORDS = pa.schema(
     {
@@ -47,7 +48,8 @@ def write_archives(
 
     The payload is the whole HTML in UTF-8, empty for null. Of equal payloads of ``revisit_bytes``
     or more, the smallest id is a response and the others revisit it. Repeated rows are written
-    alike, a row without an id is always a response, and no rows give no files.
+    alike, a row without an id is always a response, a null address becomes ``about:blank``, further
+    columns are ignored, and no rows give no files.
 
     A file gets its name only when it is complete, and a task that runs again replaces its own.
     """
@@ -69,9 +71,9 @@ def write_archives(
         revisits = scratch.table(
             lookup(digests, firsts, ["digest"], "inner").where("page_id > refers_to").distinct()
         )
+        stem = f"{Folder(pages.sparkSession, folder).location}/{uuid.uuid4().hex}"
         files = rows.join(revisits, ["page_id", "digest"], "left").mapInArrow(
-            partial(_write, f"{folder.rstrip('/')}/{uuid.uuid4().hex}", stamp),
-            "path string, length long",
+            partial(_write, stem, stamp), "path string, length long"
         )
         return store(files, "archives")
 
