@@ -29,7 +29,10 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of copies, and one of its repeated rows."""
+    """The document with the smallest id of each class of copies, and one of its repeated rows.
+
+    Null and blank texts are copies of each other.
+    """
     copies = duplicate_classes(_identified(docs)).where("NOT kept")
     repeated = store(_identified(docs).groupBy("doc_id").count().where("count > 1"), "repeated")
     kept = _without(docs, copies)
@@ -37,7 +40,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no ten consecutive words of a benchmark item, nor a shorter item."""
+    """The documents that hold no ten consecutive words of a benchmark item, nor a shorter item.
+
+    Null and blank texts stay, and so does every document if the benchmark is empty.
+    """
     with Scratch(spark, "index") as scratch:
         index = build_index(_identified(docs), scratch.new_path())
         passages = find_passages(index, read_table(spark, sf_dir, "benchmark"), slack=0)
@@ -45,7 +51,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mask for each secret that is no widely copied example."""
+    """All documents, with a mask for each secret that is no widely copied example.
+
+    The ``source`` is the owner, null being one like any other. ``n_chars`` follows the new text,
+    and null texts stay null.
+    """
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -53,7 +63,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` of every document."""
+    """``doc_id``, ``token_ids`` and ``n_tokens`` of every document; a null text has no tokens."""
     encoded = encode_texts(docs, word_vocabulary(spark))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
