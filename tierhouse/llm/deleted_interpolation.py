@@ -24,11 +24,13 @@ from tierhouse.llm.arrays import (
     Batches,
     bounds_of,
     combine,
+    contents,
     lists,
     numbered,
     pack,
     portions,
     run_bounds,
+    strings,
     text_blocks,
     unpack,
 )
@@ -44,6 +46,8 @@ _OCTAVES = 24
 _LEVELS = 16
 _TOKENS_PER_STEP = 1 << 16
 _TEXTS = "doc_ids array<long>, training array<boolean>, sizes array<long>"
+# Nearly all counts fit a byte. Those that don't leave it full and are listed in the same order.
+_COUNTS, _FULL_BYTE = "small binary, large array<long>", 255
 
 
 @dataclass(frozen=True)
@@ -78,15 +82,15 @@ def count_ngrams(
     A to Z are lower-cased. The tokens are the words between ASCII white space and then one end,
     so a null or empty text has one token. A text of any length stays whole. Every row counts,
     also a repeated one or one without an id; one for which ``training`` is null is held out.
+    Further columns are ignored. Without training rows, every word is the unknown one.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {_MAX_ORDER}")
     spark = documents.sparkSession
     texts = texts_of(documents, F.coalesce(training, F.lit(False)).alias("training"))
     with Scratch(spark, "ngrams") as scratch, freeing_shuffles(spark):
-        blocks = scratch.table(
-            texts.mapInArrow(partial(_tokenize, block_bytes), f"block long, {_TEXTS}, tokens binary")
-        )
+        schema = f"block long, {_TEXTS}, tokens binary"
+        blocks = scratch.table(texts.mapInArrow(partial(_tokenize, block_bytes), schema))
         all_tokens, *trained = (
             blocks.selectExpr("inline(arrays_zip(training, sizes))")
             .selectExpr("sum(sizes)", "count_if(training)", "sum(if(training, sizes, 0))")
@@ -169,13 +173,12 @@ def _tokenize(block_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _exchange(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    """For each parcel of each block, the training ``counts`` of its n-grams of that ``order``."""
+    """For each parcel of each block, the training counts of its n-grams of that ``order``."""
     parcels = blocks.drop("doc_ids").mapInArrow(
-        partial(_send, order, shards),
-        "block long, shard long, ngrams array<long>, counts array<int>",
+        partial(_send, order, shards), f"block long, shard long, ngrams array<long>, {_COUNTS}"
     )
     answers = parcels.groupBy("shard").applyInArrow(
-        _sum_shard, "block long, shard long, counts array<long>, known long"
+        _sum_shard, f"block long, shard long, known long, {_COUNTS}"
     )
     return answers.withColumn("order", F.lit(order))
 
@@ -194,28 +197,41 @@ def _send(order: int, shards: int, batches: Batches) -> Iterator[pa.RecordBatch]
                 "block": pa.repeat(block["block"][0], len(bounds) - 1),
                 "shard": shard[bounds[:-1]],
                 "ngrams": lists(distinct.view(np.int64), bounds),
-                "counts": lists(counts.astype(np.int32), bounds),
+                **_count_columns(counts, bounds),
             }
         )
 
 
 def _sum_shard(parcels: pa.Table) -> pa.Table:
     """The first answer also says how many n-grams of the shard are ``known`` from training."""
-    ngrams, counts = (pc.list_flatten(parcels[name]).to_numpy() for name in ("ngrams", "counts"))
-    _, place = np.unique(ngrams, return_inverse=True)
-    sums = np.bincount(place, counts).astype(np.int64)
+    _, place = np.unique(pc.list_flatten(parcels["ngrams"]).to_numpy(), return_inverse=True)
+    sums = np.bincount(place, _counts_in(parcels)).astype(np.int64)
     known = np.zeros(parcels.num_rows, np.int64)
     known[0] = np.count_nonzero(sums)
-    answers = lists(sums[place], bounds_of(pc.list_value_length(parcels["ngrams"]).to_numpy()))
-    return pa.table(
-        {"block": parcels["block"], "shard": parcels["shard"], "counts": answers, "known": known}
-    )
+    bounds = bounds_of(pc.list_value_length(parcels["ngrams"]).to_numpy())
+    address = {"block": parcels["block"], "shard": parcels["shard"], "known": known}
+    return pa.table(address | _count_columns(sums[place], bounds))
+
+
+def _count_columns(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    large = np.flatnonzero(counts >= _FULL_BYTE)
+    return {
+        "small": strings(np.minimum(counts, _FULL_BYTE).astype(np.uint8), bounds, pa.binary()),
+        "large": lists(counts[large], np.searchsorted(large, bounds)),
+    }
+
+
+def _counts_in(parcels: pa.Table) -> np.ndarray:
+    small, _ = contents(parcels["small"].combine_chunks())
+    counts = np.frombuffer(small, np.uint8).astype(np.int64)
+    counts[counts == _FULL_BYTE] = pc.list_flatten(parcels["large"]).to_numpy()
+    return counts
 
 
 def _receive(order: int, totals: Totals, block: pa.Table, parcels: pa.Table) -> pa.Table:
     """Puts the answers in the order of the tokens, and tallies what the weights are fitted on."""
     in_order = parcels.sort_by([("order", "ascending"), ("shard", "ascending")])
-    answers = pc.list_flatten(in_order["counts"]).to_numpy()
+    answers = _counts_in(in_order)
     places, counts = [], []
     for ngrams in _ngrams(block, order):
         distinct, place = np.unique(ngrams, return_inverse=True)
