@@ -11,9 +11,10 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.exports import write_export
 from tests.support.tables import file_lines, march
+from tierhouse import Warehouse
 from tierhouse.functions.clock import OPEN_END
 from tierhouse.queries.catalog import JOBS
-from tierhouse.schemas import DIMDATES
+from tierhouse.schemas import DIMDATES, STORE_HISTORY
 
 pytestmark = pytest.mark.side_by_side
 OPEN, SHUT = (march(1), OPEN_END, "True"), (march(1), march(2), "False")
@@ -57,7 +58,8 @@ def test_feed_header_check(spark, tmp_path):
 
 
 def test_precision_check(spark, tmp_path):
-    prices = [f"P,N,{text}" for text in ("99.994", "99.995", "-99.995", "2.000", "NULL", "1e2", '"')]
+    written = ("99.994", "99.995", "-99.995", "2.000", "NULL", "1e2", '"')
+    prices = [f"P,N,{text}" for text in written]
     lines = file_lines("products.csv", march(1), *prices)
     lines += file_lines("sales.csv", march(1), "99999,,,,,99.4", "100000,,,,no date,")
     found = result("precision_check", spark, tmp_path, landing_lines=lines)
@@ -140,8 +142,9 @@ def test_dimdates_change_capture(spark, tmp_path):
 def test_load_audit(spark, tmp_path):
     stores = [("S1", "A", march(1, 0)), (None, "A", march(1, 0)), (None, "A", march(2, 0) - TICK)]
     tables = {"stg_stores": stores, "stg_customers": [("C1", None, None, march(4, 0))]}
+    found = result("load_audit", spark, tmp_path, **tables)
     assert_same_rows(
-        result("load_audit", spark, tmp_path, **tables).where("table_name IN ('stores', 'customers')"),
+        found.where("table_name IN ('stores', 'customers')"),
         [
             ("stores", day(1), 2, 3, 2, 2, 0),
             ("stores", day(4), 0, 0, 0, 0, 3),
@@ -155,7 +158,8 @@ def test_layer_reconciliation(spark, tmp_path):
     def sales(quantities, load):
         return [(n, "P", "C", "S", None, quantity, load) for n, quantity in quantities]
 
-    staged = sales([(1, 2), (1, 2), (2, None), (3, 5), (None, 1)], march(8)) + sales([(9, 1)], march(7))
+    older = sales([(9, 1)], march(7))
+    staged = sales([(1, 2), (1, 2), (2, None), (3, 5), (None, 1)], march(8)) + older
     bronze = sales([(1, 2), (2, 0), (3, 5)], march(7)) + sales([(1, 2)], march(8))
     stored = [(1, 2, OPEN), (2, None, OPEN), (3, 5, SHUT), (4, -1, OPEN)]
     silver = [(n, n, 1, 1, 1, None, quantity, *validity) for n, quantity, validity in stored]
@@ -182,10 +186,13 @@ def test_orphan_id_suggestions(spark, tmp_path):
 
 def test_version_timing_check(spark, tmp_path):
     stores = [(1, "S1", "Main", march(2, 0), march(4, 0), "False")]
-    sales = [(n, n, 9, 9, 1, n and day(n) or None, 1, *OPEN) for n in range(5)]
+    sales = [(n, n, 9, 9, 1, day(n) if n else None, 1, *OPEN) for n in range(5)]
     assert_same_rows(
         result("version_timing_check", spark, tmp_path, stores_scd=stores, sales_scd=sales),
-        [(1, 1, day(1), "stores", 1, "not_yet_valid"), (4, 4, day(4), "stores", 1, "no_longer_valid")],
+        [
+            (1, 1, day(1), "stores", 1, "not_yet_valid"),
+            (4, 4, day(4), "stores", 1, "no_longer_valid"),
+        ],
     )
 
 
@@ -228,6 +235,35 @@ def test_dimension_version_compaction(spark, tmp_path):
     )
 
 
+def test_silver_rollback(spark, tmp_path):
+    noon, utc = march(2, 12), march(2, 18)
+    stores = [
+        (1, "S1", "A", march(1), noon, "False"),
+        (2, "S1", "B", noon, noon + TICK, "False"),
+        (3, None, "C", noon + TICK, OPEN_END, "True"),
+        (4, "S2", "D", march(3), OPEN_END, "True"),
+    ]
+    sales = [
+        (1, None, 1, 1, 3, None, 1, utc, utc, "False"),
+        (2, 7, 1, 1, 4, None, 1, utc + TICK, OPEN_END, "True"),
+    ]
+    options = {"into": str(tmp_path / "warehouse")}
+    assert_same_rows(
+        result("silver_rollback", spark, tmp_path, options, stores_scd=stores, sales_scd=sales),
+        [
+            ("stores", 1, "S1", march(1), noon, "False", "kept"),
+            ("stores", 2, "S1", noon, OPEN_END, "True", "reopened"),
+            ("stores", 3, None, noon + TICK, noon + TICK, "False", "voided"),
+            ("stores", 4, "S2", march(3), OPEN_END, "True", "removed"),
+            ("sales", 1, None, utc, utc, "False", "kept"),
+            ("sales", 2, "7", utc + TICK, OPEN_END, "True", "removed"),
+        ],
+    )
+    stored = Warehouse(spark, options["into"]).read(STORE_HISTORY.table)
+    ends = [("A", noon), ("B", OPEN_END), ("C", noon + TICK)]
+    assert_same_rows(stored.select("store_name", "end_time"), ends)
+
+
 def test_calendar_extension(spark, tmp_path):
     days = [date(2024, 1, 31), LEAP_DAY, day(1), None]
     sales = [(1, None, None, None, sold, 1, march(8)) for sold in days]

@@ -42,9 +42,11 @@ def test_another_file_format_and_a_run_that_cleans_up(spark, tmp_path):
     upload(drop / "old" / "stores.csv", march(1), "units", "S0\tExpired")
     upload(drop / "stores.csv", march(20), "units", '"S1\t a,b', "NULL\t-")
     style = ["--delimiter=\t", "--quote=", "--header-lines=2", "--no-trim", "--null-tokens=-"]
-    cli.main(["run", root, f"--drop={drop}", "--date=2024-03-20", "--catch-up", "--reclaim", *style])
+    options = ["--date=2024-03-20", "--catch-up", "--reclaim"]
+    cli.main(["run", root, f"--drop={drop}", *options, *style])
     warehouse = Warehouse(spark, root)
-    assert_same_rows(warehouse.read(STORES.bronze).drop("loaded_at"), [('"S1', " a,b"), ("NULL", None)])
+    stores = warehouse.read(STORES.bronze).drop("loaded_at")
+    assert_same_rows(stores, [('"S1', " a,b"), ("NULL", None)])
     assert warehouse.unused_paths() == []
     cli.main(["check", root])
 
@@ -69,13 +71,14 @@ def test_null_safe_matching_and_the_clock_of_the_sales(spark, tmp_path):
 @pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("switches", "rows"),
-    [([], 4), (["--null-safe"], 3), (["--dedupe-first"], 3), (["--null-safe", "--dedupe-first"], 2)],
+    [("", 4), ("--null-safe", 3), ("--dedupe-first", 3), ("--null-safe --dedupe-first", 2)],
 )
 def test_switches_keep_a_second_refresh_from_adding_copies(spark, tmp_path, switches, rows):
     bronze = [("C1", "Twice", march(1).date(), march(8, 9)), ("C2", "Undated", None, march(8, 9))]
     staged = [*bronze, ("C1", "Twice", march(1).date(), march(8, 7))]
     export = write_export(tmp_path, {"stg_customers": staged, "customers_bronze": bronze})
-    cli.main(["job", "bronze_customers_refresh", export, f"--output={tmp_path}/out", *switches])
+    options = [f"--output={tmp_path}/out", *switches.split()]
+    cli.main(["job", "bronze_customers_refresh", export, *options])
     assert spark.read.parquet(f"{tmp_path}/out").count() == rows
 
 

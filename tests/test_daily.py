@@ -100,7 +100,8 @@ def test_a_run_that_dies_after_every_commit_ends_like_one_that_never_does(spark,
 def test_lines_are_read_equally_often_however_many_days_they_cover(spark, tmp_path):
     reads = []
     for days in (3, 12):
-        lines = deliveries(spark, {day + 1: {"stores": SHOP["stores"]} for day in range(days)}).table
+        files = {"stores": SHOP["stores"]}
+        lines = deliveries(spark, dict.fromkeys(range(1, days + 1), files)).table
         counted, meter = metered(lines.coalesce(1))
         warehouse = Warehouse(spark, str(tmp_path / str(days)))
         run_deliveries(warehouse, LineDrop(counted))

@@ -52,9 +52,10 @@ def sales(warehouse, *columns):
     return with_members(facts, read_dimensions(warehouse), columns).select(SALES.id, *columns)
 
 
-def test_totals_follow_a_second_load_on_one_day_and_a_withdrawal(spark, warehouse, tmp_path_factory):
+def test_totals_follow_a_day_s_second_load_and_a_withdrawal(spark, warehouse, tmp_path_factory):
     folder = tmp_path_factory.mktemp("drop")
-    runs = [("a", 1, "1,,,S1,,1"), ("b", 1, "2,,,S1,,5"), ("b", 1, "2,,,S1,,5"), ("a", 2, "1,,,S1,,1")]
+    lasting, withdrawn = "1,,,S1,,1", "2,,,S1,,5"
+    runs = [("a", 1, lasting), ("b", 1, withdrawn), ("b", 1, withdrawn), ("a", 2, lasting)]
     for (sender, day, sale), totals in zip(runs, [(1, 1), (2, 6), (2, 6), (1, 1)]):
         upload(folder / sender / "sales.csv", march(day), sale)
         run_staging(warehouse, FileDrop(spark, str(folder)), march(day, 13))
@@ -67,7 +68,8 @@ def test_totals_follow_an_export_that_grows(warehouse, tmp_path_factory):
     loads = [(1, 1, march(1, 7)), (2, 5, march(1, 9)), (1, 1, march(2, 7))]
     for (sale, quantity, load), totals in zip(loads, [(1, 1), (2, 6), (1, 1)]):
         staged.append((sale, None, None, "S1", None, quantity, load))
-        warehouse = after("sales_totals_delta", warehouse, write_export(folder, {"stg_sales": staged}))
+        export = write_export(folder, {"stg_sales": staged})
+        warehouse = after("sales_totals_delta", warehouse, export)
         assert_same_rows(warehouse.read(STORE_DAY_TOTALS), [("S1", None, *totals)])
 
 

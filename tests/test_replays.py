@@ -83,7 +83,8 @@ def test_each_extract_is_judged_against_the_last_one_published(spark, export):
             snapshot = {row[:-1] for row in model.newest(staged, day)}
             known = {row[0] for row in bronze} - {None}
             lost = known - {row[0] for row in snapshot}
-            status, new = ("held", bronze) if 10 * len(lost) > len(known) else ("published", snapshot)
+            is_cut = 10 * len(lost) > len(known)
+            status, new = ("held", bronze) if is_cut else ("published", snapshot)
             moves = len(new - bronze), len(bronze - new), len(new)
             expected.append((feed.name, day, len(snapshot), len(known), len(lost), status, *moves))
             bronze = new

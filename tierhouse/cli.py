@@ -177,7 +177,8 @@ def _parser() -> ArgumentParser:
         job.add_argument("data", help="a warehouse, a folder of <table>.parquet, or a drop folder")
         job.add_argument("--output", help="a new folder for the result; shown if not given")
         parameters = inspect.signature(function).parameters
-        _offer(job, {option: _JOB_OPTIONS[option] for option in parameters if option in _JOB_OPTIONS})
+        own = {option: _JOB_OPTIONS[option] for option in parameters if option in _JOB_OPTIONS}
+        _offer(job, own)
         _offer(job, _RULE_OPTIONS if "rules" in parameters else {})
         _offer(job, _FORMAT_OPTIONS if "file_format" in parameters else {})
     return parser

@@ -26,8 +26,10 @@ def resolve_keys(
 
     A sale is lost if one of its ids has no current row, and multiplied if one has several.
     """
-    members = {d: _members(d, rows.where(is_current()), [d.id]) for d, rows in dimensions.items()}
-    current = [Lookup(rows, [d.id], "inner", null_safe, fans_out=True) for d, rows in members.items()]
+    current = []
+    for dim, rows in dimensions.items():
+        members = _members(dim, rows.where(is_current()), [dim.id])
+        current.append(Lookup(members, [dim.id], "inner", null_safe, fans_out=True))
     return join_lookups(sales, current, like)
 
 

@@ -156,7 +156,7 @@ def fold_versions(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     grouped = with_neighbours(marked.drop("reach", "next_start"), ["member"])
     grouped = grouped.withColumn("since", F.coalesce("end_time", "reach"))
     last = F.max(F.struct("until", is_current(), SURROGATE_KEY, FLAG))
-    folded = F.struct(F.col("since").alias("start_time"), last["until"].alias("end_time"), last[FLAG])
+    folded = F.struct("since", last["until"], last[FLAG]).cast(VALIDITY)
     groups = grouped.groupBy("member", "since").agg(
         folded.alias("folded"), *named(survivor=f"min({SURROGATE_KEY})", merged_rows="count(*)")
     )

@@ -66,8 +66,8 @@ def refresh_table(
     """Bring one bronze table to its newest load day, queue the changes for silver and return it.
 
     The commit remembers which folders it was made from. If they are still the same, a repeated run
-    does nothing, and so does a later day's, unless the rules make every refresh count. ``loads`` can
-    stand in for staging as it was earlier.
+    does nothing, and so does a later day's, unless the rules make every refresh count. ``loads``
+    can stand in for staging as it was earlier.
     """
     loads, mark = loads or staged_loads(warehouse, feed), progress_mark(feed)
     sources = newest_parts(warehouse, loads)

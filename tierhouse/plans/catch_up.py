@@ -105,7 +105,8 @@ def rebuild_dimension(warehouse: Warehouse, dim: Dimension) -> DataFrame:
     parts, moved = rebuilt.parts, Update()
     if warehouse.parts(table) and warehouse.parts(SALES_HISTORY.table):
         newest = rebuilt.read().groupBy(*feed.columns).agg(F.max(SURROGATE_KEY).alias("new_key"))
-        old = materialize(lookup(warehouse.read(table), newest, feed.columns, null_safe=True), "old")
+        succeeded = lookup(warehouse.read(table), newest, feed.columns, null_safe=True)
+        old = materialize(succeeded, "old")
         moved = repoint_sales(warehouse, {dim: old.select(SURROGATE_KEY, "new_key").dropna()})
         needed = warehouse.read(SALES_HISTORY.table).select(dim.foreign_key).distinct()
         end = F.greatest("start_time", at_hour(loads.day_at(F.lit(0)), SILVER_HOUR_LOCAL))

@@ -127,7 +127,8 @@ class HistoryRun:
 
         def close() -> tuple[list[Part], list[Batch], int]:
             measures = {"folders": F.collect_set(FOLDER), CLOSED: F.count("*")}
-            hits = self.warehouse.write(self.table, closing.select(SURROGATE_KEY, FOLDER), **measures)
+            keys = closing.select(SURROGATE_KEY, FOLDER)
+            hits = self.warehouse.write(self.table, keys, **measures)
             rewritten = self.rewrite(
                 hits.metrics["folders"], lambda rows: close_versions(rows, hits.read(), self.now)
             )

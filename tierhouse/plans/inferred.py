@@ -30,7 +30,8 @@ def load_with_placeholders(warehouse: Warehouse, run_time: datetime) -> DataFram
     loads = staged_loads(warehouse, SALES)
     known = warehouse.read(SALES_HISTORY.table).select(SALES.id).distinct()
     identified = loads.snapshot().where(F.col(SALES.id).isNotNull())
-    new = materialize(lookup(identified, known, [SALES.id], "anti", like=loads.newest()), "new-sales")
+    unknown = lookup(identified, known, [SALES.id], "anti", like=loads.newest())
+    new = materialize(unknown, "new-sales")
     last_keys: dict[History, int] = {}
     updates: list[Update] = []
 

@@ -19,7 +19,15 @@ from tierhouse.plans.history import (
     sales_table,
     storage_label,
 )
-from tierhouse.schemas import DIMENSIONS, HISTORIES, SURROGATE_KEY, VALIDITY, Dimension, History
+from tierhouse.schemas import (
+    DIMENSIONS,
+    HISTORIES,
+    SALES_WITH_IDS,
+    SURROGATE_KEY,
+    VALIDITY,
+    Dimension,
+    History,
+)
 from tierhouse.session import in_parallel, materialize
 from tierhouse.sources.warehouse import FOLDER, Update, Warehouse
 

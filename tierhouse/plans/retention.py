@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tierhouse.functions.logic import named
 from tierhouse.operators.frames import stack, union_all

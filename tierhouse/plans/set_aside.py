@@ -14,7 +14,9 @@ from tierhouse.sources.warehouse import Update, Warehouse
 ADDED = "added"
 
 
-def add_missing(warehouse: Warehouse, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def add_missing(
+    warehouse: Warehouse, table: Table, rows: DataFrame, key: Sequence[str]
+) -> DataFrame:
     """Append those of ``rows``, which differ in ``key``, that the table lacks; returns them all."""
     stored = warehouse.read(table).select(*key, F.lit("known").alias("standing")).distinct()
     same = all_of(rows[name].eqNullSafe(stored[name]) for name in key)

@@ -127,9 +127,9 @@ def _merge_by_key(run: HistoryRun, changes: DataFrame, consumed: Update) -> Data
         keyed = materialize(resolved, "keyed-changes")
     probes = [partial(_write_matches, run, keyed), partial(last_key, warehouse, table)]
     matches, after = in_parallel(warehouse.spark, probes)
-    counts = dict(matches.metrics)
-    if counts["conflicts"] and run.rules.fail_on_conflict:
-        raise MergeConflictError(f"{counts['conflicts']} rows of {table.name} match several changes")
+    counts, conflicts = dict(matches.metrics), matches.metrics["conflicts"]
+    if conflicts and run.rules.fail_on_conflict:
+        raise MergeConflictError(f"{conflicts} rows of {table.name} match several changes")
 
     unmatched = unmatched_inserts(keyed, matches.read(), run.match)
     update = partial(update_matched, changes=keyed, match=run.match, now=run.now)
@@ -141,7 +141,7 @@ def _merge_by_key(run: HistoryRun, changes: DataFrame, consumed: Update) -> Data
         writes.append(partial(_write_unresolved, warehouse, changes, keyed))
     (kept, changed), new, *unresolved = in_parallel(warehouse.spark, writes)
 
-    reports = {MERGE_CONFLICTS: matches.labelled(_CONFLICT)} if counts["conflicts"] else {}
+    reports = {MERGE_CONFLICTS: matches.labelled(_CONFLICT)} if conflicts else {}
     reports |= {UNRESOLVED_SALES: batch.parts for batch in unresolved}
     counts |= {name: n for batch in (new, *unresolved) for name, n in batch.metrics.items()}
     return run.commit(kept, [*changed, new], counts, consumed, Update(append=reports))

@@ -86,7 +86,8 @@ def stream_products_history(
 def stream_sales_merge(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
     """Add newly seen transactions from a stream to the silver sales; returns the added rows."""
     data = Dataset(spark, data_dir)
-    warehouse = _replay_sales(data, data.warehouse(into, *SILVER_TABLES), "new_sales", add_new_sales)
+    warehouse = data.warehouse(into, *SILVER_TABLES)
+    warehouse = _replay_sales(data, warehouse, "new_sales", add_new_sales)
     return warehouse.read(SALES_HISTORY.table, streamed_parts(warehouse))
 
 
