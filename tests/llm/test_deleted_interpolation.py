@@ -50,7 +50,7 @@ def chained(dice, count):
 
 def test_counts_and_base_scores_are_exact_also_for_odd_rows(spark, tmp_path):
     dice = random.Random(0)
-    texts = [None, "", " \t\n", "É é A a\x0bb c", prose(dice, 80_000), "x" * 300_000]
+    texts = [None, "", " \t\n", "É é A a\x0bb\u00a0c", prose(dice, 80_000), "x" * 300_000]
     texts += [prose(dice, 40) for _ in range(60)]
     rows = [*enumerate(texts), *[(7, "a a")] * 2, (None, "q")]
     apart = {n for n, _ in rows if n is None or zlib.crc32(str(n).encode()) % 10 == 0}

@@ -24,7 +24,7 @@ QUIETLY = settings(deadline=None, database=None)
 
 
 @QUIETLY
-@given(st.lists(st.none() | st.text("ab \t\n\0é 😀", max_size=40), min_size=1))
+@given(st.lists(st.none() | st.text("ab \t\n\0é\u00a0😀", max_size=40), min_size=1))
 def test_words_are_those_of_a_plain_split_and_hash_alike_only_if_equal(texts):
     expected = [[word.decode() for word in (text or "").encode().split()] for text in texts]
     found = split_words(pa.array(["skipped", *texts], pa.string())[1:])

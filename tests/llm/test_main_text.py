@@ -47,7 +47,7 @@ def test_the_scan_finds_the_best_of_all_runs():
         ("<p class=notice>no<p>yes</b></div>", "yes"),
         ("<p hidden>no</p><p title='a hidden gem'>yes<svg/> too", "yes too"),
         ("yes<script>never closed", "yes"),
-        ("&#" + "9" * 5000 + ";", "�"),
+        ("&#" + "9" * 5000 + ";", "\ufffd"),
         ("x" + "<a " * 100_000, "x"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],

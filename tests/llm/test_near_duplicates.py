@@ -1,5 +1,6 @@
 """DartMinHash signatures, and the classes of documents against a comparison of all pairs."""
 
+import math
 import random
 from collections import Counter
 from itertools import combinations
@@ -17,16 +18,17 @@ pytestmark = pytest.mark.side_by_side
 
 
 def all_pairs(rows):
-    def occurrences(text):
+    def shingles(text):
         found = (text or "").lower().encode().split()
-        counts = Counter(tuple(found[n : n + 5]) for n in range(max(1, len(found) - 4)))
-        return {(hash(shingle), n) for shingle, count in counts.items() for n in range(count)}
+        return Counter(hash(tuple(found[n : n + 5])) for n in range(max(1, len(found) - 4)))
+
+    def mass(counts):
+        return sum(1 + math.log(count) for count in counts.values())
 
-    sets = [(doc_id, occurrences(text)) for doc_id, text in rows]
     links = [
         (a, b)
-        for (a, one), (b, other) in combinations(sets, 2)
-        if 9 * len(one & other) >= 4 * (len(one) + len(other))
+        for (a, one), (b, other) in combinations([(n, shingles(text)) for n, text in rows], 2)
+        if not one.keys().isdisjoint(other) and mass(one & other) / mass(one | other) >= 0.8
     ]
     return [(n, first, n == first) for n, first in smallest_reachable(dict(rows), links).items()]
 
@@ -82,6 +84,8 @@ def test_odd_rows(spark):
         [(10, "a b c d e f g h"), (11, "a b c d e f g h i")],
         [(12, "ha " * 10)],
         [(13, "ha " * 100)],
+        [(17, "la li " * 900 + prose(random.Random(2), 30))],
+        [(18, "la li " * 900 + prose(random.Random(3), 30))],
         [(14, "one id"), (15, "one id"), (15, "two texts"), (16, "two texts")],
     ]
     rows = [*sum(classes, []), (None, "one id")]

@@ -30,7 +30,7 @@ def base_result(doc_id, text):
 
 
 def test_base_spans_are_those_of_plain_regular_expressions(spark, tmp_path, capsys):
-    pieces = ["token", "PassWd", "api_key", "ſecret", "toKen", "=", ": ", "'", '"', " "]
+    pieces = ["token", "PassWd", "api_key", "\u017fecret", "to\u212aen", "=", ": ", "'", '"', " "]
     pieces += ["AKIA", "Q7" * 4, HEX[:12], HEX[:11], "abcde", "\n", "é", "😀", "\0"]
     dice = random.Random(0)
     texts = ["".join(dice.choices(pieces, k=120)) for _ in range(200)]

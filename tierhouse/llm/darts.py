@@ -48,13 +48,18 @@ def shingle(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, bounds
 
 
-def weigh(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def tally(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each distinct shingle of each text: the text, the shingle, and how often it occurs."""
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     runs = run_bounds(text, hashes)
     return text[runs[:-1]], hashes[runs[:-1]], np.diff(runs)
 
 
+def weight(occurrences: np.ndarray) -> np.ndarray:
+    """Repeats count ever less, or one refrain would make unrelated texts copies of each other."""
+    return (occurrences > 0) + np.log(np.maximum(occurrences, 1))
+
+
 def dart_signatures(
     owners: np.ndarray, elements: np.ndarray, weights: np.ndarray, length: int
 ) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm.arrays import Batches, combine, lists, spread, strings, text_blocks
 from tierhouse.llm.components import connected_components
-from tierhouse.llm.darts import dart_signatures, shingle, weigh
+from tierhouse.llm.darts import dart_signatures, shingle, tally, weight
 from tierhouse.llm.scratch import Scratch, store
 from tierhouse.llm.tiles import link_groups
 from tierhouse.llm.words import texts_of
@@ -33,9 +33,9 @@ _SHINGLES_PER_PRODUCT = 4096
 class Likeness:
     """When two texts are near duplicates, and how such pairs are searched for.
 
-    They are if the Jaccard similarity of their shingles of ``shingle_words`` words, each weighted
-    by its number of occurrences, is at least ``threshold``. With the defaults, fewer than 1 in
-    100,000 pairs right at the threshold are missed.
+    They are if the weighted Jaccard similarity of their shingles of ``shingle_words`` words is at
+    least ``threshold``, where a shingle that occurs n times weighs 1 + ln n. With the defaults,
+    fewer than 1 in 100,000 pairs right at the threshold are missed.
     """
 
     threshold: float = 0.8
@@ -127,7 +127,8 @@ def _sign(likeness: Likeness, batches: Batches) -> Iterator[pa.RecordBatch]:
     # Even the shortest text throws a thousand darts, hence the large allowance for each row.
     for block in text_blocks(batches, size=1 << 18, row_size=4096):
         hashes, bounds = shingle(block["text"], likeness.shingle_words)
-        darts = dart_signatures(*weigh(hashes, bounds), likeness.length)
+        owners, shingles, occurrences = tally(hashes, bounds)
+        darts = dart_signatures(owners, shingles, weight(occurrences), likeness.length)
         keys = np.tile(np.arange(likeness.bands, dtype=np.uint64), len(darts))
         for coordinate in darts.reshape(-1, likeness.band_length).T:
             keys = combine(keys, coordinate)
@@ -165,19 +166,17 @@ def _similar(likeness: Likeness, tiles: pa.RecordBatch, bounds: np.ndarray) -> P
 def _weighted_jaccard(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """With each occurrence of a shingle as a unit of its own, overlaps are a matrix product."""
     hashes, bounds = shingle(texts, shingle_words)
-    owners, _, weights = weigh(hashes, bounds)
-    element, occurrence = spread(weights)
-    _, unit, holders = np.unique(
-        combine(hashes, occurrence), return_inverse=True, return_counts=True
-    )
+    owners, _, occurrences = tally(hashes, bounds)
+    element, earlier = spread(occurrences)
+    _, unit, holders = np.unique(combine(hashes, earlier), return_inverse=True, return_counts=True)
     shared = holders[unit] > 1
-    row = owners[element[shared]]
+    row, gain = owners[element[shared]], weight(earlier[shared] + 1) - weight(earlier[shared])
     part, column = np.divmod(np.cumsum(holders > 1)[unit[shared]] - 1, _SHINGLES_PER_PRODUCT)
     overlap = np.zeros((len(texts), len(texts)))
     for number in range(part.max(initial=-1) + 1):
         here = part == number
-        held = np.zeros((len(texts), column[here].max() + 1), np.float32)
-        held[row[here], column[here]] = 1
+        held = np.zeros((len(texts), column[here].max() + 1))
+        held[row[here], column[here]] = np.sqrt(gain[here])
         overlap += held @ held.T
-    totals = np.diff(bounds)
+    totals = np.bincount(owners, weight(occurrences))
     return overlap / (totals[:, None] + totals - overlap)
