@@ -4,9 +4,9 @@ import hashlib
 import os
 import random
 import struct
-from itertools import count, islice
 from pathlib import Path
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -14,13 +14,13 @@ from tests.llm.support import awkward, prose, sample_rows, saved
 from tests.support.compare import assert_same_rows
 from tierhouse.llm.bpe import decode_tokens, encode_texts, load_vocabulary
 from tierhouse.llm.queries import token_round_trip, word_vocabulary
-from tierhouse.llm.transducers import compile_merges, decode_bytes, encode_word
+from tierhouse.llm.transducers import advance, compile_merges, decode_bytes, encode_words
 
 pytestmark = pytest.mark.side_by_side
 BYTES = list(range(256))
-PIECES = ["a", "The", " ", "  ", "\n", " ", " ", "\x1c", "\0", "'s", "'LL", "12", "!?"]
-PIECES += ["é", "́", "ΟΔΟΣ", "İ", "ß", "語", "😀", "̣࢘", "Ᲊ", "՘"]
-PIECES += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"]
+PIECES = ["a", "The", " ", "  ", "\n", "\u00a0", "\u2003", "\x1c", "\0", "'s", "'LL"]
+PIECES += ["e\u0301", "\u0301", "ΟΔΟΣ", "İ", "ß", "語", "😀", "\u0898\u0323", "\u1c89", "\u0558"]
+PIECES += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "12", ".", ",!"]
 
 
 def tokenizer_file(name):
@@ -54,10 +54,10 @@ def test_streaming_equals_merging_the_whole_word_under_any_merge_list():
             if all(rule[:2] != pair for rule in rules):
                 rules.append((*pair, product))
                 known.append(product)
-        word = bytes(dice.choices([0, 0, 1, 2], k=400))
-        pieces = [word[at : at + 7] for at in range(0, len(word), 7)]
-        merges = compile_merges(rules, BYTES, BYTES)
-        assert list(encode_word(merges, pieces)) == merged_whole(rules, word)
+        data, cuts = bytes(dice.choices([0, 0, 1, 2], k=500)), np.array([0, 400, 400, 401, 500])
+        ids, bounds = encode_words(compile_merges(rules, BYTES, BYTES), data, cuts)
+        expected = [merged_whole(rules, data[a:b]) for a, b in zip(cuts, cuts[1:])]
+        assert [word.tolist() for word in np.split(ids, bounds[1:-1])] == expected
 
 
 def test_the_lookahead_covers_a_chain_in_which_the_last_byte_decides_the_first_token():
@@ -69,16 +69,21 @@ def test_the_lookahead_covers_a_chain_in_which_the_last_byte_decides_the_first_t
         compile_merges([(256, 0, 257), (0, 0, 256)], BYTES, BYTES)
 
 
-def test_an_endless_word_yields_tokens_after_a_bounded_wait(spark):
-    merges, read = word_vocabulary(spark).merges, count()
-    first = list(islice(encode_word(merges, (b"ab" for _ in read)), 3000))
-    waiting = 2 * next(read) - sum(merges.widths[token] for token in first)
-    assert merges.lookahead <= waiting <= 4 * merges.lookahead + 4
+def test_tokens_emitted_before_a_word_ends_stand_however_it_goes_on(spark):
+    merges, pending, emitted = word_vocabulary(spark).merges, b"", []
+    word = prose(random.Random(2), 3000).lower().replace(" ", "").rstrip(".")
+    for at in range(0, len(word), 100):
+        pending += word[at : at + 100].encode()
+        unread = np.frombuffer(pending, np.uint8), np.array([0]), np.array([len(pending)])
+        ids, _, [done] = advance(merges, *unread, complete=at + 100 >= len(word))
+        emitted, pending = emitted + ids.tolist(), pending[done:]
+        assert len(pending) <= merges.lookahead + merges.widths.max()
+    assert emitted == Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")).encode(word).ids
 
 
 def test_characters_are_held_back_until_their_last_byte():
     pieces = [b"a\xf0\x9f", b"\x98", b"\x80b", b"\xff\xc3"]
-    assert list(decode_bytes(pieces)) == ["a", "", "😀b", "�", "�"]
+    assert list(decode_bytes(pieces)) == ["a", "", "😀b", "\ufffd", "\ufffd"]
 
 
 def test_digests_are_those_of_the_library(spark, sample, tmp_path):

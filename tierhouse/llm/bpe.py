@@ -8,10 +8,9 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
 from tierhouse.llm.arrays import Batches, bounds_of, contents, lists, strings, text_blocks
-from tierhouse.llm.transducers import Merges, compile_merges, decode_bytes, encode_word
+from tierhouse.llm.transducers import Merges, compile_merges, decode_bytes, encode_words
 from tierhouse.llm.words import texts_of
 from tierhouse.sources.folder import Folder
 
@@ -32,8 +31,9 @@ _BYTE_OF = {byte: byte for byte in _PRINTABLE} | dict(
 )
 # The bytes that no white space begins with in UTF-8.
 _SURELY_VISIBLE = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
-_BLOCK_BYTES = 2 << 20
-_CACHED_CHUNKS, _LONGEST_CACHED = 400_000, 64
+_BLOCK_BYTES = 4 << 20
+_CACHED_CHUNKS, _LONGEST_CACHED = 500_000, 64
+_CHUNKS_PER_STEP = 8192
 _TOKENS_PER_STEP = 1 << 16
 
 
@@ -58,8 +58,9 @@ class Vocabulary:
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     """Read a tokenizer file from any path that Spark can reach.
 
-    Its words must be made of bytes, and none may run on across a space that precedes a visible
-    character. Options that would change the ids and aren't supported raise ``ValueError``.
+    Its words must be made of bytes, and one must end before each space that precedes a visible
+    character and before each full stop or comma that follows a letter. Options that would change
+    the ids and aren't supported raise ``ValueError``.
     """
     folder, _, name = path.rpartition("/")
     text = Folder(spark, folder or ".").read_text(name)
@@ -68,11 +69,11 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     decoder = (file["decoder"] or {}).get("type")
     if (
         model["type"] != "BPE"
-        or "ByteLevel" not in json.dumps(file["pre_tokenizer"])
+        or '"ByteLevel", "add_prefix_space": false' not in json.dumps(file["pre_tokenizer"])
         or decoder not in (None, "ByteLevel")
         or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
         or any(t[key] for t in added for key in ("single_word", "lstrip", "rstrip", "normalized"))
-        or any(" " in token["content"] for token in added)
+        or any(mark in token["content"] for token in added for mark in " .,")
     ):
         raise ValueError(f"{path} is no plain byte-level BPE tokenizer")
     ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
@@ -88,7 +89,7 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     written, readable = [b""] * size, [b""] * size
     for token, number in (ids | special).items():
         written[number] = readable[number] = token.encode()
-        if width := merges.widths.get(number):
+        if token not in special and (width := int(merges.widths[number])):
             readable[number] = _bytes(token[:width]) + b" " * (width < len(token))
     declared, separator = (readable, "") if decoder else (written, " ")
     return Vocabulary(
@@ -156,43 +157,58 @@ def _bytes(written: str) -> bytes:
     return (written if written.isascii() else written.translate(_BYTE_OF)).encode("latin-1")
 
 
+def _cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
+    """Places where a word is sure to end, whatever the normaliser makes of the text around them."""
+    codes, is_cut = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+    visible = np.frombuffer(data.translate(_SURELY_VISIBLE), bool)
+    letter, stop = (codes | 0x20) - ord("a") < 26, (codes == ord(".")) | (codes == ord(","))
+    is_cut[:-2] = (codes[:-1] == ord(" ")) & visible[1:]
+    is_cut[1:-1] |= letter[:-1] & stop[1:]
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)
+
+
 class _Encoder:
-    """Cuts texts into chunks at spaces, and runs the transducer once for each distinct chunk."""
+    """Cuts texts into chunks, and runs the transducer on those that a bounded cache lacks."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary, self._cache = vocabulary, {}
+        self._normalize = vocabulary.normalizer.normalize_str if vocabulary.normalizer else str
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` and the bounds between them."""
         data, text_bounds = contents(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        visible = np.frombuffer(data.translate(_SURELY_VISIBLE), bool)
-        is_cut[:-2] = (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & visible[1:]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = strings(data, cuts, pa.string()).dictionary_encode()
-        if len(self._cache) > _CACHED_CHUNKS:
-            self._cache.clear()
-        cached = self._cache.get
-        encoded = [cached(chunk) or self._chunk(chunk) for chunk in chunks.dictionary.to_pylist()]
-        ids, chunk_bounds = contents(pa.array(encoded, pa.large_binary()).take(chunks.indices))
+        cuts = _cuts(data, text_bounds)
+        coded = strings(data, cuts, pa.string()).dictionary_encode()
+        chunks = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = list(map(self._cache.get, chunks))
+        for new in batched([n for n, ids in enumerate(encoded) if ids is None], _CHUNKS_PER_STEP):
+            for n, ids in zip(new, self._transduce([chunks[n] for n in new])):
+                encoded[n] = ids
+                if len(self._cache) < _CACHED_CHUNKS and len(chunks[n]) <= _LONGEST_CACHED:
+                    self._cache[chunks[n]] = ids
+        ids, chunk_bounds = contents(pa.array(encoded, pa.large_binary()).take(coded.indices))
         return np.frombuffer(ids, np.int32), chunk_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
-    def _chunk(self, chunk: str) -> bytes:
-        vocabulary, ids = self._vocabulary, array("i")
-        for part in self._special.split(chunk):
-            if part in vocabulary.special:
-                ids.append(vocabulary.special[part])
-                continue
-            normal = vocabulary.normalizer.normalize_str(part) if vocabulary.normalizer else part
-            for word, _ in vocabulary.splitter.pre_tokenize_str(normal):
-                ids.extend(encode_word(vocabulary.merges, [_bytes(word)]))
-        packed = ids.tobytes()
-        if len(chunk) <= _LONGEST_CACHED:
-            self._cache[chunk] = packed
-        return packed
+    def _transduce(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk. A special token is an empty word whose id is put in later."""
+        special, split = self._vocabulary.special, self._vocabulary.splitter.pre_tokenize_str
+        words, chunk_bounds, marked = [], [0], {}
+        for chunk in chunks:
+            for part in self._special.split(chunk):
+                if part in special:
+                    marked[len(words)] = special[part]
+                    words.append("")
+                else:
+                    words += [word for word, _ in split(self._normalize(part))]
+            chunk_bounds.append(len(words))
+        word_bounds = bounds_of(list(map(len, words)))
+        ids, bounds = encode_words(self._vocabulary.merges, _bytes("".join(words)), word_bounds)
+        packed = np.insert(ids, bounds[list(marked)], list(marked.values())).astype(np.int32)
+        cuts = bounds[chunk_bounds] + np.searchsorted(list(marked), chunk_bounds)
+        return strings(packed, 4 * cuts, pa.binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def _decoder(vocabulary: Vocabulary, readable: bool) -> Callable[..., pa.Array]:

@@ -13,26 +13,38 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-_NO_MERGE = 1 << 62
-# Up to this many symbols, searching for the best pair again and again is faster than a heap.
-_SHORT_WORD = 48
+import numpy as np
+import pandas as pd
+
+from tierhouse.llm.arrays import bounds_of, spread
+
+_NO_MERGE, _ABSORBED = (1 << 31) - 1, -1
+# Words merge side by side for so many turns. The few that need more go on alone, with a heap.
+_TURNS_IN_STEP = 32
 
 
 @dataclass(frozen=True)
 class Merges:
-    """A merge list. ``ranks`` has each pair of ids, and ``products`` the id that each rank makes.
+    """A merge list. A pair of ids, as one number, has its rank as its place in ``pairs`` and as its
+    value in ``ranks``; ``products`` has the id that each rank makes.
 
     ``inner`` and ``final`` are the ids of each byte within a word and at its end, and ``widths``
     the number of bytes that each id stands for.
     """
 
-    ranks: Mapping[tuple[int, int], int]
-    products: Sequence[int]
-    inner: Sequence[int]
-    final: Sequence[int]
-    widths: Mapping[int, int]
+    pairs: pd.Index
+    ranks: Mapping[int, int]
+    products: np.ndarray
+    inner: np.ndarray
+    final: np.ndarray
+    widths: np.ndarray
     lookahead: int
 
+    @property
+    def window(self) -> int:
+        """The most bytes of a word that are held at a time."""
+        return 4 * self.lookahead + self.widths.max() + 1
+
 
 def compile_merges(
     rules: Sequence[tuple[int, int, int]], inner: Sequence[int], final: Sequence[int]
@@ -53,36 +65,49 @@ def compile_merges(
             beyond, beginning = max(beyond, reach.get(beginning, 0)), left_part.get(beginning)
         reach[left] = max(reach.get(left, 0), widths[left] + beyond)
         widths[product], left_part[product] = widths[left] + widths[right], left
-    ranks = {(left, right): rank for rank, (left, right, _) in enumerate(rules)}
-    products = [product for _, _, product in rules]
-    return Merges(ranks, products, inner, final, widths, max(reach.values(), default=0))
-
-
-def encode_word(merges: Merges, pieces: Iterable[bytes]) -> Iterator[int]:
-    """The ids of a word that arrives in ``pieces``, each id as soon as a full window settles it.
-
-    The window is four times the lookahead, and is all that is kept of the word. Its last byte is
-    held back as well, since it has another id if the word ends there.
+    ranks = {left << 32 | right: rank for rank, (left, right, _) in enumerate(rules)}
+    return Merges(
+        pairs=pd.Index(ranks, dtype=np.int64),
+        ranks=ranks,
+        products=np.array([product for _, _, product in rules], np.int64),
+        inner=np.array(inner),
+        final=np.array(final),
+        widths=np.array([widths.get(token, 0) for token in range(max(widths) + 1)]),
+        lookahead=max(reach.values(), default=0),
+    )
+
+
+def advance(
+    merges: Merges, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, complete: bool
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One step of the transducer for each of many words, whose unread bytes are ranges of ``data``.
+
+    A window of each is merged, and its tokens are emitted up to a lookahead before its end; all of
+    them if the word is ``complete`` and ends there. Returns the ids, the word of each, and the new
+    starts, which are the whole state.
     """
-    window, pending = 4 * merges.lookahead + 2, b""
-    for piece in pieces:
-        taken = 0
-        while taken < len(piece):
-            room = max(1, window - len(pending))
-            pending += piece[taken : taken + room]
-            taken += room
-            if len(pending) >= window:
-                done, settled = 0, len(pending) - 1 - merges.lookahead
-                for token in _merge(merges, [merges.inner[byte] for byte in pending[:-1]]):
-                    if done + merges.widths[token] > settled:
-                        break
-                    done += merges.widths[token]
-                    yield token
-                pending = pending[done:]
-    if pending:
-        symbols = [merges.inner[byte] for byte in pending]
-        symbols[-1] = merges.final[pending[-1]]
-        yield from _merge(merges, symbols)
+    sizes = np.minimum(ends - starts, merges.window)
+    ending = (starts + sizes == ends) & complete
+    word, place = spread(sizes)
+    symbols = merges.inner[data[starts[word] + place]]
+    symbols[bounds_of(sizes)[1:][ending] - 1] = merges.final[data[ends[ending] - 1]]
+    _merge(merges, symbols, sizes)
+    heads = np.flatnonzero(symbols != _ABSORBED)
+    ids, word = symbols[heads], word[heads]
+    stable = ending[word] | (place[heads] + merges.widths[ids] < sizes[word] - merges.lookahead)
+    ids, word = ids[stable], word[stable]
+    return ids, word, starts + np.bincount(word, merges.widths[ids], len(starts)).astype(np.int64)
+
+
+def encode_words(merges: Merges, data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words between the ``bounds`` in ``data``, and the bounds between those."""
+    data, starts, ends = np.frombuffer(data, np.uint8), bounds[:-1].copy(), bounds[1:]
+    emitted = [np.empty((2, 0), np.int64)]
+    while len(unread := np.flatnonzero(starts < ends)):
+        ids, word, starts[unread] = advance(merges, data, starts[unread], ends[unread], True)
+        emitted.append(np.array([ids, unread[word]]))
+    ids, word = np.hstack(emitted)
+    return ids[np.argsort(word, kind="stable")], bounds_of(np.bincount(word, minlength=len(ends)))
 
 
 def decode_bytes(pieces: Iterable[bytes]) -> Iterator[str]:
@@ -95,37 +120,49 @@ def decode_bytes(pieces: Iterable[bytes]) -> Iterator[str]:
     yield machine.decode(b"", final=True)
 
 
-def _merge(merges: Merges, symbols: list[int]) -> list[int]:
-    """Applies the best merge, leftmost first, until none is left."""
-    if len(symbols) > _SHORT_WORD:
-        return _merge_by_heap(merges, symbols)
-    rank_of = merges.ranks.get
-    ranks = [rank_of(pair, _NO_MERGE) for pair in pairwise(symbols)]
-    while ranks and (best := min(ranks)) != _NO_MERGE:
-        at = ranks.index(best)
-        symbols[at] = product = merges.products[best]
-        del symbols[at + 1], ranks[at]
-        if at:
-            ranks[at - 1] = rank_of((symbols[at - 1], product), _NO_MERGE)
-        if at < len(ranks):
-            ranks[at] = rank_of((product, symbols[at + 1]), _NO_MERGE)
-    return symbols
-
-
-def _merge_by_heap(merges: Merges, word: list[int]) -> list[int]:
-    rank_of = merges.ranks.get
-    symbols = [None, *word, None]
+def _merge(merges: Merges, symbols: np.ndarray, sizes: np.ndarray) -> None:
+    """In each window of ``symbols``, applies the best merge, leftmost first, until none is left."""
+
+    def rank_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = symbols[places[left]] << 32 | symbols[places[right]]
+        return merges.pairs.get_indexer(pairs) & _NO_MERGE
+
+    places = np.arange(len(symbols))
+    ranks = rank_of(places, np.roll(places, -1))
+    ranks[bounds_of(sizes)[1:] - 1] = _NO_MERGE
+    for _ in range(_TURNS_IN_STEP):
+        if not len(sizes):
+            return
+        bounds = bounds_of(sizes)
+        best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), bounds[:-1])
+        busy = best >> 32 != _NO_MERGE
+        at = best[busy] & 0xFFFFFFFF
+        symbols[places[at]], symbols[places[at + 1]] = merges.products[ranks[at]], _ABSORBED
+        preceded, followed = at[at > bounds[:-1][busy]], at[at + 2 < bounds[1:][busy]]
+        ranks[at] = _NO_MERGE
+        ranks[preceded - 1] = rank_of(preceded - 1, preceded)
+        ranks[followed] = rank_of(followed, followed + 2)
+        stays = np.repeat(busy, sizes)
+        stays[at + 1] = False
+        places, ranks, sizes = places[stays], ranks[stays], sizes[busy] - 1
+    for start, end in pairwise(bounds_of(sizes)):
+        symbols[places[start:end]] = _merge_by_heap(merges, symbols[places[start:end]].tolist())
+
+
+def _merge_by_heap(merges: Merges, window: list[int]) -> list[int]:
+    symbols = [_ABSORBED, *window, _ABSORBED]
     before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-    ranked = enumerate(map(rank_of, pairwise(symbols)))
-    waiting = sorted((rank, at) for at, rank in ranked if rank is not None)
-    while waiting:
+
+    def rank_at(at: int) -> int:
+        return merges.ranks.get(symbols[at] << 32 | symbols[after[at]], _NO_MERGE)
+
+    waiting = sorted((rank_at(at), at) for at in range(len(window)))
+    while waiting[0][0] != _NO_MERGE:
         rank, at = heapq.heappop(waiting)
-        gone = after[at]
-        if rank_of((symbols[at], symbols[gone])) == rank:
-            symbols[at], symbols[gone] = merges.products[rank], None
-            after[at] = after[gone]
+        if rank_at(at) == rank:
+            symbols[at], symbols[after[at]] = int(merges.products[rank]), _ABSORBED
+            after[at] = after[after[at]]
             before[after[at]] = at
             for left in (before[at], at):
-                if (rank := rank_of((symbols[left], symbols[after[left]]))) is not None:
-                    heapq.heappush(waiting, (rank, left))
-    return [symbol for symbol in symbols if symbol is not None]
+                heapq.heappush(waiting, (rank_at(left), left))
+    return symbols[1:-1]
