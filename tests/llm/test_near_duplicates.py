@@ -11,10 +11,9 @@ import pytest
 from tests.llm.support import awkward, prose, sample_rows, smallest_reachable, words
 from tests.support.compare import assert_same_rows
 from tierhouse.llm.darts import dart_signatures
-from tierhouse.llm.near_duplicates import duplicate_classes
+from tierhouse.llm.near_duplicates import Likeness, duplicate_classes
 from tierhouse.llm.queries import document_duplicates
-
-pytestmark = pytest.mark.side_by_side
+from tierhouse.llm.tiles import deal_tiles
 
 
 def all_pairs(rows):
@@ -52,12 +51,14 @@ def test_signatures_agree_as_often_as_the_weighted_similarity_says(size, scale):
     assert (alone == other).all() and len(set(alone)) == 4000
 
 
+@pytest.mark.side_by_side
 def test_the_sample_s_classes_are_those_of_all_pairs(spark, sample):
     expected = all_pairs(sample_rows(sample, "documents", "doc_id", "text"))
     assert not all(kept for *_, kept in expected)
     assert_same_rows(document_duplicates(spark, sample), expected)
 
 
+@pytest.mark.side_by_side
 def test_crowds_chains_and_shared_passages_larger_than_a_tile_lose_no_link(spark):
     dice = random.Random(0)
     original, passage, chain = words(dice, 150), words(dice, 100), [words(dice, 100)]
@@ -73,6 +74,30 @@ def test_crowds_chains_and_shared_passages_larger_than_a_tile_lose_no_link(spark
     assert_same_rows(duplicate_classes(awkward(spark, rows), chunk_members=16), expected)
 
 
+@pytest.mark.parametrize(
+    ("passage_words", "likeness"),
+    [(40, Likeness(bands=80, band_length=2)), (150, Likeness(bands=8, band_length=1))],
+    ids=["crowds the buckets", "makes one neighbourhood"],
+)
+def test_a_shared_passage_is_no_reason_to_pair_texts(spark, monkeypatch, passage_words, likeness):
+    dice, dealt = random.Random(4), []
+    passage = words(dice, passage_words)
+    texts = [passage + words(dice, 45) for _ in range(900)]
+    texts += [edited(dice, text, 1) for text in texts[:100]]
+    rows = [(n, " ".join(text)) for n, text in enumerate(texts)]
+
+    def counting(members, capacity, scratch):
+        dealt.append(dict(members.where("NOT settled").groupBy("group").count().collect()))
+        return deal_tiles(members, capacity, scratch)
+
+    monkeypatch.setattr("tierhouse.llm.tiles.deal_tiles", counting)
+    found = duplicate_classes(awkward(spark, rows), likeness, chunk_members=12)
+    assert_same_rows(found, [(n, n % 900, n < 900) for n in range(1000)])
+    # However many texts share the passage, no group is left with more than four chunks to pair.
+    assert dealt and all(size <= 4 * 12 for groups in dealt for size in groups.values())
+
+
+@pytest.mark.side_by_side
 def test_odd_rows(spark):
     long = prose(random.Random(1), 100_000)
     classes = [
@@ -93,5 +118,6 @@ def test_odd_rows(spark):
     assert_same_rows(duplicate_classes(awkward(spark, rows)), expected)
 
 
+@pytest.mark.side_by_side
 def test_no_rows_give_no_rows(spark):
     assert duplicate_classes(awkward(spark, [])).isEmpty()

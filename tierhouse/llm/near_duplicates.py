@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -70,7 +70,7 @@ def duplicate_classes(
     Exact copies are collapsed first. Texts that share a band and whose sketches agree well enough
     form neighbourhoods, and within those the true similarity decides, so no link is below the
     threshold. Buckets and neighbourhoods of any size are compared in full, in chunks of about
-    ``chunk_members``.
+    ``chunk_members``; texts that merely share a passage are told apart by their rare parts.
 
     A null text is empty, and all texts without words are one class. Rows that share an id are one
     document, which has the links of all its texts. Rows without an id are left out, and no rows
@@ -92,6 +92,7 @@ def duplicate_classes(
             partial(_agreeing, likeness),
             chunk_members,
             scratch,
+            parts=partial(_darts_of, texts, likeness),
         )
         neighbours = scratch.table(
             connected_components(likely, scratch)
@@ -106,6 +107,7 @@ def duplicate_classes(
             partial(_similar, likeness),
             chunk_members,
             scratch,
+            parts=partial(_shingles_of, neighbours, likeness),
         )
         copies = lookup(
             signed.select("fingerprint", "doc_id"),
@@ -123,6 +125,27 @@ def duplicate_classes(
         return store(classes, "classes").withColumn("kept", F.expr("doc_id = class_id"))
 
 
+def _darts_of(texts: DataFrame, likeness: Likeness, ids: DataFrame) -> DataFrame:
+    single = replace(likeness, bands=likeness.length, band_length=1)
+    signed = signatures(texts.join(ids.toDF("doc_id"), "doc_id").distinct(), single)
+    share = 1 / max(likeness.least_agreement, 1)
+    return signed.selectExpr("doc_id AS id", "explode(bands) AS group", f"{share}D AS share")
+
+
+def _shingles_of(texts: DataFrame, likeness: Likeness, ids: DataFrame) -> DataFrame:
+    def weighted(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, size=1 << 20):
+            owners, shingles, occurrences = tally(*shingle(block["text"], likeness.shingle_words))
+            weights = weight(occurrences)
+            share = weights / (likeness.threshold * np.bincount(owners, weights)[owners])
+            yield pa.record_batch(
+                {"id": block["id"].take(owners), "group": shingles.view(np.int64), "share": share}
+            )
+
+    chosen = texts.select("id", "text").join(ids, "id", "semi")
+    return chosen.mapInArrow(weighted, "id long, group long, share double")
+
+
 def _sign(likeness: Likeness, batches: Batches) -> Iterator[pa.RecordBatch]:
     # Even the shortest text throws a thousand darts, hence the large allowance for each row.
     for block in text_blocks(batches, size=1 << 18, row_size=4096):

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.arrays import Batches, whole_runs
@@ -21,9 +21,14 @@ from tierhouse.operators.skew import lookup
 
 # Given whole tiles and the bounds between them, the row numbers of matching pairs within tiles.
 Matcher = Callable[[pa.RecordBatch, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
+# Given ids, the parts of those members: ``id``, the part's key as ``group``, and its ``share``.
+# Two members can match only if, for each, the shares of the parts that both have reach 1.
+Parts = Callable[[DataFrame], DataFrame]
 
 _TILE = ("group", "low", "high")
 _ANCHORS = 8
+# Up to so many chunks of unsettled members, a group's tiles cost a small multiple of its size.
+_FEW_CHUNKS = 4
 
 
 def deal_tiles(members: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:
@@ -33,9 +38,12 @@ def deal_tiles(members: DataFrame, capacity: int, scratch: Scratch) -> DataFrame
     a few is linear. Returns ``group``, ``id``, its ``chunk``, and the tile's ``low`` and ``high``
     chunks. A chunk costs about ``capacity``.
     """
+
+    def n_chunks(chosen: str) -> Column:
+        return F.expr(f"least(ceil(sum(if({chosen}, cost, 0)) / {capacity}), count_if({chosen}))")
+
     chunks = members.groupBy("group").agg(
-        F.expr(f"ceil(sum(if(settled, 0, cost)) / {capacity}) AS n_open"),
-        F.expr(f"ceil(sum(if(settled, cost, 0)) / {capacity}) AS n_settled"),
+        n_chunks("NOT settled").alias("n_open"), n_chunks("settled").alias("n_settled")
     )
     dealt = lookup(members, scratch.table(chunks.where("n_open > 0")), ["group"], "inner")
     return dealt.selectExpr(
@@ -65,14 +73,20 @@ def map_tiles(
 
 
 def link_groups(
-    members: DataFrame, payloads: DataFrame, match: Matcher, capacity: int, scratch: Scratch
+    members: DataFrame,
+    payloads: DataFrame,
+    match: Matcher,
+    capacity: int,
+    scratch: Scratch,
+    parts: Parts | None = None,
 ) -> DataFrame:
     """Links ``a``, ``b`` that connect exactly what all matching pairs within groups connect.
 
     ``members`` has ``group``, ``id`` and ``cost``; ``payloads`` has ``id`` and what ``match``
     reads. First every chunk is compared in itself, together with a few anchors of its group. The
     members joined to the best-connected anchor are then settled, and only the others still have to
-    meet the rest of the group. A huge group of copies is so done in one linear pass.
+    meet the rest of the group. A huge group of copies is so done in one linear pass. Where many
+    stay unsettled, those that their common ``parts`` cannot match are regrouped by the rare ones.
     """
 
     def span(tiles: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
@@ -103,10 +117,19 @@ def link_groups(
     if large.isEmpty():
         return links
     links, large = scratch.table(links), scratch.table(large)
-    crowded = _with_settled(
-        lookup(members, large, ["group"], "semi"), lookup(links, large, ["group"], "semi"), scratch
-    )
-    return links.union(forest(deal_tiles(scratch.table(crowded), capacity, scratch), "id"))
+    in_large = (lookup(rows, large, ["group"], "semi") for rows in (members, links))
+    crowded = scratch.table(_with_settled(*in_large, scratch))
+    unsettled = crowded.where("NOT settled").groupBy("group").agg(F.sum("cost").alias("backlog"))
+    tangles = unsettled.where(F.col("backlog") > _FEW_CHUNKS * capacity)
+    if parts and not tangles.isEmpty():
+        tangled = scratch.table(lookup(crowded, scratch.table(tangles), ["group"], "semi"))
+        costs = tangled.groupBy("id").agg(F.max("cost").alias("cost"))
+        unusual, regrouped = _by_rare_parts(parts(costs.select("id")), capacity, scratch)
+        regrouped = scratch.table(regrouped.join(costs, "id"))
+        links = links.union(link_groups(regrouped, payloads, match, capacity, scratch))
+        excused = tangled.join(unusual, "id", "semi")
+        crowded = scratch.table(crowded.join(excused, ["group", "id"], "anti"))
+    return links.union(forest(deal_tiles(crowded, capacity, scratch), "id"))
 
 
 def _with_settled(members: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -119,3 +142,24 @@ def _with_settled(members: DataFrame, links: DataFrame, scratch: Scratch) -> Dat
         .distinct()
     )
     return members.join(settled, ["group", "id"], "left").fillna({"settled": False})
+
+
+def _by_rare_parts(
+    parts: DataFrame, capacity: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The ids that can match only by sharing a rare part, and the groups that those parts make.
+
+    A part is rare if at most ``capacity`` members have it. Parts of the same members are one group.
+    """
+    parts = scratch.table(parts)
+    holders = F.sum(F.xxhash64("id").cast("decimal(20)")).alias("holders")
+    shared = parts.groupBy("group").agg(F.count("*").alias("size"), holders).where("size > 1")
+    shared, is_common = scratch.table(shared), F.col("size") > capacity
+    rare = shared.where(~is_common).groupBy("holders").agg(F.min("group").alias("group"))
+    unusual = (
+        lookup(parts, shared.where(is_common), ["group"])
+        .groupBy("id")
+        .agg(F.sum(F.when(is_common, F.col("share")).otherwise(0)).alias("common"))
+        .where("common < 1 - 1e-9")
+    )
+    return unusual, parts.join(rare, "group", "semi").select("group", "id")
