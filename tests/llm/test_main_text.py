@@ -3,9 +3,11 @@
 import html
 import random
 import re
+from collections import Counter
 
 import pytest
 
+from tests.llm.layouts import LAYOUTS, page_in
 from tests.llm.support import awkward, prose, sample_rows, saved
 from tests.support.compare import assert_same_rows
 from tierhouse.llm.main_text import best_run, extract_main_text, label_by_landmarks, learn_weights
@@ -19,7 +21,8 @@ FULL_PAGE = """<!doctype html><html><head><title>Site</title><style>@import "a";
 <div class="x1"><p>We use cookies, and this notice has no telling name at all.</p></div>
 <main><article><header><h1>A  title</h1></header><p>Fish &amp; <b>chi</b>ps
 cost &#163;5.<div class="ad-slot"><p>Buy more things now</p></div><script>"<p>no</p>"</script>
-<ul><li>One<li><a href="/two" title="a > b">Two</a></ul><form><label>Name</label></form><p>End.
+<ul><li>One<li><a href="/two" title="a > b">Two</a>!<li><a href="/">Share</a></ul>
+<form><label>Name</label></form><p>End.
 </article><section id="comments"><article><p>A long reader comment {}</p></article></section></main>
 <aside><p>Related stories</p></aside><footer>All rights reserved</footer>""".format("on " * 900)
 
@@ -54,7 +57,7 @@ def test_the_scan_finds_the_best_of_all_runs():
     ids=range(8),
 )
 def test_broken_markup(page, text):
-    assert render(tokenize(page)) == text
+    assert render(tokenize(page)[0]) == text
 
 
 def test_the_sample_s_articles(spark, sample):
@@ -72,6 +75,15 @@ def test_weights_from_marked_pages_serve_for_held_out_pages_without_marks(spark,
     assert sum(found[n] == article_of(page) for n, _, page in pages[1::2]) >= 0.9 * len(bare)
 
 
+def test_a_crawl_in_which_only_one_layout_marks_its_articles(spark, tmp_path):
+    dice = random.Random(2)
+    made = [(layout, *page_in(dice, layout)) for layout in LAYOUTS * 60]
+    pages = awkward(spark, [(n, layout, page) for n, (layout, page, _) in enumerate(made)], PAGES)
+    found = main_texts(spark, saved(tmp_path, pages=pages)).collect()
+    exact = Counter(row.url for row in found if row.text == made[row.page_id][2])
+    assert all(exact[layout] >= 54 for layout in LAYOUTS), exact
+
+
 def test_the_labels_decide_what_main_text_is(spark):
     dice = random.Random(1)
     parts = [(prose(dice, 30), prose(dice, 30)) for _ in range(21)]
@@ -86,7 +98,7 @@ def test_the_labels_decide_what_main_text_is(spark):
 def test_furniture_and_odd_rows(spark, tmp_path):
     lines = [prose(random.Random(n), 20) for n in range(5000)]
     cases = [
-        (1, FULL_PAGE, "A title\nFish & chips cost £5.\nOne\nTwo\nEnd."),
+        (1, FULL_PAGE, "A title\nFish & chips cost £5.\nOne\nTwo!\nEnd."),
         (2, None, ""),
         (2, None, ""),
         (None, "", ""),

@@ -2,7 +2,8 @@
 
 Labelled pages tell, for each kind of word and of tag, the chance p that it lies in the main text.
 A word scores -log(1 - p), which is positive, and a tag log(p), which is negative. So prose pays
-for the tags among it, while a menu's few words don't pay for theirs.
+for the tags among it, while a menu's few words don't pay for theirs. A token's kind is its element,
+whether it is a link or furniture, and its place in the layout.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -18,6 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.arrays import Batches, text_blocks
+from tierhouse.llm.layout import (
+    CORE,
+    INSIDE,
+    NESTED,
+    OUTSIDE,
+    REST,
+    places_by_density,
+    places_by_landmark,
+)
 from tierhouse.llm.markup import Setting, Token, render, tokenize
 from tierhouse.llm.sampling import draw, drawn_below
 
@@ -25,6 +35,14 @@ from tierhouse.llm.sampling import draw, drawn_below
 Evidence = Mapping[str, tuple[int, int]]
 
 _MAX_KINDS = 20_000
+# The chances of a word and of a tag in each place before any label, which count as so many tokens.
+_PRESUMED = {
+    INSIDE: (0.95, 0.95),
+    OUTSIDE: (0.002, 0.002),
+    CORE: (0.9, 0.8),
+    NESTED: (0.02, 0.5),
+    REST: (0.01, 0.2),
+}
 _IMAGINED_TOKENS = 5
 _LEAST_CHANCE = 0.001
 _BLOCK_BYTES = 1 << 20
@@ -86,56 +104,42 @@ def best_run(scores: Sequence[float]) -> slice:
     return best
 
 
-def _kind(tag: str, setting: Setting, marked: bool, long: bool) -> tuple[str, float]:
-    """The name under which a token is counted, and its chance before any labels are seen."""
-    place = ("inside" if setting.landmark else "outside") if marked else "unmarked"
+def _kind(tag: str, setting: Setting, place: str, long: bool) -> str:
     role = "furniture" if setting.furniture else "link" if setting.link else "plain"
-    if place == "inside":
-        chance = 0.95
-    elif place == "outside" or setting.furniture:
-        chance = 0.002
-    else:
-        chance = 0.2 if tag or setting.link else 0.6
     what = f"<{tag}>" if tag else f"{'long' if long else 'short'} {setting.block}"
-    return f"{place} {role} {what}", chance
+    return f"{place} {role} {what}"
 
 
-def _weight(evidence: Evidence, tag: str, setting: Setting, marked: bool, long: bool) -> float:
-    kind, presumed = _kind(tag, setting, marked, long)
-    inside, total = evidence.get(kind, (0, 0))
+def _weight(evidence: Evidence, tag: str, setting: Setting, place: str, long: bool) -> float:
+    presumed = _PRESUMED[place][bool(tag)]
+    if not tag and place == REST and setting.block == "h1" and not setting.furniture:
+        presumed = _PRESUMED[CORE][0]
+    inside, total = evidence.get(_kind(tag, setting, place, long), (0, 0))
     chance = (inside + _IMAGINED_TOKENS * presumed) / (total + _IMAGINED_TOKENS)
     chance = min(max(chance, _LEAST_CHANCE), 1 - _LEAST_CHANCE)
     return math.log(chance) if tag else -math.log(1 - chance)
 
 
-def _size(token: Token) -> int:
-    return 1 if token.tag else len(token.text.split())
-
-
-def _is_marked(tokens: list[Token]) -> bool:
-    return any(token.setting.landmark and token.text.strip() for token in tokens)
-
-
 def _extract(evidence: Evidence, batches: Batches) -> Iterator[pa.RecordBatch]:
+    weight = lru_cache(_MAX_KINDS)(partial(_weight, evidence))
     for block in text_blocks(batches, _BLOCK_BYTES):
-        texts, weights = [], {}
-        for page in block["text"].to_pylist():
-            tokens, scores = tokenize(page), []
-            marked = _is_marked(tokens)
-            for token in tokens:
-                size = _size(token)
-                key = (token.tag, token.setting, marked, size >= _LONG_TEXT)
-                if key not in weights:
-                    weights[key] = _weight(evidence, *key)
-                scores.append(weights[key] * size)
+        texts = []
+        for tokens, blocks in map(tokenize, block["text"].to_pylist()):
+            places = places_by_landmark(tokens) or places_by_density(tokens, blocks)
+            scores = [
+                token.size * weight(token.tag, token.setting, place, token.size >= _LONG_TEXT)
+                for token, place in zip(tokens, places)
+            ]
             texts.append(render(tokens[best_run(scores)]))
         yield pa.record_batch({"page_id": block["page_id"], "url": block["url"], "text": texts})
 
 
 def _label(batches: Batches) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _BLOCK_BYTES):
-        pages = map(tokenize, block["text"].to_pylist())
-        texts = [render([token for token in page if token.setting.landmark]) for page in pages]
+        texts = []
+        for tokens, _ in map(tokenize, block["text"].to_pylist()):
+            placed = zip(tokens, places_by_landmark(tokens) or ())
+            texts.append(render([token for token, place in placed if place == INSIDE]))
         labelled = pa.record_batch({"html": block["text"], "main_text": texts})
         yield labelled.filter([bool(text) for text in texts])
 
@@ -150,27 +154,24 @@ def _labelled_run(tokens: list[Token], main_text: str) -> range:
     return range(found[0], found[-1]) if found else range(0)
 
 
-def _views(tag: str, setting: Setting, marked: bool, long: bool) -> set[str]:
-    """A token's kind as it is, without landmarks, and without any telling element or name.
-
-    Well-marked pages so teach about the others too.
-    """
+def _kinds(tag: str, setting: Setting, place: str, long: bool) -> set[str]:
+    """A token's kind as it is, and as it would be without any telling element or name."""
     bare = Setting(_PLAIN.get(setting.block, setting.block), link=setting.link)
-    views = [(tag, setting, marked), (tag, setting, False), (_PLAIN.get(tag, tag), bare, False)]
-    return {_kind(*view, long)[0] for view in views}
+    return {_kind(tag, setting, place, long), _kind(_PLAIN.get(tag, tag), bare, place, long)}
 
 
 def _tally(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Tokens also count where they would lie without landmarks, to teach about unmarked pages."""
     for block in text_blocks(batches, _BLOCK_BYTES):
         seen, inside, total = Counter(), Counter(), Counter()
         for page, main_text in zip(block["text"].to_pylist(), block["main_text"].to_pylist()):
-            tokens = tokenize(page)
-            run, marked = _labelled_run(tokens, main_text), _is_marked(tokens)
-            for at, token in enumerate(tokens):
-                size = _size(token)
-                seen[at in run, token.tag, token.setting, marked, size >= _LONG_TEXT] += size
+            tokens, blocks = tokenize(page)
+            run = _labelled_run(tokens, main_text)
+            for places in (places_by_landmark(tokens) or (), places_by_density(tokens, blocks)):
+                for at, ((tag, _, size, setting, _), place) in enumerate(zip(tokens, places)):
+                    seen[at in run, tag, setting, place, size >= _LONG_TEXT] += size
         for (in_run, *token), size in seen.items():
-            for kind in _views(*token):
+            for kind in _kinds(*token):
                 total[kind] += size
                 inside[kind] += size * in_run
         if total:

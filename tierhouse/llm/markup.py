@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from itertools import groupby
 from typing import NamedTuple
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -19,12 +20,13 @@ _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)
 _HIDDEN = re.compile(r"""\shidden(?:=|\s*/?$|\s+[\w-]+=)|aria-hidden=["']?true|display:\s*none""")
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
-# HTML's block elements, those without content, and those that the next of their kind ends.
+# HTML's blocks, headings, elements without content, and those that the next of their kind ends.
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre "
     "section summary table tbody td tfoot th thead tr ul".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SELF_ENDING = frozenset("dd dt li td th tr".split())
 # Elements, and words in a class, id or role, that mark the furniture around an article.
@@ -38,68 +40,105 @@ _FURNITURE_NAMES = frozenset(
 
 
 class Setting(NamedTuple):
-    """What encloses a token: its block element, an article or main element, furniture, a link."""
+    """What encloses a token: its block element, furniture, a link, and a ``landmark``, which is 2
+    in an article, else 1 in a main element, else 0.
+    """
 
     block: str = "body"
-    landmark: bool = False
+    landmark: int = 0
     furniture: bool = False
     link: bool = False
 
 
+class Block(NamedTuple):
+    """A block element, with the number of the one around it."""
+
+    name: str
+    attributes: str
+    parent: int
+
+
 class Token(NamedTuple):
-    """A ``tag``, whose ``text`` is the white space it stands for, or else decoded text."""
+    """A ``tag``, whose ``text`` is the white space it stands for, or else decoded text.
+
+    Its ``size`` is its number of words, or 1 for a tag. A stretch of furniture counts as one tag,
+    so that a box of links in an article doesn't cut off the short paragraph after it.
+    """
 
     tag: str
     text: str
+    size: int
     setting: Setting
+    block_no: int
 
 
-def tokenize(page: str) -> list[Token]:
-    """The tags and texts of ``page``, without comments, scripts, styles and the title."""
-    tokens, done = [], 0
-    names, settings, depth = [""], [Setting()], Counter()
+def tokenize(page: str) -> tuple[list[Token], list[Block]]:
+    """The tags and texts of ``page``, without comments, scripts and styles, and its blocks."""
+    tokens, blocks, done = [], [Block("body", "", 0)], 0
+    names, contexts, depth = [""], [(Setting(), 0)], Counter()
 
     def add_text(end: int) -> None:
         if done < end:
             text = page[done:end]
             if "&" in text:
                 text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
-            tokens.append(Token("", text.replace("\n", " "), settings[-1]))
+            tokens.append(Token("", text.replace("\n", " "), len(text.split()), *contexts[-1]))
 
-    def close(name: str) -> Setting:
+    def close(name: str) -> tuple[Setting, int]:
         while True:
-            closed, setting = names.pop(), settings.pop()
+            closed, context = names.pop(), contexts.pop()
             depth[closed] -= 1
             if closed == name:
-                return setting
+                return context
+
+    def enter(name: str, attributes: str) -> tuple[Setting, int]:
+        block = contexts[-1][0].block
+        if name in _BLOCKS and (block == "p" or (block == name and name in _SELF_ENDING)):
+            close(block)
+        outer, block_no = contexts[-1]
+        if name in _BLOCKS:
+            blocks.append(Block(name, attributes, block_no))
+            block_no = len(blocks) - 1
+        context = _entered(outer, name, attributes), block_no
+        if name not in _VOID and not (attributes.endswith("/") and name in ("svg", "math")):
+            names.append(name)
+            contexts.append(context)
+            depth[name] += 1
+        return context
 
     for markup in _MARKUP.finditer(page):
         add_text(markup.start())
         done = markup.end()
-        _, closing, name, attributes = markup.groups()
-        if not name:
-            continue
-        name = name.lower()
-        if closing:
-            setting = close(name) if depth[name] else settings[-1]
-        else:
-            block = settings[-1].block
-            if name in _BLOCKS and (block == "p" or block == name and name in _SELF_ENDING):
-                close(block)
-            setting = _entered(settings[-1], name, attributes.lower())
-            if name not in _VOID and not (attributes.endswith("/") and name in ("svg", "math")):
-                names.append(name)
-                settings.append(setting)
-                depth[name] += 1
-        tokens.append(Token(name, "\n" if name in _BLOCKS else " " * (name == "br"), setting))
+        _, closing, name, attributes = markup.groups("")
+        if name := name.lower():
+            if closing:
+                context = close(name) if depth[name] else contexts[-1]
+            else:
+                context = enter(name, attributes.lower())
+            space = "\n" if name in _BLOCKS else " " * (name == "br")
+            goes_on = context[0].furniture and tokens and tokens[-1].setting.furniture
+            tokens.append(Token(name, space, 0 if goes_on else 1, *context))
     add_text(len(page))
-    return tokens
+    return tokens, blocks
 
 
 def render(tokens: list[Token]) -> str:
-    """The text outside furniture: a line for each block, with single spaces between its words."""
-    text = "".join(token.text for token in tokens if token.tag or not token.setting.furniture)
-    return "\n".join(" ".join(words) for line in text.split("\n") if (words := line.split()))
+    """A line for each block, with single spaces between its words.
+
+    Furniture is left out, and so are blocks other than headings that hold nothing but links.
+    """
+    lines = []
+    for _, run in groupby(tokens, lambda token: token.text == "\n"):
+        shown = [token for token in run if not token.setting.furniture]
+        if any(map(is_prose, shown)):
+            lines.append(" ".join("".join(token.text for token in shown).split()))
+    return "\n".join(lines)
+
+
+def is_prose(token: Token) -> bool:
+    """Whether a token has words that are there to be read, not to be clicked or ignored."""
+    clickable = token.setting.link and token.setting.block not in _HEADINGS
+    return bool(token.size) and not (token.tag or token.setting.furniture or clickable)
 
 
 def _entered(outer: Setting, name: str, attributes: str) -> Setting:
@@ -117,7 +156,7 @@ def _entered(outer: Setting, name: str, attributes: str) -> Setting:
     furniture = not main and bool(outer.furniture or signs or _HIDDEN.search(attributes))
     return Setting(
         name if name in _BLOCKS else outer.block,
-        outer.landmark or main or (name == "article" and not furniture),
+        max(outer.landmark, 2 if name == "article" and not furniture else int(main)),
         furniture,
         outer.link or name == "a",
     )
