@@ -55,6 +55,16 @@ def test_a_small_sample_serves_for_unseen_and_odd_rows(spark):
     assert all(0 <= row.score <= 1 for row in found)
 
 
+def test_kinds_of_junk_that_occur_once_among_thousands_are_learned(spark):
+    dice = random.Random(2)
+    doubled = " ".join(f"{word} {word}" for word in words(dice, 50))
+    rare = [prose(dice, 9) * 50, prose(dice, 90).upper(), " ".join(map(str, range(200))), doubled]
+    corpus = rare + [junk(dice, n) for n in range(400)] + [prose(dice, 40) for _ in range(4000)]
+    documents = awkward(spark, enumerate(corpus))
+    rejected = score_quality(documents, fit_quality(documents, sample_rows=500)).where("NOT kept")
+    assert sorted(row.doc_id for row in rejected.collect()) == list(range(404))
+
+
 @pytest.mark.parametrize(("n_good", "n_junk"), [(200, 0), (1, 0), (3, 1), (0, 0)])
 def test_a_clean_or_tiny_corpus_keeps_its_good_texts(spark, n_good, n_junk):
     dice = random.Random(1)

@@ -15,9 +15,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tierhouse.llm.arrays import Batches, bounds_of, combine, lists, mix, text_blocks
-from tierhouse.llm.sampling import draw, drawn_below, fit_in_task
+from tierhouse.llm.arrays import STRIDE, Batches, bounds_of, lists, mix, spread, text_blocks
+from tierhouse.llm.sampling import draw, fit_in_task
+from tierhouse.llm.scratch import Scratch
 from tierhouse.llm.words import split_words, texts_of
 
 JUNK, ABSTAIN, GOOD = range(3)
@@ -25,22 +27,27 @@ JUNK, ABSTAIN, GOOD = range(3)
 
 @dataclass(frozen=True)
 class Labeller:
-    """Calls a text good if a share of it is at most ``good``, and junk from ``junk`` on."""
+    """Calls a text good if a share of it is at most ``good``, and junk from ``junk`` on.
+
+    A few words prove little, so the share is taken as if the text had ``harmless`` ones more.
+    """
 
     share: str
     good: float
     junk: float
+    harmless: int = 3
 
 
 LABELLERS = (
     Labeller("symbols", 0.03, 0.07),
-    Labeller("non_letters", 0.12, 0.25),
+    Labeller("non_letters", 0.12, 0.25, harmless=30),
     Labeller("capitals", 0.2, 0.4),
     Labeller("words_ending_in_symbols", 0.1, 0.25),
-    Labeller("words_without_lower_case", 0.2, 0.35),
+    Labeller("words_without_lower_case", 0.2, 0.35, harmless=15),
     Labeller("words_repeating_the_last", 0.1, 0.3),
-    Labeller("words_repeating_the_second_last", 0.1, 0.3),
-    Labeller("repeated_trigrams", 0.3, 0.6),
+    Labeller("words_repeating_a_recent_one", 0.15, 0.35),
+    Labeller("repeated_runs_of_three", 0.3, 0.6, harmless=30),
+    Labeller("repeated_runs_of_eight", 0.25, 0.6, harmless=30),
 )
 
 # The classes of bytes. Those of characters beyond ASCII count as lower-case letters.
@@ -59,9 +66,9 @@ _CLASS_OF = bytes(
 # Votes imagined before any is seen, for junk and for good texts. They say which class is which,
 # and that a labeller misses much junk, having its own kind in mind, but seldom wrongs a good text.
 _IMAGINED_VOTES = np.array([[4, 2, 4], [0.05, 0.95, 9]])
-# Shares are taken as if a text had so many more harmless words, since a few words prove little.
-_HARMLESS_WORDS = 3
+_BYTES_PER_WORD = 5
 _BLOCK_BYTES = 1 << 20
+_PATTERNS = (3,) * len(LABELLERS)
 
 
 @dataclass(frozen=True)
@@ -97,20 +104,29 @@ def fit_quality(
 ) -> QualityModel:
     """Fit the label model on every row with words, and the scorer on at most ``sample_rows``.
 
-    Only a count for each combination of votes is collected, of which there are 3 ** 8.
+    Only a count for each pattern of votes is collected, of which there are 3 ** 9. The patterns
+    share the sample by the square roots of their counts, so that rare kinds of junk are in it.
     """
-    texts = texts_of(documents)
-    cast = texts.select("text").mapInArrow(_ballots, "votes array<long>")
-    ballots = sorted(cast.groupBy("votes").count().collect())
-    votes = np.array([row.votes for row in ballots], np.int64).reshape(-1, len(LABELLERS))
-    counts = np.array([row["count"] for row in ballots])
-    labels = fit_label_model(votes, counts)
-    sample = texts.withColumn("draw", draw("doc_id", "text"))
-    examples = drawn_below(sample, sample_rows / max(1, int(counts.sum()))).mapInArrow(
-        partial(_examples, labels, 1 << hash_bits),
-        "draw double, label double, features array<int>, values array<float>",
-    )
-    weights = fit_in_task(examples, sample_rows, partial(_fit_scorer, 1 << hash_bits))
+    texts = texts_of(documents).withColumn("draw", draw("doc_id", "text")).drop("doc_id")
+    with Scratch(documents.sparkSession, "votes") as scratch:
+        ballots = scratch.table(texts.mapInArrow(_ballots, "draw double, pattern long"))
+        tallies = scratch.table(ballots.groupBy("pattern").count())
+        patterns, counts = (c.to_numpy() for c in tallies.toArrow().sort_by("pattern").columns)
+        labels = fit_label_model(np.transpose(np.unravel_index(patterns, _PATTERNS)), counts)
+        chosen = (
+            ballots.join(F.broadcast(tallies), "pattern")
+            .where(F.col("draw") * F.sqrt("count") * float(np.sqrt(counts).sum()) < sample_rows)
+            .select("draw")
+            .distinct()
+            .orderBy("draw")
+            .limit(sample_rows)
+        )
+        sample = texts.join(F.broadcast(chosen), "draw", "semi").distinct()
+        examples = sample.mapInArrow(
+            partial(_examples, labels, 1 << hash_bits),
+            "draw double, label double, features array<int>, values array<float>",
+        )
+        weights = fit_in_task(examples, sample_rows, partial(_fit_scorer, 1 << hash_bits))
     return QualityModel(labels, np.zeros(1 << hash_bits) if weights is None else weights)
 
 
@@ -152,25 +168,34 @@ class _Measures:
         classes = np.frombuffer(words.data.translate(_CLASS_OF), np.uint8)
         held = np.bitwise_or.reduceat(np.uint8(1) << classes, words.starts)
         last = classes[words.ends - 1]
-        echoes = [self._repeats(distance) for distance in (1, 2)]
-        self._shapes = held.astype(np.int64) << 5 | last << 2 | echoes[0] << 1 | echoes[1]
+        echoes = np.array([self._repeats(distance) for distance in (1, 2, 3)])
+        recent = echoes.any(axis=0)
+        self._shapes = held.astype(np.int64) << 5 | last << 2 | echoes[0] << 1 | recent
 
         byte_bounds = np.append(words.starts, len(classes))[words.bounds]
         cells = np.repeat(np.arange(len(texts)) * 8, np.diff(byte_bounds))
         tally = np.bincount(cells + classes[byte_bounds[0] :], minlength=8 * len(texts))
         tally = tally.reshape(-1, 8)[:, :_SPACE]
-        of_bytes = tally.T / (tally.sum(axis=1) + 5 * _HARMLESS_WORDS)
-        shares = {
-            "symbols": of_bytes[_SYMBOL],
-            "non_letters": of_bytes[_DIGIT:].sum(axis=0),
-            "capitals": of_bytes[_UPPER],
-            "words_ending_in_symbols": self._share(self._text[last == _SYMBOL]),
-            "words_without_lower_case": self._share(self._text[held & (1 << _LOWER) == 0]),
-            "words_repeating_the_last": self._share(self._text[echoes[0]]),
-            "words_repeating_the_second_last": self._share(self._text[echoes[1]]),
-            "repeated_trigrams": self._share(self._texts_of_repeated_trigrams()),
+        of_bytes = {
+            "symbols": tally[:, _SYMBOL],
+            "non_letters": tally[:, _DIGIT:].sum(axis=1),
+            "capitals": tally[:, _UPPER],
         }
-        self._shares = np.array([shares[labeller.share] for labeller in LABELLERS]).T
+        of_words = {
+            "words_ending_in_symbols": self._text[last == _SYMBOL],
+            "words_without_lower_case": self._text[held & (1 << _LOWER) == 0],
+            "words_repeating_the_last": self._text[echoes[0]],
+            "words_repeating_a_recent_one": self._text[recent],
+            "repeated_runs_of_three": self._texts_of_repeated_runs(3),
+            "repeated_runs_of_eight": self._texts_of_repeated_runs(8),
+        }
+
+        def share(name: str, harmless: int) -> np.ndarray:
+            if name in of_bytes:
+                return of_bytes[name] / (tally.sum(axis=1) + _BYTES_PER_WORD * harmless)
+            return np.bincount(of_words[name], minlength=len(texts)) / (self.n_words + harmless)
+
+        self._shares = np.transpose([share(each.share, each.harmless) for each in LABELLERS])
 
     def votes(self) -> np.ndarray:
         """A row for each text and a column for each labeller."""
@@ -179,20 +204,18 @@ class _Measures:
 
     def features(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Entries of a sparse matrix: text, hash below ``size``, amount. Equal ones add up."""
-        of_words = 1 / (self.n_words + _HARMLESS_WORDS)[self._text]
-        text, column = np.indices(self._shares.shape).reshape(2, -1)
-        tenths = (1 << 16) + 16 * column + (10 * self._shares.ravel()).astype(np.int64)
+        of_words = 1 / (self.n_words + Labeller.harmless)[self._text]
+        # A share has a feature for each tenth that it reaches, so more of it can only add to them.
+        cell, tenth = spread(1 + (10 * self._shares.ravel()).astype(np.int64))
+        text, column = np.divmod(cell, len(LABELLERS))
+        tenths = (1 << 16) + 16 * column + tenth
         hashes = np.concatenate([self._words, mix(np.append(self._shapes, tenths).view(np.uint64))])
         return (
             np.concatenate([self._text, self._text, text]),
             (hashes & (size - 1)).view(np.int64),
-            np.concatenate([of_words, of_words, np.full(len(text), 1 / len(LABELLERS))]),
+            np.concatenate([of_words, of_words, np.where(tenth, 0.5, 1 / len(LABELLERS))]),
         )
 
-    def _share(self, texts_of_words: np.ndarray) -> np.ndarray:
-        found = np.bincount(texts_of_words, minlength=len(self.n_words))
-        return found / (self.n_words + _HARMLESS_WORDS)
-
     def _repeats(self, distance: int) -> np.ndarray:
         same = np.zeros(len(self._words), bool)
         same[distance:] = (self._words[distance:] == self._words[:-distance]) & (
@@ -200,19 +223,22 @@ class _Measures:
         )
         return same
 
-    def _texts_of_repeated_trigrams(self) -> np.ndarray:
-        trigrams = combine(combine(self._words[:-2], self._words[1:-1]), self._words[2:])
-        keys = self._text[2:] << 44 | (trigrams >> 20).view(np.int64)
-        keys = np.sort(keys[self._text[2:] == self._text[:-2]])
+    def _texts_of_repeated_runs(self, length: int) -> np.ndarray:
+        text = self._text[length - 1 :]
+        runs = np.zeros(len(text), np.uint64)
+        for offset in range(length):
+            runs = runs * STRIDE + self._words[offset : offset + len(runs)]
+        keys = text << 44 | (runs >> 20).view(np.int64)
+        keys = np.sort(keys[text == self._text[: len(text)]])
         return keys[1:][keys[1:] == keys[:-1]] >> 44
 
 
 def _ballots(batches: Batches) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _BLOCK_BYTES):
         measures = _Measures(block["text"])
-        votes = measures.votes()[measures.n_words > 0]
-        bounds = np.arange(len(votes) + 1) * len(LABELLERS)
-        yield pa.record_batch({"votes": lists(votes.ravel(), bounds)})
+        patterns = np.ravel_multi_index(measures.votes().T, _PATTERNS)
+        ballots = pa.record_batch({"draw": block["draw"], "pattern": patterns})
+        yield ballots.filter(measures.n_words > 0)
 
 
 def _examples(labels: LabelModel, size: int, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -240,8 +266,11 @@ def _fit_scorer(
         np.split(examples[name].flatten().to_numpy(), cuts) for name in ("features", "values")
     )
     weights = np.zeros(size, np.float32)
-    for step in range(steps):
-        row = step % len(labels)
+    # Examples with the same votes have the same label. Those of a rare kind come up more often.
+    _, kind, sizes = np.unique(labels, return_inverse=True, return_counts=True)
+    chances = sizes[kind] ** -0.5
+    rows = np.random.default_rng(0).choice(len(labels), steps, p=chances / chances.sum())
+    for step, row in enumerate(rows):
         error = _sigmoid(weights.take(features[row]) @ values[row]) - labels[row]
         weights[features[row]] -= float(rate * (1 - step / steps) * error) * values[row]
     return weights
