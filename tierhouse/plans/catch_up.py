@@ -22,7 +22,7 @@ from tierhouse.operators.series import (
 from tierhouse.operators.skew import lookup
 from tierhouse.plans.bookmark import Bookmark
 from tierhouse.plans.bronze import progress_mark, refresh_table
-from tierhouse.plans.history import keyed_update, last_key, merge_metrics, storage_label
+from tierhouse.plans.history import keyed_update, last_key, merge_metrics, write_history
 from tierhouse.plans.repairs import repoint_sales
 from tierhouse.plans.rules import LEGACY
 from tierhouse.plans.staging import staged_loads
@@ -101,7 +101,7 @@ def rebuild_dimension(warehouse: Warehouse, dim: Dimension) -> DataFrame:
         raise LookupError(f"{feed.staging.name} holds no load to rebuild {table.name} from")
     after = last_key(warehouse, table)
     replayed = replay_merges(loads, dim.match.keys, SILVER_HOUR_LOCAL, after)
-    rebuilt = warehouse.write(table, replayed, storage_label(), **merge_metrics(after))
+    rebuilt = write_history(warehouse, table, replayed, **merge_metrics(after))
     parts, moved = rebuilt.parts, Update()
     if warehouse.parts(table) and warehouse.parts(SALES_HISTORY.table):
         newest = rebuilt.read().groupBy(*feed.columns).agg(F.max(SURROGATE_KEY).alias("new_key"))
@@ -112,7 +112,7 @@ def rebuild_dimension(warehouse: Warehouse, dim: Dimension) -> DataFrame:
         end = F.greatest("start_time", at_hour(loads.day_at(F.lit(0)), SILVER_HOUR_LOCAL))
         left = old.where("new_key IS NULL").join(needed.toDF(SURROGATE_KEY), SURROGATE_KEY, "semi")
         closed = left.withColumns(restamped(end, is_current()))
-        parts = parts + warehouse.write(table, closed, storage_label()).parts
+        parts = parts + write_history(warehouse, table, closed).parts
     consumed = Update({feed.changes: []}), Bookmark(warehouse, loads, f"{feed.name}_queued").moved()
     warehouse.commit(keyed_update(table, parts, rebuilt.metrics["last_key"]), moved, *consumed)
     return rebuilt.read()

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.clock import instant, wall_clock
 from tierhouse.functions.validity import is_current
 from tierhouse.operators.facts import Dimensions
-from tierhouse.operators.frames import union_all
+from tierhouse.operators.frames import is_small, union_all
 from tierhouse.operators.intervals import to_wall_clock
 from tierhouse.operators.keys import greatest_key
 from tierhouse.operators.merge import CLOSED, INSERTED, KEPT, OUTCOME, open_rows
@@ -109,18 +110,26 @@ class HistoryRun:
         live = [part for part in parts if not (part.label or "").startswith(_SETTLED)]
         return self.warehouse.located(self.table, live)
 
-    def rewrite(self, folders: Sequence[str], change: Change) -> tuple[list[Part], list[Batch]]:
-        """Write what ``change`` makes of ``folders``; returns the other parts and that write."""
+    def rewrite(
+        self, folders: Sequence[str], change: Change, joined: DataFrame
+    ) -> tuple[list[Part], list[Batch]]:
+        """Write what ``change`` makes of ``folders``; returns the other parts and that write.
+
+        If what the change has ``joined`` is small enough to broadcast, no stored row is shuffled.
+        """
         parts = self.warehouse.parts(self.table)
         if not (hit := parts_named(parts, folders)):
             return parts, []
-        changed = change(self.warehouse.read(self.table, hit)).select(*self.table.columns, OUTCOME)
-        return without(parts, hit), [self.warehouse.write(self.table, changed, storage_label())]
+        stored = self.warehouse.read(self.table, hit)
+        in_place = is_small(stored) or (is_small(joined) and all(part.label for part in hit))
+        changed = change(stored).select(*self.table.columns, OUTCOME)
+        batch = self.warehouse.write(self.table, changed, storage_label(), scattered=not in_place)
+        return without(parts, hit), [batch]
 
     def insert(self, rows: DataFrame, after: int) -> Batch:
         """Write ``rows`` as current versions with keys above ``after``."""
         opened, metrics = open_rows(rows, self.now, after), merge_metrics(after, INSERTED)
-        return self.warehouse.write(self.table, opened, storage_label(), **metrics)
+        return write_history(self.warehouse, self.table, opened, **metrics)
 
     def commit_versions(self, closing: DataFrame, new: DataFrame, *also: Update) -> DataFrame:
         """Close ``closing``, which are some :meth:`live_rows`, and open versions for ``new``."""
@@ -129,10 +138,8 @@ class HistoryRun:
             measures = {"folders": F.collect_set(FOLDER), CLOSED: F.count("*")}
             keys = closing.select(SURROGATE_KEY, FOLDER)
             hits = self.warehouse.write(self.table, keys, **measures)
-            rewritten = self.rewrite(
-                hits.metrics["folders"], lambda rows: close_versions(rows, hits.read(), self.now)
-            )
-            return *rewritten, hits.metrics[CLOSED]
+            change = partial(close_versions, closing=hits.read(), now=self.now)
+            return *self.rewrite(hits.metrics["folders"], change, hits.read()), hits.metrics[CLOSED]
 
         def add() -> Batch:
             return self.insert(new, last_key(self.warehouse, self.table))
@@ -176,7 +183,7 @@ def move_sales_to_wall_clock(warehouse: Warehouse) -> None:
     """Convert the sales' validity times from UTC, once. All later jobs follow the new clock."""
     table = SALES_HISTORY.table
     if not warehouse.mark(ON_WALL_CLOCK):
-        batch = warehouse.write(table, to_wall_clock(warehouse.read(table)), storage_label())
+        batch = write_history(warehouse, table, to_wall_clock(warehouse.read(table)))
         warehouse.commit(Update({table: batch.parts}, marks={ON_WALL_CLOCK: True}))
 
 
@@ -186,13 +193,18 @@ def storage_label(kind: str | None = None) -> Column:
     return F.concat_ws("-", prefix, F.expr(f"{SURROGATE_KEY} DIV {KEYS_PER_FOLDER}"))
 
 
+def write_history(warehouse: Warehouse, table: Table, rows: DataFrame, **metrics: Column) -> Batch:
+    """Write rows of a silver table, from wherever they are, into their folders."""
+    return warehouse.write(table, rows, storage_label(), scattered=True, **metrics)
+
+
 def rewrite_folders(warehouse: Warehouse, table: Table, hits: DataFrame, change: Change) -> Update:
     """Apply ``change`` to the folders that hold ``hits``. No key that it drops is used again."""
     parts = warehouse.parts(table)
     if not (hit := parts_holding(parts, hits)):
         return Update()
     changed = change(warehouse.read(table, hit)).select(*table.columns)
-    batch = warehouse.write(table, changed, storage_label())
+    batch = write_history(warehouse, table, changed)
     return keyed_update(table, without(parts, hit) + batch.parts, last_key(warehouse, table))
 
 

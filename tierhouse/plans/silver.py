@@ -134,7 +134,7 @@ def _merge_by_key(run: HistoryRun, changes: DataFrame, consumed: Update) -> Data
     unmatched = unmatched_inserts(keyed, matches.read(), run.match)
     update = partial(update_matched, changes=keyed, match=run.match, now=run.now)
     writes = [
-        partial(run.rewrite, counts.pop("folders"), update),
+        partial(run.rewrite, counts.pop("folders"), update, keyed),
         partial(run.insert, unmatched.select(*run.history.attributes), after),
     ]
     if run.is_sales:

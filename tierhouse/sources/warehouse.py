@@ -200,16 +200,26 @@ class Warehouse:
             self.commit(Update(missing))
 
     def write(
-        self, table: Table, rows: DataFrame, label: Column | None = None, **metrics: Column
+        self,
+        table: Table,
+        rows: DataFrame,
+        label: Column | None = None,
+        scattered: bool = False,
+        **metrics: Column,
     ) -> Batch:
         """Write ``rows`` to a new folder of ``table``, measuring ``metrics`` on the way.
 
         With a ``label``, each of its values gets a subfolder, so that one pass can feed several
-        tables. Rows may carry more columns than the table declares.
+        tables. If many labels are ``scattered`` over all tasks, their rows are gathered first, or
+        each task would write a small file for each. Rows may carry undeclared columns.
         """
         name = f"{table.name}/{uuid.uuid4().hex}"
         folder, schema, observation = f"{self.root}/{name}", rows.schema, Observation()
         self._written[folder] = OwnFolder(self.spark, folder)
+        if label is not None:
+            rows = rows.withColumn(_LABEL, label)
+        if scattered:
+            rows = rows.hint("rebalance", _LABEL)
         measures = [value.alias(key) for key, value in metrics.items()]
         if measures:
             rows = rows.observe(observation, *measures)
@@ -217,7 +227,7 @@ class Warehouse:
             rows.write.parquet(folder)
             parts = [Part(folder)]
         else:
-            rows.withColumn(_LABEL, label).write.partitionBy(_LABEL).parquet(folder)
+            rows.write.partitionBy(_LABEL).parquet(folder)
             parts = self._labelled_parts(name)
         batch = Batch(self.spark, schema, parts, {})
         if not measures:
@@ -247,7 +257,7 @@ class Warehouse:
 
     def save(self, table: Table, rows: DataFrame, label: Column | None = None) -> DataFrame:
         """Make ``rows`` the content of ``table`` and return them as written."""
-        batch = self.write(table, rows, label)
+        batch = self.write(table, rows, label, scattered=label is not None)
         self.commit(Update(replace={table: batch.parts}))
         return batch.read()
 

@@ -144,9 +144,8 @@ def add_new_sales(warehouse: Warehouse, rows: DataFrame) -> list[Update]:
         stored = warehouse.read(SALES_WITH_IDS, hit).join(earlier, SURROGATE_KEY, "left")
         backdated = stored.withColumn("start_time", F.least("start_time", "earlier"))
         written = union_all([written, backdated])
-    batch = warehouse.write(
-        table, written.select(*added.columns), storage_label(_STREAMED), **merge_metrics(after)
-    )
+    written, label = written.select(*added.columns), storage_label(_STREAMED)
+    batch = warehouse.write(table, written, label, scattered=True, **merge_metrics(after))
     parts = original + without(streamed, hit) + batch.parts
     return [
         keyed_update(table, parts, batch.metrics["last_key"]),
