@@ -17,9 +17,9 @@ from tierhouse.llm.near_duplicates import duplicate_classes
 from tierhouse.llm.phrase_index import build_index, find_passages
 from tierhouse.llm.quality import fit_quality, score_quality
 from tierhouse.llm.queries import read_table, word_vocabulary
-from tierhouse.llm.scratch import Scratch, store
+from tierhouse.llm.scratch import Scratch, store, store_at
 from tierhouse.llm.secret_ownership import redact_secrets
-from tierhouse.session import materialize
+from tierhouse.session import scratch_path, temporary_scratch
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,10 +78,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read back.
+
+    Only the last one stays there.
+    """
+    docs, result = read_table(spark, sf_dir, "documents"), scratch_path(spark, "pipeline")
+    with temporary_scratch(spark):
+        for name, stage in STAGES:
+            path = result if name == STAGES[-1][0] else scratch_path(spark, name)
+            docs = store_at(stage(spark, docs, sf_dir), path)
     return docs
 
 
