@@ -61,6 +61,8 @@ def text_blocks(batches: Batches, size: int, row_size: int = 64) -> Iterator[pa.
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, end in portions(lengths + row_size, size):
             yield batch.slice(start, end - start)
+            # Arrow's allocator would keep what the block's work has freed, also for later tasks.
+            pa.default_memory_pool().release_unused()
 
 
 def numbered(blocks: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:

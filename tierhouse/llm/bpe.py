@@ -31,8 +31,8 @@ _BYTE_OF = {byte: byte for byte in _PRINTABLE} | dict(
 )
 # The bytes that no white space begins with in UTF-8.
 _SURELY_VISIBLE = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
-_BLOCK_BYTES = 4 << 20
-_CACHED_CHUNKS, _LONGEST_CACHED = 500_000, 64
+_BLOCK_BYTES = 2 << 20
+_CACHED_CHUNKS, _LONGEST_CACHED = 300_000, 64
 _CHUNKS_PER_STEP = 8192
 _TOKENS_PER_STEP = 1 << 16
 

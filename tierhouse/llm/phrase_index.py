@@ -1,6 +1,6 @@
 """A positional inverted index of a corpus, and the search for benchmark passages in it.
 
-The index is divided by documents into segments of about a million words. A word that makes up a
+The index is divided by documents into segments of under a million words. A word that makes up a
 third of the corpus so has many short posting lists, and each search task needs only one segment.
 
 A to Z are lower-cased, and words are what lies between ASCII characters other than letters and
@@ -34,7 +34,7 @@ _CANDIDATES_PER_STEP = 1 << 18
 
 
 def build_index(
-    documents: DataFrame, path: str | None = None, segment_bytes: int = 8 << 20
+    documents: DataFrame, path: str | None = None, segment_bytes: int = 4 << 20
 ) -> DataFrame:
     """Index every word of every row, as Parquet in the new folder ``path`` or the shared folder.
 
