@@ -105,23 +105,23 @@ def link_groups(
         .agg(F.expr("count(*) AS size"), F.expr(f"{n_chunks} AS n_chunks"))
         .where("size > 1")
     )
+    members = scratch.table(lookup(members, groups, ["group"], "inner"))
     own_chunk, every_chunk = "array(pmod(xxhash64(id), n_chunks))", "sequence(0, n_chunks - 1)"
     chunks = (
-        lookup(members, groups, ["group"], "inner")
-        .withColumn("ordinary", F.expr(f"pmod(xxhash64(id, group), size) >= {_ANCHORS}"))
+        members.withColumn("ordinary", F.expr(f"pmod(xxhash64(id, group), size) >= {_ANCHORS}"))
         .withColumn("low", F.expr(f"explode(if(ordinary, {own_chunk}, {every_chunk}))"))
         .selectExpr("group", "id", "ordinary", "low", "low AS high")
     )
     links = forest(chunks, "ordinary", "id")
-    large = groups.where("n_chunks > 1").select("group")
-    if large.isEmpty():
+    large = scratch.table(groups.where("n_chunks > 1").select("group"))
+    if not large.count():
         return links
-    links, large = scratch.table(links), scratch.table(large)
-    in_large = (lookup(rows, large, ["group"], "semi") for rows in (members, links))
-    crowded = scratch.table(_with_settled(*in_large, scratch))
+    links, crowded = scratch.table(links), members.where("n_chunks > 1")
+    in_large = lookup(links, large, ["group"], "semi")
+    crowded = scratch.table(_with_settled(crowded, in_large, scratch))
     unsettled = crowded.where("NOT settled").groupBy("group").agg(F.sum("cost").alias("backlog"))
     tangles = unsettled.where(F.col("backlog") > _FEW_CHUNKS * capacity)
-    if parts and not tangles.isEmpty():
+    if parts and tangles.count():
         tangled = scratch.table(lookup(crowded, scratch.table(tangles), ["group"], "semi"))
         costs = tangled.groupBy("id").agg(F.max("cost").alias("cost"))
         unusual, regrouped = _by_rare_parts(parts(costs.select("id")), capacity, scratch)
