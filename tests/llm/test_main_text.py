@@ -12,7 +12,7 @@ from tests.llm.support import awkward, prose, sample_rows, saved
 from tests.support.compare import assert_same_rows
 from tierhouse.llm.main_text import best_run, extract_main_text, label_by_landmarks, learn_weights
 from tierhouse.llm.markup import render, tokenize
-from tierhouse.llm.queries import main_texts
+from tierhouse.llm.queries import main_texts, read_table
 
 pytestmark = pytest.mark.side_by_side
 PAGES = "page_id long, url string, html string"
@@ -26,6 +26,29 @@ cost &#163;5.<div class="ad-slot"><p>Buy more things now</p></div><script>"<p>no
 </article><section id="comments"><article><p>A long reader comment {}</p></article></section></main>
 <aside><p>Related stories</p></aside><footer>All rights reserved</footer>""".format("on " * 900)
 
+# Pages whose main text is the title and the two paragraphs, whatever else they hold.
+MISLEADING = {
+    "topics as classes": '<article class="post tag-social category-ads">{story}</article>',
+    "a state as a class": '<article class="post comments-open">{story}</article>',
+    "a wrapper's name": '<div class="content-sidebar-wrap"><article>{story}</article></div>',
+    "no landmark in it": '<div class="sidebar-right"><div>{story}</div><aside>{other}</aside>',
+    "a form around all": "<form><nav>{other}</nav><div>{story}</div></form>",
+    "an unclosed menu": '<nav><a href="/">Home</a><article>{story}</article>',
+    "an unclosed advert": '<div class="ad">{other}<article>{story}</article>',
+    "an unclosed link": '<div><a href="/">Home<article>{story}</article></div>',
+    "an anchor": '<article>{title}<a name="top">{first}{last}</article>',
+    "a named header": '<div><div class="entry-header">{title}</div><div>{first}{last}</div></div>',
+    "a post's header": '<div class="post"><header>{title}</header>{first}{last}</div>',
+    "a site's header": '<header><h1>Site</h1>{other}</header><div class="post">{story}</div>',
+    "comments as articles": "<article>{story}<div><article>{other}</article></div></article>",
+    "long comments": '<div>{story}</div><div id="comments"><h1>Replies</h1>{other}{other}</div>',
+    "teasers": "<article>{story}</article><div><article><h3>More</h3>{other}</article></div>",
+    "camel case": '<article>{title}{first}<div class="adSlot">{other}</div>{last}</article>',
+    "numbered ids": '<article>{story}<div ID="comment17">{other}</div></article>',
+    "fallback text": "<article>{title}{first}<video>{other}</video>{last}</article>",
+    "invisible text": '<article>{story}<div style="visibility: hidden">{other}</div></article>',
+}
+
 
 def article_of(page):
     blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
@@ -49,12 +72,13 @@ def test_the_scan_finds_the_best_of_all_runs():
         ("1 < 2 <!-- <p>no --> <3", "1 < 2 <3"),
         ("<p class=notice>no<p>yes</b></div>", "yes"),
         ("<p hidden>no</p><p title='a hidden gem'>yes<svg/> too", "yes too"),
+        ("<h2 id=related-work>yes</h2><h2 id=comments>no</h2>", "yes"),
         ("yes<script>never closed", "yes"),
         ("&#" + "9" * 5000 + ";", "\ufffd"),
         ("x" + "<a " * 100_000, "x"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_broken_markup(page, text):
     assert render(tokenize(page)[0]) == text
@@ -84,6 +108,17 @@ def test_a_crawl_in_which_only_one_layout_marks_its_articles(spark, tmp_path):
     assert all(exact[layout] >= 54 for layout in LAYOUTS), exact
 
 
+def test_markup_that_hides_the_article_or_poses_as_it(spark, sample):
+    dice = random.Random(3)
+    title, first, last, other = (prose(dice, size) for size in (5, 60, 45, 120))
+    parts = {"title": f"<h1>{title}</h1>", "first": f"<p>{first}</p>", "last": f"<p>{last}</p>"}
+    parts |= {"story": "".join(parts.values()), "other": f"<p>{other}</p>"}
+    rows = [(1, case, page.format(**parts)) for case, page in MISLEADING.items()]
+    evidence = learn_weights(label_by_landmarks(read_table(spark, sample, "pages")))
+    found = extract_main_text(awkward(spark, rows, PAGES), evidence)
+    assert_same_rows(found, [(1, case, f"{title}\n{first}\n{last}") for case in MISLEADING])
+
+
 def test_the_labels_decide_what_main_text_is(spark):
     dice = random.Random(1)
     parts = [(prose(dice, 30), prose(dice, 30)) for _ in range(21)]
@@ -103,6 +138,7 @@ def test_furniture_and_odd_rows(spark, tmp_path):
         (2, None, ""),
         (None, "", ""),
         (3, "<nav>Only a menu</nav>", ""),
+        (3, "<header><h1>Only a site</h1><p>And its motto</p></header>", ""),
         (4, "No tags 😀", "No tags 😀"),
         (5, "<article><p>" + "<p>".join(lines), "\n".join(lines)),
     ]

@@ -14,10 +14,26 @@ _BOXES = frozenset("article body center div form main section td".split())
 _OPENING_WORDS, _OPENING_BONUS = 12, 4
 
 
-def places_by_landmark(tokens: list[Token]) -> list[str] | None:
-    """Inside or outside the most telling landmark that holds prose; None if the page has none."""
-    best = max((token.setting.landmark for token in tokens if is_prose(token)), default=0)
-    return [INSIDE if t.setting.landmark == best else OUTSIDE for t in tokens] if best else None
+def places_by_landmark(tokens: list[Token], blocks: list[Block]) -> list[str] | None:
+    """Inside or outside the most telling landmark that holds prose; None if the page has none.
+
+    Teasers and comments are articles too. So of several, only the one with the title, or else with
+    most words, is inside, together with its like beside it.
+    """
+    prose = list(filter(is_prose, tokens))
+    best = max((token.setting.landmark for token in prose), default=0)
+    if best < 2 or sum(block.name == "article" for block in blocks) == 1:
+        return [INSIDE if t.setting.landmark == best else OUTSIDE for t in tokens] if best else None
+    holder = [0]
+    for number, block in enumerate(blocks[1:], 1):
+        holder.append(number if block.name == "article" else holder[block.parent])
+    words, titled = Counter(), set()
+    for token in (token for token in prose if token.setting.landmark == best):
+        words[holder[token.block_no]] += token.size
+        if token.setting.block == "h1":
+            titled.add(holder[token.block_no])
+    top = blocks[max(words, key=lambda article: (article in titled, words[article]))]
+    return [INSIDE if blocks[holder[token.block_no]] == top else OUTSIDE for token in tokens]
 
 
 def places_by_density(tokens: list[Token], blocks: list[Block]) -> list[str]:

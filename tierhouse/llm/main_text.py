@@ -125,7 +125,7 @@ def _extract(evidence: Evidence, batches: Batches) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _BLOCK_BYTES):
         texts = []
         for tokens, blocks in map(tokenize, block["text"].to_pylist()):
-            places = places_by_landmark(tokens) or places_by_density(tokens, blocks)
+            places = places_by_landmark(tokens, blocks) or places_by_density(tokens, blocks)
             scores = [
                 token.size * weight(token.tag, token.setting, place, token.size >= _LONG_TEXT)
                 for token, place in zip(tokens, places)
@@ -137,8 +137,8 @@ def _extract(evidence: Evidence, batches: Batches) -> Iterator[pa.RecordBatch]:
 def _label(batches: Batches) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _BLOCK_BYTES):
         texts = []
-        for tokens, _ in map(tokenize, block["text"].to_pylist()):
-            placed = zip(tokens, places_by_landmark(tokens) or ())
+        for tokens, blocks in map(tokenize, block["text"].to_pylist()):
+            placed = zip(tokens, places_by_landmark(tokens, blocks) or ())
             texts.append(render([token for token, place in placed if place == INSIDE]))
         labelled = pa.record_batch({"html": block["text"], "main_text": texts})
         yield labelled.filter([bool(text) for text in texts])
@@ -167,7 +167,8 @@ def _tally(batches: Batches) -> Iterator[pa.RecordBatch]:
         for page, main_text in zip(block["text"].to_pylist(), block["main_text"].to_pylist()):
             tokens, blocks = tokenize(page)
             run = _labelled_run(tokens, main_text)
-            for places in (places_by_landmark(tokens) or (), places_by_density(tokens, blocks)):
+            marked = places_by_landmark(tokens, blocks) or ()
+            for places in (marked, places_by_density(tokens, blocks)):
                 for at, ((tag, _, size, setting, _), place) in enumerate(zip(tokens, places)):
                     seen[at in run, tag, setting, place, size >= _LONG_TEXT] += size
         for (in_run, *token), size in seen.items():

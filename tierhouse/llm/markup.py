@@ -5,7 +5,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from itertools import groupby
+from collections.abc import Container, Iterator
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -16,8 +17,12 @@ _MARKUP = re.compile(
        | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
-_HIDDEN = re.compile(r"""\shidden(?:=|\s*/?$|\s+[\w-]+=)|aria-hidden=["']?true|display:\s*none""")
+_NAMING = re.compile(r"""(?i)(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_CAMEL_HUMP = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z])")
+_HIDDEN = re.compile(
+    r"""(?i)\shidden(?:=|\s*/?$|\s+[\w-]+=)|aria-hidden=["']?true"""
+    r"|display:\s*none|(?<!-)visibility:\s*hidden"
+)
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 # HTML's blocks, headings, elements without content, and those that the next of their kind ends.
@@ -30,24 +35,32 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SELF_ENDING = frozenset("dd dt li td th tr".split())
 # Elements, and words in a class, id or role, that mark the furniture around an article.
-_FURNITURE = frozenset("aside button dialog footer form header menu nav select svg".split())
+_FURNITURE = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object select svg video".split()
+)
 _FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
     "navigation newsletter notice pagination popup promo related replies reply share sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that name an article, and beginnings of labels that tell what a box has or is about.
+_STORY_NAMES = frozenset("article entry post story".split())
+_DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
+_LEAST_WRAPPED_WORDS = 50
 
 
 class Setting(NamedTuple):
     """What encloses a token: its block element, furniture, a link, and a ``landmark``, which is 2
-    in an article, else 1 in a main element, else 0.
+    in an article, else 1 in a main element, else 0. The innermost element is a ``story`` if it is
+    named like an article.
     """
 
     block: str = "body"
     landmark: int = 0
     furniture: bool = False
     link: bool = False
+    story: bool = False
 
 
 class Block(NamedTuple):
@@ -73,9 +86,40 @@ class Token(NamedTuple):
 
 
 def tokenize(page: str) -> tuple[list[Token], list[Block]]:
-    """The tags and texts of ``page``, without comments, scripts and styles, and its blocks."""
-    tokens, blocks, done = [], [Block("body", "", 0)], 0
-    names, contexts, depth = [""], [(Setting(), 0)], Counter()
+    """The tags and texts of ``page``, without comments, scripts and styles, and its blocks.
+
+    Articles get wrapped in forms, oddly named boxes and menus that nobody closed. A page that
+    would lose its article so is read once more, with those wrappers as plain elements.
+    """
+    tokens, blocks, spans = _scan(page, wrappers=())
+    if wrappers := _wrappers(tokens, spans):
+        tokens, blocks, _ = _scan(page, wrappers)
+    return tokens, blocks
+
+
+def render(tokens: list[Token]) -> str:
+    """A line for each block, with single spaces between its words.
+
+    Furniture is left out, and so are blocks other than headings that hold nothing but links.
+    """
+    lines = []
+    for _, run in groupby(tokens, lambda token: token.text == "\n"):
+        shown = [token for token in run if not token.setting.furniture]
+        if any(map(is_prose, shown)):
+            lines.append(" ".join("".join(token.text for token in shown).split()))
+    return "\n".join(lines)
+
+
+def is_prose(token: Token) -> bool:
+    """Whether a token has words that are there to be read, not to be clicked or ignored."""
+    clickable = token.setting.link and token.setting.block not in _HEADINGS
+    return bool(token.size) and not (token.tag or token.setting.furniture or clickable)
+
+
+def _scan(page: str, wrappers: Container[int]) -> tuple[list[Token], list[Block], list[range]]:
+    """Also gives the tokens that each element spans. An element is known by its first token."""
+    tokens, blocks, spans, done = [], [Block("body", "", 0)], [], 0
+    opened, contexts, depth = [], [(Setting(), 0)], Counter()
 
     def add_text(end: int) -> None:
         if done < end:
@@ -86,7 +130,8 @@ def tokenize(page: str) -> tuple[list[Token], list[Block]]:
 
     def close(name: str) -> tuple[Setting, int]:
         while True:
-            closed, context = names.pop(), contexts.pop()
+            (closed, start), context = opened.pop(), contexts.pop()
+            spans.append(range(start, len(tokens)))
             depth[closed] -= 1
             if closed == name:
                 return context
@@ -99,9 +144,9 @@ def tokenize(page: str) -> tuple[list[Token], list[Block]]:
         if name in _BLOCKS:
             blocks.append(Block(name, attributes, block_no))
             block_no = len(blocks) - 1
-        context = _entered(outer, name, attributes), block_no
+        context = _entered(outer, name, attributes, len(tokens) in wrappers), block_no
         if name not in _VOID and not (attributes.endswith("/") and name in ("svg", "math")):
-            names.append(name)
+            opened.append((name, len(tokens)))
             contexts.append(context)
             depth[name] += 1
         return context
@@ -114,49 +159,64 @@ def tokenize(page: str) -> tuple[list[Token], list[Block]]:
             if closing:
                 context = close(name) if depth[name] else contexts[-1]
             else:
-                context = enter(name, attributes.lower())
+                context = enter(name, attributes)
             space = "\n" if name in _BLOCKS else " " * (name == "br")
             goes_on = context[0].furniture and tokens and tokens[-1].setting.furniture
             tokens.append(Token(name, space, 0 if goes_on else 1, *context))
     add_text(len(page))
-    return tokens, blocks
+    return tokens, blocks, spans + [range(start, len(tokens)) for _, start in opened]
 
 
-def render(tokens: list[Token]) -> str:
-    """A line for each block, with single spaces between its words.
-
-    Furniture is left out, and so are blocks other than headings that hold nothing but links.
+def _wrappers(tokens: list[Token], spans: list[range]) -> set[int]:
+    """If all titles and landmarks lie in furniture: the elements that hold a title together with
+    an article or with most of the page's words.
     """
-    lines = []
-    for _, run in groupby(tokens, lambda token: token.text == "\n"):
-        shown = [token for token in run if not token.setting.furniture]
-        if any(map(is_prose, shown)):
-            lines.append(" ".join("".join(token.text for token in shown).split()))
-    return "\n".join(lines)
+    in_the_open = (token.setting for token in tokens if not token.setting.furniture)
+    if any(setting.landmark or setting.block == "h1" for setting in in_the_open):
+        return set()
+    titles = [0, *accumulate(token.tag == "h1" for token in tokens)]
+    articles = [0, *accumulate(token.tag == "article" for token in tokens)]
+    words = [0, *accumulate(0 if t.tag or t.setting.link else t.size for t in tokens)]
+    most = max(_LEAST_WRAPPED_WORDS, words[-1] / 2)
 
+    def held(running: list[int], span: range) -> int:
+        return running[span.stop] - running[span.start]
 
-def is_prose(token: Token) -> bool:
-    """Whether a token has words that are there to be read, not to be clicked or ignored."""
-    clickable = token.setting.link and token.setting.block not in _HEADINGS
-    return bool(token.size) and not (token.tag or token.setting.furniture or clickable)
+    titled = (span for span in spans if held(titles, span))
+    return {span.start for span in titled if held(articles, span) or held(words, span) >= most}
 
 
-def _entered(outer: Setting, name: str, attributes: str) -> Setting:
-    labels = []
-    if attributes and name not in ("html", "body"):
-        labels = " ".join(value.strip("\"'") for value in _NAMING.findall(attributes)).split()
-    own = (label for label in labels if not label.startswith(("has-", "no-", "with-")))
-    signs = _FURNITURE_NAMES.intersection(word for label in own for word in re.split("[-_]", label))
-    signs |= _FURNITURE & {name}
-    if outer.landmark:
+def _names(element: str, attributes: str) -> Iterator[str]:
+    """The words of an element's classes, id and role. A role of ``main`` is given as ``role=main``.
+
+    The id of a heading is usually made from its text, so it counts only as a whole.
+    """
+    for key, value in _NAMING.findall(attributes):
+        for label in value.strip("\"'").split():
+            if (key.lower(), label.lower()) == ("role", "main"):
+                yield "role=main"
+            elif key.lower() == "id" and element in _HEADINGS:
+                yield label.lower()
+            elif not label.lower().startswith(_DESCRIPTIVE):
+                spellings = f"{label}-{_CAMEL_HUMP.sub('-', label)}".lower()
+                yield from (word.rstrip("0123456789") for word in re.split("[-_]", spellings))
+
+
+def _entered(outer: Setting, name: str, attributes: str, is_wrapper: bool) -> Setting:
+    named = set(_names(name, attributes)) if attributes and name not in ("html", "body") else set()
+    signs = (named & _FURNITURE_NAMES) | ({name} & _FURNITURE)
+    story = not named.isdisjoint(_STORY_NAMES)
+    if outer.landmark or outer.story or story:
         # An article's own header holds its title.
-        signs -= {"header"}
-    # Whole pages are wrapped in forms or oddly named boxes, which their main element overrules.
-    main = name == "main" or ("main" in labels and "role" in attributes)
-    furniture = not main and bool(outer.furniture or signs or _HIDDEN.search(attributes))
+        signs.discard("header")
+    main = name == "main" or "role=main" in named
+    marked = (signs and not is_wrapper) or _HIDDEN.search(attributes)
+    furniture = not main and bool(outer.furniture or marked)
+    landmark = 2 if name == "article" and not furniture else int(main)
     return Setting(
         name if name in _BLOCKS else outer.block,
-        max(outer.landmark, 2 if name == "article" and not furniture else int(main)),
+        max(outer.landmark, landmark),
         furniture,
-        outer.link or name == "a",
+        "href" in attributes.lower() if name == "a" else outer.link and not landmark,
+        story,
     )
