@@ -1,9 +1,11 @@
 """Commits, declared schemas and the shared folder."""
 
+import json
 import threading
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -16,6 +18,7 @@ from tests.support.exports import EXPORTED
 from tierhouse import Warehouse
 from tierhouse.schemas import BIGINT, TEXT, Table, record
 from tierhouse.session import in_parallel, materialize, shared_folder, temporary_scratch
+from tierhouse.sources.folder import Folder
 from tierhouse.sources.warehouse import Part, SchemaMismatchError, Update
 
 NUMBERS = Table("numbers", record(id=BIGINT))
@@ -136,3 +139,17 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize(("first", "last"), [(1, 1), (1, 2), (1, 1023), (1, 1024), (700, 900)])
+def test_opening_finds_the_latest_commit_in_few_lookups(spark, tmp_path, first, last):
+    (tmp_path / "commits").mkdir()
+    for number in range(first, last + 1):
+        state = {"number": number, "schemas": {}, "tables": {}, "marks": {"step": number}}
+        (tmp_path / "commits" / f"{number:012d}.json").write_text(json.dumps(state))
+    with (
+        patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as lookups,
+        patch.object(Folder, "names", autospec=True, side_effect=Folder.names) as listings,
+    ):
+        assert Warehouse(spark, str(tmp_path)).mark("step") == last
+    assert lookups.call_count <= 25 and listings.called == (first > 1)

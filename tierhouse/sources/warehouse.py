@@ -12,6 +12,7 @@ import json
 import re
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -138,6 +139,28 @@ def _reported(observation: Observation) -> dict[str, Any]:
     return dict(metrics)
 
 
+def _commit_file(number: int) -> str:
+    return f"{_COMMITS}/{number:012d}.json"
+
+
+def _latest_commit(root: Folder) -> int:
+    """The number of the latest commit; 0 if there is none.
+
+    Numbers have no gaps, so a million commits take some forty lookups. They are listed only if the
+    first ones are gone.
+    """
+
+    def is_missing(number: int) -> bool:
+        return not root.has(_commit_file(number))
+
+    if is_missing(1):
+        return max((int(name.removesuffix(".json")) for name in root.names(_COMMITS)), default=0)
+    beyond = 2
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2, key=is_missing) - 1
+
+
 class Warehouse:
     """The tables under ``root`` as of the latest commit. A new root is an empty warehouse."""
 
@@ -148,8 +171,8 @@ class Warehouse:
         self._lock = threading.Lock()
         self._written: dict[str, OwnFolder] = {}
         self._state = {"number": 0, "schemas": {}, "tables": {}, "marks": {}}
-        if commits := self._folder.names(_COMMITS):
-            self._state = json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}"))
+        if latest := _latest_commit(self._folder):
+            self._state = json.loads(self._folder.read_text(_commit_file(latest)))
 
     def schemas(self) -> dict[str, str]:
         """The declared schema of every table that exists, by table name."""
@@ -252,7 +275,7 @@ class Warehouse:
                 state["marks"].update(update.marks)
             state["marks"] = {name: v for name, v in state["marks"].items() if v is not None}
             text = json.dumps(state, default=str)
-            self._folder.create_text(f"{_COMMITS}/{state['number']:012d}.json", text)
+            self._folder.create_text(_commit_file(state["number"]), text)
             self._state = json.loads(text)
 
     def save(self, table: Table, rows: DataFrame, label: Column | None = None) -> DataFrame:
