@@ -4,7 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 ``sf_dir`` the folder with the tables. All but the last return the columns of ``docs``, also any
 extra ones. Texts of any length are read whole, and an empty table stays empty.
 
-Rows that share a ``doc_id`` stay or go together. A row without one is known by its text.
+Junk is told row by row. As copies or as benchmark text, rows that share a ``doc_id`` stay or go
+together, and a row without one is known by its text.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tierhouse.llm.bpe import encode_texts
 from tierhouse.llm.near_duplicates import duplicate_classes
 from tierhouse.llm.phrase_index import build_index, find_passages
-from tierhouse.llm.quality import fit_quality, score_quality
+from tierhouse.llm.quality import fit_quality, keep_good
 from tierhouse.llm.queries import read_table, word_vocabulary
 from tierhouse.llm.scratch import Scratch, store, store_at
 from tierhouse.llm.secret_ownership import redact_secrets
@@ -24,8 +25,7 @@ from tierhouse.session import scratch_path, temporary_scratch
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts. Null and blank texts go."""
-    texts = _identified(docs)
-    return _without(docs, score_quality(texts, fit_quality(texts)).where("NOT kept"))
+    return keep_good(docs, fit_quality(_identified(docs)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

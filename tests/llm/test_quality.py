@@ -6,7 +6,16 @@ import numpy as np
 import pytest
 
 from tests.llm.support import awkward, prose, sample_rows, words
-from tierhouse.llm.quality import ABSTAIN, GOOD, JUNK, fit_label_model, fit_quality, score_quality
+from tests.support.compare import assert_same_rows
+from tierhouse.llm.quality import (
+    ABSTAIN,
+    GOOD,
+    JUNK,
+    fit_label_model,
+    fit_quality,
+    keep_good,
+    score_quality,
+)
 from tierhouse.llm.queries import quality_scores
 
 pytestmark = pytest.mark.side_by_side
@@ -55,6 +64,17 @@ def test_a_small_sample_serves_for_unseen_and_odd_rows(spark):
     assert all(0 <= row.score <= 1 for row in found)
 
 
+def test_junk_is_dropped_row_by_row_without_a_shuffle(spark):
+    dice = random.Random(3)
+    good = [(n, prose(dice, 80)) for n in (None, *range(60))] * 2
+    bad = [(0, None), (1, ""), (None, junk(dice, 0)), *((n, junk(dice, n)) for n in range(12))]
+    documents = awkward(spark, good + bad)
+    kept = keep_good(documents, fit_quality(documents))
+    assert kept.dtypes == documents.dtypes
+    assert_same_rows(kept.select("doc_id", "text"), good)
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_kinds_of_junk_that_occur_once_among_thousands_are_learned(spark):
     dice = random.Random(2)
     doubled = " ".join(f"{word} {word}" for word in words(dice, 50))

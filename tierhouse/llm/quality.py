@@ -157,6 +157,21 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
     return scores.withColumn("kept", scores["score"] >= threshold)
 
 
+def keep_good(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows that :func:`score_quality` would keep, with all their columns.
+
+    Each row is judged by its own text as it is scanned, so nothing is joined or shuffled.
+    """
+
+    def score(texts: pa.Array) -> pa.Array:
+        blocks = text_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES)
+        scores = [_Measures(block["text"]).scores(model.weights) for block in blocks]
+        return pa.array(np.concatenate(scores))
+
+    text = F.coalesce(documents["text"].cast("string"), F.lit(""))
+    return documents.where(F.arrow_udf(score, "double")(text) >= threshold)
+
+
 class _Measures:
     """What the labellers and the scorer see of a block of texts."""
 
@@ -216,6 +231,11 @@ class _Measures:
             np.concatenate([of_words, of_words, np.where(tenth, 0.5, 1 / len(LABELLERS))]),
         )
 
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """What a scorer with these ``weights`` makes of each text; 0 for one without words."""
+        text, feature, amount = self.features(len(weights))
+        return (self.n_words > 0) * _sigmoid(np.bincount(text, weights[feature] * amount))
+
     def _repeats(self, distance: int) -> np.ndarray:
         same = np.zeros(len(self._words), bool)
         same[distance:] = (self._words[distance:] == self._words[:-distance]) & (
@@ -279,12 +299,11 @@ def _fit_scorer(
 def _score(model: QualityModel, batches: Batches) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _BLOCK_BYTES):
         measures = _Measures(block["text"])
-        text, feature, amount = measures.features(len(model.weights))
         has_words = measures.n_words > 0
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
-                "score": has_words * _sigmoid(np.bincount(text, model.weights[feature] * amount)),
+                "score": measures.scores(model.weights),
                 "weak_label": has_words * model.labels.chance_of_good(measures.votes()),
             }
         )
