@@ -10,7 +10,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
 from tierhouse.llm.queries import embedding_duplicates
 from tierhouse.llm.scratch import Scratch
-from tierhouse.llm.sorted_projections import Search, duplicate_vectors, neighbour_links
+from tierhouse.llm.sorted_projections import Search, duplicate_vectors, mark_cores, neighbour_links
 
 pytestmark = pytest.mark.side_by_side
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
@@ -55,6 +55,18 @@ def test_links_in_crowds_wider_than_window_and_tile_are_all_counted(spark):
     assert_same_rows(found, all_pairs(rows))
 
 
+def test_noisy_copies_need_no_comparison_although_their_original_is_absent(spark):
+    dice = np.random.default_rng(2)
+    original = dice.standard_normal(64)
+    copies = [turned(dice, original, 0.996) * 10.0**power for power in range(-300, 300, 3)]
+    vectors = [*copies, turned(dice, original, 0.99)]
+    rows = [(0, n, 1, vector.tolist()) for n, vector in enumerate(vectors)]
+    crowd = frame(spark, "group long, id long, copies long, embedding array<double>", rows)
+    with Scratch(spark, "test") as scratch:
+        outside = mark_cores(crowd, 0.98, scratch).where("NOT settled").select("id")
+        assert_same_rows(outside, [(len(copies),)])
+
+
 def test_windows_reach_across_the_seams_between_ranges(spark):
     rows = [(n, "space", [n + 1.0, 0.0]) for n in range(200)]
     vectors = frame(spark, "id long, space string, embedding array<double>", rows)

@@ -30,6 +30,10 @@ _DIGEST = """
           AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)
     THEN concat(hex(xxhash64(space, embedding)), ' ', hex(xxhash64(embedding, space))) END
 """
+# A usable vector at unit length. Unlike a sum of squares, hypot neither overflows nor vanishes.
+_DIRECTION = """
+    aggregate(embedding, 0D, (n, x) -> hypot(n, x), n -> transform(embedding, x -> x / n))
+"""
 
 
 @dataclass(frozen=True)
@@ -117,6 +121,33 @@ def neighbour_links(vectors: DataFrame, search: Search, scratch: Scratch) -> Dat
     return found.union(seams).where("root IS NOT NULL").selectExpr("root AS a", "id AS b")
 
 
+def mark_cores(vectors: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """``group``, ``id``, ``copies``, and whether the ``embedding`` is ``settled`` in the core.
+
+    The core lies within half the linking angle of the group's mean direction, so all its vectors
+    are linked with each other. Noisy copies are far closer to their mean than to any one of them.
+    """
+
+    def dot(one: str, other: str) -> str:
+        products = f"zip_with({one}, {other}, (x, y) -> double(x) * y)"
+        return f"aggregate({products}, 0D, (total, term) -> total + term)"
+
+    core = math.cos(math.acos(threshold) / 2) + 1e-9
+    lengths = f"sqrt({dot('direction', 'direction')} * {dot('centre', 'centre')})"
+    settled = f"try_divide({dot('direction', 'centre')}, {lengths}) >= {core}D"
+    directions = vectors.selectExpr("group", "id", "copies", f"{_DIRECTION} AS direction")
+    centres = scratch.table(
+        directions.selectExpr("group", "posexplode(direction) AS (axis, part)")
+        .groupBy("group", "axis")
+        .agg(F.avg("part").alias("part"))
+        .groupBy("group")
+        .agg(F.expr("sort_array(collect_list(struct(axis, part))).part AS centre"))
+    )
+    return lookup(directions, centres, ["group"], "inner").selectExpr(
+        "group", "id", "copies", f"coalesce({settled}, false) AS settled"
+    )
+
+
 def _directions(embeddings: pa.Array) -> np.ndarray:
     """Vectors of one length as unit rows. Scaling comes first, so that no square overflows."""
     rows = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
@@ -174,24 +205,10 @@ def _count_partners(
 ) -> DataFrame:
     """``id`` and ``partners``: the copies of other vectors in its component that it links with.
 
-    Vectors within half the linking angle of their component's first are all linked with each
-    other, so they are counted without being compared.
+    Links within a component's core are counted without being compared.
     """
-
-    def dot(one: str, other: str) -> str:
-        products = f"zip_with({one}, {other}, (x, y) -> double(x) * y)"
-        return f"aggregate({products}, 0D, (total, term) -> total + term)"
-
-    core = math.cos(math.acos(threshold) / 2) + 1e-9
-    lengths = f"sqrt({dot('embedding', 'embedding')} * {dot('centre', 'centre')})"
-    settled = f"try_divide({dot('embedding', 'centre')}, {lengths}) BETWEEN {core}D AND 2"
     linked = scratch.table(vectors.join(components.toDF("id", "group"), "id"))
-    centres = linked.where("id = group").selectExpr("group", "embedding AS centre")
-    members = scratch.table(
-        lookup(linked, centres, ["group"], "inner").selectExpr(
-            "group", "id", "copies", "1 AS cost", f"coalesce({settled}, false) AS settled"
-        )
-    )
+    members = scratch.table(mark_cores(linked, threshold, scratch).withColumn("cost", F.lit(1)))
     cores = members.where("settled")
     sizes = scratch.table(cores.groupBy("group").agg(F.sum("copies").alias("size")))
     implied = lookup(cores, sizes, ["group"], "inner").selectExpr("id", "size - copies AS partners")
