@@ -20,7 +20,7 @@ HEX, OPAQUE = "9f8e7d6c5b4a" * 2, "Zq3" + "mK9vT2pLw7" * 3
 
 def base_result(doc_id, text):
     spans = sorted(
-        (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, shortest) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -73,7 +73,16 @@ def test_verdicts_follow_distinct_owners_and_repositories(spark):
 def test_spans_of_the_method_are_added_to_the_base_ones(spark, tmp_path):
     documents = awkward(spark, [(1, f"{OPAQUE} é token='{HEX}'", "one")], OWNED)
     [row] = secret_scan(spark, saved(tmp_path, documents=documents)).collect()
-    assert (row.spans, row.n_live) == ("opaque:0:33,assign:43:67,hex:43:67", 3)
+    assert (row.spans, row.n_live) == ("opaque:0:33,assign:36:67,hex:43:67", 3)
+
+
+def test_an_assignment_is_listed_from_its_keyword_and_masked_from_its_value(spark, tmp_path):
+    text = '😀 API_KEY": "mine9Kq2x" db://me:h4rd-2-guess@x'
+    documents = awkward(spark, [(1, text, "one")], OWNED)
+    [row] = secret_scan(spark, saved(tmp_path, documents=documents)).collect()
+    assert row.spans == "assign:2:22,url:32:44"
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:22").hexdigest()
+    assert redact_secrets(documents, mask="#").first().text == '😀 API_KEY": "#" db://me:#@x'
 
 
 def test_redaction_spares_examples_and_all_else(spark):

@@ -66,13 +66,18 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secrets, taking a document as a repository and its source as owner."""
+    """List each document's secrets, taking a document as a repository and its source as owner.
+
+    A base span is a whole match, so that of an assignment begins with its keyword.
+    """
 
     def count(condition: str, name: str) -> str:
         return f"bigint(size(filter(secrets, s -> s.{condition}))) AS {name}"
 
     def listing(secrets: str) -> str:
-        return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+        span = "struct(if(s.certain, s.match_start, s.start) AS start, s.kind_no, s.kind, s.end)"
+        spans = f"sort_array(transform({secrets}, s -> {span}))"
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     return secrets_by_document(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",

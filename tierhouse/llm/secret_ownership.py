@@ -77,7 +77,8 @@ def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     It has ``doc_id``, ``kind``, ``start`` and ``end`` in code points, the secret's ``digest``, its
     ``n_repositories`` and ``n_owners`` in the whole corpus, and a ``verdict``: ``example`` if it
     is widely copied, else ``placeholder`` if it doesn't look live, else ``live`` if it has one
-    owner, else ``shared``. ``row_key`` tells apart rows that share an id or have none.
+    owner, else ``shared``. ``match_start`` is where its whole match begins, such as the name that
+    it is assigned to. ``row_key`` tells apart rows that share an id or have none.
 
     Texts of any length are read whole and a null text has no secrets. Repeated rows count once,
     further columns are ignored, and no rows give no rows.
@@ -149,7 +150,7 @@ def _matches(number: int, kind: Kind) -> str:
     match = f"""named_struct(
         'kind_no', {number}, 'kind', {literal(kind.name)}, 'certain', {kind.certain},
         'match_no', i, 'secret', part.secret, 'passes', length(part.secret) >= {kind.shortest},
-        'step', length(part.gap) + length(part.whole),
+        'match_length', length(part.whole), 'step', length(part.gap) + length(part.whole),
         'byte_step', octet_length(part.gap) + octet_length(part.whole)
     )"""
     return f"transform(if(text RLIKE {pattern}, {parts}, array()), (part, i) -> {match})"
@@ -182,8 +183,9 @@ def _candidates(documents: DataFrame, ownership: Ownership) -> DataFrame:
         .withColumn("byte_end", F.sum("byte_step").over(so_far).cast("int"))
         .where("passes")
         .withColumn("start", F.expr("end - length"))
+        .withColumn("match_start", F.expr("end - match_length"))
         .withColumn("byte_start", F.expr("byte_end - byte_length"))
-        .drop("match_no", "passes", "step", "byte_step", "length", "byte_length")
+        .drop("match_no", "passes", "step", "byte_step", "length", "match_length", "byte_length")
     )
 
 
@@ -197,7 +199,7 @@ def _with_secrets(documents: DataFrame, ownership: Ownership, *more: Column) ->
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     reached = F.coalesce(F.max(F.when(hidden, F.col("byte_end"))).over(earlier), F.lit(0))
-    secret = F.struct("start", "kind_no", "kind", "end", "certain", "verdict")
+    secret = F.struct("start", "kind_no", "kind", "end", "certain", "verdict", "match_start")
     mask = F.when(hidden, F.struct("byte_start", "kind_no", "byte_end", "reached"))
     gathered = (
         find_secrets(documents, ownership)
