@@ -191,4 +191,18 @@ def row_checksum(columns: Sequence[str]) -> Column:
     ``~`` for a null, which any SQL database can compute too. The order of rows doesn't matter.
     """
     text = listed(f"coalesce(string({quoted(name)}), '~')" for name in columns)
-    return F.expr(f"CAST(conv(left(md5(concat_ws('|', {text})), 15), 16, 10) AS DECIMAL(28, 0))")
+    return F.expr(f"bigint(conv(left(md5(concat_ws('|', {text})), 15), 16, 10))")
+
+
+def checksum_total(column: str) -> Column:
+    """The exact sum of a ``column`` of :func:`row_checksum`; 0 without rows.
+
+    Adding wide decimals costs as much as the checksums do. So their 60 bits are added as three
+    integers of 20, which holds for 2^43 rows, and only those three sums become decimals.
+    """
+    sums = (
+        f"CAST(sum(shiftright({quoted(column)}, {shift}) & {(1 << 20) - 1}) AS DECIMAL(19, 0))"
+        f" * {1 << shift}BD"
+        for shift in (0, 20, 40)
+    )
+    return F.expr(f"coalesce({' + '.join(sums)}, 0)")

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.logic import all_of
+from tierhouse.functions.sql import quoted
 from tierhouse.functions.validity import is_current
+from tierhouse.operators.frames import is_small
 from tierhouse.operators.skew import Lookup, join_lookups, lookup
 from tierhouse.schemas import SURROGATE_KEY, Dimension
 
@@ -24,13 +26,16 @@ def resolve_keys(
 ) -> DataFrame:
     """Each sale once per combination of current dimension rows with its ids, with their keys.
 
-    A sale is lost if one of its ids has no current row, and multiplied if one has several.
+    A sale is lost if one of its ids has no current row, and multiplied if one has several. Small
+    dimensions are joined first, so that the sales they lose are never shuffled.
     """
     current = []
     for dim, rows in dimensions.items():
         members = _members(dim, rows.where(is_current()), [dim.id])
         current.append(Lookup(members, [dim.id], "inner", null_safe, fans_out=True))
-    return join_lookups(sales, current, like)
+    current.sort(key=lambda side: not is_small(side.table))
+    keys = [dim.foreign_key for dim in dimensions]
+    return join_lookups(sales, current, like).select(*map(quoted, sales.columns), *keys)
 
 
 def resolve_best_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -32,5 +32,23 @@ def shuffle_width(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def hash_joined(table: DataFrame) -> DataFrame:
+    """``table``, with one row per key, marked so that a join with it sorts neither side.
+
+    A hash table can't spill. So a table is left to a sort-merge join if its share of one shuffle
+    partition would exceed the broadcast threshold. A small one is left to be broadcast.
+    """
+    limit = _broadcast_limit(table)
+    fits = limit < _estimated_bytes(table) <= limit * shuffle_width(table)
+    return table.hint("shuffle_hash") if fits else table
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.logic import all_present
 from tierhouse.functions.validity import is_closed, opened, restamped
 from tierhouse.operators.changes import is_delete, is_insert
+from tierhouse.operators.frames import hash_joined
 from tierhouse.operators.keys import with_new_keys
 from tierhouse.operators.skew import lookup
 from tierhouse.schemas import Match
@@ -35,7 +36,8 @@ def match_changes(history: DataFrame, changes: DataFrame, match: Match) -> DataF
         "deletes": F.when(matchable, F.col("deletes")),
         "inserts": F.when(matchable, F.col("inserts") * is_closed().cast("int")),
     }
-    return lookup(history, per_key, match.keys, null_safe=match.null_safe).withColumns(counts)
+    matched = lookup(history, hash_joined(per_key), match.keys, null_safe=match.null_safe)
+    return matched.withColumns(counts)
 
 
 def is_conflict() -> Column:
@@ -57,7 +59,7 @@ def update_matched(history: DataFrame, changes: DataFrame, match: Match, now: Co
 
 def unmatched_inserts(changes: DataFrame, updated: DataFrame, match: Match) -> DataFrame:
     """The inserts that found no stored row, given the result of :func:`match_changes`."""
-    found = updated.where("deletes IS NOT NULL").select(*match.keys).distinct()
+    found = hash_joined(updated.where("deletes IS NOT NULL").select(*match.keys).distinct())
     return lookup(changes.where(is_insert()), found, match.keys, "anti", match.null_safe)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.clock import load_day, loaded_on
 from tierhouse.functions.logic import all_present, is_true, named
 from tierhouse.functions.sql import quoted
-from tierhouse.operators.frames import union_all
+from tierhouse.operators.frames import hash_joined, union_all
 from tierhouse.operators.loads import Loads, latest_loads
 from tierhouse.operators.skew import lookup, repeat_rows
 from tierhouse.schemas import LOADED_AT
@@ -72,7 +72,8 @@ def insert_unseen(
     * Without ``compare_load_time``, yesterday's copy blocks a row and is then deleted, so an
       unchanged row is present only every other day.
 
-    The anti-join is computed as an aggregation, so that copies collapse before the shuffle.
+    The anti-join is computed as an aggregation, so that copies collapse before the shuffle. Where
+    load times are compared, it is needed only if bronze already holds rows of the newest day.
     """
     business = loads.feed.columns
     compared = [*business, LOADED_AT] if compare_load_time else business
@@ -81,6 +82,8 @@ def insert_unseen(
     if not null_safe:
         blocking = blocking.where(all_present(compared))
     blocking = blocking.where(F.col(LOADED_AT).isNotNull()).withColumn("blocks", F.lit(True))
+    if compare_load_time and blocking.isEmpty():
+        return _insert_and_expire(bronze, latest_loads(loads.newest(), business), loads)
     unseen = (
         union_all([staged, blocking])
         .groupBy(*compared)
@@ -126,7 +129,7 @@ def drop_orphans(
             return refreshed.withColumn(STAYS, F.lit(False))
         if parent_ids < parent_rows:
             return refreshed
-    known = parents.select(key).distinct().withColumn("known", F.lit(True))
+    known = hash_joined(parents.select(key).distinct().withColumn("known", F.lit(True)))
     stays = F.expr(f"{STAYS} AND ({quoted(key)} IS NULL OR known IS NOT NULL)")
     return lookup(refreshed, known, [key], like=like).withColumn(STAYS, stays).drop("known")
 

@@ -23,6 +23,7 @@ from tierhouse.schemas import (
     DIMENSIONS,
     FEEDS,
     HISTORIES,
+    SALES,
     SALES_HISTORY,
     SILVER_TABLES,
     STAGING_TABLES,
@@ -78,6 +79,12 @@ def run_day(
         Step.DIMENSIONS: partial(merge_dimensions, warehouse, merged_at, rules),
         Step.SALES: partial(merge_queued, warehouse, SALES_HISTORY, merged_at, rules),
     }
+    # Dimensions needn't wait for the sales, unless a cut extract of those is to hold them back.
+    if stop_after is not Step.BRONZE and rules.max_shrink >= 1:
+        refresh, others = steps[Step.BRONZE], [feed for feed in FEEDS if feed != SALES]
+        together = [partial(refresh, [SALES]), steps[Step.DIMENSIONS]]
+        steps[Step.BRONZE] = partial(refresh, others)
+        steps[Step.DIMENSIONS] = partial(in_parallel, warehouse.spark, together)
     for step, job in steps.items():
         job()
         if step is stop_after:

@@ -106,9 +106,7 @@ class HistoryRun:
 
     def live_rows(self) -> DataFrame:
         """At least the current rows, with their folder. Folders without any are not read."""
-        parts = self.warehouse.parts(self.table)
-        live = [part for part in parts if not (part.label or "").startswith(_SETTLED)]
-        return self.warehouse.located(self.table, live)
+        return self.warehouse.located(self.table, _live_parts(self.warehouse, self.table))
 
     def rewrite(
         self, folders: Sequence[str], change: Change, joined: DataFrame
@@ -164,6 +162,11 @@ def read_dimensions(warehouse: Warehouse) -> Dimensions:
     return {dim: warehouse.read(dim.table) for dim in DIMENSIONS}
 
 
+def live_dimensions(warehouse: Warehouse) -> Dimensions:
+    """At least the current rows of each dimension; a join with them is planned for their size."""
+    return {dim: warehouse.read(dim.table, _live_parts(warehouse, dim.table)) for dim in DIMENSIONS}
+
+
 def stored_table(history: History, rules: Rules) -> Table:
     """The table behind ``history``. Versioned sales keep their ids, as their keys may be null."""
     return SALES_WITH_IDS if rules.versioned and history.feed == SALES else history.table
@@ -227,3 +230,7 @@ def keyed_update(table: Table, parts: Sequence[Part], key: int) -> Update:
     """Make ``parts`` the content of ``table``, and note that none has a key above ``key``."""
     mark = {"key": key, "folders": sorted({part.folder for part in parts})}
     return Update({table: parts}, marks={f"sequence/{table.name}": mark})
+
+
+def _live_parts(warehouse: Warehouse, table: Table) -> list[Part]:
+    return [part for part in warehouse.parts(table) if not (part.label or "").startswith(_SETTLED)]

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.validity import is_current
-from tierhouse.operators.checks import row_checksum
+from tierhouse.operators.checks import checksum_total, row_checksum
 from tierhouse.operators.facts import with_members
-from tierhouse.operators.frames import stack, union_all
+from tierhouse.operators.frames import stack
 from tierhouse.plans.bronze import seed_table
 from tierhouse.plans.daily import delivery_dates, run_days
 from tierhouse.plans.history import read_dimensions
@@ -43,8 +44,9 @@ def replay_legacy(warehouse: Warehouse, drop: Drop, first_run: date) -> None:
         seed_table(warehouse, staged_loads(warehouse, feed).before(first_run), LEGACY)
 
     missing = [feed for feed in FEEDS if not warehouse.has(feed.bronze)]
-    in_parallel(warehouse.spark, [partial(restore, feed) for feed in missing])
-    later = (day for day in delivery_dates(drop) if day > first_run)
+    restores = [partial(restore, feed) for feed in missing]
+    due, *_ = in_parallel(warehouse.spark, [partial(delivery_dates, drop), *restores])
+    later = (day for day in due if day > first_run)
     run_days(warehouse, drop, [first_run, *later], LEGACY)
 
 
@@ -54,24 +56,22 @@ def fingerprints(warehouse: Warehouse) -> DataFrame:
     No two systems hand out the same surrogate keys, so they are left out, and a sale is described
     by the ids that its keys lead to.
     """
-    summands = {
-        table.name: warehouse.read(table).select(row_checksum(table.columns).alias("summand"))
+    measured = {
+        table.name: _fingerprint(warehouse.read(table), table.columns, F.lit(False))
         for table in (*STAGING_TABLES, *BRONZE_TABLES)
     }
     for history in HISTORIES:
         rows = warehouse.read(history.table)
         if history == SALES_HISTORY:
             rows = with_members(rows, read_dimensions(warehouse), [dim.id for dim in DIMENSIONS])
-        summand = row_checksum([*history.feed.columns, *VALIDITY.names]).alias("summand")
-        summands[history.table.name] = rows.select(summand, is_current().alias("current"))
-    names = F.explode(F.lit(list(summands))).alias("table_name")
-    every_table = warehouse.spark.range(1).select(names)
-    return (
-        union_all([stack("table_name", summands), every_table])
-        .groupBy("table_name")
-        .agg(
-            F.count("summand").alias("row_count"),
-            F.count_if("current").alias("current_rows"),
-            F.zeroifnull(F.sum("summand")).cast("string").alias("checksum"),
-        )
+        columns = [*history.feed.columns, *VALIDITY.names]
+        measured[history.table.name] = _fingerprint(rows, columns, is_current())
+    return stack("table_name", measured)
+
+
+def _fingerprint(rows: DataFrame, columns: Sequence[str], current: Column) -> DataFrame:
+    return rows.select(row_checksum(columns).alias("summand"), current.alias("current")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if("current").alias("current_rows"),
+        checksum_total("summand").cast("string").alias("checksum"),
     )

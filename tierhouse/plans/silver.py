@@ -24,7 +24,7 @@ from tierhouse.operators.merge import (
     update_matched,
 )
 from tierhouse.operators.versions import superseded
-from tierhouse.plans.history import HistoryRun, last_key, read_dimensions
+from tierhouse.plans.history import HistoryRun, last_key, live_dimensions, read_dimensions
 from tierhouse.plans.rules import NET_CHANGES, Rules
 from tierhouse.schemas import (
     ACTION,
@@ -123,7 +123,7 @@ def _merge_by_key(run: HistoryRun, changes: DataFrame, consumed: Update) -> Data
     warehouse, table, null_safe = run.warehouse, run.table, run.rules.null_safe
     keyed = changes = changes.where(F.col(run.history.id).isNotNull()) if null_safe else changes
     if run.is_sales:
-        resolved = resolve_keys(changes, read_dimensions(warehouse), null_safe=null_safe)
+        resolved = resolve_keys(changes, live_dimensions(warehouse), null_safe=null_safe)
         keyed = materialize(resolved, "keyed-changes")
     probes = [partial(_write_matches, run, keyed), partial(last_key, warehouse, table)]
     matches, after = in_parallel(warehouse.spark, probes)

@@ -48,7 +48,6 @@ from tierhouse.schemas import (
 from tierhouse.session import in_parallel
 from tierhouse.sources.drop import Drop, feed_name, is_file_of
 from tierhouse.sources.warehouse import (
-    FOLDER,
     Batch,
     LogEntry,
     Part,
@@ -191,14 +190,14 @@ def load_ahead(
     """
     whole = write_delivery(warehouse, drop, staging_time(run_dates[-1]), FEEDS, bad_records)
     written = [part for new in whole.records.values() for part in (*new.good, *new.bad)]
-    sizes = dict(warehouse.located(LANDING_LINES, written).groupBy(FOLDER).count().collect())
+    sizes = warehouse.row_counts(written)
 
     def share(run: int) -> Delivery:
         def due(parts: Sequence[Part]) -> list[Part]:
             return [part for part in parts if bisect_left(run_dates, _day_of(part)) == run]
 
         def size(parts: Sequence[Part]) -> int:
-            return sum(sizes[part.name] for part in due(parts))
+            return sum(sizes[part] for part in due(parts))
 
         records = {
             feed: Staged(feed, due(new.good), due(new.bad), size(new.good), size(new.bad))
@@ -297,7 +296,7 @@ def _parts_by_day(warehouse: Warehouse, feed: Feed, first_day: date) -> list[Par
     if not attached:
         return parts
     rows = retain(warehouse.read(feed.staging, attached), first_day)
-    day = F.coalesce(load_day().cast("string"), F.raise_error("a staged row has no load time"))
+    day = F.coalesce(load_day(), F.raise_error("a staged row has no load time"))
     divided = warehouse.write(feed.staging, rows, label=day)
     return [part for part in parts if part not in attached] + divided.parts
 

@@ -35,6 +35,19 @@ FLAG, CURRENT, CLOSED = "current_flag_status", "True", "False"
 ACTION, INSERT, DELETE = "change_action", "INSERT", "DELETE"
 
 FILE_VERSION = ["file_path", "modified_at"]
+# Columns whose number of distinct values grows with the business.
+MANY_VALUED = (
+    SURROGATE_KEY,
+    "transaction_id",
+    "customer_id",
+    "customer_name",
+    "customer_surrogate_key",
+    "product_id",
+    "product_name",
+    "product_surrogate_key",
+    "business_id",
+    "line_no",
+)
 
 
 def record(*parts: StructType, **columns: DataType) -> StructType:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.functions.sql import listed, quoted
-from tierhouse.schemas import Table
+from tierhouse.schemas import MANY_VALUED, Table
 from tierhouse.sources.folder import Folder, OwnFolder
 
 FOLDER = "_folder"
@@ -32,6 +32,8 @@ _COMMITS = "commits"
 _LABEL = "part"
 _WRITE_NAME = re.compile("[0-9a-f]{32}")
 _METRICS_WAIT_SECONDS = 20
+# Parquet would build a dictionary for each of these columns in every file, only to discard it.
+_PARQUET = {f"parquet.enable.dictionary#{name}": "false" for name in MANY_VALUED}
 _LOG_SCHEMA = """log array<struct<
     run_date: date, layer: string, table_name: string, counts: map<string, bigint>>>"""
 
@@ -130,6 +132,10 @@ def without(parts: Sequence[Part], replaced: Iterable[Part]) -> list[Part]:
     return [part for part in parts if part not in replaced]
 
 
+def _folder_of(file_path: str) -> Column:
+    return F.expr(f"substring_index(substring_index({file_path}, '/', -3), '/', 2)")
+
+
 def _reported(observation: Observation) -> dict[str, Any]:
     """The observed metrics, or none if they don't come: a busy Spark may drop their event."""
     metrics = {}
@@ -202,8 +208,16 @@ class Warehouse:
     def located(self, table: Table, parts: Sequence[Part] | None = None) -> DataFrame:
         """Like :meth:`read`, with each row's ``FOLDER``, to find the few that a change touches."""
         parts = self.parts(table) if parts is None else parts
-        folder = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2)"
-        return self.read(table, parts).withColumn(FOLDER, F.expr(folder if parts else "''"))
+        folder = _folder_of("_metadata.file_path") if parts else F.lit("")
+        return self.read(table, parts).withColumn(FOLDER, folder)
+
+    def row_counts(self, parts: Sequence[Part]) -> dict[Part, int]:
+        """The number of rows in each of the labelled ``parts``; no column is read."""
+        if not parts:
+            return {}
+        files = read_parts(self.spark, StructType(), parts).groupBy("_metadata.file_path").count()
+        counts = dict(files.groupBy(_folder_of("file_path")).sum("count").collect())
+        return {part: counts.get(part.name, 0) for part in parts}
 
     def run_log(self) -> DataFrame:
         """Every committed log entry: ``run_date``, ``layer``, ``table_name`` and ``counts``."""
@@ -246,11 +260,12 @@ class Warehouse:
         measures = [value.alias(key) for key, value in metrics.items()]
         if measures:
             rows = rows.observe(observation, *measures)
+        writer = rows.write.options(**_PARQUET)
         if label is None:
-            rows.write.parquet(folder)
+            writer.parquet(folder)
             parts = [Part(folder)]
         else:
-            rows.write.partitionBy(_LABEL).parquet(folder)
+            writer.partitionBy(_LABEL).parquet(folder)
             parts = self._labelled_parts(name)
         batch = Batch(self.spark, schema, parts, {})
         if not measures:
