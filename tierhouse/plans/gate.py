Look at a backlog once in gated_bronze_run

Symptom: gated_bronze_run read its staging tables about eight times over and ran the same id audit again for every load day.
Evidence: On 0.06 GB (4.8 M staged rows) it read 39.3 M rows in 99 scans and 177 stages. Each day opened every file of its age, and each refresh was read back and shuffled to count ids.
Fix: One pass over ids and load times counts the lost ids of all waiting days and notes which files hold each day. Every day is still refreshed, written and committed on its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1008 -> 1101 s, shuffle 3.16 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 2.02 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 3534 -> 3876 s, shuffle 18.95 -> 18.48 GB, spill 0.29 -> 0.45 GB, read 33.87 -> 12.19 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 1060 -> 1119 s, shuffle 3.20 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 1.94 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.logic import named
-from tierhouse.operators.loads import Loads
+from tierhouse.operators.backlog import Backlog
+from tierhouse.operators.loads import Loads, retain
 from tierhouse.operators.refresh import HELD, STAYS, replace_snapshot
 from tierhouse.plans.bookmark import Bookmark
 from tierhouse.plans.bronze import UNCHANGED, progress_mark, write_refresh
 from tierhouse.plans.staging import staged_loads
 from tierhouse.schemas import INSERT, Feed, Table
-from tierhouse.sources.warehouse import LogEntry, Update, Warehouse
+from tierhouse.sources.warehouse import Batch, LogEntry, Update, Warehouse
 
 _LAYER = "gate"
 
@@ -33,11 +34,16 @@ def run_gate(warehouse: Warehouse, feed: Feed, max_lost_percent: float = 10) ->
     loads, name = staged_loads(warehouse, feed), f"{feed.name}_judged"
     published = warehouse.mark(progress_mark(feed), {}).get("day")
     first = max(warehouse.mark(name, ""), published or "")
-    for day in (day for day in loads.days if str(day) >= first):
+    days = [day for day in loads.days if str(day) >= first]
+    backlog, in_bronze = _backlog(warehouse, loads, days), None
+    for day in days:
         so_far = loads if day == loads.newest_day else loads.before(day + timedelta(days=1))
         bookmark = Bookmark(warehouse, so_far, name)
         if not bookmark.is_current():
-            warehouse.commit(bookmark.moved(), *_judge(warehouse, so_far, day, max_lost_percent))
+            loss = backlog.id_losses.get((in_bronze, day))
+            held, updates = _judge(warehouse, backlog.pruned(so_far), day, max_lost_percent, loss)
+            warehouse.commit(bookmark.moved(), *updates)
+            in_bronze = in_bronze if held else day
 
 
 def gate_decisions(warehouse: Warehouse) -> DataFrame:
@@ -59,19 +65,34 @@ def gate_decisions(warehouse: Warehouse) -> DataFrame:
     return log.groupBy("table_name", F.col("run_date").alias("load_day")).agg(*figures)
 
 
-def _judge(warehouse: Warehouse, loads: Loads, day: date, max_lost_percent: float) -> list[Update]:
-    """The refresh is written first. Its folders then become either bronze or the held rows."""
+def _backlog(warehouse: Warehouse, loads: Loads, days: list[date]) -> Backlog:
+    """Look at all of staging in one pass, if several ``days`` wait and they are most of it.
+
+    The pass takes a published day's staged ids for those of bronze. That won't do if bronze holds
+    rows that the first of the days would not expire.
+    """
+    if len(days) <= max(2, len(loads.days) // 2):
+        return Backlog()
+    lasting = retain(warehouse.read(loads.feed.bronze), days[0])
+    return Backlog.of(loads) if lasting.isEmpty() else Backlog()
+
+
+def _judge(
+    warehouse: Warehouse,
+    loads: Loads,
+    day: date,
+    max_lost_percent: float,
+    id_loss: tuple[int, int] | None,
+) -> tuple[bool, list[Update]]:
+    """Whether ``day`` is held, and the updates that carry the decision out.
+
+    The refresh is written first. Its folders then become either bronze or the held rows. They are
+    read again only if the known and lost ids aren't counted yet.
+    """
     feed = loads.feed
     refreshed = replace_snapshot(warehouse.read(feed.bronze), loads)
     refresh, batch = write_refresh(warehouse, feed, refreshed)
-    known, lost = (
-        batch.read()
-        .where(F.col(feed.id).isNotNull())
-        .groupBy(feed.id)
-        .agg(*named(known=f"max({HELD})", sent=f"max({STAYS})"))
-        .selectExpr("count_if(known)", "count_if(NOT sent)")
-        .first()
-    )
+    known, lost = id_loss or _id_loss(batch, feed)
     held, sizes = 100 * lost > max_lost_percent * known, batch.metrics
     counter = f"{_LAYER}/{feed.name}"
     counts = {
@@ -87,5 +108,20 @@ def _judge(warehouse: Warehouse, loads: Loads, day: date, max_lost_percent: floa
     log = [LogEntry(day, _LAYER, feed.name, counts)]
     decision = Update(marks={counter: counts["decision_no"]}, log=log)
     if held:
-        return [decision, Update(append={held_table(feed): batch.labelled(UNCHANGED, INSERT)})]
-    return [decision, refresh, Update(marks={progress_mark(feed): {"day": day}})]
+        set_aside = Update(append={held_table(feed): batch.labelled(UNCHANGED, INSERT)})
+        return held, [decision, set_aside]
+    return held, [decision, refresh, Update(marks={progress_mark(feed): {"day": day}})]
+
+
+def _id_loss(refresh: Batch, feed: Feed) -> tuple[int, int]:
+    """The non-null ids that bronze had before a written refresh, and how many of them it drops."""
+    if not refresh.metrics["rows_before"]:
+        return 0, 0
+    return (
+        refresh.read()
+        .where(F.col(feed.id).isNotNull())
+        .groupBy(feed.id)
+        .agg(*named(known=f"max({HELD})", sent=f"max({STAYS})"))
+        .selectExpr("count_if(known)", "count_if(NOT sent)")
+        .first()
+    )
