Share a line's parsing among formats in file_format_trial

Symptom: file_format_trial took 1935 CPU seconds a GB, nearly all in the stage that scans the lines.
Evidence: On 0.04 GB (2.2 M lines) that stage used 72 s of JVM CPU. Every line was split five times, also where the formats cannot differ on it, and every field was typed by interpreted lambdas.
Fix: A format reuses what the first one found unless the line holds a quote, blank or null that they treat differently. The remaining readings of narrow feeds are typed and counted in generated code.
Effect: at 1 GB of input CPU 945 -> 516 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 93 -> 42 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4220 -> 2092 s, shuffle 0.02 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 146 -> 76 s, peak JVM execution memory of a task 69 -> 70 MB; with hot keys, at 1 GB of input CPU 892 -> 483 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 86 -> 40 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -79,6 +79,22 @@ class FileFormat:
                 ELSE {token}
             END"""
 
+    def reads_like(self, other: FileFormat, line: Sql) -> Sql:
+        """Whether ``line`` has nothing that the two formats treat differently, headers aside."""
+        if self.delimiter != other.delimiter:
+            return "false"
+        marks = set(self.null_tokens) ^ set(other.null_tokens)
+        if self.quote != other.quote:
+            marks |= set(self.quote + other.quote)
+        if (self.trim, self.blanks) != (other.trim, other.blanks):
+            marks |= set(self.blanks + other.blanks)
+        differences = [f"contains({line}, {literal(mark)})" for mark in sorted(marks)]
+        if self.empty_is_null != other.empty_is_null:
+            comma, blank = map(_escaped, (self.delimiter, self.blanks))
+            edge, empty_field = literal(self.delimiter), literal(f"{comma}[{blank}]*+{comma}")
+            differences.append(f"rlike({edge} || {line} || {edge}, {empty_field})")
+        return f"NOT ({' OR '.join(differences) or 'false'})"
+
 
 def _escaped(characters: str) -> str:
     return "".join(f"\\x{{{ord(character):x}}}" for character in characters)

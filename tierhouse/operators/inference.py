@@ -37,6 +37,8 @@ from tierhouse.schemas import FEEDS, FILE_VERSION, Feed
 from tierhouse.sources.drop import feed_name, is_file_of
 
 MAX_PRECISION = 38
+# Typing is fastest as generated code for each column, until that code outgrows the JIT compiler.
+_MAX_UNROLLED_COLUMNS = 7
 
 
 def infer_types(records: DataFrame, keys: Sequence[str], file_format: FileFormat) -> DataFrame:
@@ -187,27 +189,26 @@ def try_formats(
 
     The counts are ``records``, ``bad_records``, ``broken_records`` and the good records'
     ``null_fields``. Lines are read once, and split once for all formats that differ only in their
-    header.
+    header. What the first format finds in a line also counts for all that must read it alike.
     """
     layout_of = {name: replace(settings, header_lines=0) for name, settings in formats.items()}
     layouts = list(dict.fromkeys(layout_of.values()))
-    kinds = list(dict.fromkeys(column.dataType for feed in feeds for column in feed.schema))
 
     def by_layout(expression: Callable[[FileFormat], Sql]) -> Sql:
         return _case("layout", dict(enumerate(map(expression, layouts))))
 
-    declared = {
-        literal(feed.name): f"array({listed(kinds.index(c.dataType) for c in feed.schema)})"
-        for feed in feeds
-    }
-    refused = _case("kind", {n: f"{as_type('text', kind)} IS NULL" for n, kind in enumerate(kinds)})
-    faults = f"zip_with(texts, kinds, (text, kind) -> text IS NOT NULL AND {refused})"
-    texts = by_layout(lambda f: f"transform(slice(tokens, 1, size(kinds)), t -> {f.value('t')})")
+    def by_feed(expression: Callable[[Feed], Sql]) -> Sql:
+        return _case("feed", {literal(feed.name): expression(feed) for feed in feeds})
+
+    like_first = [layout.reads_like(layouts[0], "line_text") for layout in layouts]
+    read_as = [f"if({alike}, 0, {n})" for n, alike in enumerate(like_first)]
+    fields = f"slice(tokens, 1, {by_feed(lambda feed: str(len(feed.columns)))})"
+    texts = by_layout(lambda f: f"transform({fields}, t -> {f.value('t')})")
     counts = {
         "records": "count_if(filled)",
-        "bad_records": "count_if(filled AND bad)",
+        "bad_records": "count_if(filled AND nulls_if_good IS NULL)",
         "broken_records": "count_if(filled AND broken)",
-        "null_fields": "sum(if(filled AND NOT bad, size(kinds) - size(array_compact(texts)), 0))",
+        "null_fields": "sum(if(filled, nulls_if_good, 0))",
     }
     trials = [
         f"struct({literal(name)}, {layouts.index(layout_of[name])}, {settings.header_lines})"
@@ -217,22 +218,43 @@ def try_formats(
     return (
         lines.where(is_file_of(*feeds))
         .withColumn("feed", feed_name(feeds))
-        .withColumn("kinds", F.expr(_case("feed", declared)))
-        .withColumn("layout", F.expr(f"explode(sequence(0, {len(layouts) - 1}))"))
-        .withColumn("filled", F.expr(by_layout(lambda f: f.has_content("line_text"))))
+        .withColumn("read_as", F.expr(f"array({listed(read_as)})"))
+        .withColumn("filled_in", F.array(*(F.expr(f.has_content("line_text")) for f in layouts)))
+        .withColumn("layout", F.explode_outer(F.array_distinct("read_as")))
+        .withColumn("filled", F.expr("filled_in[layout]"))
         .withColumn("tokens", F.expr(by_layout(lambda f: f.tokens("line_text"))))
         .withColumn("broken", F.expr(by_layout(lambda f: f.is_broken("tokens"))))
         .withColumn("texts", F.expr(texts))
-        .withColumn("bad", F.expr(f"broken OR array_contains({faults}, true)"))
-        .groupBy(*FILE_VERSION, "layout", *named(place=f"least(line_no, {first_in_all})"))
+        .withColumn("nulls_if_good", F.expr(f"if(broken, NULL, {by_feed(_nulls_if_good)})"))
+        .withColumn("place", F.expr(f"least(line_no, {first_in_all})"))
+        .groupBy(*FILE_VERSION, "read_as", "layout", "place")
         .agg(*named(**counts))
         .selectExpr("*", f"inline(array({listed(trials)})) AS (format_name, its_layout, skipped)")
-        .where("layout = its_layout")
+        .where("layout = read_as[its_layout]")
         .groupBy(*FILE_VERSION, "format_name")
         .agg(*(total(f"if(place > skipped, {name}, 0)").alias(name) for name in counts))
     )
 
 
+def _nulls_if_good(feed: Feed) -> Sql:
+    """The number of columns that a record's ``texts`` leave null; null if one refuses its text."""
+
+    def counted(text: Sql, fits: Sql) -> Sql:
+        return f"CASE WHEN {text} IS NULL THEN 1 WHEN {fits} THEN 0 END"
+
+    def fits(text: Sql, kind: DataType) -> Sql:
+        return f"{as_type(text, kind)} IS NOT NULL"
+
+    types = [column.dataType for column in feed.schema]
+    if len(types) <= _MAX_UNROLLED_COLUMNS:
+        texts = (f"get(texts, {n})" for n in range(len(types)))
+        return " + ".join(counted(text, fits(text, kind)) for text, kind in zip(texts, types))
+    kinds = list(dict.fromkeys(types))
+    each = counted("text", _case("kind", {n: fits("text", kind) for n, kind in enumerate(kinds)}))
+    counts = f"zip_with(texts, array({listed(map(kinds.index, types))}), (text, kind) -> {each})"
+    return f"aggregate({counts}, 0, (a, b) -> a + b)"
+
+
 def _case(subject: Sql, branches: Mapping[object, Sql]) -> Sql:
     return f"CASE {subject} {' '.join(f'WHEN {a} THEN {b}' for a, b in branches.items())} END"
 
