Stop shuffling every id once per day in orphan_sales_by_day

Symptom: orphan_sales_by_day wrote and read 155 MB of shuffle for 0.06 GB of input.
Evidence: 101 MB go to finding the distinct sales. The ids were then shuffled by their sets of days (13 MB) and again with one row per day (38 MB, 2.3 M rows).
Fix: Each id is aggregated once, with a counter per load day, and is taken apart into days only after that shuffle. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 377 -> 348 s, shuffle 1.60 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2241 -> 1399 s, shuffle 9.33 -> 7.52 GB, spill 5.43 -> 4.26 GB, read 2.90 -> 2.90 GB, longest task 65 -> 20 s, peak JVM execution memory of a task 1812 -> 839 MB; with hot keys, at 1 GB of input CPU 500 -> 378 s, shuffle 2.02 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 638 -> 503 MB.

@@ -38,6 +38,11 @@ class DaySets:
         )
         return f"array({listed(words)})"
 
+    def has(self, days: Sql, day: int) -> Sql:
+        """Whether a set has that one day; null for a null set."""
+        n = day // _WORD
+        return f"getbit({days}[{n}], {self._words[n].stop - 1 - day}) = 1"
+
     def collect(self, days: Sql) -> Sql:
         """Aggregate sets to their union."""
         return f"array({listed(f'bit_or({days}[{n}])' for n in range(len(self._words)))})"

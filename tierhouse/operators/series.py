@@ -196,22 +196,27 @@ def dropouts(loads: Loads) -> DataFrame:
 def orphans_by_day(loads: Loads, parents: Sequence[Loads]) -> DataFrame:
     """Per load day and parent feed, the distinct rows whose parent id was null or not delivered.
 
-    Rows are counted per id before they meet the parents, so a hot id is a single row by then.
+    Rows are counted per id before they meet the parents, so a hot id is a single row by then. That
+    row has a counter for each day, and is taken apart into days only after its last shuffle.
     """
     sets = DaySets(len(loads.days))
     links = listed(f"{literal(parent.feed.name)}, {parent.feed.id}" for parent in parents)
     linked = delivery_days(loads).selectExpr(
-        f"stack({len(parents)}, {links}) AS (dim_name, id)", "days", "true AS is_row"
+        f"stack({len(parents)}, {links}) AS (dim_name, id)", "days"
+    )
+    known = {p.feed.name: known_ids(p, loads.days).toDF("id", "known_on") for p in parents}
+    counters = listed(f"count_if({sets.has('days', day)})" for day in range(sets.count))
+    by_day = named(
+        counters=f"CAST(array({counters}) AS ARRAY<BIGINT>)",
+        known_on=sets.as_text(sets.collect("known_on")),
     )
-    known = {p.feed.name: known_ids(p, loads.days).toDF("id", "days") for p in parents}
     per_id = (
         union_all([linked, stack("dim_name", known)])
-        .groupBy("dim_name", "id", "is_row", *named(days=sets.as_text("days")))
-        .count()
-        .withColumn("day", F.expr(sets.each_day()))
-        .where("substr(days, day + 1, 1) = '1'")
-        .groupBy("day", "dim_name", "id")
-        .agg(*named(rows="sum(if(is_row, count, 0))", known="max(is_row IS NULL)"))
+        .groupBy("dim_name", "id")
+        .agg(*by_day)
+        .selectExpr("*", "posexplode(counters) AS (day, rows)")
+        .withColumn("known", F.expr("substr(known_on, day + 1, 1) <=> '1'"))
+        .where("rows > 0 OR known")
     )
     return per_id.groupBy(loads.day_at(F.col("day")).alias("load_day"), "dim_name").agg(
         *named(
